@@ -1,0 +1,95 @@
+"""Distances between a strip of source vectors and a tile of pool vectors, from one matrix product."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from nextshelf.neighbours.matrices import Matrix
+
+# Distances this close may become equal once they are rounded to nine decimals.
+_ROUNDING_SLACK = 2e-9
+
+
+class Measure:
+    """Subclass this for another distance. Search ranks by ``closeness``, where higher is nearer."""
+
+    accepts_zero_vectors = False
+
+    def prepare(self, vectors: Matrix) -> Matrix:
+        return vectors
+
+    def closeness(self, sources: Matrix, pool: Matrix) -> np.ndarray:
+        raise NotImplementedError
+
+    def slack(self, closeness: np.ndarray, sources: Matrix) -> np.ndarray | float:
+        """How much less close than this a candidate can be and still tie with it."""
+        return _ROUNDING_SLACK
+
+    def distances(
+        self, closeness: np.ndarray, sources: Matrix, rows: np.ndarray, pool: Matrix, columns: np.ndarray
+    ) -> np.ndarray:
+        """The distances of the shortlisted pairs ``(rows, columns)``."""
+        return np.maximum(1.0 - closeness, 0.0)
+
+
+class SignedCosine(Measure):
+    def prepare(self, vectors):
+        return vectors.scaled(1.0 / np.sqrt(vectors.squares))
+
+    def closeness(self, sources, pool):
+        return sources.products(pool)
+
+
+class Cosine(SignedCosine):
+    def closeness(self, sources, pool):
+        cosines = sources.products(pool)
+        return np.abs(cosines, out=cosines)
+
+
+class Jaccard(Measure):
+    def prepare(self, vectors):
+        return vectors.pattern()
+
+    def closeness(self, sources, pool):
+        shared = sources.products(pool)
+        either = sources.squares[:, None] + pool.squares
+        either -= shared
+        return np.divide(shared, either, out=shared)
+
+
+class Euclidean(Measure):
+    accepts_zero_vectors = True
+
+    def closeness(self, sources, pool):
+        """Minus half the squared distance."""
+        closeness = sources.products(pool)
+        closeness -= pool.squares / 2
+        closeness -= sources.squares[:, None] / 2
+        return closeness
+
+    def slack(self, closeness, sources):
+        cancellation = 1e-13 * (sources.squares + np.abs(closeness))
+        return _ROUNDING_SLACK * (np.sqrt(2 * np.abs(closeness)) + _ROUNDING_SLACK) + cancellation
+
+    def distances(self, closeness, sources, rows, pool, columns):
+        squares = -2.0 * closeness
+        # For nearly equal vectors the product form cancels out, so their differences are summed.
+        near = np.flatnonzero(squares < 1e-5 * sources.squares[rows])
+        squares[near] = sources.take(rows[near]).minus(pool.take(columns[near])).squares
+        return np.sqrt(np.abs(squares))
+
+
+MEASURES: dict[str, Measure] = {
+    "cosine": Cosine(),
+    "signed_cosine": SignedCosine(),
+    "jaccard": Jaccard(),
+    "l2": Euclidean(),
+}
+
+
+def measure_named(metric: str | Measure) -> Measure:
+    if isinstance(metric, Measure):
+        return metric
+    if metric not in MEASURES:
+        raise ValueError(f"unknown metric {metric!r}; choose from {sorted(MEASURES)}")
+    return MEASURES[metric]
