@@ -1,0 +1,5 @@
+import pytest
+
+pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
+
+pytest_plugins = ["tests.fixtures"]

@@ -20,6 +20,7 @@ from nextshelf.operators.slots import FeatureSpec, Slot
 from nextshelf.runtime import materialize
 from nextshelf.sources.examples import read_examples
 from nextshelf.sources.model_store import Checkpoints
+from nextshelf.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -87,16 +88,17 @@ def run_pointwise_ranker(
     export_path: str,
     batch_size: int = 512,
     rate: float = 0.05,
-    decay: ExponentialDecay = ExponentialDecay(),
+    decay_rate: float = 0.9,
+    decay_steps: int = 10_000,
     passes: int | None = None,
     shards: int | None = None,
     keep_checkpoints: int = 5,
-    design: RankerDesign = CLICK_RANKER,
 ) -> RankerRun:
     """Record files of click samples to an evaluated and exported click ranker."""
-    training = Training(passes, batch_size, rate, decay, shards=shards)
+    training = Training(passes, batch_size, rate, ExponentialDecay(decay_rate, decay_steps), shards=shards)
     train, held_out = (read_examples(spark, pattern, POINTWISE_SCHEMA) for pattern in (train_pattern, eval_pattern))
-    ranker = RankerTrainer(train, "impression_id", design, training, Checkpoints(spark, checkpoint_path, keep_checkpoints)).fit()
+    checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
+    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints).fit()
     return export_run(ranker, pointwise_metrics(ranker, held_out), export_path)
 
 
@@ -108,22 +110,46 @@ def run_listwise_ranker(
     export_path: str,
     batch_size: int = 64,
     rate: float = 0.05,
-    decay: ExponentialDecay = ExponentialDecay(),
+    decay_rate: float = 0.9,
+    decay_steps: int = 10_000,
     passes: int | None = None,
     shards: int | None = None,
     keep_checkpoints: int = 5,
-    design: RankerDesign = CLICK_RANKER,
 ) -> RankerRun:
     """Record files of page-view lists to an evaluated and exported list ranker. Batches count lists."""
-    training = Training(passes, batch_size, rate, decay, listwise=True, shards=shards)
+    training = Training(passes, batch_size, rate, ExponentialDecay(decay_rate, decay_steps), listwise=True, shards=shards)
     train, held_out = (
         expand_lists(read_examples(spark, pattern, LISTWISE_SCHEMA), LIST_ARRAYS | {"relevances": "label"}).where(binary.has_label())
         for pattern in (train_pattern, eval_pattern)
     )
-    ranker = RankerTrainer(train, "pv_id", design, training, Checkpoints(spark, checkpoint_path, keep_checkpoints)).fit()
+    checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
+    ranker = RankerTrainer(train, "pv_id", CLICK_RANKER, training, checkpoints).fit()
     return export_run(ranker, listwise_metrics(ranker, held_out), export_path)
 
 
+def run_request_scoring(
+    spark: SparkSession,
+    model_path: str,
+    source_table: str,
+    result_table: str,
+    id_column: str = "impression_id",
+    list_column: str | None = None,
+) -> DataFrame:
+    """Score a table of requests with an exported ranker, replacing the result table.
+
+    A request has one candidate, or an array of them, which then gives one row per ``place``.
+    With ``list_column``, probabilities sum to 1 within each list instead of standing alone.
+    """
+    ranker = Ranker.load(spark, model_path)
+    requests = ranker.one_row_per_candidate(spark.table(source_table))
+    row_key = [name for name in (id_column, "place") if name in requests.columns and name != list_column]
+    if list_column is None:
+        scored = ranker.click_probabilities(requests, *row_key)
+    else:
+        scored = ranker.list_probabilities(requests.where(F.col(list_column).isNotNull()), list_column, row_key)
+    return write_table(scored.drop("logit"), result_table)
+
+
 def train_to_checkpoint(samples: DataFrame, checkpoint_path: str, training: Training, design: RankerDesign = CLICK_RANKER) -> Ranker:
     """Bring a checkpoint folder up to ``training.passes``, and return the ranker read from it."""
     checkpoints = Checkpoints(samples.sparkSession, checkpoint_path)

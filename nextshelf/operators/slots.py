@@ -85,6 +85,10 @@ class Slot:
         value = F.col(self.source).cast(self.data_type)
         return encoders.real_entries(value, self.length) if self.sequence else value
 
+    def raw(self) -> Column:
+        """The value that enters a cross. A missing number counts as 0 there, as it does in its bucket."""
+        return F.zeroifnull(self.typed()) if self.encoder == "bucketize" else self.typed()
+
     def number(self) -> Column:
         """The input value of a numeric slot; 0 where it is missing."""
         value = F.expr(self.formula) if self.formula else self.typed()
@@ -175,7 +179,7 @@ class FeatureSpec:
     def key_of(self, part: Slot | Cross) -> Column:
         """The embedding row that a slot or cross selects; an array of rows for a sequence."""
         if isinstance(part, Cross):
-            return row_key(part.name, encoders.cross_bucket([self[name].typed() for name in part.members], part.buckets))
+            return row_key(part.name, encoders.cross_bucket([self[name].raw() for name in part.members], part.buckets))
         table = self.table_of(part)
         return F.transform(part.typed(), lambda entry: table.key(entry)) if part.sequence else table.key(part.typed())
 

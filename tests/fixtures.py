@@ -1,0 +1,88 @@
+"""The session and the data folders that the tests share."""
+
+from __future__ import annotations
+
+import os
+from contextlib import contextmanager
+
+import pytest
+
+from nextshelf.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_BYTES
+from nextshelf.session import build_session
+from tests import rough_tables
+
+# Limits so low that a few hundred rows take the paths meant for terabytes: no broadcasts,
+# split and salted keys, several tiles and blocks. The time zone must not matter either.
+TIGHT_LIMITS = {
+    BROADCAST_BYTES.key: "0",
+    GROUP_ROWS.key: "24",
+    TASK_BYTES.key: "200000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Tokyo",
+}
+
+
+@contextmanager
+def settings(spark, values):
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        "nextshelf-tests",
+        local_cores=4,
+        settings={
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def tight_limits(spark):
+    with settings(spark, TIGHT_LIMITS):
+        yield
+
+
+@pytest.fixture(params=["default limits", "tight limits"])
+def either_limits(request):
+    if request.param == "tight limits":
+        request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    """The sample tables, at the scale in ``TEST_SCALE`` or else the middle one."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory):
+    return rough_tables.write(tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return rough_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["sample", "rough"])
+def data_dir(request):
+    """The sample tables under default limits, then the rough ones under tight limits."""
+    if request.param == "rough":
+        request.getfixturevalue("tight_limits")
+    return request.getfixturevalue(f"{request.param}_dir")
