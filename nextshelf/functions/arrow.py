@@ -43,6 +43,21 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return nest(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
 
 
+def byte_strings(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Cut an array of bytes into a binary column."""
+    edges = pa.array(offsets(lengths), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, edges.buffers()[1], pa.py_buffer(data)])
+
+
+def raw_bytes(values: np.ndarray) -> pa.Array:
+    """Each number as the bytes that it has in memory."""
+    return byte_strings(np.full(len(values), values.itemsize), values.view(np.uint8))
+
+
+def joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -59,9 +74,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - edges[:-1], lengths) + np.arange(edges[-1])
 
 
-def places_in_runs(ordered: np.ndarray) -> np.ndarray:
-    """Each entry's position, from 0, among the equal entries of a sorted array of small integers."""
-    return np.arange(len(ordered)) - offsets(np.bincount(ordered))[ordered]
+def cheapest(owner: np.ndarray, cost: np.ndarray, n: int, keep_ties: bool = False) -> np.ndarray:
+    """Mark each owner's ``n`` lowest costs. Ties at the cut all stay, or else the earlier entries do."""
+    # Sorting plain integers is many times faster than sorting by two keys. So costs are first
+    # compared in single precision, and only those that this cannot tell from the cut, exactly.
+    bits = (cost.astype(np.float32) + np.float32(0)).view(np.int32)
+    keys = (owner.astype(np.int64) << 32) + (bits ^ (bits >> 31 & 0x7FFFFFFF))
+    edges = offsets(np.bincount(owner))
+    cut = np.sort(keys)[np.minimum(edges[:-1] + n, edges[1:]) - 1][owner]
+    keep, close = keys < cut, np.flatnonzero(keys == cut)
+
+    close = close[np.lexsort((cost[close], owner[close]))]
+    close_edges = offsets(np.bincount(owner[close], minlength=len(edges) - 1))
+    vacancies = n - np.bincount(owner[keep], minlength=len(edges) - 1)
+    last = (np.minimum(close_edges[:-1] + vacancies, close_edges[1:]) - 1)[owner[close]]
+    keep[close] = cost[close] <= cost[close[last]] if keep_ties else np.arange(len(close)) <= last
+    return keep
 
 
 def positions(keys: ArrowColumn, known: ArrowColumn, missing: int = -1) -> np.ndarray:

@@ -27,3 +27,11 @@ def named(**columns: Column) -> list[Column]:
 def collect_sorted(*fields: ColumnOrName) -> Column:
     """Aggregate a group into an array of structs, ordered by their fields."""
     return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def last_of_each(entries: str, field: str) -> Column:
+    """From an array of structs that is sorted by ``field``, the last entry for each of its values."""
+    values = F.col(entries)[field]
+    last = F.filter(entries, lambda entry, place: ~entry[field].eqNullSafe(F.get(entries, place + 1)[field]))
+    # Repeats are rare, and checking for them is much cheaper than running the lambda.
+    return F.when(F.size(F.array_distinct(values)) < F.size(entries), last).otherwise(F.col(entries))

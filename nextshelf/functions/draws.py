@@ -35,9 +35,8 @@ def normal(purpose: str, seed: int, *identity: ColumnOrName) -> Column:
     return radius * F.cos(2.0 * math.pi * uniform(f"{purpose} angle", seed, *identity))
 
 
-def uniform_vector(size: int | Column, bound: float, purpose: str, seed: int, *identity: ColumnOrName) -> Column:
-    """An array of ``size`` doubles between ``-bound`` and ``bound``."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(size)),
-        lambda position: (uniform(purpose, seed, *identity, position) - 0.5) * (2.0 * bound),
-    )
+def uniform_vector(size: int, bound: float, source: str) -> Column:
+    """An array of ``size`` doubles between ``-bound`` and ``bound``, from a column that holds a ``shuffle_key``."""
+    # Spelled out in SQL: one call builds it, and unlike a lambda it is compiled.
+    draws = (f"xxhash64(`{source}`, {position}) * {bound / 2**63:.17e}" for position in range(size))
+    return F.expr(f"array({', '.join(draws)})")

@@ -21,6 +21,13 @@ def is_finite(value: ColumnOrName) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def all_finite(values: ColumnOrName) -> Column:
+    """True for an array of only finite numbers; false or null otherwise."""
+    # NaN sorts above infinity, and array_contains is null if it finds nothing but meets a null.
+    bounded = (F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf)
+    return (F.size(values) == 0) | (bounded & ~F.array_contains(values, math.inf))
+
+
 def finite_or(value: ColumnOrName, default: float) -> Column:
     return F.when(is_finite(value), as_column(value)).otherwise(default)
 

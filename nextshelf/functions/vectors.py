@@ -12,18 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nextshelf.functions.columns import ColumnOrName, as_column
-from nextshelf.functions.numeric import is_finite
+from nextshelf.functions.numeric import all_finite
 
 Distance = Callable[[Column, Column], Column]
 
 
 def is_complete(vector: ColumnOrName, dimension: int) -> Column:
     """Whether the vector holds exactly ``dimension`` finite values."""
-    return (F.size(vector) == dimension) & F.forall(vector, lambda value: is_finite(value))
+    return (F.size(vector) == dimension) & all_finite(vector)
 
 
 def is_nonzero(values: ColumnOrName) -> Column:
-    return F.exists(values, lambda value: value != 0)
+    return F.coalesce((F.array_min(values) < 0) | (F.array_max(values) > 0), F.lit(False))
 
 
 def sparse_vector(indices: ColumnOrName, values: ColumnOrName) -> Column:

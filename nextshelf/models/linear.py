@@ -179,21 +179,18 @@ class StochasticFit:
             raise ValueError("penalties and the factor count cannot be negative")
 
     def fit(self, samples: DataFrame) -> LinearModel:
-        samples = measure(
-            samples.select("line_id", "label", "feature_names", "feature_values"), keys=F.sum(F.size("feature_names"))
-        )
-        start = _starting_table(samples.frame, self._random_factors)
-        padded = F.concat(F.array("weight"), "factors", F.array_repeat(F.lit(0.0), self.factor_count - F.size("factors")))
-        parameters = measure(start.select(F.col("feature").alias("key"), padded.alias("values")))
+        samples = measure(_with_bias(samples).select("line_id", "label", "feature_names", "feature_values"))
         lines = ShardedSamples(
-            Measured(_with_bias(samples.frame), samples.rows, samples.bytes, {}),
-            parameters,
+            samples,
             unit=["line_id"],
             keys=F.col("feature_names"),
-            key_count=samples.stats["keys"] or 0,
+            row_bytes=8 * (1 + self.factor_count),
             shards=self.shards or default_shards(samples.frame, samples.rows, _LINES_PER_SHARD),
             seed=self.seed,
         )
+        draws = [normal(f"factor {number}", self.seed, "key") for number in range(self.factor_count)]
+        start = [F.when(F.col("key") != BIAS, self.mean + self.deviation * draw).otherwise(0.0) for draw in draws]
+        parameters = measure(lines.keys.withColumn("values", F.array(F.lit(0.0), *start)))
         for first in range(0, self.passes, self.passes_per_merge):
             passes = range(first, min(first + self.passes_per_merge, self.passes))
             parameters, loss = lines.train_pass(parameters, _Learner(self, passes))
@@ -202,10 +199,6 @@ class StochasticFit:
         table = parameters.narrowed(F.col("key").alias("feature"), F.col("values")[0].alias("weight"), factors.alias("factors"))
         return LinearModel(table, self.factor_count)
 
-    def _random_factors(self, feature: Column) -> list[Column]:
-        draws = [normal(f"factor {number}", self.seed, feature) for number in range(self.factor_count)]
-        return [self.mean + self.deviation * draw for draw in draws]
-
 
 @dataclass(frozen=True)
 class _Learner:

@@ -67,43 +67,49 @@ class ShardedSamples:
     """Samples laid out once for any number of passes.
 
     Rows that agree in ``unit`` stay in one shard. ``keys`` is the array of parameter keys that
-    a sample needs and ``key_count`` their total number. ``implied`` maps a key to all the keys
-    it brings along, and every shard gets the ``shared`` keys.
+    a sample needs, and ``row_bytes`` the most that one parameter row takes. ``implied`` is the
+    array of all keys that a ``key`` stands for, and every shard gets the ``shared`` keys.
     """
 
     def __init__(
         self,
         samples: Measured,
-        parameters: Measured,
         *,
         unit: Sequence[str],
         keys: Column,
-        key_count: int,
+        row_bytes: int,
         shards: int,
         seed: int,
         shared: Sequence[str] = (),
-        implied: Callable[[Column], Column] | None = None,
+        implied: Column | None = None,
     ):
-        capacity = TASK_BYTES.of(samples.frame.sparkSession)
-        shard = shard_of(shards, seed, *unit)
-        fetched = 0 if parameters.bytes <= capacity else key_count * parameters.row_bytes
-        self.shards, self.waves = shards, max(1, math.ceil((samples.bytes + fetched) / (shards * capacity)))
-
-        placed = samples.frame.withColumns({BLOCK: shard, "wave": uniform_below(self.waves, "wave", seed, *unit)})
-        self._samples = placed if self.waves == 1 else self._stored(placed)
-        wanted = F.concat(keys, F.lit(list(shared))) if shared else keys
-        needs = self._samples.select("wave", BLOCK, F.explode(wanted).alias("key")).distinct()
-        if implied is not None:
-            needs = needs.withColumn("key", F.explode(implied(F.col("key"))))
-        self._readers = self._stored(needs.groupBy("wave", "key").agg(F.collect_set(BLOCK).alias("readers")))
-
-    def _stored(self, df: DataFrame) -> DataFrame:
+        capacity = shards * TASK_BYTES.of(samples.frame.sparkSession)
+        sharded = samples.frame.withColumn(BLOCK, shard_of(shards, seed, *unit))
+        self.shards, self.waves = shards, max(1, math.ceil(samples.bytes / capacity))
+        while True:
+            placed = sharded.withColumn("wave", uniform_below(self.waves, "wave", seed, *unit))
+            readers = measure(_readers(placed, keys, shared, implied), fetched=F.sum(F.size("readers")))
+            # Smaller waves need fewer distinct rows each, but by how much only counting can tell.
+            needed = min(samples.rows, math.ceil((readers.stats["fetched"] or 0) * row_bytes / capacity))
+            if needed <= self.waves:
+                break
+            self.waves = max(needed, 2 * self.waves)
+        self._samples, self._readers = self._by_wave(placed), self._by_wave(readers.frame)
+        self._join_hint = "broadcast" if readers.fits_broadcast else "merge"
+
+    def _by_wave(self, df: DataFrame) -> DataFrame:
         if self.waves == 1:
-            return materialize(df)
+            return df
         path = f"{scratch_folder(df.sparkSession, 'waves')}/table"
         df.hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    @property
+    def keys(self) -> DataFrame:
+        """Every ``key`` that some sample needs."""
+        keys = self._readers.select("key")
+        return keys if self.waves == 1 else keys.distinct()
+
     def train_pass(self, parameters: Measured, learner: Learner) -> tuple[Measured, float]:
         """The parameters after every sample has had its turn, and the mean loss along the way."""
         loss = examples = 0.0
@@ -127,7 +133,7 @@ class ShardedSamples:
             return pa.table(columns | report).filter(reporter | (update.progress > 0))
 
         in_wave = F.col("wave") == wave
-        rows = self._readers.where(in_wave).join(parameters.hint("merge"), "key")
+        rows = parameters.join(self._readers.where(in_wave).hint(self._join_hint), "key")
         rows = rows.select(F.explode("readers").alias(BLOCK), "key", "values")
         changes = by_block(self._samples.where(in_wave), self.shards).cogroup(by_block(rows, self.shards)).applyInArrow(
             train_shard,
@@ -155,3 +161,12 @@ class ShardedSamples:
             gathered.select("key", merged.alias("values"), "loss", "examples"), loss=F.sum("loss"), examples=F.sum("examples")
         )
         return stored.narrowed("key", "values")
+
+
+def _readers(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Column | None) -> DataFrame:
+    """For each ``wave`` and ``key``, the shards that need the row."""
+    needs = placed.select("wave", BLOCK, F.explode(F.concat(keys, F.lit(list(shared))) if shared else keys).alias("key"))
+    needs = needs.where(F.col("key").isNotNull()).distinct()
+    if implied is not None:
+        needs = needs.withColumn("key", F.explode(implied)).distinct()
+    return needs.groupBy("wave", "key").agg(F.collect_list(BLOCK).alias("readers"))

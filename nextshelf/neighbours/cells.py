@@ -122,7 +122,7 @@ def _search_block(sources: pa.Table, pool: pa.Table, k: int, measure: Measure) -
         if not isinstance(measure, Jaccard):
             distance = np.floor(distance * 10**DECIMALS + 0.5) / 10**DECIMALS
         others = np.flatnonzero(source_ids[rows[row]] != pool_ids[columns[column]])
-        best = others[_first_k(row[others], distance[others], k)]
+        best = others[arrow.cheapest(row[others], distance[others], k)]
         found.append((rows[row[best]], columns[column[best]], distance[best]))
 
     row, column, distance = map(np.concatenate, zip(*found))
@@ -166,24 +166,16 @@ def _kth_best_or_lower(closeness: np.ndarray, k: int) -> np.ndarray:
     return np.partition(closeness, -k, axis=1)[:, -k]
 
 
-def _first_k(owner: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
-    """Mark each owner's ``k`` smallest distances. Owners are sorted, and earlier entries win ties."""
-    counts = np.bincount(owner)
-    keep = counts[owner] <= k
-    crowded = np.flatnonzero(~keep)
-    nearest_first = crowded[np.lexsort((distance[crowded], owner[crowded]))]
-    keep[nearest_first[arrow.places_in_runs(owner[crowded]) < k]] = True
-    return keep
-
-
 def _merge_block(lists: pa.Table, k: int) -> pa.Table:
     lengths, candidates = arrow.unnest(lists["candidates"])
     distance = arrow.numbers(arrow.unnest(lists["distances"])[1])
     sources, encoded = arrow.whole(lists["id"]).dictionary_encode(), candidates.dictionary_encode()
     owner = np.repeat(arrow.numbers(sources.indices).astype(np.int64), lengths)
     id_order = arrow.numbers(pc.rank(encoded.dictionary)).astype(np.int64)[arrow.numbers(encoded.indices)]
-    distinct = np.unique(owner * (len(encoded.dictionary) + 1) + id_order, return_index=True)[1]
-    best = distinct[_first_k(owner[distinct], distance[distinct], k)]
+    pair = owner * len(encoded.dictionary) + id_order
+    in_order = np.argsort(pair)
+    distinct = in_order[np.diff(pair[in_order], prepend=-1) > 0]
+    best = distinct[arrow.cheapest(owner[distinct], distance[distinct], k)]
     return pa.table(
         {"id": sources.dictionary.take(owner[best]), "candidate_id": candidates.take(best), "distance": distance[best]}
     )

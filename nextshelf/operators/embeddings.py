@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.functions import arrow, encoders
-from nextshelf.functions.draws import uniform_vector
+from nextshelf.functions.draws import shuffle_key, uniform_vector
 from nextshelf.functions.numeric import DECIMALS, rounded
 from nextshelf.functions.vectors import cosine, is_complete, is_nonzero
 from nextshelf.neighbours.approximate import lsh_knn_join
@@ -45,8 +45,9 @@ class HashedTable:
     def random(cls, spark: SparkSession, buckets: int, dimension: int | None = None, seed: int = 0) -> HashedTable:
         """A Glorot-uniform table; without a dimension, one that suits the bucket count."""
         dimension = dimension or encoders.default_dimension(buckets)
-        vector = uniform_vector(dimension, encoders.glorot_bound(buckets, dimension), "table", seed, "id")
-        return cls(spark.range(buckets).select(F.col("id").alias("key"), vector.alias("vector")), buckets)
+        keys = spark.range(buckets).select(F.col("id").alias("key"), shuffle_key("table", seed, "id").alias("source"))
+        vector = uniform_vector(dimension, encoders.glorot_bound(buckets, dimension), "source")
+        return cls(keys.select("key", vector.alias("vector")), buckets)
 
     def look_up(self, df: DataFrame, item: str, history: str, *keep: str) -> DataFrame:
         """Embed a candidate and its history in this one table, so that the two are comparable.

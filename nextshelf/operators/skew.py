@@ -77,7 +77,7 @@ class Groups:
             so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
             return df.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
         pieces = [*self.keys, _PIECE]
-        df = df.withColumn(_PIECE, self._range_number(df, order))
+        df = self._in_ranges(df, order)
         earlier = Window.partitionBy(*self.keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             df.where(self._is_hot)
@@ -98,7 +98,7 @@ class Groups:
         if not self.skewed:
             return df.withColumn(name, F.lead(value).over(Window.partitionBy(*self.keys).orderBy(*order)))
         pieces = [*self.keys, _PIECE]
-        df = df.withColumn(_PIECE, self._range_number(df, order))
+        df = self._in_ranges(df, order)
         boxed = F.struct(value.alias("value"))
         heads = (
             df.where(self._is_hot)
@@ -130,23 +130,23 @@ class Groups:
         # Sampling by hash, unlike DataFrame.sample, is pushed below aggregations to the scan.
         return uniform_below(stride, "probe", 0, *self._identity) == 0
 
-    def _range_number(self, df: DataFrame, order: Sequence[ColumnOrName]) -> Column:
-        """A piece number that never falls along ``order``: a binary search in sampled cut points."""
+    def _in_ranges(self, df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+        """Add a piece number that never falls along ``order``, by a search in sampled cut points."""
         fields = [F.expr(self._group_sql), *map(as_column, order)]
         position = F.struct(*(field.alias(f"field{number}") for number, field in enumerate(fields)))
         stride = max(1, self._hot_rows // (self._pieces * SAMPLES_PER_PIECE))
         spacing = max(1, self._hot_rows // (stride * self._pieces))
         sample = df.where(self._is_hot & self._one_in(stride)).select(position.alias("position"))
         chosen = F.filter(F.sort_array(F.collect_set("position")), lambda _, index: index % spacing == 0)
-        count, text = sample.agg(chosen.alias("cuts")).select(F.size("cuts"), F.to_json("cuts")).first()
-        cuts = F.from_json(F.lit(text), T.ArrayType(sample.schema["position"].dataType))
-        steps = [2**power for power in range(count.bit_length(), -1, -1)]
-        passed = F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda found, step: F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found),
-        )
-        return F.when(self._is_hot, passed).otherwise(0)
+        cuts = sample.agg(F.transform(chosen, lambda cut: F.to_json(cut))).first()[0]
+
+        # One projection per level of a binary search tree. A loop in a lambda would not be compiled.
+        kind, piece = sample.schema.toNullable()["position"].dataType, F.col(_PIECE)
+        df = df.withColumns({"_position": F.when(self._is_hot, position).cast(kind), _PIECE: F.lit(0)})
+        for height in reversed(range(len(cuts).bit_length())):
+            level = F.from_json(F.lit(f"[{','.join(cuts[2**height - 1 :: 2 ** (height + 1)])}]"), T.ArrayType(kind))
+            df = df.withColumn(_PIECE, 2 * piece + F.when(F.get(level, piece) <= F.col("_position"), 1).otherwise(0))
+        return df.drop("_position")
 
 
 def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

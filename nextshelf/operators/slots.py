@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.functions import encoders
-from nextshelf.functions.draws import uniform_vector
+from nextshelf.functions.draws import shuffle_key, uniform_vector
 from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import measure
 
@@ -196,9 +196,13 @@ def row_key(table: str, bucket: Column) -> Column:
     return F.concat(F.lit(f"{table}:"), bucket.cast("string"))
 
 
-def starting_row(key: Column | str, width: int | Column, seed: int) -> Column:
-    """An embedding row before training. It follows from its key, so no table has to be stored."""
-    return uniform_vector(width, START_BOUND, "embedding", seed, key)
+def row_source(key: Column | str, seed: int) -> Column:
+    """What an embedding row starts from. It follows from the key, so no untrained table is ever stored."""
+    return shuffle_key("embedding", seed, key)
+
+
+def starting_row(source: str, width: int) -> Column:
+    return uniform_vector(width, START_BOUND, source)
 
 
 def select_slots(df: DataFrame, spec: FeatureSpec, *keep: str) -> DataFrame:
@@ -235,10 +239,10 @@ def encode_features(
             segments.append(F.array(part.number()))
             continue
         key, row, width = f"_key{number}", f"_row{number}", spec.width_of(part)
-        df = df.withColumn(key, spec.key_of(part))
         if trained is None:
-            segments.append(starting_row(key, width, seed))
+            df = df.withColumn(key, row_source(spec.key_of(part), seed))
+            segments.append(starting_row(key, width))
         else:
-            df = lookup_join(df, trained.renamed({"key": key, "values": row}), [key], "left")
+            df = lookup_join(df.withColumn(key, spec.key_of(part)), trained.renamed({"key": key, "values": row}), [key], "left")
             segments.append(F.coalesce(row, F.array_repeat(F.lit(0.0), width)))
     return df.select(*keep, F.concat(*segments).cast("array<float>").alias("features"))

@@ -127,6 +127,8 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
         if element == "8L":
             width = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else 8
             return f"(8L + {width}L * coalesce(array_size({value}), 0))"
+        if isinstance(kind.elementType, T.StringType):
+            return f"(8L + coalesce(8L * array_size({value}) + octet_length(concat_ws('', {value})), 0))"
         return f"coalesce(aggregate({value}, 8L, (total, element) -> total + {element}), 8L)"
     return "8L"
 

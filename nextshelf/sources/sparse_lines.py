@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.functions.numeric import is_finite
-from nextshelf.functions.text import split_items
+from nextshelf.functions.columns import last_of_each, named
+from nextshelf.functions.numeric import all_finite, is_finite
 
 # Spark's cast would also take "NaN", "2d" and hexadecimal numbers, so the form is checked first.
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
-
-def _number_after(prefix: str, token: Column) -> Column:
-    return F.when(token.rlike(rf"\A{prefix}{_DECIMAL}\z"), F.substring_index(token, ":", -1).try_cast("double"))
+# The quantifiers are possessive, which keeps matching linear however long a line is.
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+(?:\s++|\z)"
+_FEATURES = rf"(?:[^\s:]++:{_NUMBER})*+\z"
 
 
 def parse_lines(lines: DataFrame, labelled: Column | bool = True) -> DataFrame:
@@ -24,33 +22,31 @@ def parse_lines(lines: DataFrame, labelled: Column | bool = True) -> DataFrame:
     a line starts with a label.
     """
     kept = [name for name in lines.columns if name != "line"]
-    labelled = F.coalesce(F.lit(labelled), F.lit(True))
-
-    def entry(token: Column, position: Column) -> Column:
-        name = F.substring_index(token, ":", 1)
-        return F.struct(name.alias("name"), position.alias("position"), _number_after("[^:]++:", token).alias("value"))
-
-    tokens, entries = F.col("_tokens"), F.col("_entries")
-    pairs = F.slice(tokens, labelled.cast("int") + 1, F.size(tokens))
-    parsed = F.struct(
-        (F.size(tokens) == 0).alias("_blank"),
-        labelled.alias("_labelled"),
-        F.when(labelled, _number_after("", F.get(tokens, 0))).alias("_label"),
-        F.sort_array(F.transform(pairs, entry)).alias("_entries"),
+    labelled, line = F.coalesce(F.lit(labelled), F.lit(True)), F.coalesce("line", F.lit(""))
+    pieces = named(
+        _blank=line.rlike(r"\A\s*+\z"),
+        _fits=F.when(labelled, line.rlike(rf"\A\s*+{_NUMBER}{_FEATURES}")).otherwise(line.rlike(rf"\A\s*+{_FEATURES}")),
+        _label=F.when(labelled, F.regexp_extract(line, r"\S++", 0).try_cast("double")),
+        _names=F.regexp_extract_all(line, F.lit(r"(?:\A|\s)([^\s:]++):")),
+        _values=F.regexp_extract_all(line, F.lit(r":(\S++)")).try_cast("array<double>"),
     )
     # Unpacking through a generator keeps later filters from being rewritten into a second parse.
-    tokenised = lines.withColumn("_tokens", split_items("line")).select(*kept, F.inline(F.array(parsed)))
+    split = lines.select(*kept, F.inline(F.array(F.struct(*pieces))))
 
-    well_formed = (~F.col("_labelled") | is_finite("_label")) & F.forall(entries, lambda pair: is_finite(pair["value"]))
-    last_of_name = F.filter(entries, lambda pair, index: ~pair["name"].eqNullSafe(F.get(entries, index + 1)["name"]))
+    well_formed = F.col("_fits") & is_finite(F.zeroifnull("_label")) & all_finite("_values")
     status = F.when(F.col("_blank"), "blank").when(well_formed, "ok").otherwise("malformed")
+    entries = F.sort_array(F.arrays_zip("_names", F.sequence(F.lit(1), F.size("_names")), "_values"))
     ok = F.col("status") == "ok"
-    return tokenised.withColumns({"status": status, "_features": last_of_name}).select(
-        *kept,
-        "status",
-        F.when(ok, F.col("_label")).alias("label"),
-        F.when(ok, F.col("_features.name")).alias("feature_names"),
-        F.when(ok, F.col("_features.value")).alias("feature_values"),
+    return (
+        split.withColumns({"status": status, "_entries": F.slice(entries, 1, F.size("_names"))})
+        .withColumn("_entries", last_of_each("_entries", "_names"))
+        .select(
+            *kept,
+            "status",
+            F.when(ok, F.col("_label")).alias("label"),
+            F.when(ok, F.col("_entries._names")).alias("feature_names"),
+            F.when(ok, F.col("_entries._values")).alias("feature_values"),
+        )
     )
 
 
