@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.metrics.binary import exact_auc, probability_loss
 from nextshelf.models.linear import LinearModel, StochasticFit
-from nextshelf.runtime import spread
+from nextshelf.runtime import measure, spread
 from nextshelf.sources.sparse_lines import usable_samples
 
 
@@ -31,6 +32,13 @@ def train_and_predict(lines: DataFrame, fit: StochasticFit, model_path: str) ->
     return model.predict(line_samples(lines), "line_set").drop("known_count")
 
 
+def held_out_quality(model: LinearModel, samples: DataFrame) -> DataFrame:
+    """One row of ``positives``, ``negatives``, the exact ``auc`` and the ``log_loss`` on labelled samples."""
+    clicks = samples.withColumn("label", (F.col("label") > 0).cast("int"))
+    scored = measure(model.predict(clicks, "label"), loss=F.avg(probability_loss("probability")))
+    return exact_auc(scored.frame, "probability").withColumn("log_loss", F.lit(scored.stats["loss"]).cast("double"))
+
+
 def run_logistic_regression(
     spark: SparkSession,
     source_table: str,

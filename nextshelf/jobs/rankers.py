@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf import files
-from nextshelf.jobs.sample_files import LIST_ARRAYS, LISTWISE_SCHEMA, POINTWISE_SCHEMA
+from nextshelf.jobs.sample_files import LIST_PART_SCHEMA, POINTWISE_SCHEMA
 from nextshelf.metrics import binary, ranking
 from nextshelf.models.ranker import Ranker, RankerDesign
 from nextshelf.models.ranker_training import RankerTrainer, Training, TrainingState
@@ -57,11 +57,22 @@ def pointwise_metrics(ranker: Ranker, samples: DataFrame, thresholds: int = 1000
     return histogram.agg(loss.alias("loss"), binary.trapezoid_area().alias("auc")).first().asDict()
 
 
+def read_list_entries(spark: SparkSession, pattern: str) -> DataFrame:
+    """List records as one row per entry, without padding. ``record`` and ``place`` identify an entry."""
+    lists = read_examples(spark, pattern, LIST_PART_SCHEMA)
+    entries = expand_lists(lists.withColumn("record", F.concat_ws("/", F.zeroifnull("part"), "pv_id")))
+    return entries.withColumnRenamed("relevance", "label").where(binary.has_label())
+
+
 def listwise_metrics(ranker: Ranker, entries: DataFrame) -> Metrics:
-    """The mean listwise ``loss``, the ``grouped_auc`` and ``ndcg@k`` of list entries."""
+    """The mean listwise ``loss``, the ``grouped_auc`` and ``ndcg@k`` over whole page views."""
     scored = materialize(
-        ranker.logits(entries, "pv_id", "place", "label").selectExpr(
-            "pv_id as list_id", "place as row_id", "logit as score", "double(label) as label", "1D as weight"
+        ranker.logits(entries, "pv_id", "part", "place", "label").select(
+            F.col("pv_id").alias("list_id"),
+            (F.zeroifnull("part") * 2**32 + F.col("place")).alias("row_id"),
+            F.col("logit").alias("score"),
+            F.col("label").cast("double"),
+            F.lit(1.0).alias("weight"),
         )
     )
     metrics = {
@@ -98,7 +109,7 @@ def run_pointwise_ranker(
     training = Training(passes, batch_size, rate, ExponentialDecay(decay_rate, decay_steps), shards=shards)
     train, held_out = (read_examples(spark, pattern, POINTWISE_SCHEMA) for pattern in (train_pattern, eval_pattern))
     checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
-    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints).fit()
+    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints, data_name=train_pattern).fit()
     return export_run(ranker, pointwise_metrics(ranker, held_out), export_path)
 
 
@@ -118,12 +129,9 @@ def run_listwise_ranker(
 ) -> RankerRun:
     """Record files of page-view lists to an evaluated and exported list ranker. Batches count lists."""
     training = Training(passes, batch_size, rate, ExponentialDecay(decay_rate, decay_steps), listwise=True, shards=shards)
-    train, held_out = (
-        expand_lists(read_examples(spark, pattern, LISTWISE_SCHEMA), LIST_ARRAYS | {"relevances": "label"}).where(binary.has_label())
-        for pattern in (train_pattern, eval_pattern)
-    )
+    train, held_out = (read_list_entries(spark, pattern) for pattern in (train_pattern, eval_pattern))
     checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
-    ranker = RankerTrainer(train, "pv_id", CLICK_RANKER, training, checkpoints).fit()
+    ranker = RankerTrainer(train, "record", CLICK_RANKER, training, checkpoints, data_name=train_pattern).fit()
     return export_run(ranker, listwise_metrics(ranker, held_out), export_path)
 
 

@@ -21,14 +21,13 @@ POINTWISE_SCHEMA = _schema(impression_id=_LONG, label=_LONG, **_VIEWER, item_id=
 LISTWISE_SCHEMA = _schema(
     pv_id=_TEXT, **_VIEWER, click_history=T.ArrayType(_TEXT), item_ids=T.ArrayType(_TEXT), relevances=T.ArrayType(_LONG)
 )
-# The arrays of a list, each with the impression column that it gathers.
-LIST_ARRAYS = {"item_ids": "item_id", "relevances": "relevance"}
+# Training also reads a ``part`` number, which only the records of a divided page view need to have.
+LIST_PART_SCHEMA = T.StructType([*LISTWISE_SCHEMA, T.StructField("part", _LONG)])
 
 
-def page_view_lists(impressions: DataFrame, *extra: Column) -> DataFrame:
-    """One row of ``LISTWISE_SCHEMA`` and the ``extra`` aggregates per page view with a click."""
-    rows = samples.page_view_rows(impressions).distinct()
-    return samples.build_lists(rows, [*samples.VIEWER_COLUMNS, "click_history"], LIST_ARRAYS, *extra)
+def page_view_lists(impressions: DataFrame) -> DataFrame:
+    """One row of ``LISTWISE_SCHEMA`` per page view with a click."""
+    return samples.build_lists(samples.page_view_rows(impressions).distinct())
 
 
 def export_pointwise(click_samples: DataFrame, path: str) -> None:
@@ -41,6 +40,12 @@ def export_listwise(lists: DataFrame, path: str) -> None:
     write_examples(_storable(lists).to(LISTWISE_SCHEMA), path, mode="overwrite")
 
 
+def export_list_parts(page_view_rows: DataFrame, path: str) -> None:
+    """Replace the folder ``path`` with one record per part of the ``clicked_page_views``."""
+    parts = samples.gather_lists(page_view_rows, ["pv_id", "part"], samples.LIST_CONTEXT, samples.LIST_ARRAYS)
+    write_examples(_storable(parts).to(LIST_PART_SCHEMA), path, mode="overwrite")
+
+
 def _storable(rows: DataFrame) -> DataFrame:
     return rows.withColumn("click_history", real_entries("click_history"))
 

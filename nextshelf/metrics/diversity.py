@@ -81,5 +81,13 @@ def alpha_dcg(rows: DataFrame, cutoffs: Sequence[int] = LIST_CUTOFFS, alpha: flo
     return cut.select("list_id", "k", "list_weight", ratio("earned", "list_weight").alias("alpha_dcg"))
 
 
+def diversity_summary(rows: DataFrame, cutoffs: Sequence[int] = LIST_CUTOFFS, alpha: float = 0.5) -> DataFrame:
+    """Per ``k``, the means of ``precision_ia`` and ``alpha_dcg`` over all lists, by list weight."""
+    lists = alpha_dcg(rows, cutoffs, alpha).join(intent_aware_precision(rows, cutoffs), ["list_id", "k"])
+    weight = F.col("list_weight")
+    means = [ratio(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in ("precision_ia", "alpha_dcg")]
+    return lists.groupBy("k").agg(*means)
+
+
 def _covers(entry: Column) -> Column:
     return (entry >= 1) & (entry < math.inf)

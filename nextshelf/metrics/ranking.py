@@ -162,12 +162,17 @@ def grouped_auc(rows: DataFrame) -> DataFrame:
     return with_overall(list_auc(rows), grouped_auc=size_weighted_auc())
 
 
-def softmax_losses(rows: DataFrame) -> DataFrame:
-    """Per list, ``row_count`` and the cross-entropy ``loss`` from the labels' softmax to the scores'."""
+def softmax_losses(rows: DataFrame, raw_targets: bool = False) -> DataFrame:
+    """Per list, ``row_count`` and the cross-entropy ``loss`` from the labels' softmax to the scores'.
+
+    With ``raw_targets`` the labels themselves weigh the rows, so a list with more relevance loses more.
+    """
     rows = rows.where(has_label() & is_finite("score"))
     peaked = list_groups(rows).totals(rows, top_score=F.max("score"), top_label=F.max("label"))
-    shortfall, target = F.col("top_score") - F.col("score"), F.exp(F.col("label") - F.col("top_label"))
-    loss = F.log(F.sum(F.exp(-shortfall))) + F.sum(target * shortfall) / F.sum(target)
+    shortfall = F.col("top_score") - F.col("score")
+    target = F.col("label") if raw_targets else F.exp(F.col("label") - F.col("top_label"))
+    summed = F.sum(target) * F.log(F.sum(F.exp(-shortfall))) + F.sum(target * shortfall)
+    loss = summed if raw_targets else summed / F.sum(target)
     return peaked.groupBy("list_id").agg(F.count("*").alias("row_count"), loss.alias("loss"))
 
 

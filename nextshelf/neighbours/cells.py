@@ -35,12 +35,16 @@ def is_sparse(vectors: DataFrame) -> bool:
     return isinstance(vectors.schema["vector"].dataType, T.StructType)
 
 
-def searchable(vectors: DataFrame, measure: Measure) -> DataFrame:
-    """``id`` and ``vector`` of the rows for which the distance is defined."""
-    vectors = vectors.select("id", "vector").where(F.col("id").isNotNull() & F.col("vector").isNotNull())
+def is_searchable(vectors: DataFrame, measure: Measure) -> Column:
+    """Whether the distance is defined for a row."""
+    present = F.col("id").isNotNull() & F.col("vector").isNotNull()
     if measure.accepts_zero_vectors:
-        return vectors
-    return vectors.where(is_nonzero("vector.values" if is_sparse(vectors) else "vector"))
+        return present
+    return present & is_nonzero("vector.values" if is_sparse(vectors) else "vector")
+
+
+def searchable(vectors: DataFrame, measure: Measure) -> DataFrame:
+    return vectors.where(is_searchable(vectors, measure)).select("id", "vector")
 
 
 def without_spare_copies(pool: DataFrame, k: int) -> DataFrame:

@@ -44,8 +44,8 @@ def map_with_rows(
         shared = spark.sparkContext.broadcast(table.frame.toArrow().combine_chunks())
 
         def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Matching keys costs as much as reading the table, so batches are merged to its size.
-            for batch in _merged(batches, shared.value.nbytes):
+            # Every call hashes all the table's keys, so batches are merged until that is worth it.
+            for batch in _merged(batches, shared.value["key"].nbytes):
                 yield from function(batch, shared.value).to_batches()
 
         return df.mapInArrow(map_batches, schema)

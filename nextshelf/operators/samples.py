@@ -16,6 +16,9 @@ from nextshelf.operators.skew import Groups
 
 VIEWER_COLUMNS = ("user_id", "age", "gender", "device")
 SAMPLE_COLUMNS = ("impression_id", "label", *VIEWER_COLUMNS, "item_id", "click_history")
+# What the entries of a list have in common, and its arrays with the impression column that each gathers.
+LIST_CONTEXT = (*VIEWER_COLUMNS, "click_history")
+LIST_ARRAYS = {"item_ids": "item_id", "relevances": "relevance"}
 
 
 def labelled(impressions: DataFrame) -> DataFrame:
@@ -34,26 +37,41 @@ def page_view_rows(impressions: DataFrame) -> DataFrame:
     return labelled(impressions).where(F.col("pv_id").isNotNull())
 
 
-def build_lists(rows: DataFrame, shared: Sequence[str], aligned: Mapping[str, str], *extra: Column) -> DataFrame:
-    """Group distinct rows into one list per page view that has a click. Also accepts a stream.
+def gather_lists(rows: DataFrame, key: Sequence[str], shared: Sequence[str], aligned: Mapping[str, str]) -> DataFrame:
+    """Group distinct impressions into one row per ``key``. Also accepts a stream.
 
     Rows are ordered by ``pos``, nulls last, and then ``impression_id``. ``shared`` columns come
-    from the first row, ``aligned`` maps each array to the column it gathers, and ``extra`` are
-    further aggregates. Lists without a click teach a ranker nothing and are dropped.
+    from the first row, and ``aligned`` maps each array to the column that it gathers.
     """
     order = F.struct(F.col("pos").isNull().alias("unplaced"), "pos", "impression_id").alias("order")
-    lists = rows.groupBy("pv_id").agg(
-        F.min_by(F.struct(*shared), order).alias("first"),
-        collect_sorted(order, *aligned.values()).alias("entries"),
-        F.max("relevance").alias("best"),
-        F.struct(*extra).alias("extra"),
+    lists = rows.groupBy(*key).agg(
+        F.min_by(F.struct(*shared), order).alias("first"), collect_sorted(order, *aligned.values()).alias("entries")
     )
-    arrays = [F.col("entries")[source].alias(name) for name, source in aligned.items()]
-    return lists.where(F.col("best") > 0).select("pv_id", "first.*", *arrays, "extra.*")
+    return lists.select(*key, "first.*", *(F.col("entries")[source].alias(name) for name, source in aligned.items()))
 
 
-def expand_lists(lists: DataFrame, aligned: Mapping[str, str]) -> DataFrame:
-    """Undo ``build_lists``: one row per entry, with its ``place`` and the shared columns repeated."""
+def build_lists(rows: DataFrame, shared: Sequence[str] = LIST_CONTEXT) -> DataFrame:
+    """One list of ``LIST_ARRAYS`` per page view. Lists without a click teach a ranker nothing and are dropped."""
+    return gather_lists(rows, ["pv_id"], shared, LIST_ARRAYS).where(F.array_max("relevances") > 0)
+
+
+def clicked_page_views(impressions: DataFrame, longest_part: int = 2000) -> DataFrame:
+    """The distinct rows of page views with a click, with ``first_shown`` and the row's ``part``.
+
+    The part is 0 unless the page view is far longer than any real page, as when a client reuses
+    one id. Its rows are then dealt into parts of about ``longest_part``, so that they can all be
+    trained on without one record, and one task, having to hold them.
+    """
+    rows = page_view_rows(impressions).distinct()
+    summed = Groups(rows, ["pv_id"], ["impression_id"]).totals(
+        rows, first_shown=F.min("shown_at"), _best=F.max("relevance"), _length=F.count("*")
+    )
+    part = F.pmod(F.xxhash64("impression_id"), F.ceil(F.col("_length") / longest_part))
+    return summed.where(F.col("_best") > 0).withColumn("part", part).drop("_best", "_length")
+
+
+def expand_lists(lists: DataFrame, aligned: Mapping[str, str] = LIST_ARRAYS) -> DataFrame:
+    """Undo ``gather_lists``: one row per entry, with its ``place`` and the shared columns repeated."""
     shared = [name for name in lists.columns if name not in aligned]
     entries = lists.select(*shared, F.posexplode(F.arrays_zip(*aligned)).alias("place", "entry"))
     return entries.select(*shared, "place", *(F.col("entry")[name].alias(source) for name, source in aligned.items()))

@@ -31,20 +31,22 @@ _PIECE = "_piece"
 class Groups:
     """The groups of a table under ``keys``, with the oversized ones identified.
 
-    ``row_key`` names columns that tell the rows of a group apart. The methods accept the table
-    itself or any table derived from it that keeps both sets of columns. An ``order`` is a list
-    of ascending expressions that leaves no ties within a group.
+    ``row_key`` names columns that tell the rows of a group apart; without it, all columns do.
+    The methods accept the table itself or any table derived from it that keeps those columns
+    and the keys. An ``order`` is a list of ascending expressions that leaves no ties in a group.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], row_key: Sequence[str]):
+    def __init__(self, df: DataFrame, keys: Sequence[str], row_key: Sequence[str] | None):
         self.keys = list(keys)
-        self._identity = list(dict.fromkeys([*keys, *row_key]))
+        hashable = [name for name, kind in df.dtypes if "map<" not in kind]
+        self._identity = list(dict.fromkeys([*keys, *(row_key or hashable)]))
         self._group_sql = "xxhash64(" + ", ".join(["0", *(f"`{key}`" for key in keys)]) + ")"
+
         limit = GROUP_ROWS.of(df.sparkSession)
         stride = max(1, limit // (2 * SAMPLES_PER_PIECE))
+        sample = df.where(self._one_in(stride)) if row_key else df.select(*keys).sample(1 / stride, seed=0)
         hot = (
-            df.where(self._one_in(stride))
-            .groupBy(F.expr(self._group_sql).alias("group"))
+            sample.groupBy(F.expr(self._group_sql).alias("group"))
             .agg((F.count("*") * stride).alias("rows"))
             .where(F.col("rows") > limit)
             .orderBy(F.desc("rows"), "group")
@@ -53,6 +55,7 @@ class Groups:
         self._hot_groups = [row["group"] for row in hot]
         self._hot_rows = sum(row["rows"] for row in hot)
         self._pieces = min(MAX_PIECES, math.ceil(2 * self._hot_rows / limit))
+        self._salts = math.ceil(self._pieces * hot[0]["rows"] / self._hot_rows) if hot else 1
 
     @property
     def skewed(self) -> bool:
@@ -114,7 +117,7 @@ class Groups:
         if not self.skewed:
             return df.join(table.hint("merge"), self.keys, how)
         table = table.withColumns({key: F.col(key).cast(df.schema[key].dataType) for key in self.keys})
-        salts = F.sequence(F.lit(0).cast("long"), F.when(self._is_hot, self._pieces - 1).otherwise(0))
+        salts = F.sequence(F.lit(0).cast("long"), F.when(self._is_hot, self._salts - 1).otherwise(0))
         copies = table.withColumn(_PIECE, F.explode(salts)).hint("merge")
         return df.withColumn(_PIECE, self._salt).join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
 
@@ -124,7 +127,7 @@ class Groups:
 
     @property
     def _salt(self) -> Column:
-        return F.when(self._is_hot, uniform_below(self._pieces, "salt", 0, *self._identity)).otherwise(0)
+        return F.when(self._is_hot, uniform_below(self._salts, "salt", 0, *self._identity)).otherwise(0)
 
     def _one_in(self, stride: int) -> Column:
         # Sampling by hash, unlike DataFrame.sample, is pushed below aggregations to the scan.
@@ -164,5 +167,4 @@ def lookup_join(facts: DataFrame, table: DataFrame | Measured, keys: Sequence[st
     table = measure(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.frame), list(keys), how)
-    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
-    return Groups(facts, keys, hashable).join(facts, table.frame, how)
+    return Groups(facts, keys, None).join(facts, table.frame, how)

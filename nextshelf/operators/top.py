@@ -18,7 +18,7 @@ def first_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n
     if n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
-        numbered = Groups(df, keys, df.columns).numbered(df, order, name)
+        numbered = Groups(df, keys, None).numbered(df, order, name)
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
 
 

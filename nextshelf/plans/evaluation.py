@@ -69,6 +69,11 @@ def ranking_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.ranking_summary(_scored(spark, data_dir)).select("k", "ndcg", "mrr", "precision")
 
 
+def ranking_map_dcg_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted mean average precision and DCG over all lists, per cut-off."""
+    return ranking.ranking_summary(_scored(spark, data_dir)).select("k", "map", "dcg")
+
+
 def average_relevance_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far down its list relevance lies, per list and pooled."""
     return ranking.relevance_position(_scored(spark, data_dir))
@@ -89,6 +94,11 @@ def alpha_dcg(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversity.alpha_dcg(_scored(spark, data_dir))
 
 
+def diversity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted mean intent-aware precision and alpha-DCG over all lists, per cut-off."""
+    return diversity.diversity_summary(_scored(spark, data_dir))
+
+
 WEIGHTED_ROWS_SQL = """
 weighted AS (SELECT *, if(isfinite(weight) AND weight >= 0, weight, 1) AS w FROM scored_lists),
 predicted AS (
@@ -200,6 +210,8 @@ FROM cutoffs LEFT JOIN measures USING (k) GROUP BY k"""
 
 RANKING_QUALITY_SQL = f'SELECT k, ndcg, mrr, "precision" FROM ({RANKING_SUMMARY_SQL})'
 
+MEAN_PRECISION_AND_DCG_SQL = f"SELECT k, map, dcg FROM ({RANKING_SUMMARY_SQL})"
+
 RELEVANCE_POSITION_SQL = f"""
 WITH {LIST_MEASURES_SQL},
 lists AS (SELECT list_id, sum(grade * w) AS relevance_mass, sum(r * grade * w) AS moment FROM graded GROUP BY list_id)
@@ -232,3 +244,8 @@ weights AS (SELECT list_id, coalesce(own_weight, avg(own_weight) OVER (), 0) AS
 SELECT list_id, k, list_weight,
        coalesce(sum(gain) FILTER (k = 0 OR r <= k) / nullif(list_weight, 0), 0) AS alpha_dcg
 FROM weights LEFT JOIN gains USING (list_id), cutoffs GROUP BY list_id, k, list_weight"""
+
+MEAN_DIVERSITY_SQL = f"""
+SELECT k, coalesce(sum(list_weight * precision_ia) / nullif(sum(list_weight), 0), 0) AS precision_ia,
+       coalesce(sum(list_weight * alpha_dcg) / nullif(sum(list_weight), 0), 0) AS alpha_dcg
+FROM ({ALPHA_DCG_SQL}) JOIN ({INTENT_AWARE_PRECISION_SQL}) USING (list_id, k) GROUP BY k"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextshelf.jobs import linear
-from nextshelf.models.linear import fit_full_batch, wave_factors
-from nextshelf.runtime import scratch_folder, spread
+from nextshelf.models.linear import StochasticFit, fit_full_batch, wave_factors
+from nextshelf.runtime import materialize, scratch_folder, spread
 from nextshelf.sources.sparse_lines import parse_lines
 from nextshelf.sources.tables import ScratchDatabase, load
 
@@ -28,6 +29,18 @@ def fm_train_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.run_factorization_machine(spark, lines, scratch_folder(spark, "model"), factor_count=4, rate=0.05, passes=5)
 
 
+def linear_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and log loss on the 'eval' lines without factors and with four, to see what interactions add."""
+    samples = materialize(linear.line_samples(load(spark, data_dir, "sparse_lines")))
+    train, held_out = (samples.where(F.col("line_set") == name) for name in ("train", "eval"))
+
+    def quality(factor_count: int) -> DataFrame:
+        model = StochasticFit(factor_count, rate=0.05, passes=5).fit(train)
+        return linear.held_out_quality(model, held_out).select(F.lit(factor_count).alias("factor_count"), "*")
+
+    return quality(0).union(quality(4))
+
+
 def lr_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression weights after ten full-batch steps, the same on any cluster."""
     samples = linear.line_samples(load(spark, data_dir, "sparse_lines"), "train")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.neighbours.exact import knn_join, knn_query
+from nextshelf.jobs.lookalikes import hash_family
+from nextshelf.neighbours.approximate import lsh_knn_query, search_cost
+from nextshelf.neighbours.exact import Query, knn_join, knn_query
 from nextshelf.neighbours.families import MinHash, band_signatures
 from nextshelf.plans import inputs
 
@@ -37,16 +40,31 @@ def target_neighbours_euclidean_exact(spark: SparkSession, data_dir: str) -> Dat
     return _target_neighbours(spark, data_dir, "l2")
 
 
+def _nearest_to_first(members: DataFrame, search: Callable[[Query, str], DataFrame]) -> DataFrame:
+    first = _with_features(members).orderBy("id").select("vector.*").first()
+    query = dict(zip(*first)) if first else {}
+    nearest = [search(query, metric).withColumn("metric", F.lit(metric)) for metric in ("cosine", "jaccard", "l2")]
+    found = reduce(DataFrame.union, nearest).where(F.lit(first is not None))
+    return found.select("metric", F.col("id").alias("member_id"), "place", "distance")
+
+
 def nearest_to_vector_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 members nearest to the first member with features, under each of three distances."""
     members = inputs.member_vectors(spark, data_dir)
-    first = _with_features(members).orderBy("id").select("vector.*").first()
-    query = dict(zip(*first)) if first else {}
-    nearest = [
-        knn_query(members, query, 100, metric).select(F.lit(metric).alias("metric"), F.col("id").alias("member_id"), "place", "distance")
-        for metric in ("cosine", "jaccard", "l2")
-    ]
-    return reduce(DataFrame.union, nearest).where(F.lit(first is not None))
+    return _nearest_to_first(members, lambda query, metric: knn_query(members, query, 100, metric))
+
+
+def nearest_members_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 members near the first member under each distance, among those sharing a bucket with it."""
+    members = inputs.member_vectors(spark, data_dir)
+    size = members.count()
+    return _nearest_to_first(members, lambda query, metric: lsh_knn_query(members, query, 100, hash_family(metric, size)))
+
+
+def target_search_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets, pool members and comparisons in each min-hash bucket that a look-alike search would visit."""
+    members = inputs.member_vectors(spark, data_dir)
+    return search_cost(members, F.col("cohort") == "target", hash_family("jaccard", members.count()))
 
 
 def minhash_band_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

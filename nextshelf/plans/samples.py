@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.functions.days import utc_day
 from nextshelf.jobs.configured import CROSSED_RANKER
-from nextshelf.jobs.sample_files import run_sample_export
+from nextshelf.jobs.sample_files import page_view_lists, run_sample_export
 from nextshelf.metrics.binary import has_label
 from nextshelf.operators import samples
 from nextshelf.operators.lists import fill_lists
@@ -28,6 +28,11 @@ def listwise_sample_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sample_export(spark, impressions, scratch_folder(spark, "lists"), listwise=True)
 
 
+def list_candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-view lists turned back into one row per candidate, each with its list's viewer and history."""
+    return samples.expand_lists(page_view_lists(load(spark, data_dir, "impressions")))
+
+
 def padded_slot_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples under their slot names, with the history cut or padded to ten entries and masked."""
     click_samples = samples.click_samples(load(spark, data_dir, "impressions"))
@@ -66,6 +71,14 @@ lists AS (
 SELECT pv_id, user_id, age, gender, device, clicks AS click_history, item_ids, relevances
 FROM placed JOIN lists USING (pv_id) WHERE place = 1"""
 
+LIST_CANDIDATES_SQL = f"""
+WITH {inputs.SAMPLES_SQL}
+SELECT pv_id, first(COLUMNS(['user_id', 'age', 'gender', 'device', 'click_history'])) OVER page,
+       (row_number() OVER page - 1)::INT AS place, item_id, relevance
+FROM samples WHERE pv_id IS NOT NULL
+WINDOW page AS (PARTITION BY pv_id ORDER BY pos NULLS LAST, impression_id)
+QUALIFY max(relevance) OVER (PARTITION BY pv_id) > 0"""
+
 PADDED_SAMPLES_SQL = f"""
 WITH {inputs.SAMPLES_SQL}
 SELECT impression_id, label, user_id AS uid, age, gender, device, item_id,

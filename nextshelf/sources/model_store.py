@@ -23,12 +23,14 @@ class InvalidModel(ValueError):
 
 
 def save_model(path: str, kind: str, parameters: DataFrame, details: dict[str, Any], mode: str = "errorifexists") -> None:
-    """The metadata is written last, so a folder that has it is complete."""
-    written = Observation()
+    """The metadata is written last, and blanked first in an overwrite, so a folder that has it is complete."""
+    spark, written = parameters.sparkSession, Observation()
+    if mode == "overwrite" and files.exists(spark, f"{path}/metadata.json"):
+        files.write_text(spark, f"{path}/metadata.json", "")
     parameters.observe(written, F.count("*").alias("rows")).write.mode(mode).parquet(f"{path}/parameters")
     header = {"kind": kind, "format_version": FORMAT_VERSION, "rows": written.get["rows"]}
     metadata = header | {"schema": parameters.schema.jsonValue()} | details
-    files.write_text(parameters.sparkSession, f"{path}/metadata.json", json.dumps(metadata) + "\n")
+    files.write_text(spark, f"{path}/metadata.json", json.dumps(metadata) + "\n")
 
 
 def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -75,8 +75,9 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before an increment."""
         snapshot = self._snapshots.numbers(before=before)[-1:]
-        rows = self._changes.read(self._changes.numbers(after=max(snapshot, default=-1), before=before))
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
+        changes = self._changes.numbers(after=max(snapshot, default=-1), before=before)
+        rows = self._changes.read(changes).unionByName(self._snapshots.read(snapshot))
+        if len(snapshot + changes) < 2:
+            return rows.drop(_NUMBER)
         newest = F.max_by(F.struct(*self._changes.schema.names), _NUMBER).alias("row")
         return rows.groupBy(*self._keys).agg(newest).select("row.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Mapping
 
@@ -57,6 +58,13 @@ class ScratchDatabase:
         self._name = f"nextshelf_{uuid.uuid4().hex}"
         location = scratch_folder(spark, "database").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE {self._name} LOCATION '{location}'")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._unregister)
+
+    def _unregister(self) -> None:
+        """Attached tables are external, so this forgets their names and leaves their files alone."""
+        if SparkSession.getActiveSession() is self._spark:
+            self._spark.sql(f"DROP DATABASE IF EXISTS {self._name} CASCADE")
 
     def table(self, name: str) -> str:
         return f"{self._name}.{name}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nextshelf.functions.days import utc_day
-from nextshelf.jobs.sample_files import LIST_ARRAYS
 from nextshelf.operators import samples
 from nextshelf.sources.dated import DAY
 from nextshelf.sources.state_table import KeyedTable
@@ -30,7 +29,7 @@ def start_page_view_lists(
     impressions: DataFrame, table: KeyedTable, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert a page view's whole list into a ``list_table`` whenever it gains a row and has a click."""
-    rows = samples.page_view_rows(impressions).select("impression_id", "pv_id", "pos", "user_id", *LIST_ARRAYS.values())
-    lists = samples.build_lists(rows.dropDuplicates(["impression_id"]), ["user_id"], LIST_ARRAYS)
+    rows = samples.page_view_rows(impressions).select("impression_id", "pv_id", "pos", "user_id", "item_id", "relevance")
+    lists = samples.build_lists(rows.dropDuplicates(["impression_id"]), ["user_id"])
     writer = lists.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
     return start_query(impressions.sparkSession, writer, checkpoint_path, interval)

@@ -46,6 +46,13 @@ def test_trained_models_rank_held_out_lines(spark, sample_dir, caplog, query, sm
     assert auc([predicted[key]["probability"] for key in held_out], [lines[key]["label"] > 0 for key in held_out]) >= goal
 
 
+def test_factors_improve_held_out_quality(spark, sample_dir):
+    reports = keyed(rows_of(linear.linear_model_comparison(spark, sample_dir)), "factor_count")
+    labels = run_sql(sample_dir, f"WITH {linear.LINE_FEATURES_SQL} SELECT label > 0 FROM kept WHERE line_set = 'eval'")[0].to_pylist()
+    assert {(row["positives"], row["negatives"]) for row in reports.values()} == {(labels.count(True), labels.count(False))}
+    assert 0.6 < reports[0]["auc"] < reports[4]["auc"] and reports[4]["log_loss"] < reports[0]["log_loss"] < np.log(2)
+
+
 def test_one_shard_reproduces_line_by_line_descent(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("\n".join(TOY_LINES))
     samples = usable_samples(read_lines(spark, str(tmp_path / "lines.txt")))

@@ -21,6 +21,7 @@ def one_list(spark):
         (lambda rows: ranking.ranking_summary(rows, [0]), {"map": 7 / 12, "dcg": 2.392789261, "ndcg": 0.659001805}),
         (lambda rows: ranking.dcg_metrics(rows, [0], lambda label: label, lambda rank: 1 / rank), {"dcg": 4 / 3, "ndcg": 8 / 15}),
         (ranking.relevance_position, {"list_position": 7 / 3}),
+        (lambda rows: ranking.softmax_losses(rows, raw_targets=True), {"loss": 4 + 3 * 0.407605964}),
         (ranking.pair_accuracy, {"pair_weight": 3, "accuracy": 1 / 3}),
         (lambda rows: diversity.intent_aware_precision(rows, [3]), {"precision_ia": 0.5}),
         (lambda rows: diversity.alpha_dcg(rows, [3]), {"alpha_dcg": 1.815464877}),

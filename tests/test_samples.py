@@ -3,10 +3,10 @@ from collections import Counter
 
 import numpy as np
 
-from nextshelf.jobs.sample_files import LIST_ARRAYS
 from nextshelf.operators.lists import rank_lists
-from nextshelf.operators.samples import build_lists, expand_lists
+from nextshelf.operators.samples import build_lists, clicked_page_views, expand_lists
 from nextshelf.plans import evaluation, samples
+from nextshelf.sources.tables import load
 from tests import brute_force
 from tests.brute_force import finite, grouped, keyed
 from tests.compare import rows_of, table_rows, tuples_of
@@ -75,6 +75,15 @@ def test_expanding_undoes_building_except_for_lists_without_a_click(spark):
         [(1, "p", None, "late", "c", 0), (2, "p", 1, "second", "b", 2), (3, "p", 0, None, "a", 0), (4, "q", 0, "x", "d", 0)],
         "impression_id long, pv_id string, pos int, device string, item_id string, relevance long",
     )
-    lists = build_lists(rows, ["device"], LIST_ARRAYS)
+    lists = build_lists(rows, ["device"])
     assert tuples_of(lists) == [("p", None, ["a", "b", "c"], [0, 2, 0])]
-    assert tuples_of(expand_lists(lists, LIST_ARRAYS)) == [("p", None, 0, "a", 0), ("p", None, 1, "b", 2), ("p", None, 2, "c", 0)]
+    assert tuples_of(expand_lists(lists)) == [("p", None, 0, "a", 0), ("p", None, 1, "b", 2), ("p", None, 2, "c", 0)]
+
+
+def test_only_overlong_page_views_are_divided_and_lose_no_row(spark, rough_dir, either_limits):
+    page_views = grouped(rows_of(clicked_page_views(load(spark, rough_dir, "impressions"), longest_part=30)), "pv_id")
+    expected = grouped([row for row in brute_force.samples(rough_dir).values() if row["pv_id"] is not None], "pv_id")
+    lengths = {key: len(rows) for key, rows in expected.items() if any(row["relevance"] for row in rows)}
+    assert {key: len(rows) for key, rows in page_views.items()} == lengths
+    assert max(Counter(row["part"] for row in page_views.pop("busy")).values()) < 45 < lengths["busy"]
+    assert {row["part"] for rows in page_views.values() for row in rows} == {0}
