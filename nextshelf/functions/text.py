@@ -16,3 +16,8 @@ def split_items(text: ColumnOrName, separator: str = WHITE_SPACE, distinct: bool
     """The non-empty pieces of ``text`` in order; null text has none."""
     tokens = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
     return F.array_distinct(tokens) if distinct else tokens
+
+
+def code_point_sum(text: ColumnOrName) -> Column:
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.aggregate(characters, F.lit(0).cast("long"), lambda total, character: total + F.ascii(character))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.metrics.binary import exact_auc, probability_loss
-from nextshelf.models.linear import LinearModel, StochasticFit
+from nextshelf.models.linear import LinearModel
+from nextshelf.models.linear_training import StochasticFit
 from nextshelf.runtime import measure, spread
 from nextshelf.sources.sparse_lines import usable_samples
 

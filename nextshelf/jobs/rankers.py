@@ -40,6 +40,9 @@ CLICK_RANKER = RankerDesign(
     )
 )
 
+# Fine enough for the AUC to resolve the smallest gain that counts as progress.
+_PLATEAU_THRESHOLDS = 10_000
+
 Metrics = dict[str, float | None]
 
 
@@ -195,8 +198,8 @@ def train_with_plateau(
     """
     trainer, held_out, history = RankerTrainer(samples, "impression_id", design, training), materialize(held_out), []
     for pass_no in range(1, passes + 1):
-        scored = materialize(trainer.advance(rate=plateau.rate).logits(held_out, "label"))
-        auc = binary.exact_auc(scored, "logit").first()["auc"]
+        ranker = trainer.advance(rate=plateau.rate)
+        auc = pointwise_metrics(ranker, held_out, _PLATEAU_THRESHOLDS)["auc"]
         history.append((pass_no, auc, plateau.observe(pass_no, auc)))
         logger.info("pass %d: held-out AUC %s, next rate %g", *history[-1])
     return trainer.state.ranker(), samples.sparkSession.createDataFrame(history, "pass_no int, auc double, next_rate double")

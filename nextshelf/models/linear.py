@@ -6,235 +6,72 @@ Samples have a unique ``line_id``, a ``label`` that is a click above 0, and alig
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.functions import arrow
-from nextshelf.functions.draws import normal
-from nextshelf.functions.numeric import LOGIT_BOUND, clamped_sigmoid, sigmoid
-from nextshelf.metrics.binary import logit_loss
-from nextshelf.models.sharded import ShardedSamples, Turn, Update, default_shards
+from nextshelf.functions.columns import named
+from nextshelf.functions.numeric import clamped_sigmoid
 from nextshelf.operators.skew import lookup_join
-from nextshelf.runtime import Measured, measure
+from nextshelf.runtime import Measured
 from nextshelf.sources.model_store import load_model, save_model
 
-logger = logging.getLogger(__name__)
-
 # The bias is the weight of a feature that every line has. No real name can hold a colon.
 BIAS = ":bias"
-# The L1 penalty leaves weights alone that are this close to zero.
-SIGN_TOLERANCE = 1e-6
 
 _KIND = "linear"
-_LINES_PER_SHARD = 5000
-_SATURATION = 64
 
-StartingFactors = Callable[[Column], list[Column]]
+
+def with_bias(samples: DataFrame) -> DataFrame:
+    names, values = F.array_append("feature_names", BIAS), F.array_append("feature_values", 1.0)
+    return samples.withColumns({"feature_names": names, "feature_values": values})
+
+
+def feature_entries(samples: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``line_id`` and ``feature``, the bias included, with its ``value``."""
+    pairs = F.arrays_zip(F.col("feature_names").alias("feature"), F.col("feature_values").alias("value"))
+    return with_bias(samples).select("line_id", *keep, F.inline(pairs))
+
+
+def line_terms(factor_count: int) -> dict[str, Column]:
+    """What an entry, joined to its parameters, adds to each of the sums that ``logit_of_sums`` needs.
+
+    All pairwise interactions are half the square of each factor's sum, less every feature's
+    product with itself. So the work is linear in a line's features.
+    """
+    products = {f"sum{n}": F.zeroifnull(F.get("factors", n) * F.col("value")) for n in range(factor_count)}
+    with_itself = sum(product * product for product in products.values()) / 2
+    return {"own_sum": F.zeroifnull(F.col("weight") * F.col("value")) - with_itself} | products
+
+
+def logit_of_sums(factor_count: int) -> Column:
+    return F.col("own_sum") + sum(F.col(f"sum{n}") * F.col(f"sum{n}") for n in range(factor_count)) / 2
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """``table`` has a ``weight`` and ``factor_count`` ``factors`` per ``feature``; the bias has no factors."""
 
-    table: DataFrame | Measured
+    table: Measured
     factor_count: int = 0
 
-    @property
-    def weights(self) -> DataFrame:
-        return self.table.frame if isinstance(self.table, Measured) else self.table
-
     def predict(self, samples: DataFrame, *keep: str) -> DataFrame:
         """``line_id``, the ``keep`` columns, ``known_count`` and ``probability``. Unknown features add nothing."""
-        terms = lookup_join(_entries(samples, *keep), self.table, ["feature"], "left")
         known = F.count_if(F.col("weight").isNotNull() & (F.col("feature") != BIAS)).cast("int")
-        logit = _logit(F.sum(_own_term(self.factor_count)), [F.sum(term) for term in _factor_terms(self.factor_count)])
-        return terms.groupBy("line_id", *keep).agg(known.alias("known_count"), clamped_sigmoid(logit).alias("probability"))
+        sums = {name: F.sum(term) for name, term in line_terms(self.factor_count).items()}
+        return (
+            lookup_join(feature_entries(samples, *keep), self.table, ["feature"], "left")
+            .groupBy("line_id", *keep)
+            .agg(*named(known_count=known, **sums))
+            .withColumn("probability", clamped_sigmoid(logit_of_sums(self.factor_count)))
+            .drop(*sums)
+        )
 
     def save(self, path: str, mode: str = "errorifexists") -> None:
-        save_model(path, _KIND, self.weights, {"factor_count": self.factor_count}, mode)
+        save_model(path, _KIND, self.table.frame, {"factor_count": self.factor_count}, mode)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         table, metadata = load_model(spark, path, _KIND)
         return cls(table, metadata["factor_count"])
-
-
-def _with_bias(samples: DataFrame) -> DataFrame:
-    return samples.withColumns(
-        {"feature_names": F.array_append("feature_names", BIAS), "feature_values": F.array_append("feature_values", 1.0)}
-    )
-
-
-def _entries(samples: DataFrame, *keep: str) -> DataFrame:
-    pairs = F.arrays_zip(F.col("feature_names").alias("feature"), F.col("feature_values").alias("value"))
-    return _with_bias(samples).select("line_id", *keep, F.inline(pairs))
-
-
-def _factor_terms(factor_count: int) -> list[Column]:
-    return [F.expr(f"coalesce(get(factors, {number}) * value, 0D)") for number in range(factor_count)]
-
-
-def _own_term(factor_count: int) -> Column:
-    """A feature's linear term, less its product with itself, which the squared sums will include."""
-    return F.zeroifnull(F.col("weight") * F.col("value")) - sum(term * term for term in _factor_terms(factor_count)) / 2
-
-
-def _logit(own_terms: Column, factor_sums: list[Column]) -> Column:
-    """All pairwise interactions in time linear in the features: half the square of each factor's sum."""
-    return own_terms + sum(total * total for total in factor_sums) / 2
-
-
-def _starting_table(samples: DataFrame, factors: StartingFactors) -> DataFrame:
-    names = samples.select(F.explode("feature_names").alias("feature")).distinct()
-    features = names.select("feature", F.array(*factors(F.col("feature"))).cast("array<double>").alias("factors"))
-    bias = samples.sparkSession.range(1, numPartitions=1).select(F.lit(BIAS), F.array().cast("array<double>"))
-    return features.union(bias).select("feature", F.lit(0.0).alias("weight"), "factors")
-
-
-def code_point_sum(text: Column) -> Column:
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.aggregate(characters, F.lit(0).cast("long"), lambda total, character: total + F.ascii(character))
-
-
-def wave_factors(count: int, scale: float) -> StartingFactors:
-    """Factors that differ between features, yet need no seed: cosines of the name's code point sum."""
-    return lambda feature: [F.cos(number * code_point_sum(feature)) * scale for number in range(1, count + 1)]
-
-
-def fit_full_batch(
-    samples: DataFrame, steps: int, rate: float, l1: float = 0.0, l2: float = 0.0, factors: StartingFactors = lambda _: []
-) -> LinearModel:
-    """Gradient descent on the mean loss. The result does not depend on row order or cluster size.
-
-    As in stochastic training, a weight is penalised once for each line that has its feature.
-    """
-    factor_count = len(factors(F.col("feature")))
-    samples = measure(samples.select("line_id", "label", "feature_names", "feature_values"))
-    table = measure(_starting_table(samples.frame, factors))
-
-    # A window group is the features of one line, which came from one row.
-    line = Window.partitionBy("line_id")
-    terms = _factor_terms(factor_count)
-    sums = {f"sum{number}": F.sum(term).over(line) for number, term in enumerate(terms)}
-    logit = _logit(F.col("own"), [F.col(name) for name in sums])
-    weight, slope = F.col("weight"), F.col("error") * F.col("value")
-    penalty = l1 * F.when(F.abs(weight) > SIGN_TOLERANCE, F.signum(weight)).otherwise(0.0) + l2 * weight
-    scale = rate / max(samples.rows, 1)
-    moved = [
-        F.max(F.get("factors", number)) - scale * F.sum(slope * (F.col(name) - terms[number]))
-        for number, name in enumerate(sums)
-    ]
-    stepped = [
-        (F.max(weight) - scale * F.sum(slope + penalty)).alias("weight"),
-        F.array_compact(F.array(*moved).cast("array<double>")).alias("factors"),
-        F.avg(F.when(F.col("feature") == BIAS, logit_loss("logit"))).alias("loss"),
-    ]
-    own, error = F.sum(_own_term(factor_count)).over(line), sigmoid("logit") - (F.col("label") > 0).cast("double")
-
-    # Cached by line, so that with a broadcast table a step shuffles only its gradients.
-    entries = _entries(samples.frame.repartition("line_id"), "label").sortWithinPartitions("line_id").persist()
-    try:
-        for step in range(steps):
-            lines = lookup_join(entries, table, ["feature"]).withColumns(sums | {"own": own})
-            errors = lines.withColumn("logit", logit).withColumn("error", error)
-            table = measure(errors.groupBy("feature").agg(*stepped), loss=F.max("loss"))
-            logger.info("step %d of %d: loss %s", step + 1, steps, table.stats["loss"])
-            table = table.narrowed("feature", "weight", "factors")
-    finally:
-        entries.unpersist()
-    return LinearModel(table, factor_count)
-
-
-@dataclass(frozen=True)
-class StochasticFit:
-    """Stochastic gradient descent, with ``rate`` applying to each line.
-
-    Penalties act on the bias and on the weights of the features in a line. Factors start normal
-    around ``mean``. One shard with a batch of one and no shuffling is the textbook algorithm.
-    """
-
-    factor_count: int = 0
-    rate: float = 0.01
-    l1: float = 0.0
-    l2: float = 0.0
-    passes: int = 1
-    mean: float = 0.0
-    deviation: float = 0.1
-    batch_size: int = 16
-    shards: int | None = None
-    passes_per_merge: int = 1
-    shuffle: bool = True
-    seed: int = 0
-
-    def __post_init__(self):
-        if self.rate <= 0 or min(self.passes, self.batch_size, self.passes_per_merge) < 1:
-            raise ValueError("the rate, passes and batch size must be positive")
-        if min(self.l1, self.l2, self.factor_count) < 0:
-            raise ValueError("penalties and the factor count cannot be negative")
-
-    def fit(self, samples: DataFrame) -> LinearModel:
-        samples = measure(_with_bias(samples).select("line_id", "label", "feature_names", "feature_values"))
-        lines = ShardedSamples(
-            samples,
-            unit=["line_id"],
-            keys=F.col("feature_names"),
-            row_bytes=8 * (1 + self.factor_count),
-            shards=self.shards or default_shards(samples.frame, samples.rows, _LINES_PER_SHARD),
-            seed=self.seed,
-        )
-        draws = [normal(f"factor {number}", self.seed, "key") for number in range(self.factor_count)]
-        start = [F.when(F.col("key") != BIAS, self.mean + self.deviation * draw).otherwise(0.0) for draw in draws]
-        parameters = measure(lines.keys.withColumn("values", F.array(F.lit(0.0), *start)))
-        for first in range(0, self.passes, self.passes_per_merge):
-            passes = range(first, min(first + self.passes_per_merge, self.passes))
-            parameters, loss = lines.train_pass(parameters, _Learner(self, passes))
-            logger.info("pass %d of %d: loss %.6f", passes.stop, self.passes, loss)
-        factors = F.slice("values", 2, F.when(F.col("key") == BIAS, 0).otherwise(self.factor_count))
-        table = parameters.narrowed(F.col("key").alias("feature"), F.col("values")[0].alias("weight"), factors.alias("factors"))
-        return LinearModel(table, self.factor_count)
-
-
-@dataclass(frozen=True)
-class _Learner:
-    settings: StochasticFit
-    passes: range
-
-    def __call__(self, lines: pa.Table, rows: pa.Table, turn: Turn) -> Update:
-        settings, lines = self.settings, lines.sort_by("line_id")
-        start = arrow.to_matrix(rows["values"])
-        parameters, has_factors = start.copy(), arrow.positions(rows["key"], pa.array([BIAS])) < 0
-        lengths, names = arrow.unnest(lines["feature_names"])
-        features, values = arrow.positions(names, rows["key"]), arrow.numbers(arrow.unnest(lines["feature_values"])[1])
-        firsts, clicked, loss = arrow.offsets(lengths), arrow.numbers(lines["label"]) > 0, 0.0
-
-        for pass_no in self.passes:
-            order = turn.random(settings.seed, pass_no).permutation(len(lengths)) if settings.shuffle else np.arange(len(lengths))
-            for done in range(0, len(order), settings.batch_size):
-                batch = order[done : done + settings.batch_size]
-                entries, line = arrow.ranges(firsts[batch], lengths[batch]), arrow.owners(lengths[batch])
-                used = features[entries]
-                gradient, batch_loss = self._gradient(parameters[used], values[entries], line, clicked[batch])
-                gradient[:, 1:] *= has_factors[used, None]
-                np.subtract.at(parameters, used, settings.rate * gradient)
-                loss += batch_loss
-
-        progress = np.minimum(np.bincount(features, minlength=len(start)) * len(self.passes) / _SATURATION, 1.0)
-        return Update(arrow.from_matrix(parameters - start), progress, loss, len(lengths) * len(self.passes))
-
-    def _gradient(self, rows: np.ndarray, values: np.ndarray, line: np.ndarray, clicked: np.ndarray) -> tuple[np.ndarray, float]:
-        """The gradient for each entry's weight and factors, and the batch's summed loss."""
-        weights, terms = rows[:, 0], rows * values[:, None]
-        terms[:, 0] -= (terms[:, 1:] ** 2).sum(axis=1) / 2
-        sums = arrow.sum_rows(line, terms, len(clicked))
-        logits = (sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2).clip(-LOGIT_BOUND, LOGIT_BOUND)
-        slopes = (1 / (1 + np.exp(-logits)) - clicked)[line] * values
-        gradient = slopes[:, None] * (sums[line] - terms)
-        signs = np.sign(weights) * (np.abs(weights) > SIGN_TOLERANCE)
-        gradient[:, 0] = slopes + self.settings.l1 * signs + self.settings.l2 * weights
-        return gradient, np.logaddexp(0.0, np.where(clicked, -logits, logits)).sum()

@@ -17,13 +17,18 @@ from nextshelf.functions import arrow
 ATTENTION_INPUTS = {"raw": 5, "softmax": 4}
 
 
+def _affine(inputs: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    # Row by row: a matrix product sums its last rows in another order, and equal inputs must tie.
+    return np.vecdot(inputs[:, None, :], np.ascontiguousarray(layer[:-1].T)) + layer[-1]
+
+
 def perceptron(
     layers: Sequence[np.ndarray], inputs: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
 ) -> tuple[np.ndarray, Callable]:
     """One number per row, with ReLU and dropout after every layer but the last."""
     activations, gates = [inputs], []
     for layer in layers[:-1]:
-        sums = activations[-1] @ layer[:-1] + layer[-1]
+        sums = _affine(activations[-1], layer)
         gates.append((sums > 0) * (random.random(sums.shape) >= dropout) / (1 - dropout) if dropout else sums > 0)
         activations.append(sums * gates[-1])
 
@@ -35,7 +40,7 @@ def perceptron(
             gradient = gradient @ layer[:-1].T
         return gradient, of_layers
 
-    return (activations[-1] @ layers[-1][:-1] + layers[-1][-1])[:, 0], backward
+    return _affine(activations[-1], layers[-1])[:, 0], backward
 
 
 def log_softmax(scores: np.ndarray, owner: np.ndarray, groups: int) -> np.ndarray:

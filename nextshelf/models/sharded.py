@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.columns import collect_sorted
 from nextshelf.functions.draws import uniform_below
 from nextshelf.operators.blocks import BLOCK, by_block
 from nextshelf.operators.samples import shard_of
-from nextshelf.runtime import TASK_BYTES, Measured, cores, materialize, measure, scratch_folder
+from nextshelf.runtime import TASK_BYTES, Measured, cores, measure, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,9 @@ class Turn:
         """A generator that a retried task, or a resumed run, gets again in the same state."""
         return np.random.default_rng([*seeds, self.wave, self.shard])
 
+    def share_of_pass(self, share_of_turn: float) -> float:
+        return (self.wave + share_of_turn) / self.waves
+
 
 @dataclass(frozen=True)
 class Update:
@@ -58,9 +61,9 @@ class Update:
 Learner = Callable[[pa.Table, pa.Table, Turn], Update]
 
 
-def default_shards(samples: DataFrame, work: int, work_per_shard: int) -> int:
+def default_shards(spark: SparkSession, work: int, work_per_shard: int) -> int:
     """One shard per core once each has enough to learn from, and never fewer than two."""
-    return max(2, min(cores(samples.sparkSession), work // work_per_shard))
+    return max(2, min(cores(spark), work // work_per_shard))
 
 
 class ShardedSamples:
@@ -114,53 +117,58 @@ class ShardedSamples:
         """The parameters after every sample has had its turn, and the mean loss along the way."""
         loss = examples = 0.0
         for wave in range(self.waves):
-            parameters = self._train_wave(parameters.frame, learner, wave)
+            parameters = _merge(parameters.frame, self._changes(parameters.frame, learner, wave))
             loss += parameters.stats["loss"] or 0.0
             examples += parameters.stats["examples"] or 0.0
         if not math.isfinite(loss):
             raise ArithmeticError("training diverged; lower the learning rate or scale the inputs")
         return parameters, loss / max(examples, 1.0)
 
-    def _train_wave(self, parameters: DataFrame, learner: Learner, wave: int) -> Measured:
+    def _changes(self, parameters: DataFrame, learner: Learner, wave: int) -> DataFrame:
+        in_wave = F.col("wave") == wave
+        wanted = parameters.join(self._readers.where(in_wave).hint(self._join_hint), "key")
+        rows = by_block(wanted.select(F.explode("readers").alias(BLOCK), "key", "values"), self.shards)
+        samples = by_block(self._samples.where(in_wave), self.shards)
         waves, types = self.waves, dict(parameters.dtypes)
+        schema = f"key {types['key']}, values {types['values']}, {BLOCK} int, "
+        schema += "progress double, loss double, examples double"
+        return samples.cogroup(rows).applyInArrow(
+            lambda own_samples, own_rows: _run_learner(learner, own_samples, own_rows, wave, waves), schema
+        )
 
-        def train_shard(samples: pa.Table, rows: pa.Table) -> pa.Table:
-            shard = samples[BLOCK][0].as_py()
-            update = learner(samples, rows, Turn(shard, wave, waves))
-            reporter = np.arange(rows.num_rows) == 0
-            columns = {"key": rows["key"], BLOCK: rows[BLOCK], "values": update.change, "progress": update.progress}
-            report = {"loss": reporter * float(update.loss), "examples": reporter * float(update.examples)}
-            return pa.table(columns | report).filter(reporter | (update.progress > 0))
 
-        in_wave = F.col("wave") == wave
-        rows = parameters.join(self._readers.where(in_wave).hint(self._join_hint), "key")
-        rows = rows.select(F.explode("readers").alias(BLOCK), "key", "values")
-        changes = by_block(self._samples.where(in_wave), self.shards).cogroup(by_block(rows, self.shards)).applyInArrow(
-            train_shard,
-            f"key {types['key']}, {BLOCK} int, values {types['values']}, progress double, loss double, examples double",
-        )
-        gathered = (
-            parameters.withColumn(BLOCK, F.lit(-1))
-            .unionByName(changes, allowMissingColumns=True)
-            .repartition("key")
-            .groupBy("key")
-            .agg(
-                # Sorted by shard, after the old row, so that the sum does not depend on arrival order.
-                collect_sorted(BLOCK, "values")["values"].alias("parts"),
-                F.greatest(F.sum("progress"), F.lit(1.0)).alias("divisor"),
-                F.sum("loss").alias("loss"),
-                F.sum("examples").alias("examples"),
-            )
+def _run_learner(learner: Learner, samples: pa.Table, rows: pa.Table, wave: int, waves: int) -> pa.Table:
+    """A shard's changed rows. The first row also carries the shard's loss."""
+    update = learner(samples, rows, Turn(samples[BLOCK][0].as_py(), wave, waves))
+    is_first = np.arange(rows.num_rows) == 0
+    changes = {"key": rows["key"], "values": update.change, BLOCK: rows[BLOCK], "progress": update.progress}
+    report = {"loss": is_first * float(update.loss), "examples": is_first * float(update.examples)}
+    return pa.table(changes | report).filter(is_first | (update.progress > 0))
+
+
+def _merge(parameters: DataFrame, changes: DataFrame) -> Measured:
+    """Apply the changes. A key has at most one from each shard, however many samples use it."""
+    gathered = (
+        parameters.withColumn(BLOCK, F.lit(-1))
+        .unionByName(changes, allowMissingColumns=True)
+        .repartition("key")
+        .groupBy("key")
+        .agg(
+            # Sorted by shard, after the old row, so that the sum does not depend on arrival order.
+            collect_sorted(BLOCK, "values")["values"].alias("parts"),
+            F.greatest(F.sum("progress"), F.lit(1.0)).alias("divisor"),
+            F.sum("loss").alias("loss"),
+            F.sum("examples").alias("examples"),
         )
-        number = parameters.schema["values"].dataType.elementType.simpleString()
-        merged = F.expr(
-            "aggregate(slice(parts, 2, size(parts)), parts[0],"
-            f" (row, change) -> zip_with(row, change, (old, step) -> cast(old + step / divisor as {number})))"
-        )
-        stored = measure(
-            gathered.select("key", merged.alias("values"), "loss", "examples"), loss=F.sum("loss"), examples=F.sum("examples")
-        )
-        return stored.narrowed("key", "values")
+    )
+    number = parameters.schema["values"].dataType.elementType
+
+    def add(row: Column, change: Column) -> Column:
+        return F.zip_with(row, change, lambda old, step: (old + step / F.col("divisor")).cast(number))
+
+    values = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], add)
+    merged = gathered.select("key", values.alias("values"), "loss", "examples")
+    return measure(merged, loss=F.sum("loss"), examples=F.sum("examples")).narrowed("key", "values")
 
 
 def _readers(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Column | None) -> DataFrame:

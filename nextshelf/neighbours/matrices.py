@@ -30,8 +30,12 @@ class Dense:
     def squares(self) -> np.ndarray:
         return np.einsum("ij,ij->i", self.values, self.values)
 
+    @cached_property
+    def columns(self) -> np.ndarray:
+        return np.ascontiguousarray(self.values.T)
+
     def products(self, other: Dense) -> np.ndarray:
-        return self.values @ other.values.T
+        return self.values @ other.columns
 
     def minus(self, other: Dense) -> Dense:
         return Dense(self.values - other.values)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.jobs import linear
-from nextshelf.models.linear import StochasticFit, fit_full_batch, wave_factors
+from nextshelf.models.linear_training import StochasticFit, cosine_factors, fit_full_batch
 from nextshelf.runtime import materialize, scratch_folder, spread
 from nextshelf.sources.sparse_lines import parse_lines
 from nextshelf.sources.tables import ScratchDatabase, load
@@ -44,13 +44,13 @@ def linear_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def lr_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression weights after ten full-batch steps, the same on any cluster."""
     samples = linear.line_samples(load(spark, data_dir, "sparse_lines"), "train")
-    return fit_full_batch(samples, steps=10, rate=0.05, l1=0.01, l2=0.01).weights.drop("factors")
+    return fit_full_batch(samples, steps=10, rate=0.05, l1=0.01, l2=0.01).table.frame.drop("factors")
 
 
 def fm_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorization machine parameters after five full-batch steps from a fixed start."""
     samples = linear.line_samples(load(spark, data_dir, "sparse_lines"), "train")
-    return fit_full_batch(samples, steps=5, rate=0.05, factors=wave_factors(4, 0.1)).weights
+    return fit_full_batch(samples, steps=5, rate=0.05, factors=cosine_factors(4, 0.1)).table.frame
 
 
 _NUMBER_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"

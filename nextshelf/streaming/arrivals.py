@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nextshelf.session import session_settings
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 # Applied to each query unless the session has made its own choice.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -36,14 +41,24 @@ def once_per_batch(is_stored: Callable[[int], bool], store: BatchWriter) -> Batc
     return write
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a query. It runs a batch every ``interval`` or, without one, until it has caught up."""
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        return writer.option("checkpointLocation", checkpoint_path).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+@dataclass(frozen=True)
+class Schedule:
+    """How a query runs: a batch every ``interval`` or, without one, until it has caught up.
+
+    ``state_partitions`` is fixed when the checkpoint is first written. It defaults to the
+    session's shuffle partitions, and each one costs a little in every batch.
+    """
+
+    checkpoint_path: str
+    interval: str | None = None
+    state_partitions: int | None = None
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query, or resume it from its checkpoint."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts.
+        with session_settings(spark, settings):
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_path).start()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,9 @@ from nextshelf.metrics.next_item import with_recommendations
 from nextshelf.operators.behaviour import TIME_ORDER, next_item_steps, placeable_events
 from nextshelf.operators.edges import neighbour_lists
 from nextshelf.operators.skew import lookup_join
-from nextshelf.runtime import Measured, measure
+from nextshelf.runtime import Measured, materialize, measure
 from nextshelf.sources.state_table import AppendTable, KeyedTable
-from nextshelf.streaming.arrivals import once_per_batch, start_query
+from nextshelf.streaming.arrivals import Schedule, once_per_batch
 
 _AUC_SCHEMA = "row_count long, positive_weight double, negative_weight double, auc double"
 _EVENT_SCHEMA = "event_id long, user_id string, item_id string, ts long"
@@ -27,10 +27,10 @@ class AucMonitor:
         self._spark = spark
         self._published = AppendTable(spark, path, _AUC_SCHEMA)
 
-    def start(self, rows: DataFrame, checkpoint_path: str, thresholds: int = 1000, interval: str | None = None) -> StreamingQuery:
+    def start(self, rows: DataFrame, schedule: Schedule, thresholds: int = 1000) -> StreamingQuery:
         histogram = threshold_histogram(rows, thresholds, row_weight())
         writer = histogram.writeStream.outputMode("complete").foreachBatch(once_per_batch(self._published.has, self._publish))
-        return start_query(self._spark, writer, checkpoint_path, interval)
+        return schedule.start(self._spark, writer)
 
     def _publish(self, histogram: DataFrame, batch: int) -> None:
         self._published.append(trapezoid_auc(histogram), batch)
@@ -62,14 +62,12 @@ class NextItemMonitor:
         self._day_ends = AppendTable(spark, f"{path}/day_ends", _EVENT_SCHEMA)
         self._days = KeyedTable(spark, f"{path}/days", "epoch_day long, cases long, hits long", ["epoch_day"])
 
-    def start(
-        self, log: DataFrame, edges: DataFrame, checkpoint_path: str, k: int = 8, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, log: DataFrame, edges: DataFrame, schedule: Schedule, k: int = 8) -> StreamingQuery:
         """``edges`` has one row per pair and must be the same table at every restart."""
         lists = measure(neighbour_lists(edges, k))
         events = placeable_events(log).dropDuplicates(["event_id"])
         writer = events.writeStream.foreachBatch(lambda arrived, batch: self._apply(arrived, batch, lists))
-        return start_query(self._spark, writer, checkpoint_path, interval)
+        return schedule.start(self._spark, writer)
 
     def daily_recall(self) -> DataFrame:
         """``cases``, ``hits`` and ``recall`` by the ``epoch_day`` of each step's later event."""
@@ -80,9 +78,11 @@ class NextItemMonitor:
         new = measure(arrived, earliest=F.min("ts"))
         if new.rows == 0:
             return
-        known = self._known_around(new, batch)
-        timelines = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.frame.withColumn("sign", F.lit(1)))
-        steps = with_recommendations(next_item_steps(measure(timelines).frame, ("user_id", "sign")), lists)
+        timelines = new.frame.withColumn("sign", F.lit(1))
+        if self._events.numbers(before=batch):
+            known = self._known_around(new, batch).withColumn("sign", F.explode(F.lit([-1, 1])))
+            timelines = materialize(timelines.unionByName(known))
+        steps = with_recommendations(next_item_steps(timelines, ("user_id", "sign")), lists)
         changes = steps.select(
             epoch_day("next_ts").alias("epoch_day"),
             F.col("sign").alias("cases"),
@@ -108,6 +108,6 @@ class NextItemMonitor:
         return stored.where(affected).select(*new.frame.columns).unionByName(_last_events(stored.where(~affected)))
 
 
-def _last_events(events: DataFrame, *within) -> DataFrame:
+def _last_events(events: DataFrame, *within: Column) -> DataFrame:
     last = F.max(F.struct(*TIME_ORDER, "item_id")).alias("last")
     return events.groupBy("user_id", *within).agg(last).select("user_id", "last.*")

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nextshelf.operators import bandits
 from nextshelf.sources.state_table import KeyedTable
-from nextshelf.streaming.arrivals import once_per_batch, start_query
+from nextshelf.streaming.arrivals import Schedule, once_per_batch
 
 
 def start_arm_stats(
-    pulls: DataFrame, table: KeyedTable, checkpoint_path: str, arms: int = bandits.ARMS, interval: str | None = None
+    pulls: DataFrame, table: KeyedTable, schedule: Schedule, arms: int = bandits.ARMS
 ) -> StreamingQuery:
     """Upsert the arms that each batch changes into an ``arm_table``, from which assignment can read."""
     writer = bandits.played_arms(pulls, arms).writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
-    return start_query(pulls.sparkSession, writer, checkpoint_path, interval)
+    return schedule.start(pulls.sparkSession, writer)

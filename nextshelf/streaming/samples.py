@@ -9,27 +9,25 @@ from nextshelf.functions.days import utc_day
 from nextshelf.operators import samples
 from nextshelf.sources.dated import DAY
 from nextshelf.sources.state_table import KeyedTable
-from nextshelf.streaming.arrivals import once_per_batch, start_query
+from nextshelf.streaming.arrivals import Schedule, once_per_batch
 
 _LIST_SCHEMA = "pv_id string, user_id string, item_ids array<string>, relevances array<long>"
 
 
-def start_dated_samples(impressions: DataFrame, root: str, checkpoint_path: str, interval: str | None = None) -> StreamingQuery:
+def start_dated_samples(impressions: DataFrame, root: str, schedule: Schedule) -> StreamingQuery:
     """Append each click sample, once, to the folder of the day it was shown, for ``read_days``."""
     rows = samples.labelled(impressions).select(*samples.SAMPLE_COLUMNS, utc_day("shown_at").alias(DAY))
     writer = rows.dropDuplicates(["impression_id"]).writeStream.format("parquet").partitionBy(DAY).option("path", root)
-    return start_query(impressions.sparkSession, writer, checkpoint_path, interval)
+    return schedule.start(impressions.sparkSession, writer)
 
 
 def list_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _LIST_SCHEMA, ["pv_id"])
 
 
-def start_page_view_lists(
-    impressions: DataFrame, table: KeyedTable, checkpoint_path: str, interval: str | None = None
-) -> StreamingQuery:
+def start_page_view_lists(impressions: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Upsert a page view's whole list into a ``list_table`` whenever it gains a row and has a click."""
     rows = samples.page_view_rows(impressions).select("impression_id", "pv_id", "pos", "user_id", "item_id", "relevance")
     lists = samples.build_lists(rows.dropDuplicates(["impression_id"]), ["user_id"])
     writer = lists.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
-    return start_query(impressions.sparkSession, writer, checkpoint_path, interval)
+    return schedule.start(impressions.sparkSession, writer)

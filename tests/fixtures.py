@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from nextshelf.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_BYTES
-from nextshelf.session import build_session
+from nextshelf.session import build_session, session_settings
 from tests import rough_tables
 
 # Limits so low that a few hundred rows take the paths meant for terabytes: no broadcasts,
@@ -22,27 +21,14 @@ TIGHT_LIMITS = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "nextshelf-tests",
         local_cores=4,
         settings={
+            # A task may fail once, so that the tests can show jobs surviving that.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,7 +40,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    with settings(spark, TIGHT_LIMITS):
+    with session_settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -5,13 +5,14 @@ import numpy as np
 import pytest
 
 from nextshelf.jobs.linear import run_factorization_machine
-from nextshelf.models.linear import BIAS, LinearModel, StochasticFit
+from nextshelf.models.linear import BIAS, LinearModel
+from nextshelf.models.linear_training import StochasticFit
 from nextshelf.plans import linear
 from nextshelf.runtime import TASK_BYTES
+from nextshelf.session import session_settings
 from nextshelf.sources.sparse_lines import read_lines, usable_samples
 from tests.brute_force import keyed
 from tests.compare import auc, rows_of, run_sql, tuples_of
-from tests.fixtures import settings
 
 TOY_LINES = [
     "0 item_id2:1 user_id2:1",
@@ -59,7 +60,7 @@ def test_one_shard_reproduces_line_by_line_descent(spark, tmp_path):
     fit = StochasticFit(rate=0.05, l1=0.01, l2=0.01, passes=200, passes_per_merge=100, batch_size=1, shards=1, shuffle=False)
     fit.fit(samples).save(str(tmp_path / "model"))
     model = LinearModel.load(spark, str(tmp_path / "model"))
-    assert {name: weight for name, weight, _ in tuples_of(model.weights)} == pytest.approx(TOY_WEIGHTS, abs=1e-12)
+    assert {name: weight for name, weight, _ in tuples_of(model.table.frame)} == pytest.approx(TOY_WEIGHTS, abs=1e-12)
     assert tuples_of(model.predict(samples))[1] == (1, 2, pytest.approx(0.8786431612197027, abs=1e-12))
 
 
@@ -69,7 +70,7 @@ def test_only_factors_can_learn_an_interaction(spark):
     samples, clicked = as_samples(spark, [f"{(u + i) % 2} u{u}:1 i{i}:1" for u, i in pairs]), [(u + i) % 2 for u, i in pairs]
 
     def quality(factor_count):
-        with settings(spark, {TASK_BYTES.key: "40000"}):
+        with session_settings(spark, {TASK_BYTES.key: "40000"}):
             model = StochasticFit(factor_count, rate=0.1, passes=2, shards=3).fit(samples)
         return auc([row[2] for row in tuples_of(model.predict(samples))], clicked)
 
@@ -80,7 +81,7 @@ def test_unseen_features_add_nothing(spark):
     model = StochasticFit(2, passes=3, passes_per_merge=3).fit(as_samples(spark, TOY_LINES))
     scored = tuples_of(model.predict(as_samples(spark, ["1 item_id1:1", "0 item_id1:1 new:5", "1", "1 new:1"])))
     assert scored[0][1:] == scored[1][1:] and scored[2][1:] == scored[3][1:]
-    [(_, bias, factors)] = [row for row in tuples_of(model.weights) if row[0] == BIAS]
+    [(_, bias, factors)] = [row for row in tuples_of(model.table.frame) if row[0] == BIAS]
     assert factors == [] and scored[2][2] == pytest.approx(1 / (1 + np.exp(-bias)))
 
 

@@ -11,8 +11,8 @@ from nextshelf.operators.baskets import association_rules, frequent_itemsets, pa
 from nextshelf.operators.skew import Groups, lookup_join
 from nextshelf.operators.top import first_n
 from nextshelf.runtime import BROADCAST_BYTES, GROUP_ROWS, measure
+from nextshelf.session import session_settings
 from tests.compare import tuples_of
-from tests.fixtures import settings
 
 ROWS = 30_000
 
@@ -27,7 +27,7 @@ def skewed(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     key = F.expr("case id % 3 when 0 then 0 when 1 then null else id % 1000 end").alias("key")
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         yield spark.range(ROWS).select("id", key, F.expr("nullif(xxhash64(id) % 5, 0)").alias("time"))
 
 
@@ -78,7 +78,7 @@ def test_without_hot_keys_the_plan_is_one_plain_window(spark, capsys):
 
 def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
     narrow, wide = (spark.range(10).select(F.array(F.struct(F.repeat(F.lit("x"), size))).alias("nested")) for size in (1, 5000))
-    with settings(spark, {BROADCAST_BYTES.key: "10000"}):
+    with session_settings(spark, {BROADCAST_BYTES.key: "10000"}):
         assert measure(narrow).fits_broadcast and not measure(wide).fits_broadcast
 
 

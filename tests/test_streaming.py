@@ -5,22 +5,24 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from nextshelf.functions.days import utc_day
 from nextshelf.jobs.arms import arm_table
 from nextshelf.jobs.sample_files import page_view_lists
 from nextshelf.metrics import binary
+from nextshelf.metrics.next_item import with_recommendations
 from nextshelf.operators.bandits import played_arms
-from nextshelf.operators.edges import clean_edges
+from nextshelf.operators.behaviour import distinct_events, next_item_steps
+from nextshelf.operators.edges import clean_edges, neighbour_lists
 from nextshelf.operators.samples import click_samples
-from nextshelf.plans import next_item
 from nextshelf.sources.dated import read_days
 from nextshelf.sources.tables import load
-from nextshelf.streaming.arrivals import read_arrivals
+from nextshelf.streaming.arrivals import Schedule, read_arrivals
 from nextshelf.streaming.monitors import AucMonitor, NextItemMonitor
 from nextshelf.streaming.rewards import start_arm_stats
 from nextshelf.streaming.samples import list_table, start_dated_samples, start_page_view_lists
-from tests.compare import assert_matches_sql, assert_same_table, tuples_of
+from tests.compare import assert_same_table, tuples_of
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def replay(spark, rough_dir, tmp_path):
         for numbers in ((0, 1), (2, 3)):
             for number in numbers:
                 pq.write_table(table.filter([batch == number for batch in batches]), inbox / f"{number}.parquet")
-            start(read_arrivals(spark, str(inbox), whole.schema, 1), str(checkpoint)).awaitTermination()
+            start(read_arrivals(spark, str(inbox), whole.schema, 1), Schedule(str(checkpoint), state_partitions=2)).awaitTermination()
             forget_commit(checkpoint, numbers[-1])
         return whole
 
@@ -50,7 +52,7 @@ def forget_commit(checkpoint: Path, batch: int) -> None:
 
 def test_arm_stats(spark, replay, tmp_path):
     table = arm_table(spark, str(tmp_path / "arms"))
-    log = replay("reward_log", lambda pulls, checkpoint: start_arm_stats(pulls, table, checkpoint))
+    log = replay("reward_log", lambda pulls, schedule: start_arm_stats(pulls, table, schedule))
     assert_same_table(table.read().toArrow(), played_arms(log).toArrow())
 
 
@@ -65,7 +67,7 @@ def test_weighted_auc_is_published_after_each_batch(spark, replay, tmp_path):
 
 def test_dated_samples(spark, replay, tmp_path):
     root = str(tmp_path / "days")
-    impressions = replay("impressions", lambda rows, checkpoint: start_dated_samples(rows, root, checkpoint))
+    impressions = replay("impressions", lambda rows, schedule: start_dated_samples(rows, root, schedule))
     expected = click_samples(impressions, utc_day("shown_at").alias("sample_day"))
     assert_same_table(read_days(spark, root, None).toArrow(), expected.toArrow())
     assert_same_table(read_days(spark, root, "20220125", "20220125").toArrow(), expected.where("sample_day = '20220125'").toArrow())
@@ -73,14 +75,17 @@ def test_dated_samples(spark, replay, tmp_path):
 
 def test_page_view_lists(spark, replay, tmp_path):
     table = list_table(spark, str(tmp_path / "lists"))
-    impressions = replay("impressions", lambda rows, checkpoint: start_page_view_lists(rows, table, checkpoint))
+    impressions = replay("impressions", lambda rows, schedule: start_page_view_lists(rows, table, schedule))
     assert_same_table(table.read().toArrow(), page_view_lists(impressions).select(*table.read().columns).toArrow())
 
 
 def test_daily_hit_rates(spark, replay, rough_dir, tmp_path, either_limits):
     monitor, edges = NextItemMonitor(spark, str(tmp_path / "monitor")), clean_edges(load(spark, rough_dir, "i2i_edges"))
-    replay("behaviour_log", lambda log, checkpoint: monitor.start(log, edges, checkpoint), "ts")
-    assert_matches_sql(monitor.daily_recall(), rough_dir, next_item.DAILY_RECALL_SQL)
+    log = replay("behaviour_log", lambda log, schedule: monitor.start(log, edges, schedule), "ts")
+    cases = with_recommendations(next_item_steps(distinct_events(log)), neighbour_lists(edges, 8))
+    by_day = cases.groupBy(F.floor(F.col("next_ts") / 86_400))
+    expected = by_day.agg(F.count("*"), F.count_if("hit"), F.avg(F.col("hit").cast("int")))
+    assert tuples_of(monitor.daily_recall()) == tuples_of(expected)
 
 
 def test_a_late_event_corrects_an_earlier_day_across_a_gap(spark, tmp_path):
@@ -90,7 +95,7 @@ def test_a_late_event_corrects_an_earlier_day_across_a_gap(spark, tmp_path):
 
     def arrive(*events):
         spark.createDataFrame(events, schema).coalesce(1).write.mode("append").parquet(inbox)
-        monitor.start(read_arrivals(spark, inbox, schema), edges, str(tmp_path / "checkpoint")).awaitTermination()
+        monitor.start(read_arrivals(spark, inbox, schema), edges, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
         return tuples_of(monitor.daily_recall().drop("recall"))
 
     assert arrive((1, "u", "x", 0), (2, "u", "a", 5)) == [(0, 1, 0)]
