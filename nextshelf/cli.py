@@ -35,7 +35,8 @@ JOBS: dict[str, Callable] = {
 
 def ready_made_queries() -> dict[str, Callable]:
     """Every function of a session and a data folder in ``nextshelf.plans``, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    names = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    modules = map(importlib.import_module, names)
     return {
         name: function
         for module in modules
@@ -47,7 +48,8 @@ def ready_made_queries() -> dict[str, Callable]:
 
 
 def _required(function: Callable) -> list[str]:
-    return [name for name, parameter in inspect.signature(function).parameters.items() if parameter.default is parameter.empty]
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
 def _parser() -> argparse.ArgumentParser:

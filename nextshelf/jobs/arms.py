@@ -24,7 +24,9 @@ def merge_pulls(table: KeyedTable, pulls: DataFrame, increment: int, arms: int =
     table.upsert(bandits.merge_states(touched, added), increment)
 
 
-def run_arm_merge(spark: SparkSession, source_table: str, state_path: str, increment: int, arms: int = bandits.ARMS) -> DataFrame:
+def run_arm_merge(
+    spark: SparkSession, source_table: str, state_path: str, increment: int, arms: int = bandits.ARMS
+) -> DataFrame:
     """Merge a table of new pulls into the arm state, and return each arm's pulls and mean reward."""
     table = arm_table(spark, state_path)
     merge_pulls(table, spark.table(source_table), increment, arms)

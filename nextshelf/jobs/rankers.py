@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from nextshelf import files
 from nextshelf.jobs.sample_files import LIST_PART_SCHEMA, POINTWISE_SCHEMA
 from nextshelf.metrics import binary, ranking
-from nextshelf.models.ranker import Ranker, RankerDesign
+from nextshelf.models.ranker import Ranker
+from nextshelf.models.ranker_design import RankerDesign
 from nextshelf.models.ranker_training import RankerTrainer, Training, TrainingState
 from nextshelf.models.schedules import ExponentialDecay, Plateau
 from nextshelf.operators.samples import expand_lists
@@ -82,7 +83,8 @@ def listwise_metrics(ranker: Ranker, entries: DataFrame) -> Metrics:
         "loss": ranking.softmax_losses(scored).agg(F.avg("loss")).first()[0],
         "grouped_auc": binary.list_auc(scored).agg(binary.size_weighted_auc()).first()[0],
     }
-    return metrics | {f"ndcg@{k or 'all'}": ndcg for k, ndcg in ranking.ranking_summary(scored).select("k", "ndcg").collect()}
+    by_cutoff = ranking.ranking_summary(scored).select("k", "ndcg").collect()
+    return metrics | {f"ndcg@{k or 'all'}": ndcg for k, ndcg in by_cutoff}
 
 
 def export_run(ranker: Ranker, metrics: Metrics, export_path: str) -> RankerRun:
@@ -131,7 +133,8 @@ def run_listwise_ranker(
     keep_checkpoints: int = 5,
 ) -> RankerRun:
     """Record files of page-view lists to an evaluated and exported list ranker. Batches count lists."""
-    training = Training(passes, batch_size, rate, ExponentialDecay(decay_rate, decay_steps), listwise=True, shards=shards)
+    decay = ExponentialDecay(decay_rate, decay_steps)
+    training = Training(passes, batch_size, rate, decay, listwise=True, shards=shards)
     train, held_out = (read_list_entries(spark, pattern) for pattern in (train_pattern, eval_pattern))
     checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
     ranker = RankerTrainer(train, "record", CLICK_RANKER, training, checkpoints, data_name=train_pattern).fit()
@@ -161,7 +164,9 @@ def run_request_scoring(
     return write_table(scored.drop("logit"), result_table)
 
 
-def train_to_checkpoint(samples: DataFrame, checkpoint_path: str, training: Training, design: RankerDesign = CLICK_RANKER) -> Ranker:
+def train_to_checkpoint(
+    samples: DataFrame, checkpoint_path: str, training: Training, design: RankerDesign = CLICK_RANKER
+) -> Ranker:
     """Bring a checkpoint folder up to ``training.passes``, and return the ranker read from it."""
     checkpoints = Checkpoints(samples.sparkSession, checkpoint_path)
     RankerTrainer(samples, "impression_id", design, training, checkpoints).fit()
@@ -179,8 +184,9 @@ def fine_tune(
     first = pretrained.orderBy(order).select("item_id", F.size("embedding")).first()
     if first is None:
         raise ValueError("there are no pretrained embeddings")
-    features = design.features.overridden({design.item: {"encoder": "vocabulary", "buckets": None, "dimension": first[1]}})
-    design = replace(design, features=features, default_item=first[0])
+    default_item, dimension = first
+    own_rows = {"encoder": "vocabulary", "buckets": None, "dimension": dimension}
+    design = replace(design, features=design.features.overridden({design.item: own_rows}), default_item=default_item)
     return RankerTrainer(samples, "impression_id", design, training, pretrained=pretrained).fit()
 
 
@@ -202,4 +208,5 @@ def train_with_plateau(
         auc = pointwise_metrics(ranker, held_out, _PLATEAU_THRESHOLDS)["auc"]
         history.append((pass_no, auc, plateau.observe(pass_no, auc)))
         logger.info("pass %d: held-out AUC %s, next rate %g", *history[-1])
-    return trainer.state.ranker(), samples.sparkSession.createDataFrame(history, "pass_no int, auc double, next_rate double")
+    schema = "pass_no int, auc double, next_rate double"
+    return trainer.state.ranker(), samples.sparkSession.createDataFrame(history, schema)

@@ -22,7 +22,7 @@ from nextshelf.operators.skew import Groups
 
 def _entries(rows: DataFrame) -> DataFrame:
     """One row per positive subtopic ``entry``; a row without any stays, with nulls."""
-    tagged = F.transform("subtopics", lambda entry, position: F.struct(position.alias("subtopic"), entry.alias("entry")))
+    tagged = F.transform("subtopics", lambda entry, index: F.struct(index.alias("subtopic"), entry.alias("entry")))
     positive = F.filter(tagged, lambda pair: (pair["entry"] > 0) & (pair["entry"] < math.inf))
     exploded = rows.select("*", F.posexplode_outer(positive).alias("entry_no", "pair"))
     return exploded.select(*(name for name in rows.columns if name != "subtopics"), "entry_no", "pair.*")

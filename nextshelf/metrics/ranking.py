@@ -101,7 +101,10 @@ def relevance_metrics(rows: DataFrame, cutoffs: Sequence[int] = LIST_CUTOFFS) ->
 
 
 def dcg_metrics(
-    rows: DataFrame, cutoffs: Sequence[int] = LIST_CUTOFFS, gain: Curve = exponential_gain, discount: Curve = log_discount
+    rows: DataFrame,
+    cutoffs: Sequence[int] = LIST_CUTOFFS,
+    gain: Curve = exponential_gain,
+    discount: Curve = log_discount,
 ) -> DataFrame:
     """``list_weight``, ``dcg`` and ``ndcg`` per list and ``k``.
 
@@ -118,7 +121,10 @@ def dcg_metrics(
 
 
 def ranking_summary(
-    rows: DataFrame, cutoffs: Sequence[int] = LIST_CUTOFFS, gain: Curve = exponential_gain, discount: Curve = log_discount
+    rows: DataFrame,
+    cutoffs: Sequence[int] = LIST_CUTOFFS,
+    gain: Curve = exponential_gain,
+    discount: Curve = log_discount,
 ) -> DataFrame:
     """Per ``k``, the list-weighted means ``ndcg``, ``mrr``, ``precision``, ``map`` and ``dcg``."""
     relevance_measures = _relevance_measures()

@@ -173,7 +173,8 @@ def _merge(parameters: DataFrame, changes: DataFrame) -> Measured:
 
 def _readers(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Column | None) -> DataFrame:
     """For each ``wave`` and ``key``, the shards that need the row."""
-    needs = placed.select("wave", BLOCK, F.explode(F.concat(keys, F.lit(list(shared))) if shared else keys).alias("key"))
+    wanted = F.concat(keys, F.lit(list(shared))) if shared else keys
+    needs = placed.select("wave", BLOCK, F.explode(wanted).alias("key"))
     needs = needs.where(F.col("key").isNotNull()).distinct()
     if implied is not None:
         needs = needs.withColumn("key", F.explode(implied)).distinct()

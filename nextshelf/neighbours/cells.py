@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.functions import arrow
-from nextshelf.functions.numeric import DECIMALS
 from nextshelf.functions.vectors import is_nonzero
 from nextshelf.neighbours.matrices import as_matrix
-from nextshelf.neighbours.measures import Jaccard, Measure
+from nextshelf.neighbours.measures import Measure
 from nextshelf.operators.blocks import BLOCK, block_of, by_block
 from nextshelf.operators.top import first_n
 from nextshelf.runtime import GROUP_ROWS, TASK_BYTES, Measured, task_count
@@ -122,9 +121,6 @@ def _search_block(sources: pa.Table, pool: pa.Table, k: int, measure: Measure) -
         shortlist = np.flatnonzero(closeness > (floor - measure.slack(floor, strip))[:, None])
         row, column = np.divmod(shortlist, len(columns))
         distance = measure.distances(closeness.ravel()[shortlist], strip, row, tile, column)
-        # Jaccard distances are quotients of whole numbers, which tie exactly as they are.
-        if not isinstance(measure, Jaccard):
-            distance = np.floor(distance * 10**DECIMALS + 0.5) / 10**DECIMALS
         others = np.flatnonzero(source_ids[rows[row]] != pool_ids[columns[column]])
         best = others[arrow.cheapest(row[others], distance[others], k)]
         found.append((rows[row[best]], columns[column[best]], distance[best]))

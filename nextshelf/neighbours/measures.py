@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 
+from nextshelf.functions.numeric import DECIMALS
 from nextshelf.neighbours.matrices import Matrix
 
 # Distances this close may become equal once they are rounded to nine decimals.
 _ROUNDING_SLACK = 2e-9
 
 
+def _rounded(distances: np.ndarray) -> np.ndarray:
+    return np.floor(distances * 10**DECIMALS + 0.5) / 10**DECIMALS
+
+
 class Measure:
     """Subclass this for another distance. Search ranks by ``closeness``, where higher is nearer."""
 
@@ -29,7 +34,7 @@ class Measure:
         self, closeness: np.ndarray, sources: Matrix, rows: np.ndarray, pool: Matrix, columns: np.ndarray
     ) -> np.ndarray:
         """The distances of the shortlisted pairs ``(rows, columns)``."""
-        return np.maximum(1.0 - closeness, 0.0)
+        return _rounded(np.maximum(1.0 - closeness, 0.0))
 
 
 class SignedCosine(Measure):
@@ -56,6 +61,10 @@ class Jaccard(Measure):
         either -= shared
         return np.divide(shared, either, out=shared)
 
+    def distances(self, closeness, sources, rows, pool, columns):
+        """Quotients of whole numbers, which tie exactly as they are."""
+        return 1.0 - closeness
+
 
 class Euclidean(Measure):
     accepts_zero_vectors = True
@@ -76,7 +85,7 @@ class Euclidean(Measure):
         # For nearly equal vectors the product form cancels out, so their differences are summed.
         near = np.flatnonzero(squares < 1e-5 * sources.squares[rows])
         squares[near] = sources.take(rows[near]).minus(pool.take(columns[near])).squares
-        return np.sqrt(np.abs(squares))
+        return _rounded(np.sqrt(np.abs(squares)))
 
 
 MEASURES: dict[str, Measure] = {

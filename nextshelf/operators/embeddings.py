@@ -56,7 +56,8 @@ class HashedTable:
         ``keep`` columns. Histories stay in their rows and in order; null entries are dropped.
         """
         entries = F.transform(encoders.real_entries(history), lambda entry: encoders.hash_bucket(entry, self.buckets))
-        hashed = df.select(*keep, encoders.hash_bucket(item, self.buckets).alias("item_bucket"), entries.alias("_history"))
+        bucket = encoders.hash_bucket(item, self.buckets)
+        hashed = df.select(*keep, bucket.alias("item_bucket"), entries.alias("_history"))
         vector = self.rows.schema["vector"].dataType
         added = {"item_vector": vector, "history_length": T.IntegerType(), "history_vectors": T.ArrayType(vector)}
         schema = T.StructType([*hashed.schema[:-1], *(T.StructField(name, kind) for name, kind in added.items())])
@@ -118,7 +119,8 @@ def embed_sequences(sequences: DataFrame, embeddings: DataFrame, dimension: int)
 def similar_to_vector(embeddings: DataFrame, vector: Sequence[float], k: int) -> DataFrame:
     """``item_id``, ``similarity`` and ``place`` of the ``k`` highest signed cosines; a zero vector scores 0."""
     similarity = rounded(F.zeroifnull(cosine(F.col("embedding"), query_literal(vector))))
-    return leaderboard(embeddings.select("item_id", similarity.alias("similarity")), [-F.col("similarity"), "item_id"], k)
+    scored = embeddings.select("item_id", similarity.alias("similarity"))
+    return leaderboard(scored, [-F.col("similarity"), "item_id"], k)
 
 
 def similar_to_item(embeddings: DataFrame, item_id: str, k: int) -> DataFrame:
@@ -155,4 +157,5 @@ def nearby_items(
     if band_length is None:
         band_length = max(1, int(math.log(max(embeddings.where(is_nonzero("embedding")).count(), 1))))
     family = SignProjection(hashes, band_length, seed)
-    return _as_similarities(lsh_knn_join(as_vectors(embeddings), None, top_n, family, bucket_limit, sample_buckets=True))
+    neighbours = lsh_knn_join(as_vectors(embeddings), None, top_n, family, bucket_limit, sample_buckets=True)
+    return _as_similarities(neighbours)

@@ -243,6 +243,7 @@ def encode_features(
             df = df.withColumn(key, row_source(spec.key_of(part), seed))
             segments.append(starting_row(key, width))
         else:
-            df = lookup_join(df.withColumn(key, spec.key_of(part)), trained.renamed({"key": key, "values": row}), [key], "left")
+            rows = trained.renamed({"key": key, "values": row})
+            df = lookup_join(df.withColumn(key, spec.key_of(part)), rows, [key], "left")
             segments.append(F.coalesce(row, F.array_repeat(F.lit(0.0), width)))
     return df.select(*keep, F.concat(*segments).cast("array<float>").alias("features"))

@@ -31,7 +31,8 @@ def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of items, of any size, that at least three baskets contain."""
     itemsets = baskets.frequent_itemsets(inputs.baskets(spark, data_dir))
-    return itemsets.select(F.array_join("items", " ").alias("itemset"), F.size("items").alias("item_count"), "basket_count")
+    text, size = F.array_join("items", " "), F.size("items")
+    return itemsets.select(text.alias("itemset"), size.alias("item_count"), "basket_count")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ rules AS (
 
 TOP_PAIR_RULES_SQL = f"""
 WITH {PAIR_RULES_SQL}
-SELECT antecedent, consequent, lift FROM rules QUALIFY rank() OVER (PARTITION BY antecedent ORDER BY share DESC) <= 10"""
+SELECT antecedent, consequent, lift FROM rules
+QUALIFY rank() OVER (PARTITION BY antecedent ORDER BY share DESC) <= 10"""
 
 ITEMSET_COUNTS_SQL = f"""{inputs.BASKET_ITEMS_SQL},
 held(basket_id, items, basket_count) AS (

@@ -23,7 +23,8 @@ def auc_validation_job(spark: SparkSession, data_dir: str, thresholds: int = 100
     """The click predictions' AUC, exactly and from a threshold grid, so that each checks the other."""
     rows = binary.predicted_rows(_scored(spark, data_dir))
     from_grid = binary.threshold_histogram(rows, thresholds).agg(binary.trapezoid_area()).scalar()
-    both = binary.exact_auc(rows, "prediction").withColumnRenamed("auc", "exact_auc").withColumn("trapezoid_auc", from_grid)
+    exact = binary.exact_auc(rows, "prediction").withColumnRenamed("auc", "exact_auc")
+    both = exact.withColumn("trapezoid_auc", from_grid)
     result = measure(both, gap=F.max(F.abs(F.col("exact_auc") - F.col("trapezoid_auc"))))
     logger.info("the exact AUC and the AUC at %d thresholds differ by %s", thresholds, result.stats["gap"])
     return result.frame
@@ -113,7 +114,8 @@ curve AS (
   SELECT step::INT AS step, threshold,
          coalesce(sum({weight}) FILTER (label > 0 AND prediction >= threshold), 0) AS tp,
          coalesce(sum({weight}) FILTER (label = 0 AND prediction >= threshold), 0) AS fp,
-         tp / nullif(sum({weight}) FILTER (label > 0), 0) AS tpr, fp / nullif(sum({weight}) FILTER (label = 0), 0) AS fpr
+         tp / nullif(sum({weight}) FILTER (label > 0), 0) AS tpr,
+         fp / nullif(sum({weight}) FILTER (label = 0), 0) AS fpr
   FROM (SELECT step, ({thresholds} - step) / {thresholds} AS threshold FROM range({thresholds} + 1) steps(step))
   LEFT JOIN predicted ON true GROUP BY step, threshold),
 area AS (

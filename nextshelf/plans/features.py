@@ -43,14 +43,15 @@ def crossed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shown item and its click history, embedded in one new hashed table of 100 by 2."""
     shown = inputs.impressions(spark, data_dir, "item_id", "click_history").where(F.col("item_id").isNotNull())
-    embedded = HashedTable.random(spark, buckets=100, dimension=2).look_up(shown, "item_id", "click_history", "impression_id")
+    table = HashedTable.random(spark, buckets=100, dimension=2)
+    embedded = table.look_up(shown, "item_id", "click_history", "impression_id")
     return embedded.withColumn("item_bucket", F.col("item_bucket").cast("int"))
 
 
 def pretrained_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shown item's pretrained embedding, or the table's first row if it has none."""
-    embedded = attach_pretrained(inputs.impressions(spark, data_dir, "item_id"), inputs.item_embeddings(spark, data_dir), "row_no")
-    return embedded.drop("item_id")
+    shown = inputs.impressions(spark, data_dir, "item_id")
+    return attach_pretrained(shown, inputs.item_embeddings(spark, data_dir), "row_no").drop("item_id")
 
 
 def slot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,14 @@ def sparse_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lr_train_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's click probability from a logistic regression trained on the 'train' lines."""
-    lines = ScratchDatabase(spark, data_dir).attach("sparse_lines")
-    return linear.run_logistic_regression(spark, lines, scratch_folder(spark, "model"), rate=0.05, l1=0.01, l2=0.01, passes=3)
+    lines, path = ScratchDatabase(spark, data_dir).attach("sparse_lines"), scratch_folder(spark, "model")
+    return linear.run_logistic_regression(spark, lines, path, rate=0.05, l1=0.01, l2=0.01, passes=3)
 
 
 def fm_train_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's click probability from a four-factor machine trained on the 'train' lines."""
-    lines = ScratchDatabase(spark, data_dir).attach("sparse_lines")
-    return linear.run_factorization_machine(spark, lines, scratch_folder(spark, "model"), factor_count=4, rate=0.05, passes=5)
+    lines, path = ScratchDatabase(spark, data_dir).attach("sparse_lines"), scratch_folder(spark, "model")
+    return linear.run_factorization_machine(spark, lines, path, factor_count=4, rate=0.05, passes=5)
 
 
 def linear_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ trained_names AS (
 PARSED_LINES_SQL = f"""
 WITH {LINE_FEATURES_SQL},
 gathered AS (
-  SELECT line_id, list(feature ORDER BY feature) AS names, list(x ORDER BY feature) AS xs FROM features GROUP BY line_id)
+  SELECT line_id, list(feature ORDER BY feature) AS names, list(x ORDER BY feature) AS xs
+  FROM features GROUP BY line_id)
 SELECT line_id, status, if(status = 'ok', label, NULL) AS label,
        if(status = 'ok', coalesce(names, []), NULL) AS feature_names,
        if(status = 'ok', coalesce(xs, []), NULL) AS feature_values

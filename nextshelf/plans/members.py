@@ -21,7 +21,8 @@ def _with_features(members: DataFrame) -> DataFrame:
 
 def _target_neighbours(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     members = inputs.member_vectors(spark, data_dir)
-    return knn_join(members.where(F.col("cohort") == "target"), members, 100, metric).withColumnRenamed("id", "member_id")
+    targets = members.where(F.col("cohort") == "target")
+    return knn_join(targets, members, 100, metric).withColumnRenamed("id", "member_id")
 
 
 def member_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,9 @@ def nearest_members_approximate(spark: SparkSession, data_dir: str) -> DataFrame
     """Up to 100 members near the first member under each distance, among those sharing a bucket with it."""
     members = inputs.member_vectors(spark, data_dir)
     size = members.count()
-    return _nearest_to_first(members, lambda query, metric: lsh_knn_query(members, query, 100, hash_family(metric, size)))
+    return _nearest_to_first(
+        members, lambda query, metric: lsh_knn_query(members, query, 100, hash_family(metric, size))
+    )
 
 
 def target_search_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:

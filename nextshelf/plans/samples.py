@@ -19,7 +19,8 @@ from nextshelf.sources.tables import ScratchDatabase, load
 
 def pointwise_sample_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click samples written as record files and read back."""
-    return run_sample_export(spark, ScratchDatabase(spark, data_dir).attach("impressions"), scratch_folder(spark, "samples"))
+    impressions = ScratchDatabase(spark, data_dir).attach("impressions")
+    return run_sample_export(spark, impressions, scratch_folder(spark, "samples"))
 
 
 def listwise_sample_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

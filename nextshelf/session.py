@@ -20,7 +20,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "nextshelf", local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "nextshelf", local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on ``local_cores`` local cores, or else wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores is not None:

@@ -22,7 +22,9 @@ class InvalidModel(ValueError):
     """A model folder is incomplete, of another kind or version, or contradicts its metadata."""
 
 
-def save_model(path: str, kind: str, parameters: DataFrame, details: dict[str, Any], mode: str = "errorifexists") -> None:
+def save_model(
+    path: str, kind: str, parameters: DataFrame, details: dict[str, Any], mode: str = "errorifexists"
+) -> None:
     """The metadata is written last, and blanked first in an overwrite, so a folder that has it is complete."""
     spark, written = parameters.sparkSession, Observation()
     if mode == "overwrite" and files.exists(spark, f"{path}/metadata.json"):

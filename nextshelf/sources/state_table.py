@@ -30,7 +30,8 @@ class AppendTable:
     def numbers(self, after: int = -1, before: int | None = None) -> list[int]:
         names = [name for name in files.subfolders(self._spark, self._path) if name.startswith(f"{_NUMBER}=")]
         numbers = sorted(int(name.partition("=")[2]) for name in names)
-        return [number for number in numbers if after < number and (before is None or number < before) and self.has(number)]
+        in_range = [number for number in numbers if after < number and (before is None or number < before)]
+        return list(filter(self.has, in_range))
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Store an increment unless it is already there. An unfinished attempt at it is replaced."""

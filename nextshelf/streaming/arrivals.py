@@ -22,7 +22,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that land in ``path``, as a stream."""
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

@@ -29,7 +29,8 @@ class AucMonitor:
 
     def start(self, rows: DataFrame, schedule: Schedule, thresholds: int = 1000) -> StreamingQuery:
         histogram = threshold_histogram(rows, thresholds, row_weight())
-        writer = histogram.writeStream.outputMode("complete").foreachBatch(once_per_batch(self._published.has, self._publish))
+        publish = once_per_batch(self._published.has, self._publish)
+        writer = histogram.writeStream.outputMode("complete").foreachBatch(publish)
         return schedule.start(self._spark, writer)
 
     def _publish(self, histogram: DataFrame, batch: int) -> None:

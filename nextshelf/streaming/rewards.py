@@ -14,5 +14,6 @@ def start_arm_stats(
     pulls: DataFrame, table: KeyedTable, schedule: Schedule, arms: int = bandits.ARMS
 ) -> StreamingQuery:
     """Upsert the arms that each batch changes into an ``arm_table``, from which assignment can read."""
-    writer = bandits.played_arms(pulls, arms).writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
+    state = bandits.played_arms(pulls, arms)
+    writer = state.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
     return schedule.start(pulls.sparkSession, writer)

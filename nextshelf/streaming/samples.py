@@ -27,7 +27,8 @@ def list_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_page_view_lists(impressions: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Upsert a page view's whole list into a ``list_table`` whenever it gains a row and has a click."""
-    rows = samples.page_view_rows(impressions).select("impression_id", "pv_id", "pos", "user_id", "item_id", "relevance")
+    columns = ("impression_id", "pv_id", "pos", "user_id", "item_id", "relevance")
+    rows = samples.page_view_rows(impressions).select(*columns)
     lists = samples.build_lists(rows.dropDuplicates(["impression_id"]), ["user_id"])
     writer = lists.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
     return schedule.start(impressions.sparkSession, writer)

@@ -33,7 +33,11 @@ def impressions(data_dir) -> dict:
 
 def samples(data_dir) -> dict:
     rows = impressions(data_dir).items()
-    return {key: row for key, row in rows if row["item_id"] is not None and row["relevance"] is not None and row["relevance"] >= 0}
+    return {
+        key: row
+        for key, row in rows
+        if row["item_id"] is not None and row["relevance"] is not None and row["relevance"] >= 0
+    }
 
 
 def sequences(data_dir) -> dict:

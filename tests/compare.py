@@ -57,7 +57,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     described = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
     assert described[0] == described[1], described
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    keys = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))]
+    keys = [
+        (f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))
+    ]
     if keys:
         actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:

@@ -79,7 +79,14 @@ def item_sequences(dice):
 
 
 def i2i_edges(dice):
-    rows = [(dice.mostly(dice.item(), [None]), dice.choice([*ITEMS[:60], "hot", None]), dice.number(0.0, -0.0, 0.5, -2, dice.random())) for _ in range(600)]
+    rows = [
+        (
+            dice.mostly(dice.item(), [None]),
+            dice.choice([*ITEMS[:60], "hot", None]),
+            dice.number(0.0, -0.0, 0.5, -2, dice.random()),
+        )
+        for _ in range(600)
+    ]
     return dice.with_copies(rows), dict(item1=TEXT, item2=TEXT, score=DOUBLE)
 
 
@@ -98,11 +105,15 @@ def item_vectors(dice):
 
 def member_bags(dice):
     def attribute():
-        name, term = dice.mostly(dice.choice(FEATURES), [(None, "a"), ("tag", None), ("unlisted", "a"), ("tab\tin", "name")])
+        name, term = dice.mostly(
+            dice.choice(FEATURES), [(None, "a"), ("tag", None), ("unlisted", "a"), ("tab\tin", "name")]
+        )
         return dice.mostly((name, term, dice.number(0.0, *(dice.uniform(-1, 1) for _ in range(5)))), [None])
 
     starter = [("town", "a", 0.5), ("tag", "", 0.5)]
-    bags = [dice.mostly(dice.skewed(starter, [[attribute() for _ in range(dice.randrange(9))]]), [None]) for _ in range(360)]
+    bags = [
+        dice.mostly(dice.skewed(starter, [[attribute() for _ in range(dice.randrange(9))]]), [None]) for _ in range(360)
+    ]
     cohorts = [dice.mostly("base", ["target", "target", "Target", None], 0.15) for _ in bags]
     rows = list(zip(dice.sample(range(-500, 500), len(bags)), cohorts, bags))
     return rows, dict(member_id=LONG, cohort=TEXT, attributes=pa.list_(ATTRIBUTE))
@@ -114,13 +125,17 @@ def feature_list(dice):
 
 
 def sparse_lines(dice):
-    corrupted = ["x", "x:", ":1", "x:1:2", "x:NaN", "x:0,5", "x:2d", "x:1e999", "x:.", "x:1\u2028", "x:\u0661", "x:0x1p3", "x:1e"]
+    corrupted = [
+        "x", "x:", ":1", "x:1:2", "x:NaN", "x:0,5", "x:2d", "x:1e999", "x:.", "x:1\u2028", "x:\u0661", "x:0x1p3", "x:1e"
+    ]
 
     def line(labelled):
         values = ["1", "1", "0", "-.5", "+2.", "1e-2", "3E0", "-0"]
         pairs = [f"{dice.item().strip() or 'blank'}:{dice.choice(values)}" for _ in range(dice.randrange(7))]
         label = [dice.mostly(dice.choice(["0", "1", "-1", "0.5"]), ["n/a", "Infinity", "a:1"])] if labelled else []
-        return dice.choice([" ", "\t", "  ", "\x0b"]).join([*label, *(dice.mostly(pair, corrupted, 0.03) for pair in pairs)])
+        return dice.choice([" ", "\t", "  ", "\x0b"]).join(
+            [*label, *(dice.mostly(pair, corrupted, 0.03) for pair in pairs)]
+        )
 
     sets = [dice.choice(["train", "train", "eval", "predict"]) for _ in range(300)]
     rows = [(n, line_set, dice.mostly(line(line_set != "predict"), ["", " \t"])) for n, line_set in enumerate(sets)]
@@ -172,11 +187,18 @@ def scored_lists(dice):
 
 def reward_log(dice):
     def row(number):
-        policy, arm = dice.mostly("epsilon_greedy", ["random", "", None], 0.4), dice.choice([None, -1, 0, 1, 1, 2, 4, 5])
+        policy = dice.mostly("epsilon_greedy", ["random", "", None], 0.4)
+        arm = dice.choice([None, -1, 0, 1, 1, 2, 4, 5])
         return number, dice.skewed(1, range(2, 30)), policy, arm, dice.number(0, 1, -2.5, 19.75), dice.moment()
 
-    rows = [*map(row, range(500)), (500, 99, None, None, None, START), (501, 98, "random", 0, -1.0, START + timedelta(days=9))]
-    return dice.with_copies(rows), dict(pull_id=LONG, experiment_id=LONG, policy_name=TEXT, arm=INT, reward=DOUBLE, pulled_at=TIME)
+    rows = [
+        *map(row, range(500)),
+        (500, 99, None, None, None, START),
+        (501, 98, "random", 0, -1.0, START + timedelta(days=9)),
+    ]
+    return dice.with_copies(rows), dict(
+        pull_id=LONG, experiment_id=LONG, policy_name=TEXT, arm=INT, reward=DOUBLE, pulled_at=TIME
+    )
 
 
 BUILDERS = (
@@ -190,5 +212,7 @@ def write(folder: Path, empty: bool = False, seed: int = 0) -> str:
         rows, columns = build(Dice(f"{build.__name__} {seed}"))
         table = pa.table({name: pa.array(values, kind) for (name, kind), values in zip(columns.items(), zip(*rows))})
         # Without statistics, because DuckDB would trust a minimum and maximum that leave NaN out.
-        pq.write_table(table.slice(0, 0) if empty else table, folder / f"{build.__name__}.parquet", write_statistics=False)
+        pq.write_table(
+            table.slice(0, 0) if empty else table, folder / f"{build.__name__}.parquet", write_statistics=False
+        )
     return str(folder)

@@ -34,7 +34,9 @@ def test_an_increment_updates_inserts_and_counts_once(spark, tmp_path):
         spark.createDataFrame(rows, PULLS).createOrReplaceTempView("new_pulls")
         return tuples_of(run_arm_merge(spark, "new_pulls", str(tmp_path), increment, arms=2))
 
-    assert merge(0, [(1, 1, 0, 1.0), (1, 1, 0, 1.0), (2, 2, 7, 1.0)]) == [(1, 0, 1, 1), (1, 1, 0, 0), (2, 0, 0, 0), (2, 1, 0, 0)]
+    assert merge(0, [(1, 1, 0, 1.0), (1, 1, 0, 1.0), (2, 2, 7, 1.0)]) == [
+        (1, 0, 1, 1), (1, 1, 0, 0), (2, 0, 0, 0), (2, 1, 0, 0)
+    ]
     later = [(3, 1, 0, 0.0), (4, 3, 1, 2.0)]
     merged = [(1, 0, 2, 0.5), (1, 1, 0, 0), (2, 0, 0, 0), (2, 1, 0, 0), (3, 0, 0, 0), (3, 1, 1, 2)]
     assert merge(1, later) == merged

@@ -17,7 +17,19 @@ def test_a_query_writes_its_result(spark, rough_dir, tmp_path):
 
 def test_a_job_takes_its_arguments_as_options(spark):
     spark.createDataFrame([("a b",), ("a",)], "`1` string").createOrReplaceTempView("few_orders")
-    cli.main(["basket-rules", "--source-table", "few_orders", "--result-table", "few_rules", "--items-column", "1", "--min-count", "1"])
+    cli.main(
+        [
+            "basket-rules",
+            "--source-table",
+            "few_orders",
+            "--result-table",
+            "few_rules",
+            "--items-column",
+            "1",
+            "--min-count",
+            "1",
+        ]
+    )
     assert tuples_of(spark.table("few_rules")) == [("a", "b", 1.0), ("b", "a", 1.0)]
 
 

@@ -41,7 +41,9 @@ def test_a_retried_shard_changes_the_parameters_once(spark):
         if turn.shard == 0 and TaskContext.get().attemptNumber() == 0:
             raise OSError("a failure made up for the test")
         uses = (arrow.numbers(rows["key"])[:, None] == arrow.numbers(samples["item"])).sum(axis=1, keepdims=True)
-        return Update(arrow.from_matrix(uses.astype(float)), uses[:, 0] / 1000, loss=len(samples), examples=len(samples))
+        return Update(
+            arrow.from_matrix(uses.astype(float)), uses[:, 0] / 1000, loss=len(samples), examples=len(samples)
+        )
 
     samples = runtime.measure(spark.range(900).withColumn("item", F.col("id") % 3))
     with session_settings(spark, {runtime.TASK_BYTES.key: "2000"}):

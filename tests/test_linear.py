@@ -35,29 +35,39 @@ def as_samples(spark, lines):
     return usable_samples(spark.createDataFrame(enumerate(lines), "line_id long, line string"))
 
 
-@pytest.mark.parametrize("query, small_goal, large_goal", [(linear.lr_train_predict_job, 0.6, 0.6), (linear.fm_train_predict_job, 0.64, 0.73)])
+@pytest.mark.parametrize(
+    "query, small_goal, large_goal",
+    [(linear.lr_train_predict_job, 0.6, 0.6), (linear.fm_train_predict_job, 0.64, 0.73)],
+)
 def test_trained_models_rank_held_out_lines(spark, sample_dir, caplog, query, small_goal, large_goal):
     lines = keyed(run_sql(sample_dir, f"WITH {linear.LINE_FEATURES_SQL} SELECT * FROM kept").to_pylist(), "line_id")
     with caplog.at_level(logging.INFO, "nextshelf"):
         predicted = keyed(rows_of(query(spark, sample_dir)), "line_id")
-    assert {key: row["line_set"] for key, row in predicted.items()} == {key: row["line_set"] for key, row in lines.items()}
+    actual = {key: row["line_set"] for key, row in predicted.items()}
+    assert actual == {key: row["line_set"] for key, row in lines.items()}
     assert caplog.text.count("loss") > 1
     held_out = [key for key, row in lines.items() if row["line_set"] == "eval"]
     goal = large_goal if sum(row["line_set"] == "train" for row in lines.values()) >= 20_000 else small_goal
-    assert auc([predicted[key]["probability"] for key in held_out], [lines[key]["label"] > 0 for key in held_out]) >= goal
+    actual = auc([predicted[key]["probability"] for key in held_out], [lines[key]["label"] > 0 for key in held_out])
+    assert actual >= goal
 
 
 def test_factors_improve_held_out_quality(spark, sample_dir):
     reports = keyed(rows_of(linear.linear_model_comparison(spark, sample_dir)), "factor_count")
-    labels = run_sql(sample_dir, f"WITH {linear.LINE_FEATURES_SQL} SELECT label > 0 FROM kept WHERE line_set = 'eval'")[0].to_pylist()
-    assert {(row["positives"], row["negatives"]) for row in reports.values()} == {(labels.count(True), labels.count(False))}
+    labels = run_sql(
+        sample_dir, f"WITH {linear.LINE_FEATURES_SQL} SELECT label > 0 FROM kept WHERE line_set = 'eval'"
+    )[0].to_pylist()
+    actual = {(row["positives"], row["negatives"]) for row in reports.values()}
+    assert actual == {(labels.count(True), labels.count(False))}
     assert 0.6 < reports[0]["auc"] < reports[4]["auc"] and reports[4]["log_loss"] < reports[0]["log_loss"] < np.log(2)
 
 
 def test_one_shard_reproduces_line_by_line_descent(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("\n".join(TOY_LINES))
     samples = usable_samples(read_lines(spark, str(tmp_path / "lines.txt")))
-    fit = StochasticFit(rate=0.05, l1=0.01, l2=0.01, passes=200, passes_per_merge=100, batch_size=1, shards=1, shuffle=False)
+    fit = StochasticFit(
+        rate=0.05, l1=0.01, l2=0.01, passes=200, passes_per_merge=100, batch_size=1, shards=1, shuffle=False
+    )
     fit.fit(samples).save(str(tmp_path / "model"))
     model = LinearModel.load(spark, str(tmp_path / "model"))
     assert {name: weight for name, weight, _ in tuples_of(model.table.frame)} == pytest.approx(TOY_WEIGHTS, abs=1e-12)
@@ -67,7 +77,8 @@ def test_one_shard_reproduces_line_by_line_descent(spark, tmp_path):
 def test_only_factors_can_learn_an_interaction(spark):
     dice = random.Random(0)
     pairs = [(dice.randrange(6), dice.randrange(6)) for _ in range(3000)]
-    samples, clicked = as_samples(spark, [f"{(u + i) % 2} u{u}:1 i{i}:1" for u, i in pairs]), [(u + i) % 2 for u, i in pairs]
+    samples = as_samples(spark, [f"{(u + i) % 2} u{u}:1 i{i}:1" for u, i in pairs])
+    clicked = [(u + i) % 2 for u, i in pairs]
 
     def quality(factor_count):
         with session_settings(spark, {TASK_BYTES.key: "40000"}):

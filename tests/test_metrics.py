@@ -11,7 +11,9 @@ from tests.compare import rows_of, tuples_of
 @pytest.fixture
 def one_list(spark):
     rows = [(1, 1, 3.0, 0.0, None, [1.0, 0.0]), (1, 2, 2.0, 2.0, None, [1.0, 0.0]), (1, 3, 1.0, 1.0, None, [0.0, 1.0])]
-    return spark.createDataFrame(rows, "list_id int, row_id int, score double, label double, weight double, subtopics array<double>")
+    return spark.createDataFrame(
+        rows, "list_id int, row_id int, score double, label double, weight double, subtopics array<double>"
+    )
 
 
 @pytest.mark.parametrize(
@@ -19,7 +21,10 @@ def one_list(spark):
     [
         (lambda rows: ranking.relevance_metrics(rows, [2]), {"reciprocal_rank": 0.5, "precision": 0.5}),
         (lambda rows: ranking.ranking_summary(rows, [0]), {"map": 7 / 12, "dcg": 2.392789261, "ndcg": 0.659001805}),
-        (lambda rows: ranking.dcg_metrics(rows, [0], lambda label: label, lambda rank: 1 / rank), {"dcg": 4 / 3, "ndcg": 8 / 15}),
+        (
+            lambda rows: ranking.dcg_metrics(rows, [0], lambda label: label, lambda rank: 1 / rank),
+            {"dcg": 4 / 3, "ndcg": 8 / 15},
+        ),
         (ranking.relevance_position, {"list_position": 7 / 3}),
         (lambda rows: ranking.softmax_losses(rows, raw_targets=True), {"loss": 4 + 3 * 0.407605964}),
         (ranking.pair_accuracy, {"pair_weight": 3, "accuracy": 1 / 3}),
@@ -33,8 +38,12 @@ def test_list_metrics(one_list, metric, expected):
 
 
 def both_aucs(spark, positives, negatives):
-    rows = spark.createDataFrame([(1, p) for p in positives] + [(0, p) for p in negatives], "label int, prediction double")
-    return binary.exact_auc(rows, "prediction").first().auc, binary.trapezoid_auc(binary.threshold_histogram(rows, 100)).first().auc
+    rows = spark.createDataFrame(
+        [(1, p) for p in positives] + [(0, p) for p in negatives], "label int, prediction double"
+    )
+    return binary.exact_auc(rows, "prediction").first().auc, binary.trapezoid_auc(
+        binary.threshold_histogram(rows, 100)
+    ).first().auc
 
 
 def test_auc(spark):
@@ -45,7 +54,9 @@ def test_auc(spark):
 
 
 def test_denoising(spark):
-    counts = spark.createDataFrame([(1, "a", 6, 1), (1, "b", 3, 1), (1, "c", 1, 1), (1, "d", 0, 1)], "g int, m string, c int, q int")
+    counts = spark.createDataFrame(
+        [(1, "a", 6, 1), (1, "b", 3, 1), (1, "c", 1, 1), (1, "d", 0, 1)], "g int, m string, c int, q int"
+    )
     without_zero = tuples_of(denoise_counts(counts.where("c > 0"), "g", "m", "c", "q", 0.5))
     assert [row[-1] for row in without_zero] == pytest.approx([7 / 9, 2 / 9, 0])
     assert denoise_counts(counts, "g", "m", "c", "q", 0.9).agg(F.sum("interest")).first()[0] == pytest.approx(1)

@@ -39,7 +39,9 @@ def test_batches_cover_each_shard_in_a_new_order_per_epoch(spark, data_dir):
 
 def test_lists_are_filled_by_cycling_through_valid_entries(spark, data_dir):
     lists = grouped(sorted(table_rows(data_dir, "scored_lists"), key=lambda row: row["row_id"]), "list_id")
-    filled = grouped(sorted(rows_of(samples.circular_list_fill(spark, data_dir)), key=lambda row: row["place"]), "list_id")
+    filled = grouped(
+        sorted(rows_of(samples.circular_list_fill(spark, data_dir)), key=lambda row: row["place"]), "list_id"
+    )
     assert set(filled) == set(lists)
     reordered = []
     for list_id, entries in lists.items():
@@ -47,7 +49,9 @@ def test_lists_are_filled_by_cycling_through_valid_entries(spark, data_dir):
         cycle = valid or [entries[0]["row_id"]]
         shuffled = [row["shuffled_row_id"] for row in filled[list_id][: len(cycle)]]
         assert sorted(shuffled) == cycle
-        expected = [(list_id, p, p < len(valid), cycle[p % len(cycle)], shuffled[p % len(cycle)]) for p in range(len(entries))]
+        expected = [
+            (list_id, p, p < len(valid), cycle[p % len(cycle)], shuffled[p % len(cycle)]) for p in range(len(entries))
+        ]
         assert [tuple(row.values()) for row in filled[list_id]] == expected
         reordered += [shuffled != cycle] if len(valid) >= 5 else []
     assert np.mean(reordered) >= 0.9
@@ -55,7 +59,9 @@ def test_lists_are_filled_by_cycling_through_valid_entries(spark, data_dir):
 
 def test_ranks_differ_only_among_ties(spark, data_dir):
     rows = rows_of(evaluation.ranked_lists(spark, data_dir))
-    assert set(keyed(rows, "row_id")) == {row["row_id"] for row in table_rows(data_dir, "scored_lists") if finite(row["score"])}
+    assert set(keyed(rows, "row_id")) == {
+        row["row_id"] for row in table_rows(data_dir, "scored_lists") if finite(row["score"])
+    }
     for entries in grouped(rows, "list_id").values():
         for rank, tie_break in (("list_rank", "row_id"), ("shuffled_rank", "shuffled_rank")):
             ordered = sorted((-row["score"], row[tie_break], row[rank]) for row in entries)
@@ -72,7 +78,12 @@ def test_ranks_can_be_cut_off(spark):
 
 def test_expanding_undoes_building_except_for_lists_without_a_click(spark):
     rows = spark.createDataFrame(
-        [(1, "p", None, "late", "c", 0), (2, "p", 1, "second", "b", 2), (3, "p", 0, None, "a", 0), (4, "q", 0, "x", "d", 0)],
+        [
+            (1, "p", None, "late", "c", 0),
+            (2, "p", 1, "second", "b", 2),
+            (3, "p", 0, None, "a", 0),
+            (4, "q", 0, "x", "d", 0),
+        ],
         "impression_id long, pv_id string, pos int, device string, item_id string, relevance long",
     )
     lists = build_lists(rows, ["device"])

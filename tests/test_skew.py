@@ -39,7 +39,9 @@ def assert_same_and_spread(actual, expected):
 def test_running_sums(skewed):
     so_far = Window.partitionBy("key").orderBy("time", "id")
     actual = Groups(skewed, ["key"], ["id"]).running(skewed, ["time", "id"], n=F.lit(1), total=F.col("id"))
-    assert_same_and_spread(actual, skewed.withColumns({"n": F.row_number().over(so_far), "total": F.sum("id").over(so_far)}))
+    assert_same_and_spread(
+        actual, skewed.withColumns({"n": F.row_number().over(so_far), "total": F.sum("id").over(so_far)})
+    )
 
 
 def test_numbering_a_whole_table(skewed):
@@ -49,13 +51,17 @@ def test_numbering_a_whole_table(skewed):
 
 def test_following_values_even_if_null(skewed):
     actual = Groups(skewed, ["key"], ["id"]).following(skewed, ["id"], F.col("time"), "next")
-    assert_same_and_spread(actual, skewed.withColumn("next", F.lead("time").over(Window.partitionBy("key").orderBy("id"))))
+    assert_same_and_spread(
+        actual, skewed.withColumn("next", F.lead("time").over(Window.partitionBy("key").orderBy("id")))
+    )
 
 
 def test_group_totals(skewed):
     actual = Groups(skewed, ["key"], ["id"]).totals(skewed, rows=F.count("*"), last=F.max("id"))
     whole = Window.partitionBy("key")
-    assert_same_and_spread(actual, skewed.withColumns({"rows": F.count("*").over(whole), "last": F.max("id").over(whole)}))
+    assert_same_and_spread(
+        actual, skewed.withColumns({"rows": F.count("*").over(whole), "last": F.max("id").over(whole)})
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -65,7 +71,9 @@ def test_salted_joins(spark, skewed, how):
 
 
 def test_long_top_lists_are_split_too(skewed):
-    expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id"))).where("place <= 5000")
+    expected = skewed.withColumn(
+        "place", F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    ).where("place <= 5000")
     assert_same_and_spread(first_n(skewed, ["key"], ["id"], 5000, "place"), expected)
 
 
@@ -77,7 +85,9 @@ def test_without_hot_keys_the_plan_is_one_plain_window(spark, capsys):
 
 
 def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
-    narrow, wide = (spark.range(10).select(F.array(F.struct(F.repeat(F.lit("x"), size))).alias("nested")) for size in (1, 5000))
+    narrow, wide = (
+        spark.range(10).select(F.array(F.struct(F.repeat(F.lit("x"), size))).alias("nested")) for size in (1, 5000)
+    )
     with session_settings(spark, {BROADCAST_BYTES.key: "10000"}):
         assert measure(narrow).fits_broadcast and not measure(wide).fits_broadcast
 
@@ -86,8 +96,16 @@ def test_itemsets_with_a_best_seller_equal_those_of_spark_ml(spark, either_limit
     dice = random.Random(0)
     rows = [([0, *dice.sample(range(1, 14), dice.randrange(7))],) for _ in range(186)]
     baskets = spark.createDataFrame([*rows, ([],)], "items array<int>").checkpoint()
-    expected = FPGrowth(minSupport=2.5 / 187).fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq")
+    expected = (
+        FPGrowth(minSupport=2.5 / 187)
+        .fit(baskets)
+        .freqItemsets.select(F.sort_array("items").alias("items"), "freq")
+    )
     assert tuples_of(frequent_itemsets(baskets)) == tuples_of(expected)
 
-    one_to_one = association_rules(baskets).where("size(antecedent) = 1").withColumn("antecedent", F.col("antecedent")[0])
+    one_to_one = (
+        association_rules(baskets)
+        .where("size(antecedent) = 1")
+        .withColumn("antecedent", F.col("antecedent")[0])
+    )
     assert tuples_of(pair_rules(baskets, top_n=100)) == [pytest.approx(row) for row in tuples_of(one_to_one)]

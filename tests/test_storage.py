@@ -51,10 +51,17 @@ def test_day_folders_can_hold_record_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "change, message",
-    [({"kind": "linear"}, "of kind"), ({"format_version": 2}, "version"), ({"rows": 3}, "holds 2 rows"), ({"dimension": 3}, "vectors of 2")],
+    [
+        ({"kind": "linear"}, "of kind"),
+        ({"format_version": 2}, "version"),
+        ({"rows": 3}, "holds 2 rows"),
+        ({"dimension": 3}, "vectors of 2"),
+    ],
 )
 def test_a_model_that_contradicts_its_metadata_is_rejected(spark, tmp_path, change, message):
-    vectors = spark.createDataFrame([("b", 7, [1.0, 2.0]), ("a", 9, [0.0, 0.0])], "item_id string, row_no int, embedding array<float>")
+    vectors = spark.createDataFrame(
+        [("b", 7, [1.0, 2.0]), ("a", 9, [0.0, 0.0])], "item_id string, row_no int, embedding array<float>"
+    )
     EmbeddingModel.indexed(vectors, "row_no", 2).save(str(tmp_path))
     assert tuples_of(EmbeddingModel.load(spark, str(tmp_path)).embeddings) == [("a", 1, [0, 0]), ("b", 0, [1, 2])]
     metadata = json.loads((tmp_path / "metadata.json").read_text())
@@ -73,7 +80,9 @@ def test_a_keyed_table_keeps_the_newest_rows_across_snapshots_and_failures(spark
     for version in range(3):
         table.upsert(rows(version), version)
     # An attempt that wrote its files but died before it was marked a success.
-    rows(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(tmp_path / "changes" / "increment=4"))
+    rows(0).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    ).parquet(str(tmp_path / "changes" / "increment=4"))
     assert tuples_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 2)]
 
     table.upsert(rows(4), 4)
@@ -99,15 +108,23 @@ def test_item_cf_by_hand_from_other_column_names(spark):
 
 
 def test_basket_rules_by_hand(spark):
-    spark.createDataFrame([("a b",), ("b\ta a",), ("a b c",), ("a c",), (None,)], "bought string").createOrReplaceTempView("orders")
-    assert tuples_of(candidates.run_basket_rules(spark, "orders", "rules", "bought")) == [("a", "b", 1.25), ("b", "a", 1.25)]
-    assert tuples_of(candidates.run_basket_rules(spark, "orders", "rules", "bought", min_confidence=0.8)) == [("b", "a", 1.25)]
+    spark.createDataFrame(
+        [("a b",), ("b\ta a",), ("a b c",), ("a c",), (None,)], "bought string"
+    ).createOrReplaceTempView("orders")
+    actual = tuples_of(candidates.run_basket_rules(spark, "orders", "rules", "bought"))
+    assert actual == [("a", "b", 1.25), ("b", "a", 1.25)]
+    actual = tuples_of(candidates.run_basket_rules(spark, "orders", "rules", "bought", min_confidence=0.8))
+    assert actual == [("b", "a", 1.25)]
 
 
 def test_next_item_metrics_by_hand_from_text_columns(spark):
     views = [(1, "u", "a", "8"), (2, "u", "b", "9"), (3, "u", "c", "10"), (4, "u", "d", "11"), (5, "u", "a", "never")]
     offers = [("a", "b", "10"), ("a", "c", "9"), ("b", "a", "2"), ("b", "c", "1")]
-    spark.createDataFrame(views, "event_id int, user_id string, item_id string, at string").createOrReplaceTempView("views")
+    spark.createDataFrame(
+        views, "event_id int, user_id string, item_id string, at string"
+    ).createOrReplaceTempView("views")
     spark.createDataFrame(offers, "item1 string, item2 string, sim string").createOrReplaceTempView("offers")
-    [row] = tuples_of(candidates.run_i2i_evaluation(spark, "views", "offers", [2], time_column="at", score_column="sim"))
+    [row] = tuples_of(
+        candidates.run_i2i_evaluation(spark, "views", "offers", [2], time_column="at", score_column="sim")
+    )
     assert row == pytest.approx((2, 3, 2, 0.5, 2 / 3, 4 / 7, 0.5, 0.543643251))

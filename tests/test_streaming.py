@@ -38,7 +38,9 @@ def replay(spark, rough_dir, tmp_path):
         for numbers in ((0, 1), (2, 3)):
             for number in numbers:
                 pq.write_table(table.filter([batch == number for batch in batches]), inbox / f"{number}.parquet")
-            start(read_arrivals(spark, str(inbox), whole.schema, 1), Schedule(str(checkpoint), state_partitions=2)).awaitTermination()
+            start(
+                read_arrivals(spark, str(inbox), whole.schema, 1), Schedule(str(checkpoint), state_partitions=2)
+            ).awaitTermination()
             forget_commit(checkpoint, numbers[-1])
         return whole
 
@@ -60,7 +62,10 @@ def test_weighted_auc_is_published_after_each_batch(spark, replay, tmp_path):
     monitor = AucMonitor(spark, str(tmp_path / "auc"))
     assert tuples_of(monitor.latest()) == [(0, 0, 0, None)]
     rows = replay("scored_lists", monitor.start)
-    assert_same_table(monitor.latest().toArrow(), binary.trapezoid_auc(binary.threshold_histogram(rows, 1000, binary.row_weight())).toArrow())
+    assert_same_table(
+        monitor.latest().toArrow(),
+        binary.trapezoid_auc(binary.threshold_histogram(rows, 1000, binary.row_weight())).toArrow(),
+    )
     counts = [count for _, count in tuples_of(monitor.history().select("increment", "row_count"))]
     assert len(counts) == 4 and counts == sorted(set(counts))
 
@@ -70,7 +75,9 @@ def test_dated_samples(spark, replay, tmp_path):
     impressions = replay("impressions", lambda rows, schedule: start_dated_samples(rows, root, schedule))
     expected = click_samples(impressions, utc_day("shown_at").alias("sample_day"))
     assert_same_table(read_days(spark, root, None).toArrow(), expected.toArrow())
-    assert_same_table(read_days(spark, root, "20220125", "20220125").toArrow(), expected.where("sample_day = '20220125'").toArrow())
+    assert_same_table(
+        read_days(spark, root, "20220125", "20220125").toArrow(), expected.where("sample_day = '20220125'").toArrow()
+    )
 
 
 def test_page_view_lists(spark, replay, tmp_path):
@@ -95,7 +102,9 @@ def test_a_late_event_corrects_an_earlier_day_across_a_gap(spark, tmp_path):
 
     def arrive(*events):
         spark.createDataFrame(events, schema).coalesce(1).write.mode("append").parquet(inbox)
-        monitor.start(read_arrivals(spark, inbox, schema), edges, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
+        monitor.start(
+            read_arrivals(spark, inbox, schema), edges, Schedule(str(tmp_path / "checkpoint"))
+        ).awaitTermination()
         return tuples_of(monitor.daily_recall().drop("recall"))
 
     assert arrive((1, "u", "x", 0), (2, "u", "a", 5)) == [(0, 1, 0)]
