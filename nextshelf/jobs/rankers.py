@@ -181,7 +181,7 @@ def fine_tune(
     design: RankerDesign = CLICK_RANKER,
 ) -> Ranker:
     """Train with an item table that starts as ``pretrained``; other items share its first row by ``order``."""
-    first = pretrained.orderBy(order).select("item_id", F.size("embedding")).first()
+    first = pretrained.orderBy(order, "item_id").select("item_id", F.size("embedding")).first()
     if first is None:
         raise ValueError("there are no pretrained embeddings")
     default_item, dimension = first

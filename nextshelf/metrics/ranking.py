@@ -18,7 +18,7 @@ from nextshelf.metrics.binary import has_label, list_auc, row_weight, size_weigh
 from nextshelf.metrics.cutoffs import LIST_CUTOFFS, per_cutoff, within
 from nextshelf.operators.lists import list_groups
 from nextshelf.operators.skew import Groups, lookup_join
-from nextshelf.runtime import materialize, measure
+from nextshelf.runtime import measure
 
 Curve = Callable[[Column], Column]
 
@@ -192,8 +192,8 @@ def pair_accuracy(rows: DataFrame) -> DataFrame:
     those it also outscores.
     """
     rows = rows.where(has_label() & is_finite("score"))
-    labels = materialize(rows.select("label").distinct())
-    grades = measure(Groups(labels, [], ["label"]).numbered(labels, ["label"], "grade", start=0))
+    labels = measure(rows.select("label").distinct())
+    grades = measure(Groups(labels, [], ["label"]).numbered(labels.frame, ["label"], "grade", start=0))
     bits = max(1, (grades.rows - 1).bit_length())
     contest = ["list_id", "bit", "higher_bits"]
     entrants = (

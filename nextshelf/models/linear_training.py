@@ -34,6 +34,8 @@ _SAMPLE_COLUMNS = ("line_id", "label", "feature_names", "feature_values")
 _LINES_PER_SHARD = 5000
 # After about this many lines with a feature, a shard has moved its weight as far as it wants to.
 _SATURATION = 64
+# Far above the gradients of sensibly scaled values, but it keeps one wild line from ruining the model.
+_GRADIENT_BOUND = 10.0
 
 
 def cosine_factors(count: int, scale: float) -> list[Column]:
@@ -161,7 +163,7 @@ class StochasticFit:
                 used = features[entries]
                 gradient, batch_loss = self._gradient(parameters[used], values[entries], line, clicked[batch])
                 gradient[:, 1:] *= has_factors[used, None]
-                np.subtract.at(parameters, used, self.rate * gradient)
+                np.subtract.at(parameters, used, self.rate * gradient.clip(-_GRADIENT_BOUND, _GRADIENT_BOUND))
                 loss += batch_loss
 
         progress = np.minimum(np.bincount(features, minlength=len(start)) * len(passes) / _SATURATION, 1.0)

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from nextshelf.functions import arrow
 from nextshelf.functions.vectors import is_nonzero
+from nextshelf.neighbours.distances import Metric
 from nextshelf.neighbours.matrices import as_matrix
-from nextshelf.neighbours.measures import Measure
 from nextshelf.operators.blocks import BLOCK, block_of, by_block
 from nextshelf.operators.top import first_n
 from nextshelf.runtime import GROUP_ROWS, TASK_BYTES, Measured, task_count
@@ -34,27 +34,35 @@ def is_sparse(vectors: DataFrame) -> bool:
     return isinstance(vectors.schema["vector"].dataType, T.StructType)
 
 
-def is_searchable(vectors: DataFrame, measure: Measure) -> Column:
+def _values_of(vectors: DataFrame) -> str:
+    return "vector.values" if is_sparse(vectors) else "vector"
+
+
+def is_searchable(vectors: DataFrame, metric: Metric) -> Column:
     """Whether the distance is defined for a row."""
     present = F.col("id").isNotNull() & F.col("vector").isNotNull()
-    if measure.accepts_zero_vectors:
+    if metric.accepts_zero_vectors:
         return present
-    return present & is_nonzero("vector.values" if is_sparse(vectors) else "vector")
+    return present & is_nonzero(_values_of(vectors))
 
 
-def searchable(vectors: DataFrame, measure: Measure) -> DataFrame:
-    return vectors.where(is_searchable(vectors, measure)).select("id", "vector")
+def searchable(vectors: DataFrame, metric: Metric) -> DataFrame:
+    return vectors.where(is_searchable(vectors, metric)).select("id", "vector")
 
 
-def without_spare_copies(pool: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k + 1`` lowest ids of every set of equal vectors.
+def without_spare_copies(pool: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Keep the ``k + 1`` lowest ids of every set of vectors that the metric cannot tell apart.
 
-    Equal vectors tie, ties go to the lower id, and a source excludes only itself, so no other
+    Such vectors tie, ties go to the lower id, and a source excludes only itself, so no other
     copy can be anyone's neighbour. The result of a search is the same, but a third of the pool
     being one vector no longer makes it quadratic.
     """
-    hashed = pool.withColumn("_digest", F.xxhash64("vector"))
-    return first_n(hashed, ["_digest", "vector"], ["id"], k + 1, "_copy").select(*pool.columns)
+    content = F.col("vector")
+    if metric.ignores_values:
+        is_set = F.transform(_values_of(pool), lambda value: value != 0).alias("is_set")
+        content = F.struct("vector.indices", is_set) if is_sparse(pool) else is_set
+    hashed = pool.withColumn("_content", content).withColumn("_digest", F.xxhash64("_content"))
+    return first_n(hashed, ["_digest", "_content"], ["id"], k + 1, "_copy").select(*pool.columns)
 
 
 def tile_rows(vectors: Measured, extra_bytes: int = 0) -> int:
@@ -78,12 +86,12 @@ def in_tiles(sources: DataFrame, pool: DataFrame, source_parts: Column, pool_par
     ]
 
 
-def search_cells(sources: DataFrame, pool: DataFrame, blocks: int, k: int, measure: Measure) -> DataFrame:
+def search_cells(sources: DataFrame, pool: DataFrame, blocks: int, k: int, metric: Metric) -> DataFrame:
     """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other items of its cell."""
-    sides = [by_block(side.select(BLOCK, "cell", "id", "vector"), blocks) for side in (sources, pool)]
+    left, right = (by_block(side.select(BLOCK, "cell", "id", "vector"), blocks) for side in (sources, pool))
     source_id, pool_id = (side.schema["id"].dataType.simpleString() for side in (sources, pool))
-    return sides[0].cogroup(sides[1]).applyInArrow(
-        lambda left, right: _search_block(left, right, k, measure),
+    return left.cogroup(right).applyInArrow(
+        lambda own_sources, own_pool: _search_block(own_sources, own_pool, k, metric),
         f"id {source_id}, candidates array<{pool_id}>, distances array<double>",
     )
 
@@ -100,11 +108,11 @@ def merge_lists(lists: DataFrame, k: int, most_candidates: int) -> DataFrame:
     return by_source.applyInArrow(lambda block: _merge_block(block, k), as_pairs(lists).schema)
 
 
-def _search_block(sources: pa.Table, pool: pa.Table, k: int, measure: Measure) -> pa.Table:
+def _search_block(sources: pa.Table, pool: pa.Table, k: int, metric: Metric) -> pa.Table:
     sources, pool = _with_company(sources, pool)
     source_cells, pool_cells = arrow.numbers(sources["cell"]), arrow.numbers(pool["cell"])
     source_ids, pool_ids = (arrow.positions(side["id"], pool["id"]) for side in (sources, pool))
-    left, right = (measure.prepare(as_matrix(side["vector"])) for side in (sources, pool))
+    left, right = (metric.prepare(as_matrix(side["vector"])) for side in (sources, pool))
 
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     tile_span, tile = None, None
@@ -113,14 +121,14 @@ def _search_block(sources: pa.Table, pool: pa.Table, k: int, measure: Measure) -
         if span != tile_span:
             tile_span, tile = span, right.take(columns)
         strip = left.take(rows)
-        closeness = measure.closeness(strip, tile)
+        closeness = metric.closeness(strip, tile)
         if source_cells[rows[0]] != source_cells[rows[-1]]:
             np.putmask(closeness, source_cells[rows, None] != pool_cells[columns], -np.inf)
         # One more than k is shortlisted because the source itself may be among them.
         floor = _kth_best_or_lower(closeness, k + 1)
-        shortlist = np.flatnonzero(closeness > (floor - measure.slack(floor, strip))[:, None])
+        shortlist = np.flatnonzero(closeness > (floor - metric.slack(floor, strip))[:, None])
         row, column = np.divmod(shortlist, len(columns))
-        distance = measure.distances(closeness.ravel()[shortlist], strip, row, tile, column)
+        distance = metric.distances(closeness.ravel()[shortlist], strip, row, tile, column)
         others = np.flatnonzero(source_ids[rows[row]] != pool_ids[columns[column]])
         best = others[arrow.cheapest(row[others], distance[others], k)]
         found.append((rows[row[best]], columns[column[best]], distance[best]))

@@ -15,10 +15,11 @@ def _rounded(distances: np.ndarray) -> np.ndarray:
     return np.floor(distances * 10**DECIMALS + 0.5) / 10**DECIMALS
 
 
-class Measure:
+class Metric:
     """Subclass this for another distance. Search ranks by ``closeness``, where higher is nearer."""
 
     accepts_zero_vectors = False
+    ignores_values = False
 
     def prepare(self, vectors: Matrix) -> Matrix:
         return vectors
@@ -37,7 +38,7 @@ class Measure:
         return _rounded(np.maximum(1.0 - closeness, 0.0))
 
 
-class SignedCosine(Measure):
+class SignedCosine(Metric):
     def prepare(self, vectors):
         return vectors.scaled(1.0 / np.sqrt(vectors.squares))
 
@@ -51,7 +52,9 @@ class Cosine(SignedCosine):
         return np.abs(cosines, out=cosines)
 
 
-class Jaccard(Measure):
+class Jaccard(Metric):
+    ignores_values = True
+
     def prepare(self, vectors):
         return vectors.pattern()
 
@@ -66,7 +69,7 @@ class Jaccard(Measure):
         return 1.0 - closeness
 
 
-class Euclidean(Measure):
+class Euclidean(Metric):
     accepts_zero_vectors = True
 
     def closeness(self, sources, pool):
@@ -88,7 +91,7 @@ class Euclidean(Measure):
         return _rounded(np.sqrt(np.abs(squares)))
 
 
-MEASURES: dict[str, Measure] = {
+METRICS: dict[str, Metric] = {
     "cosine": Cosine(),
     "signed_cosine": SignedCosine(),
     "jaccard": Jaccard(),
@@ -96,9 +99,9 @@ MEASURES: dict[str, Measure] = {
 }
 
 
-def measure_named(metric: str | Measure) -> Measure:
-    if isinstance(metric, Measure):
+def metric_named(metric: str | Metric) -> Metric:
+    if isinstance(metric, Metric):
         return metric
-    if metric not in MEASURES:
-        raise ValueError(f"unknown metric {metric!r}; choose from {sorted(MEASURES)}")
-    return MEASURES[metric]
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose from {sorted(METRICS)}")
+    return METRICS[metric]

@@ -12,17 +12,17 @@ from nextshelf.functions.columns import array_literal
 from nextshelf.functions.numeric import rounded
 from nextshelf.functions.vectors import DISTANCES, Distance, align, sparse_vector
 from nextshelf.neighbours import cells
-from nextshelf.neighbours.measures import Measure, measure_named
+from nextshelf.neighbours.distances import Metric, metric_named
 from nextshelf.operators.blocks import BLOCK
 from nextshelf.operators.skew import lookup_join
 from nextshelf.operators.top import leaderboard
-from nextshelf.runtime import measure, measure_stored, task_count
+from nextshelf.runtime import measure, task_count
 
 # One query vector: a list of values, or a mapping from index to value for a sparse table.
 Query = Sequence[float] | Mapping[int, float]
 
 
-def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | Measure = "cosine") -> DataFrame:
+def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | Metric = "cosine") -> DataFrame:
     """``id``, ``candidate_id`` and ``distance`` of each source's ``k`` nearest other pool items.
 
     Without a pool, the sources are searched among themselves. Both sides are cut into parts of
@@ -31,9 +31,10 @@ def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | M
     is too much, use ``lsh_knn_join``.
     """
     require_neighbours(k)
-    metric = measure_named(metric)
-    pool = measure(cells.without_spare_copies(cells.searchable(sources if pool is None else pool, metric), k))
-    sources = measure_stored(cells.searchable(sources, metric))
+    metric = metric_named(metric)
+    sources = measure(cells.searchable(sources, metric))
+    candidates = sources.frame if pool is None else cells.searchable(pool, metric)
+    pool = measure(cells.without_spare_copies(candidates, k, metric))
 
     list_bytes = k * cells.CANDIDATE_BYTES
     pool_parts = max(1, math.ceil(pool.rows / cells.tile_rows(pool)))

@@ -14,6 +14,7 @@ from nextshelf.operators.skew import Groups, lookup_join
 
 ARMS = 5
 ARM_KEY = ["experiment_id", "arm"]
+PULL_COLUMNS = ["pull_id", *ARM_KEY, "reward"]
 
 
 def valid_pulls(log: DataFrame, arms: int = ARMS) -> DataFrame:
@@ -21,12 +22,16 @@ def valid_pulls(log: DataFrame, arms: int = ARMS) -> DataFrame:
     return log.where(is_finite("reward") & F.col("arm").between(0, arms - 1))
 
 
-def played_arms(log: DataFrame, arms: int = ARMS) -> DataFrame:
-    """``pulls`` and ``reward_sum`` of every arm that was pulled. Also accepts a stream."""
-    pulls = valid_pulls(log, arms).select("pull_id", *ARM_KEY, "reward").distinct()
+def count_pulls(pulls: DataFrame) -> DataFrame:
+    """``pulls`` and ``reward_sum`` per arm, from distinct valid pulls. Also accepts a stream."""
     return pulls.groupBy(*ARM_KEY).agg(F.count("*").alias("pulls"), F.sum("reward").alias("reward_sum"))
 
 
+def played_arms(log: DataFrame, arms: int = ARMS) -> DataFrame:
+    """The state of every arm that was pulled."""
+    return count_pulls(valid_pulls(log, arms).select(*PULL_COLUMNS).distinct())
+
+
 def merge_states(first: DataFrame, second: DataFrame) -> DataFrame:
     """Add two arm states. Sums are stored instead of means so that merging loses nothing."""
     both = first.unionByName(second)

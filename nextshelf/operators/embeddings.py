@@ -86,7 +86,7 @@ def attach_pretrained(df: DataFrame, embeddings: DataFrame, order: str, unknown:
     if unknown not in ("first", "zero"):
         raise ValueError(f"unknown items get the 'first' or a 'zero' vector, not {unknown!r}")
     default = F.col("embedding") if unknown == "first" else F.transform("embedding", lambda value: value - value)
-    fallback = embeddings.orderBy(order).limit(1).select(default).scalar()
+    fallback = embeddings.orderBy(order, "item_id").limit(1).select(default).scalar()
     found = lookup_join(df, embeddings.select("item_id", "embedding"), ["item_id"], "left")
     return found.select(
         *df.columns, F.col("embedding").isNotNull().alias("known"), F.coalesce("embedding", fallback).alias("embedding")

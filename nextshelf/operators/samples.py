@@ -10,9 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.columns import collect_sorted
 from nextshelf.functions.draws import shuffle_key, uniform, uniform_below
-from nextshelf.operators.skew import Groups
+from nextshelf.operators.skew import Groups, gather
 
 VIEWER_COLUMNS = ("user_id", "age", "gender", "device")
 SAMPLE_COLUMNS = ("impression_id", "label", *VIEWER_COLUMNS, "item_id", "click_history")
@@ -43,11 +42,11 @@ def gather_lists(rows: DataFrame, key: Sequence[str], shared: Sequence[str], ali
     Rows are ordered by ``pos``, nulls last, and then ``impression_id``. ``shared`` columns come
     from the first row, and ``aligned`` maps each array to the column that it gathers.
     """
-    order = F.struct(F.col("pos").isNull().alias("unplaced"), "pos", "impression_id").alias("order")
-    lists = rows.groupBy(*key).agg(
-        F.min_by(F.struct(*shared), order).alias("first"), collect_sorted(order, *aligned.values()).alias("entries")
-    )
-    return lists.select(*key, "first.*", *(F.col("entries")[source].alias(name) for name, source in aligned.items()))
+    order = [F.col("pos").isNull().alias("unplaced"), "pos", "impression_id"]
+    arrays = {name: F.col(source) for name, source in aligned.items()}
+    if rows.isStreaming:
+        return gather(rows, key, order, arrays, shared)
+    return Groups(rows, key, ["impression_id"]).gathered(rows, order, arrays, shared)
 
 
 def build_lists(rows: DataFrame, shared: Sequence[str] = LIST_CONTEXT) -> DataFrame:

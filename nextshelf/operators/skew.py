@@ -9,13 +9,13 @@ carried sum, the next piece's first row) is aggregated and broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextshelf.functions.columns import ColumnOrName, as_column, named
+from nextshelf.functions.columns import ColumnOrName, as_column, collect_sorted, named
 from nextshelf.functions.draws import uniform_below
 from nextshelf.runtime import GROUP_ROWS, Measured, measure
 
@@ -36,30 +36,29 @@ class Groups:
     and the keys. An ``order`` is a list of ascending expressions that leaves no ties in a group.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], row_key: Sequence[str] | None):
+    def __init__(self, table: DataFrame | Measured, keys: Sequence[str], row_key: Sequence[str] | None):
+        df = table.frame if isinstance(table, Measured) else table
         self.keys = list(keys)
         hashable = [name for name, kind in df.dtypes if "map<" not in kind]
         self._identity = list(dict.fromkeys([*keys, *(row_key or hashable)]))
         self._group_sql = "xxhash64(" + ", ".join(["0", *(f"`{key}`" for key in keys)]) + ")"
 
         limit = GROUP_ROWS.of(df.sparkSession)
-        stride = max(1, limit // (2 * SAMPLES_PER_PIECE))
-        sample = df.where(self._one_in(stride)) if row_key else df.select(*keys).sample(1 / stride, seed=0)
-        hot = (
-            sample.groupBy(F.expr(self._group_sql).alias("group"))
-            .agg((F.count("*") * stride).alias("rows"))
-            .where(F.col("rows") > limit)
-            .orderBy(F.desc("rows"), "group")
-            .take(MAX_HOT_KEYS)
-        )
-        self._hot_groups = [row["group"] for row in hot]
-        self._hot_rows = sum(row["rows"] for row in hot)
+        is_small = isinstance(table, Measured) and table.rows <= limit
+        self._hot_sizes = {} if is_small else self._probe(df, limit, by_hash=bool(row_key))
+        self._hot_rows = sum(self._hot_sizes.values())
         self._pieces = min(MAX_PIECES, math.ceil(2 * self._hot_rows / limit))
-        self._salts = math.ceil(self._pieces * hot[0]["rows"] / self._hot_rows) if hot else 1
+
+    def _probe(self, df: DataFrame, limit: int, by_hash: bool) -> dict[int, int]:
+        """The estimated rows of the groups above ``limit``, by the hash of their keys."""
+        stride = max(1, limit // (2 * SAMPLES_PER_PIECE))
+        sample = df.where(self._one_in(stride)) if by_hash else df.select(*self.keys).sample(1 / stride, seed=0)
+        sizes = sample.groupBy(F.expr(self._group_sql).alias("group")).agg((F.count("*") * stride).alias("rows"))
+        return dict(sizes.where(F.col("rows") > limit).orderBy(F.desc("rows"), "group").take(MAX_HOT_KEYS))
 
     @property
     def skewed(self) -> bool:
-        return bool(self._hot_groups)
+        return bool(self._hot_sizes)
 
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         """Add the group's aggregates to each of its rows."""
@@ -112,18 +111,33 @@ class Groups:
         in_piece = F.lead(boxed).over(Window.partitionBy(*pieces).orderBy(*order))
         return _attach(df, heads, pieces).withColumn(name, F.coalesce(in_piece, "_head")["value"]).drop("_head", _PIECE)
 
+    def gathered(
+        self, df: DataFrame, order: Sequence[ColumnOrName], arrays: Mapping[str, Column], first: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like ``gather``. A hot group is sorted and packed in pieces, which one task only has to string together."""
+        if not self.skewed:
+            return gather(df, self.keys, order, arrays, first)
+        pieces = gather(self._in_ranges(df, order), [*self.keys, _PIECE], order, arrays, first)
+        nested = gather(pieces, self.keys, [_PIECE], {name: F.col(name) for name in arrays}, first)
+        return nested.withColumns({name: F.flatten(name) for name in arrays})
+
     def join(self, df: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Shuffle-join ``table`` on the keys, dealing each hot key's rows out over many tasks."""
         if not self.skewed:
             return df.join(table.hint("merge"), self.keys, how)
-        table = table.withColumns({key: F.col(key).cast(df.schema[key].dataType) for key in self.keys})
+        table = table.withColumns({key: F.col(key).try_cast(df.schema[key].dataType) for key in self.keys})
         salts = F.sequence(F.lit(0).cast("long"), F.when(self._is_hot, self._salts - 1).otherwise(0))
         copies = table.withColumn(_PIECE, F.explode(salts)).hint("merge")
         return df.withColumn(_PIECE, self._salt).join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
 
     @property
     def _is_hot(self) -> Column:
-        return F.expr(f"{self._group_sql} in ({', '.join(f'{group}L' for group in self._hot_groups)})")
+        return F.expr(f"{self._group_sql} in ({', '.join(f'{group}L' for group in self._hot_sizes)})")
+
+    @property
+    def _salts(self) -> int:
+        """The number of pieces that the largest group needs."""
+        return math.ceil(self._pieces * max(self._hot_sizes.values()) / self._hot_rows)
 
     @property
     def _salt(self) -> Column:
@@ -152,6 +166,22 @@ class Groups:
         return df.drop("_position")
 
 
+def gather(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    arrays: Mapping[str, Column],
+    first: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group: the ``first`` columns of its first row, and its values in ``arrays``, in order."""
+    position = F.struct(*order).alias("_order")
+    groups = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*first), position).alias("_first"),
+        collect_sorted(position, *named(**arrays)).alias("_entries"),
+    )
+    return groups.select(*keys, "_first.*", *(F.col("_entries")[name].alias(name) for name in arrays))
+
+
 def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a summary of the hot keys; a null key is a group like any other."""
     aliases = {key: f"_summary_{key}" for key in keys}

@@ -59,11 +59,11 @@ class ScratchDatabase:
         location = scratch_folder(spark, "database").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE {self._name} LOCATION '{location}'")
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            atexit.register(self._unregister)
+            atexit.register(self.drop)
 
-    def _unregister(self) -> None:
-        """Attached tables are external, so this forgets their names and leaves their files alone."""
-        if SparkSession.getActiveSession() is self._spark:
+    def drop(self) -> None:
+        """Remove the database from the catalog. Attached tables are external, so their files stay."""
+        if SparkSession.getActiveSession() is not None:
             self._spark.sql(f"DROP DATABASE IF EXISTS {self._name} CASCADE")
 
     def table(self, name: str) -> str:

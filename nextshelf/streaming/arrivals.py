@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nextshelf.functions import arrow
 from nextshelf.session import session_settings
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -30,6 +33,20 @@ def read_arrivals(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once, however often and however much later it is delivered again.
+
+    On a stream, Spark shuffles every copy before it drops any, so a sender stuck in a retry loop
+    would flood one task. Copies that are read together are therefore thinned out first.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(arrow.numbers(batch[id_column]), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([id_column])
+
+
 def once_per_batch(is_stored: Callable[[int], bool], store: BatchWriter) -> BatchWriter:
     """A ``foreachBatch`` function that stores each batch once, even if Spark repeats it after a failure."""
 

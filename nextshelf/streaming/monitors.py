@@ -14,7 +14,7 @@ from nextshelf.operators.edges import neighbour_lists
 from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import Measured, materialize, measure
 from nextshelf.sources.state_table import AppendTable, KeyedTable
-from nextshelf.streaming.arrivals import Schedule, once_per_batch
+from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_batch
 
 _AUC_SCHEMA = "row_count long, positive_weight double, negative_weight double, auc double"
 _EVENT_SCHEMA = "event_id long, user_id string, item_id string, ts long"
@@ -66,7 +66,7 @@ class NextItemMonitor:
     def start(self, log: DataFrame, edges: DataFrame, schedule: Schedule, k: int = 8) -> StreamingQuery:
         """``edges`` has one row per pair and must be the same table at every restart."""
         lists = measure(neighbour_lists(edges, k))
-        events = placeable_events(log).dropDuplicates(["event_id"])
+        events = first_deliveries(placeable_events(log), "event_id")
         writer = events.writeStream.foreachBatch(lambda arrived, batch: self._apply(arrived, batch, lists))
         return schedule.start(self._spark, writer)
 

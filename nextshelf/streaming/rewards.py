@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nextshelf.operators import bandits
 from nextshelf.sources.state_table import KeyedTable
-from nextshelf.streaming.arrivals import Schedule, once_per_batch
+from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_batch
 
 
 def start_arm_stats(
     pulls: DataFrame, table: KeyedTable, schedule: Schedule, arms: int = bandits.ARMS
 ) -> StreamingQuery:
     """Upsert the arms that each batch changes into an ``arm_table``, from which assignment can read."""
-    state = bandits.played_arms(pulls, arms)
+    valid = bandits.valid_pulls(pulls, arms).select(*bandits.PULL_COLUMNS)
+    state = bandits.count_pulls(first_deliveries(valid, "pull_id"))
     writer = state.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
     return schedule.start(pulls.sparkSession, writer)

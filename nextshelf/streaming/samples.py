@@ -9,7 +9,7 @@ from nextshelf.functions.days import utc_day
 from nextshelf.operators import samples
 from nextshelf.sources.dated import DAY
 from nextshelf.sources.state_table import KeyedTable
-from nextshelf.streaming.arrivals import Schedule, once_per_batch
+from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_batch
 
 _LIST_SCHEMA = "pv_id string, user_id string, item_ids array<string>, relevances array<long>"
 
@@ -17,7 +17,7 @@ _LIST_SCHEMA = "pv_id string, user_id string, item_ids array<string>, relevances
 def start_dated_samples(impressions: DataFrame, root: str, schedule: Schedule) -> StreamingQuery:
     """Append each click sample, once, to the folder of the day it was shown, for ``read_days``."""
     rows = samples.labelled(impressions).select(*samples.SAMPLE_COLUMNS, utc_day("shown_at").alias(DAY))
-    writer = rows.dropDuplicates(["impression_id"]).writeStream.format("parquet").partitionBy(DAY).option("path", root)
+    writer = first_deliveries(rows, "impression_id").writeStream.format("parquet").partitionBy(DAY).option("path", root)
     return schedule.start(impressions.sparkSession, writer)
 
 
@@ -29,6 +29,6 @@ def start_page_view_lists(impressions: DataFrame, table: KeyedTable, schedule: S
     """Upsert a page view's whole list into a ``list_table`` whenever it gains a row and has a click."""
     columns = ("impression_id", "pv_id", "pos", "user_id", "item_id", "relevance")
     rows = samples.page_view_rows(impressions).select(*columns)
-    lists = samples.build_lists(rows.dropDuplicates(["impression_id"]), ["user_id"])
+    lists = samples.build_lists(first_deliveries(rows, "impression_id"), ["user_id"])
     writer = lists.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
     return schedule.start(impressions.sparkSession, writer)

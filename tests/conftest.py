@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from nextshelf.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_BYTES
 from nextshelf.session import build_session, session_settings
@@ -23,7 +24,7 @@ TIGHT_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    session = SparkSession.getActiveSession() or build_session(
         "nextshelf-tests",
         local_cores=4,
         settings={

@@ -13,6 +13,7 @@ from nextshelf.session import session_settings
 from nextshelf.sources.sparse_lines import read_lines, usable_samples
 from tests.brute_force import keyed
 from tests.compare import auc, rows_of, run_sql, tuples_of
+from tests.results import result_of
 
 TOY_LINES = [
     "0 item_id2:1 user_id2:1",
@@ -42,7 +43,7 @@ def as_samples(spark, lines):
 def test_trained_models_rank_held_out_lines(spark, sample_dir, caplog, query, small_goal, large_goal):
     lines = keyed(run_sql(sample_dir, f"WITH {linear.LINE_FEATURES_SQL} SELECT * FROM kept").to_pylist(), "line_id")
     with caplog.at_level(logging.INFO, "nextshelf"):
-        predicted = keyed(rows_of(query(spark, sample_dir)), "line_id")
+        predicted = keyed(rows_of(result_of(query, spark, sample_dir)), "line_id")
     actual = {key: row["line_set"] for key, row in predicted.items()}
     assert actual == {key: row["line_set"] for key, row in lines.items()}
     assert caplog.text.count("loss") > 1
@@ -53,7 +54,7 @@ def test_trained_models_rank_held_out_lines(spark, sample_dir, caplog, query, sm
 
 
 def test_factors_improve_held_out_quality(spark, sample_dir):
-    reports = keyed(rows_of(linear.linear_model_comparison(spark, sample_dir)), "factor_count")
+    reports = keyed(rows_of(result_of(linear.linear_model_comparison, spark, sample_dir)), "factor_count")
     labels = run_sql(
         sample_dir, f"WITH {linear.LINE_FEATURES_SQL} SELECT label > 0 FROM kept WHERE line_set = 'eval'"
     )[0].to_pylist()
@@ -88,6 +89,12 @@ def test_only_factors_can_learn_an_interaction(spark):
     assert quality(0) < 0.65 and quality(4) > 0.99
 
 
+def test_one_wild_value_does_not_ruin_the_model(spark):
+    samples = as_samples(spark, [*TOY_LINES * 200, "0 item_id1:1e30 user_id1:-1e20"])
+    scored = tuples_of(StochasticFit(2, rate=0.05, passes=2).fit(samples).predict(as_samples(spark, TOY_LINES)))
+    assert [row[2] > 0.5 for row in scored] == [line.startswith("1") for line in TOY_LINES]
+
+
 def test_unseen_features_add_nothing(spark):
     model = StochasticFit(2, passes=3, passes_per_merge=3).fit(as_samples(spark, TOY_LINES))
     scored = tuples_of(model.predict(as_samples(spark, ["1 item_id1:1", "0 item_id1:1 new:5", "1", "1 new:1"])))

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nextshelf.operators.baskets import association_rules, frequent_itemsets, pair_rules
-from nextshelf.operators.skew import Groups, lookup_join
+from nextshelf.operators.skew import Groups, gather, lookup_join
 from nextshelf.operators.top import first_n
 from nextshelf.runtime import BROADCAST_BYTES, GROUP_ROWS, measure
 from nextshelf.session import session_settings
@@ -64,6 +64,12 @@ def test_group_totals(skewed):
     )
 
 
+def test_arrays_gathered_in_pieces_keep_their_order(skewed):
+    arguments = [-F.col("id")], {"times": F.col("time")}, ["id"]
+    in_pieces = Groups(skewed, ["key"], ["id"]).gathered(skewed, *arguments)
+    assert tuples_of(in_pieces) == tuples_of(gather(skewed, ["key"], *arguments))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_joins(spark, skewed, how):
     table = spark.range(500).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("twice"))

@@ -12,6 +12,7 @@ from nextshelf.sources.dated import read_days, write_days
 from nextshelf.sources.examples import write_examples
 from nextshelf.sources.model_store import InvalidModel
 from nextshelf.sources.state_table import KeyedTable
+from nextshelf.sources.tables import ScratchDatabase, load
 from tests.compare import tuples_of
 
 
@@ -94,6 +95,14 @@ def test_a_keyed_table_keeps_the_newest_rows_across_snapshots_and_failures(spark
         table.upsert(rows(3), 3)
 
 
+def test_dropping_a_scratch_database_leaves_attached_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    database = ScratchDatabase(spark, str(tmp_path))
+    table = database.attach("numbers")
+    database.drop()
+    assert not spark.catalog.tableExists(table) and load(spark, str(tmp_path), "numbers").count() == 3
+
+
 def test_item_cf_by_hand_from_other_column_names(spark):
     ratings = [(1, "a", 5), (1, "b", 3), (1, "c", 5), (1, "c", 2), (2, "a", 4), (2, "b", 4), (3, "c", 1)]
     spark.createDataFrame(ratings, "who int, what string, stars int").createOrReplaceTempView("stars")
