@@ -73,12 +73,13 @@ class KeyedTable:
         if len(self._changes.numbers(after=max(self._snapshots.numbers(), default=-1))) >= self._snapshot_every:
             self._snapshots.append(self.read(), number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before an increment."""
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The current rows among some that were since replaced, each with its ``increment``. Needs no shuffle."""
         snapshot = self._snapshots.numbers(before=before)[-1:]
         changes = self._changes.numbers(after=max(snapshot, default=-1), before=before)
-        rows = self._changes.read(changes).unionByName(self._snapshots.read(snapshot))
-        if len(snapshot + changes) < 2:
-            return rows.drop(_NUMBER)
+        return self._changes.read(changes).unionByName(self._snapshots.read(snapshot))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before an increment."""
         newest = F.max_by(F.struct(*self._changes.schema.names), _NUMBER).alias("row")
-        return rows.groupBy(*self._keys).agg(newest).select("row.*")
+        return self.versions(before).groupBy(*self._keys).agg(newest).select("row.*")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nextshelf.functions.columns import named
 from nextshelf.functions.days import SECONDS_PER_DAY, epoch_day
 from nextshelf.metrics.binary import row_weight, threshold_histogram, trapezoid_auc
 from nextshelf.metrics.next_item import with_recommendations
@@ -18,6 +19,8 @@ from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_ba
 
 _AUC_SCHEMA = "row_count long, positive_weight double, negative_weight double, auc double"
 _EVENT_SCHEMA = "event_id long, user_id string, item_id string, ts long"
+_DAY_END_SCHEMA = f"{_EVENT_SCHEMA}, epoch_day long"
+_DAY_SCHEMA = "epoch_day long, cases long, hits long, first_batch long"
 
 
 class AucMonitor:
@@ -53,15 +56,15 @@ class NextItemMonitor:
     A late event splits a step that was already counted, so counts must be able to fall. For the
     users in a batch, the steps are tallied without and with the new events, and the difference
     is added to the days concerned. That needs a user's events only from their earliest new one
-    on, plus the one just before. Events are stored in time order, so the scan skips the days
-    before the batch; the last event per user and day is also kept apart to stand in for those.
+    on, plus the one just before. So only the batches that reach into the affected days are read
+    again, and a table of each user's last event per day stands in for everything older.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._events = AppendTable(spark, f"{path}/events", _EVENT_SCHEMA)
-        self._day_ends = AppendTable(spark, f"{path}/day_ends", _EVENT_SCHEMA)
-        self._days = KeyedTable(spark, f"{path}/days", "epoch_day long, cases long, hits long", ["epoch_day"])
+        self._day_ends = KeyedTable(spark, f"{path}/day_ends", _DAY_END_SCHEMA, ["user_id", "epoch_day"])
+        self._days = KeyedTable(spark, f"{path}/days", _DAY_SCHEMA, ["epoch_day"])
 
     def start(self, log: DataFrame, edges: DataFrame, schedule: Schedule, k: int = 8) -> StreamingQuery:
         """``edges`` has one row per pair and must be the same table at every restart."""
@@ -72,43 +75,56 @@ class NextItemMonitor:
 
     def daily_recall(self) -> DataFrame:
         """``cases``, ``hits`` and ``recall`` by the ``epoch_day`` of each step's later event."""
-        return self._days.read().where(F.col("cases") > 0).withColumn("recall", F.col("hits") / F.col("cases"))
+        days = self._days.read().where(F.col("cases") > 0)
+        return days.select("epoch_day", "cases", "hits", (F.col("hits") / F.col("cases")).alias("recall"))
 
     def _apply(self, arrived: DataFrame, batch: int, lists: Measured) -> None:
         # Only earlier batches are read, so repeating this after a failure gives the same result.
-        new = measure(arrived, earliest=F.min("ts"))
+        new = measure(arrived, first_day=F.min(epoch_day("ts")))
         if new.rows == 0:
             return
         timelines = new.frame.withColumn("sign", F.lit(1))
-        if self._events.numbers(before=batch):
+        if batch > 0:
             known = self._known_around(new, batch).withColumn("sign", F.explode(F.lit([-1, 1])))
             timelines = materialize(timelines.unionByName(known))
+
         steps = with_recommendations(next_item_steps(timelines, ("user_id", "sign")), lists)
-        changes = steps.select(
-            epoch_day("next_ts").alias("epoch_day"),
-            F.col("sign").alias("cases"),
-            (F.col("sign") * F.col("hit").cast("int")).alias("hits"),
-            F.lit(True).alias("touched"),
-        )
-        totals = (
-            changes.unionByName(self._days.read(before=batch), allowMissingColumns=True)
-            .groupBy("epoch_day")
-            .agg(F.sum("cases").alias("cases"), F.sum("hits").alias("hits"), F.max("touched").alias("touched"))
-        )
-        self._days.upsert(totals.where("touched"), batch)
+        self._days.upsert(self._changed_days(steps, new.frame, batch), batch)
         self._events.append(new.frame.sortWithinPartitions("ts"), batch)
-        self._day_ends.append(_last_events(new.frame, epoch_day("ts")), batch)
+        self._day_ends.upsert(_last_events(timelines.where("sign = 1"), epoch_day("ts").alias("epoch_day")), batch)
 
     def _known_around(self, new: Measured, batch: int) -> DataFrame:
-        horizon = new.stats["earliest"] // SECONDS_PER_DAY * SECONDS_PER_DAY
-        recent = self._events.read(self._events.numbers(before=batch)).where(F.col("ts") >= horizon)
-        older = self._day_ends.read(self._day_ends.numbers(before=batch)).where(F.col("ts") < horizon)
+        """For each user in the batch, the stored events from their earliest new one on, and the one before."""
+        first_day, columns = new.stats["first_day"], new.frame.columns
+        affected_days = self._days.versions(before=batch).where(F.col("epoch_day") >= first_day)
+        first_batch = affected_days.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
+        recent = self._events.read(self._events.numbers(after=first_batch - 1, before=batch))
+        recent = recent.where(F.col("ts") >= first_day * SECONDS_PER_DAY).select(columns)
+        older = self._day_ends.versions(before=batch).where(F.col("epoch_day") < first_day).select(columns)
+
         users = new.frame.groupBy("user_id").agg(F.min("ts").alias("since"))
-        stored = lookup_join(recent.union(older), users, ["user_id"])
-        affected = F.col("ts") >= F.col("since")
-        return stored.where(affected).select(*new.frame.columns).unionByName(_last_events(stored.where(~affected)))
+        stored, affected = lookup_join(recent.union(older), users, ["user_id"]), F.col("ts") >= F.col("since")
+        return stored.where(affected).select(columns).unionByName(_last_events(stored.where(~affected)))
+
+    def _changed_days(self, steps: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        sign, is_changed = F.col("sign"), F.lit(True)
+        tallies = named(
+            epoch_day=epoch_day("next_ts"), cases=sign, hits=sign * F.col("hit").cast("int"), changed=is_changed
+        )
+        arrivals = named(epoch_day=epoch_day("ts"), first_batch=F.lit(batch), changed=is_changed)
+        totals = named(
+            cases=F.sum("cases"), hits=F.sum("hits"), first_batch=F.min("first_batch"), changed=F.max("changed")
+        )
+        return (
+            self._days.read(before=batch)
+            .unionByName(steps.select(*tallies), allowMissingColumns=True)
+            .unionByName(new.select(*arrivals), allowMissingColumns=True)
+            .groupBy("epoch_day")
+            .agg(*totals)
+            .where("changed")
+        )
 
 
 def _last_events(events: DataFrame, *within: Column) -> DataFrame:
     last = F.max(F.struct(*TIME_ORDER, "item_id")).alias("last")
-    return events.groupBy("user_id", *within).agg(last).select("user_id", "last.*")
+    return events.groupBy("user_id", *within).agg(last).select("*", "last.*").drop("last")
