@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,19 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Open an ``absolute`` path from a Python worker, which has no JVM to ask."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
