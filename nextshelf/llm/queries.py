@@ -82,15 +82,18 @@ FROM texts LEFT JOIN repeats USING (doc_id)
 
 def version_likeness(versions: DataFrame) -> DataFrame:
     """Fingerprint each ``text`` and its ``edited_text``, and compare the text's with that and the ``next_text``'s."""
-    prints = named(own=fingerprint("text"), edited=fingerprint("edited_text"), next=fingerprint("next_text"))
-    return with_fields(versions, F.struct(*prints)).select(
+    texts = F.array("text", "edited_text", "next_text")
+    printed = with_fields(versions, F.struct(F.transform(texts, lambda text: fingerprint(text)).alias("prints")))
+    prints = F.col("prints")
+    changes = F.transform(F.lit([1, 2]), lambda other: compare_versions(prints[0], prints[other], "text", texts[other]))
+    return with_fields(printed, F.struct(changes["likeness"].alias("likeness"))).select(
         "doc_id",
         F.length(or_empty("text")).cast("long").alias("n_chars"),
         F.sha2(or_empty("edited_text"), 256).alias("edited_sha256"),
-        F.col("own").alias("fingerprint"),
-        F.col("edited").alias("edited_fingerprint"),
-        compare_versions("own", "edited", "text", "edited_text")["likeness"].alias("near_edited"),
-        compare_versions("own", "next", "text", "next_text")["likeness"].alias("near_next"),
+        prints[0].alias("fingerprint"),
+        prints[1].alias("edited_fingerprint"),
+        F.col("likeness")[0].alias("near_edited"),
+        F.col("likeness")[1].alias("near_next"),
     )
 
 
