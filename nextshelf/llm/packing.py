@@ -100,7 +100,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     sequences, places = np.empty_like(lengths), np.empty_like(lengths)
     opened = 0
     for number, length in enumerate(lengths.tolist()):
-        if len(left := np.flatnonzero(stock[length:])):
+        if len(left := np.flatnonzero(stock[length:] > 0)):
             growth = np.where(left > 0, 2 * stock[left] + 1, 0) - (2 * stock[left + length] - 1)
             gap = int(left[growth.argmin()]) + length
             sequence = with_gap[gap].pop()

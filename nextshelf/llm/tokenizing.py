@@ -8,10 +8,11 @@ not met before go through the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,6 @@ from nextshelf.llm.batches import PerWorker, text_slices, utf8
 
 SLICE_BYTES = 2**23
 
-_WORDS_PER_CALL = 128
 _IDS = pa.list_(pa.int32())
 _ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Boundaries of every kind. A tokenizer that reads this differently word by word is given whole texts.
@@ -99,20 +99,41 @@ def cached_tokenizer(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    spellings = {} if any(content.isalpha() for content in added) else _letter_spellings(tokenizer)
+    letters = "".join(map(chr, spellings)).strip()
+    is_plain, tokenize = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch, tokenizer.model.tokenize
 
     def encode_each(words: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), None, len(some))
-            ids.append(encoding.ids)
-        return nest(lengths, np.fromiter(chain.from_iterable(ids), np.int32))
-
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        ids, edges = [], [0]
+        for word in words:
+            if is_plain(word):
+                ids += [token.id for token in tokenize(word.translate(spellings))]
+            else:
+                ids += tokenizer.encode(word, add_special_tokens=False).ids
+            edges.append(len(ids))
+        return nest(np.diff(edges), np.array(ids, np.int32))
+
     return WordCache(encode_each, by_words=not any(set(content) & set(" \n,.") for content in added))
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model is shown a leading space and each Latin or Cyrillic letter; nothing if that depends on context.
+
+    With this table a word of such letters goes straight to the model, in a third of the time.
+    """
+
+    def shown(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    alphabet = filter(str.isalpha, map(chr, (*range(0x250), *range(0x400, 0x460))))
+    letters = "".join(letter for letter in alphabet if len(shown(letter)) == 1)
+    spellings = {ord(" "): "".join(shown(" a"))[:-1]} | {ord(letter): shown(letter)[0] for letter in letters}
+    samples = (letters, " " + letters[::-1])
+    return spellings if all(shown(sample) == [sample.translate(spellings)] for sample in samples) else {}
+
+
 class DocumentEncoder:
     """A ``tokenizers`` file and the id that ends each document. Only the submitting machine needs the file."""
 
