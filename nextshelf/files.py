@@ -6,6 +6,7 @@ from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,6 +33,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def signature(spark: SparkSession, *patterns: str) -> str:
+    """A digest of the names, sizes and times of these files, folders or patterns, which any rewrite changes."""
+    listing = spark.read.format("binaryFile").load(list(patterns))
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{count} files, {digest}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
@@ -79,11 +87,12 @@ class OwnFolder:
         self.path = path
 
     def publish(self, child: str, destination: str) -> None:
-        """Move a finished subfolder to a destination that does not exist yet."""
+        """Move a finished file or subfolder to a destination that does not exist yet."""
         _, source = _locate(self._spark, f"{self.path}/{child}")
         _, target = _locate(self._spark, destination)
         if self._system.exists(target):
             raise FileExistsError(destination)
+        self._system.mkdirs(target.getParent())
         if not self._system.rename(source, target):
             raise OSError(f"could not move {self.path}/{child} to {destination}")
 

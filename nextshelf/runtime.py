@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 import uuid
 from dataclasses import dataclass, replace
 from typing import Any
@@ -35,19 +34,23 @@ TASK_BYTES = Limit("spark.nextshelf.taskBytes", 128 * 2**20)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset, and then uses its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="nextshelf-"))
+        context.setCheckpointDir(configured or _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "shared"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder on shared storage that lives as long as the Spark application."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/nextshelf-{label}-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_folder(spark), label)
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = OwnFolder(spark, f"{parent}/nextshelf-{label}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
     return folder.path
 
