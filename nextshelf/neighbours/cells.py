@@ -87,8 +87,12 @@ def in_tiles(sources: DataFrame, pool: DataFrame, source_parts: Column, pool_par
 
 
 def search_cells(sources: DataFrame, pool: DataFrame, blocks: int, k: int, metric: Metric) -> DataFrame:
-    """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other items of its cell."""
-    left, right = (by_block(side.select(BLOCK, "cell", "id", "vector"), blocks) for side in (sources, pool))
+    """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other items of its cell.
+
+    Where sources have a ``reach``, candidates beyond it are left out.
+    """
+    columns = (BLOCK, "cell", "id", "vector", "reach")
+    left, right = (by_block(side.select(*filter(side.columns.count, columns)), blocks) for side in (sources, pool))
     source_id, pool_id = (side.schema["id"].dataType.simpleString() for side in (sources, pool))
     return left.cogroup(right).applyInArrow(
         lambda own_sources, own_pool: _search_block(own_sources, own_pool, k, metric),
@@ -113,6 +117,7 @@ def _search_block(sources: pa.Table, pool: pa.Table, k: int, metric: Metric) ->
     source_cells, pool_cells = arrow.numbers(sources["cell"]), arrow.numbers(pool["cell"])
     source_ids, pool_ids = (arrow.positions(side["id"], pool["id"]) for side in (sources, pool))
     left, right = (metric.prepare(as_matrix(side["vector"])) for side in (sources, pool))
+    reach = arrow.numbers(sources["reach"]) if "reach" in sources.column_names else np.full(len(sources), np.inf)
 
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     tile_span, tile = None, None
@@ -129,7 +134,7 @@ def _search_block(sources: pa.Table, pool: pa.Table, k: int, metric: Metric) ->
         shortlist = np.flatnonzero(closeness > (floor - metric.slack(floor, strip))[:, None])
         row, column = np.divmod(shortlist, len(columns))
         distance = metric.distances(closeness.ravel()[shortlist], strip, row, tile, column)
-        others = np.flatnonzero(source_ids[rows[row]] != pool_ids[columns[column]])
+        others = np.flatnonzero((source_ids[rows[row]] != pool_ids[columns[column]]) & ~(distance > reach[rows[row]]))
         best = others[arrow.cheapest(row[others], distance[others], k)]
         found.append((rows[row[best]], columns[column[best]], distance[best]))
 

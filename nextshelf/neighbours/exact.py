@@ -16,7 +16,11 @@ from nextshelf.neighbours.distances import Metric, metric_named
 from nextshelf.operators.blocks import BLOCK
 from nextshelf.operators.skew import lookup_join
 from nextshelf.operators.top import leaderboard
-from nextshelf.runtime import measure, task_count
+from nextshelf.runtime import materialize, measure, task_count
+
+# The pool parts that are searched first, and the factor by which each further sweep widens the search.
+_FIRST_PARTS = 4
+_GROWTH = 16
 
 # One query vector: a list of values, or a mapping from index to value for a sparse table.
 Query = Sequence[float] | Mapping[int, float]
@@ -27,8 +31,9 @@ def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | M
 
     Without a pool, the sources are searched among themselves. Both sides are cut into parts of
     bounded size and every pair of parts is one task's matrix product, so nothing is broadcast
-    and memory stays flat. The arithmetic is still sources times pool: for catalogues where that
-    is too much, use ``lsh_knn_join``.
+    and memory stays flat. A large pool is searched in widening sweeps that emit only candidates
+    within a source's ``k``-th distance so far, so their number grows with the pool's logarithm.
+    The arithmetic is still sources times pool: where that is too much, use ``lsh_knn_join``.
     """
     require_neighbours(k)
     metric = metric_named(metric)
@@ -42,10 +47,23 @@ def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | M
         math.ceil(sources.rows / cells.tile_rows(sources, list_bytes)),
         math.ceil(task_count(pool.frame.sparkSession, sources.rows * list_bytes) / pool_parts),
     )
-    tiled = cells.in_tiles(sources.frame, pool.frame, F.lit(source_parts), F.lit(pool_parts))
-    sides = [side.withColumns({"cell": F.col("tile").cast("long"), BLOCK: F.col("tile").cast("int")}) for side in tiled]
-    lists = cells.search_cells(*sides, source_parts * pool_parts, k, metric)
-    return cells.as_pairs(lists) if pool_parts == 1 else cells.merge_lists(lists, k, sources.rows * pool_parts * k)
+    part, asking, best = F.pmod(F.xxhash64(F.lit("sweep"), "id"), F.lit(pool_parts)), sources.frame, None
+    done, stop = 0, min(_FIRST_PARTS, pool_parts)
+    while True:
+        searched = pool.frame.where(part.between(done, stop - 1))
+        tiled = cells.in_tiles(asking, searched, F.lit(source_parts), F.lit(stop - done))
+        placed = {"cell": F.col("tile").cast("long"), BLOCK: F.col("tile").cast("int")}
+        lists = cells.search_cells(*(side.withColumns(placed) for side in tiled), source_parts * (stop - done), k, metric)
+        if pool_parts == 1:
+            return cells.as_pairs(lists)
+        if best is not None:
+            lists = lists.union(best.select("id", F.array("candidate_id"), F.array("distance")))
+        best = cells.merge_lists(lists, k, sources.rows * min(stop, _GROWTH) * k)
+        if stop == pool_parts:
+            return best
+        best = materialize(best)
+        reach = best.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
+        asking, done, stop = sources.frame.join(reach, "id", "left"), stop, min(stop * _GROWTH, pool_parts)
 
 
 def require_neighbours(k: int) -> None:

@@ -23,6 +23,9 @@ from nextshelf.operators.corpus import sequence_key
 from nextshelf.operators.skew import lookup_join
 from nextshelf.operators.top import leaderboard
 
+# The size that the published approximate neighbour tables sample an oversized bucket down to.
+PUBLISHED_BUCKET_LIMIT = 50_000
+
 
 def complete_embeddings(embeddings: DataFrame, dimension: int) -> DataFrame:
     """Only the rows whose embedding holds exactly ``dimension`` finite values."""
@@ -147,7 +150,7 @@ def nearby_items(
     top_n: int = 100,
     hashes: int = 200,
     band_length: int | None = None,
-    bucket_limit: int | None = 50_000,
+    bucket_limit: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Like ``nearest_items``, among the items that share a hash bucket.
