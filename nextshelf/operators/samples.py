@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import shuffle_key, uniform, uniform_below
 from nextshelf.operators.skew import Groups, gather
+from nextshelf.runtime import materialize
 
 VIEWER_COLUMNS = ("user_id", "age", "gender", "device")
 SAMPLE_COLUMNS = ("impression_id", "label", *VIEWER_COLUMNS, "item_id", "click_history")
@@ -36,14 +37,17 @@ def page_view_rows(impressions: DataFrame) -> DataFrame:
     return labelled(impressions).where(F.col("pv_id").isNotNull())
 
 
+def _page_order() -> list[Column | str]:
+    return [F.col("pos").isNull().alias("unplaced"), "pos", "impression_id"]
+
+
 def gather_lists(rows: DataFrame, key: Sequence[str], shared: Sequence[str], aligned: Mapping[str, str]) -> DataFrame:
     """Group distinct impressions into one row per ``key``. Also accepts a stream.
 
     Rows are ordered by ``pos``, nulls last, and then ``impression_id``. ``shared`` columns come
     from the first row, and ``aligned`` maps each array to the column that it gathers.
     """
-    order = [F.col("pos").isNull().alias("unplaced"), "pos", "impression_id"]
-    arrays = {name: F.col(source) for name, source in aligned.items()}
+    order, arrays = _page_order(), {name: F.col(source) for name, source in aligned.items()}
     if rows.isStreaming:
         return gather(rows, key, order, arrays, shared)
     return Groups(rows, key, ["impression_id"]).gathered(rows, order, arrays, shared)
@@ -59,7 +63,7 @@ def clicked_page_views(impressions: DataFrame, longest_part: int = 2000) -> Data
 
     The part is 0 unless the page view is far longer than any real page, as when a client reuses
     one id. Its rows are then dealt into parts of about ``longest_part``, so that they can all be
-    trained on without one record, and one task, having to hold them.
+    trained on without one record, and one task, having to hold them. The loss still spans them all.
     """
     rows = page_view_rows(impressions).distinct()
     summed = Groups(rows, ["pv_id"], ["impression_id"]).totals(
@@ -76,6 +80,18 @@ def expand_lists(lists: DataFrame, aligned: Mapping[str, str] = LIST_ARRAYS) ->
     return entries.select(*shared, "place", *(F.col("entry")[name].alias(source) for name, source in aligned.items()))
 
 
+def list_entries(rows: DataFrame) -> DataFrame:
+    """What ``expand_lists`` makes of ``build_lists``, without ever holding a page view in one row."""
+    groups = Groups(rows, ["pv_id"], ["impression_id"])
+    placed = groups.numbered(rows, _page_order(), "place", start=0)
+    summed = groups.totals(
+        materialize(placed) if groups.skewed else placed,
+        _first=F.min_by(F.struct(*LIST_CONTEXT), "place"),
+        _best=F.max("relevance"),
+    )
+    return summed.where("_best > 0").select("pv_id", "_first.*", F.col("place").cast("int"), *LIST_ARRAYS.values())
+
+
 def split_last_day(
     samples: DataFrame, day: str, key: str, train_share: float = 0.7, seed: int = 0, last_day: str | None = None
 ) -> DataFrame:

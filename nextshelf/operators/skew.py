@@ -128,7 +128,9 @@ class Groups:
         table = table.withColumns({key: F.col(key).try_cast(df.schema[key].dataType) for key in self.keys})
         salts = F.sequence(F.lit(0).cast("long"), F.when(self._is_hot, self._salts - 1).otherwise(0))
         copies = table.withColumn(_PIECE, F.explode(salts)).hint("merge")
-        return df.withColumn(_PIECE, self._salt).join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
+        # Equal rows have equal hashes, so their input partition, which a retried task gets again, parts them.
+        salt = F.when(self._is_hot, (self._salt + F.spark_partition_id()) % self._salts).otherwise(0)
+        return df.withColumn(_PIECE, salt).join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
 
     @property
     def _is_hot(self) -> Column:
@@ -189,12 +191,19 @@ def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame
     return df.join(F.broadcast(summary.withColumnsRenamed(aliases)), same, "left").drop(*aliases.values())
 
 
-def lookup_join(facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_key: Sequence[str] | None = None,
+) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, however often a key repeats in ``facts``.
 
     The table is measured, then broadcast if it is small and joined with salted hot keys if not.
+    ``row_key`` is as in ``Groups``.
     """
     table = measure(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.frame), list(keys), how)
-    return Groups(facts, keys, None).join(facts, table.frame, how)
+    return Groups(facts, keys, row_key).join(facts, table.frame, how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.functions.days import utc_day
 from nextshelf.jobs.configured import CROSSED_RANKER
-from nextshelf.jobs.sample_files import page_view_lists, run_sample_export
+from nextshelf.jobs.sample_files import run_sample_export
 from nextshelf.metrics.binary import has_label
 from nextshelf.operators import samples
 from nextshelf.operators.lists import fill_lists
@@ -30,8 +30,8 @@ def listwise_sample_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page-view lists turned back into one row per candidate, each with its list's viewer and history."""
-    return samples.expand_lists(page_view_lists(load(spark, data_dir, "impressions")))
+    """One row per candidate of each page view with a click, with its place and its list's viewer and history."""
+    return samples.list_entries(samples.page_view_rows(load(spark, data_dir, "impressions")).distinct())
 
 
 def padded_slot_samples(spark: SparkSession, data_dir: str) -> DataFrame:
