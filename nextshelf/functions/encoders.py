@@ -56,6 +56,12 @@ def real_entries(sequence: ColumnOrName, length: int | None = None) -> Column:
     return entries if length is None else F.slice(entries, 1, length)
 
 
+def fixed_length(numbers: Column, length: int) -> Column:
+    """The first ``length`` numbers in their places, with 0 for one that is missing, null or NaN."""
+    placed = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda place: F.get(numbers, place))
+    return F.transform(placed, lambda number: F.when(number.isNull() | F.isnan(number), 0).otherwise(number))
+
+
 def pad_sequence(entries: Column, length: int | Column, filler: Column) -> Column:
     """``entries`` filled up on the right to ``length``."""
     return F.concat(entries, F.array_repeat(filler, length - F.size(entries)))

@@ -7,14 +7,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextshelf.functions import encoders
+from nextshelf.functions import arrow, encoders
+from nextshelf.functions.columns import named
 from nextshelf.functions.draws import shuffle_key, uniform_vector
+from nextshelf.operators.blocks import map_with_rows
 from nextshelf.operators.skew import lookup_join
-from nextshelf.runtime import measure
+from nextshelf.runtime import Measured, measure
 
 # The value types of a slot, each with its Spark type and the filler that pads a sequence.
 TYPES = {
@@ -22,6 +26,7 @@ TYPES = {
     "int32": (T.IntegerType(), 0),
     "int64": (T.LongType(), 0),
     "float32": (T.FloatType(), 0.0),
+    "float64": (T.DoubleType(), 0.0),
 }
 ENCODERS = ("hash", "identity", "bucketize", "vocabulary", "numeric")
 # Embeddings start small, so that an id seen only a few times adds little noise.
@@ -36,8 +41,10 @@ class Slot:
     bucketize: by ``boundaries``. vocabulary: every value has its own embedding. numeric: the
     number itself, or the SQL ``formula`` over the column, without an embedding.
 
-    A ``sequence`` is an array cut to its first ``length`` entries. A slot that ``shares``
-    another uses that slot's encoder and embedding table.
+    A ``sequence`` is an array cut to its first ``length`` entries. In a ``fixed`` one, places
+    have a meaning: it is filled up to its length with zeros, which also stand for null and NaN,
+    and every place has buckets of its own. A slot that ``shares`` another uses that slot's encoder
+    and embedding table.
     """
 
     name: str
@@ -52,6 +59,7 @@ class Slot:
     sequence: bool = False
     length: int | None = None
     shares: str | None = None
+    fixed: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "boundaries", tuple(self.boundaries))
@@ -64,6 +72,10 @@ class Slot:
             raise ValueError(f"slot {self.name!r} needs {needed[self.encoder]} for its {self.encoder} encoder")
         if self.length is not None and (not self.sequence or self.length < 1):
             raise ValueError(f"slot {self.name!r} can have a length only as a sequence, and of at least 1")
+        if self.fixed and (not self.length or self.shares or self.dtype == "string" or self.encoder == "vocabulary"):
+            raise ValueError(f"slot {self.name!r} can be fixed only as numbers with a length and no shared table")
+        if self.dtype == "string" and self.encoder in ("identity", "bucketize") and not self.shares:
+            raise ValueError(f"slot {self.name!r} needs a numeric type for its {self.encoder} encoder")
 
     @property
     def source(self) -> str:
@@ -78,13 +90,26 @@ class Slot:
     def width(self) -> int:
         """The number of values that the slot adds to the model's input."""
         if self.encoder == "numeric":
-            return 1
-        return self.dimension or encoders.default_dimension(self.buckets or len(self.boundaries) + 1)
+            return self.length if self.fixed else 1
+        return self.dimension or encoders.default_dimension(self.bucket_count)
+
+    @property
+    def bucket_count(self) -> int:
+        return len(self.boundaries) + 1 if self.encoder == "bucketize" else self.buckets
 
     def typed(self) -> Column:
         value = F.col(self.source).cast(self.data_type)
+        if self.fixed:
+            return encoders.fixed_length(value, self.length)
         return encoders.real_entries(value, self.length) if self.sequence else value
 
+    def entries(self) -> Column:
+        """The values of a sequence that are encoded. Nulls are dropped, unless the encoder has a default for them."""
+        if self.encoder != "identity" or self.fixed:
+            return self.typed()
+        values = F.coalesce(F.col(self.source).cast(self.data_type), F.array())
+        return F.slice(values, 1, self.length) if self.length else values
+
     def raw(self) -> Column:
         """The value that enters a cross. A missing number counts as 0 there, as it does in its bucket."""
         return F.zeroifnull(self.typed()) if self.encoder == "bucketize" else self.typed()
@@ -94,16 +119,16 @@ class Slot:
         value = F.expr(self.formula) if self.formula else self.typed()
         return F.nanvl(F.zeroifnull(value.cast("double")), F.lit(0.0))
 
+    def bucket(self, value: Column) -> Column:
+        if self.encoder == "hash":
+            return encoders.cross_bucket([value], self.buckets)
+        if self.encoder == "identity":
+            return encoders.identity_bucket(value, self.buckets, self.default)
+        return encoders.bucketize(value, self.boundaries) if self.encoder == "bucketize" else value
+
     def key(self, value: Column | None = None) -> Column:
         """The name of the embedding row for ``value``, by default the slot's own."""
-        value = self.typed() if value is None else value
-        if self.encoder == "hash":
-            value = encoders.cross_bucket([value], self.buckets)
-        elif self.encoder == "identity":
-            value = encoders.identity_bucket(value, self.buckets, self.default)
-        elif self.encoder == "bucketize":
-            value = encoders.bucketize(value, self.boundaries)
-        return row_key(self.name, value)
+        return row_key(self.name, self.bucket(self.typed() if value is None else value))
 
 
 @dataclass(frozen=True)
@@ -181,7 +206,15 @@ class FeatureSpec:
         if isinstance(part, Cross):
             return row_key(part.name, encoders.cross_bucket([self[name].raw() for name in part.members], part.buckets))
         table = self.table_of(part)
-        return F.transform(part.typed(), lambda entry: table.key(entry)) if part.sequence else table.key(part.typed())
+        if not part.sequence:
+            return table.key(part.typed())
+        if part.fixed:
+            return F.transform(self.buckets_of(part), lambda one, at: row_key(part.name, at * part.bucket_count + one))
+        return F.transform(part.entries(), lambda entry: table.key(entry))
+
+    def buckets_of(self, slot: Slot) -> Column:
+        """The bucket of each entry of a sequence."""
+        return F.transform(slot.entries(), lambda entry: self.table_of(slot).bucket(entry))
 
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)
@@ -225,25 +258,61 @@ def select_slots(df: DataFrame, spec: FeatureSpec, *keep: str) -> DataFrame:
 
 
 def encode_features(
-    df: DataFrame, spec: FeatureSpec, *keep: str, parameters: DataFrame | None = None, seed: int = 0
+    df: DataFrame,
+    spec: FeatureSpec,
+    *keep: str,
+    parameters: DataFrame | None = None,
+    seed: int = 0,
+    precision: str = "float",
 ) -> DataFrame:
-    """``features``: the embeddings of the single-valued slots and then the crosses, end to end.
+    """``features``: the values of every slot and then of the crosses, end to end.
 
     Rows come from a trained table of ``key`` and ``values`` if one is given, where an unseen key
-    is all zeros, and are the seeded starting rows otherwise. Sequences are left to attention.
+    is all zeros, and are the seeded starting rows otherwise. A sequence gives the mean of its
+    entries' rows, or zeros without entries. A numeric sequence must be fixed, to have a width.
     """
     trained = None if parameters is None else measure(parameters.select("key", "values"))
-    segments = []
-    for number, part in enumerate([*(slot for slot in spec.slots if not slot.sequence), *spec.crosses]):
+    segments, pooled = {}, {}
+    for number, part in enumerate([*spec.slots, *spec.crosses]):
+        key, name, is_sequence = f"_key{number}", f"_segment{number}", isinstance(part, Slot) and part.sequence
         if isinstance(part, Slot) and part.encoder == "numeric":
-            segments.append(F.array(part.number()))
-            continue
-        key, row, width = f"_key{number}", f"_row{number}", spec.width_of(part)
-        if trained is None:
+            if is_sequence and not part.fixed:
+                raise ValueError(f"the numeric sequence {part.name!r} cannot be encoded unless it is fixed")
+            segments[name] = part.typed() if part.fixed else F.array(part.number())
+        elif is_sequence:
+            segments[name], pooled[name] = spec.key_of(part), spec.width_of(part)
+        elif trained is None:
             df = df.withColumn(key, row_source(spec.key_of(part), seed))
-            segments.append(starting_row(key, width))
+            segments[name] = starting_row(key, spec.width_of(part))
         else:
-            rows = trained.renamed({"key": key, "values": row})
+            rows = trained.renamed({"key": key, "values": name})
             df = lookup_join(df.withColumn(key, spec.key_of(part)), rows, [key], "left")
-            segments.append(F.coalesce(row, F.array_repeat(F.lit(0.0), width)))
-    return df.select(*keep, F.concat(*segments).cast("array<float>").alias("features"))
+            segments[name] = F.coalesce(name, F.array_repeat(F.lit(0.0), spec.width_of(part)))
+    df = df.select(*keep, *named(**segments))
+    if pooled:
+        df = _mean_rows(df, pooled, trained or _starting_rows(df, pooled, seed))
+    return df.select(*keep, F.concat(*segments).cast(f"array<{precision}>").alias("features"))
+
+
+def _starting_rows(df: DataFrame, widths: Mapping[str, int], seed: int) -> DataFrame:
+    """The rows that these arrays of keys name. A narrower row is the start of a wider one."""
+    keys = df.select(F.explode(F.concat(*widths)).alias("key")).distinct().withColumn("source", row_source("key", seed))
+    return keys.select("key", starting_row("source", max(widths.values())).alias("values"))
+
+
+def _mean_rows(df: DataFrame, widths: Mapping[str, int], table: DataFrame | Measured) -> DataFrame:
+    """Replace each of these arrays of keys by the mean of their rows."""
+
+    def pool(batch: pa.Table, rows: pa.Table) -> pa.Table:
+        lengths, values = arrow.unnest(rows["values"])
+        starts, values = arrow.offsets(lengths), np.append(arrow.numbers(values), np.zeros(max(widths.values())))
+        for name, width in widths.items():
+            counts, keys = arrow.unnest(batch[name])
+            firsts, owner = starts[arrow.positions(keys, rows["key"])], arrow.owners(counts)
+            sums = np.stack([np.bincount(owner, values[firsts + place], len(counts)) for place in range(width)], axis=1)
+            means = arrow.from_matrix(sums / np.maximum(counts, 1)[:, None])
+            batch = batch.drop_columns(name).append_column(name, means)
+        return batch
+
+    means = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in widths]
+    return map_with_rows(df, F.concat(*widths), table, pool, T.StructType([*df.drop(*widths).schema, *means]))

@@ -57,7 +57,8 @@ def pretrained_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 def slot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression as the 72 values that the crossed ranker's embeddings give it before training."""
     shown = inputs.impressions(spark, data_dir, *VIEWER_COLUMNS, "item_id")
-    return encode_features(shown, CROSSED_RANKER.features(), "impression_id")
+    single_valued = CROSSED_RANKER.features().choose(["uid", "age", "gender", "device", "item_id"])
+    return encode_features(shown, single_valued, "impression_id")
 
 
 AGE_AND_PLACE_BUCKETS_SQL = """
