@@ -28,6 +28,8 @@ JOBS: dict[str, Callable] = {
     "pointwise-ranker": rankers.run_pointwise_ranker,
     "listwise-ranker": rankers.run_listwise_ranker,
     "configured-ranker": configured.run_from_settings_file,
+    "daily-update": configured.run_daily_update,
+    "export-ranker": rankers.run_ranker_export,
     "score-requests": rankers.run_request_scoring,
     "arm-merge": arms.run_arm_merge,
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nextshelf.metrics.binary import exact_auc, probability_loss
 from nextshelf.models.linear import LinearModel
 from nextshelf.models.linear_training import StochasticFit
+from nextshelf.models.sharded import DEFAULT_SHARDS
 from nextshelf.runtime import measure, spread
 from nextshelf.sources.sparse_lines import usable_samples
 
@@ -48,10 +49,11 @@ def run_logistic_regression(
     l1: float = 0.0,
     l2: float = 0.0,
     passes: int = 1,
-    shards: int | None = None,
+    shards: int = DEFAULT_SHARDS,
+    clip: float | None = None,
 ) -> DataFrame:
     """Regularised logistic regression from sample lines to click probabilities."""
-    fit = StochasticFit(rate=rate, l1=l1, l2=l2, passes=passes, shards=shards)
+    fit = StochasticFit(rate=rate, l1=l1, l2=l2, passes=passes, shards=shards, clip=clip)
     return train_and_predict(spark.table(source_table), fit, model_path)
 
 
@@ -62,10 +64,11 @@ def run_factorization_machine(
     factor_count: int | None = None,
     rate: float = 0.01,
     passes: int = 1,
-    shards: int | None = None,
+    shards: int = DEFAULT_SHARDS,
+    clip: float | None = None,
 ) -> DataFrame:
     """A factorization machine from sample lines to click probabilities."""
     if factor_count is None or factor_count < 1:
         raise ValueError("a factorization machine needs a factor count of at least 1")
-    fit = StochasticFit(factor_count=factor_count, rate=rate, passes=passes, shards=shards)
+    fit = StochasticFit(factor_count=factor_count, rate=rate, passes=passes, shards=shards, clip=clip)
     return train_and_predict(spark.table(source_table), fit, model_path)

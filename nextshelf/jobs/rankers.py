@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass, replace
 
@@ -16,6 +15,7 @@ from nextshelf.models.ranker import Ranker
 from nextshelf.models.ranker_design import RankerDesign
 from nextshelf.models.ranker_training import RankerTrainer, Training, TrainingState
 from nextshelf.models.schedules import ExponentialDecay, Plateau
+from nextshelf.models.sharded import DEFAULT_SHARDS
 from nextshelf.operators.samples import expand_lists
 from nextshelf.operators.slots import FeatureSpec, Slot
 from nextshelf.runtime import materialize
@@ -88,12 +88,22 @@ def listwise_metrics(ranker: Ranker, entries: DataFrame) -> Metrics:
 
 
 def export_run(ranker: Ranker, metrics: Metrics, export_path: str) -> RankerRun:
-    """Replace the export with this ranker and its metrics, and return the ranker as exported."""
-    spark = ranker.parameters.frame.sparkSession
-    ranker.save(export_path, mode="overwrite")
-    files.write_text(spark, f"{export_path}/metrics.json", json.dumps(metrics) + "\n")
-    logger.info("exported %s with held-out metrics %s", export_path, metrics)
-    return RankerRun(Ranker.load(spark, export_path), metrics)
+    """Export this ranker and its metrics as a new version, and return the ranker as exported."""
+    version = ranker.export(export_path, metrics)
+    logger.info("exported version %d to %s with held-out metrics %s", version, export_path, metrics)
+    return RankerRun(Ranker.load(ranker.parameters.frame.sparkSession, export_path, version), metrics)
+
+
+def latest_ranker(spark: SparkSession, checkpoint_path: str) -> Ranker:
+    """The ranker of the latest complete checkpoint in a folder."""
+    if (latest := Checkpoints(spark, checkpoint_path).latest()) is None:
+        raise FileNotFoundError(f"{checkpoint_path} holds no checkpoint; train first")
+    return TrainingState.load(spark, latest).ranker()
+
+
+def run_ranker_export(spark: SparkSession, checkpoint_path: str, export_path: str) -> RankerRun:
+    """Export the latest complete checkpoint as a new version beside the earlier ones, without training."""
+    return export_run(latest_ranker(spark, checkpoint_path), {}, export_path)
 
 
 def run_pointwise_ranker(
@@ -106,15 +116,21 @@ def run_pointwise_ranker(
     rate: float = 0.05,
     decay_rate: float = 0.9,
     decay_steps: int = 10_000,
-    passes: int | None = None,
-    shards: int | None = None,
+    passes: int = 12,
+    shards: int = 4,
     keep_checkpoints: int = 5,
+    passes_per_merge: int = 4,
 ) -> RankerRun:
-    """Record files of click samples to an evaluated and exported click ranker."""
-    training = Training(passes, batch_size, rate, ExponentialDecay(decay_rate, decay_steps), shards=shards)
+    """Record files of click samples to an evaluated and exported click ranker.
+
+    A rerun on unchanged files only finishes what is missing. If they have changed, the ranker in
+    ``checkpoint_path`` trains on with them.
+    """
+    decay = ExponentialDecay(decay_rate, decay_steps)
+    training = Training(passes, batch_size, rate, decay, shards=shards, passes_per_merge=passes_per_merge)
     train, held_out = (read_examples(spark, pattern, POINTWISE_SCHEMA) for pattern in (train_pattern, eval_pattern))
-    checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
-    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints, data_name=train_pattern).fit()
+    checkpoints, data = Checkpoints(spark, checkpoint_path, keep_checkpoints), files.signature(spark, train_pattern)
+    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints, data_name=data).fit()
     return export_run(ranker, pointwise_metrics(ranker, held_out), export_path)
 
 
@@ -124,23 +140,34 @@ def run_listwise_ranker(
     eval_pattern: str,
     checkpoint_path: str,
     export_path: str,
-    batch_size: int = 64,
+    batch_size: int = 8,
     rate: float = 0.05,
     decay_rate: float = 0.9,
     decay_steps: int = 10_000,
-    passes: int | None = None,
-    shards: int | None = None,
+    passes: int = 6,
+    shards: int = DEFAULT_SHARDS,
     keep_checkpoints: int = 5,
+    passes_per_merge: int = 2,
 ) -> RankerRun:
     """Record files of page-view lists to an evaluated and exported list ranker. Batches count lists."""
     decay = ExponentialDecay(decay_rate, decay_steps)
-    training = Training(passes, batch_size, rate, decay, listwise=True, shards=shards)
+    training = Training(passes, batch_size, rate, decay, listwise=True, shards=shards, passes_per_merge=passes_per_merge)
     train, held_out = (read_list_entries(spark, pattern) for pattern in (train_pattern, eval_pattern))
-    checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
-    ranker = RankerTrainer(train, "record", CLICK_RANKER, training, checkpoints, data_name=train_pattern).fit()
+    checkpoints, data = Checkpoints(spark, checkpoint_path, keep_checkpoints), files.signature(spark, train_pattern)
+    ranker = RankerTrainer(train, "record", CLICK_RANKER, training, checkpoints, data_name=data, list_id="pv_id").fit()
     return export_run(ranker, listwise_metrics(ranker, held_out), export_path)
 
 
+def score_listed_requests(
+    requests: DataFrame, model_path: str, id_column: str = "request_id", candidates: str = "candidates"
+) -> DataFrame:
+    """Score requests that each carry an array of candidates: one row per ``place``, with the entry as given."""
+    ranker = Ranker.load(requests.sparkSession, model_path)
+    item = ranker.design.features[ranker.design.item].source
+    listed = requests.withColumn(item, F.col(candidates)).drop(*{candidates} - {item})
+    return ranker.click_probabilities(listed, id_column, "place", item).drop("logit")
+
+
 def run_request_scoring(
     spark: SparkSession,
     model_path: str,
@@ -170,7 +197,7 @@ def train_to_checkpoint(
     """Bring a checkpoint folder up to ``training.passes``, and return the ranker read from it."""
     checkpoints = Checkpoints(samples.sparkSession, checkpoint_path)
     RankerTrainer(samples, "impression_id", design, training, checkpoints).fit()
-    return TrainingState.load(samples.sparkSession, checkpoints.latest()).ranker()
+    return latest_ranker(samples.sparkSession, checkpoint_path)
 
 
 def fine_tune(

@@ -21,7 +21,7 @@ from nextshelf.functions.numeric import LOGIT_BOUND, sigmoid
 from nextshelf.functions.text import code_point_sum
 from nextshelf.metrics.binary import logit_loss
 from nextshelf.models.linear import BIAS, LinearModel, feature_entries, line_terms, logit_of_sums, with_bias
-from nextshelf.models.sharded import ShardedSamples, Turn, Update, default_shards
+from nextshelf.models.sharded import DEFAULT_SHARDS, ShardedSamples, Turn, Update
 from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import measure, task_count
 
@@ -31,11 +31,8 @@ logger = logging.getLogger(__name__)
 SIGN_TOLERANCE = 1e-6
 
 _SAMPLE_COLUMNS = ("line_id", "label", "feature_names", "feature_values")
-_LINES_PER_SHARD = 5000
 # After about this many lines with a feature, a shard has moved its weight as far as it wants to.
 _SATURATION = 64
-# Far above the gradients of sensibly scaled values, but it keeps one wild line from ruining the model.
-_GRADIENT_BOUND = 10.0
 
 
 def cosine_factors(count: int, scale: float) -> list[Column]:
@@ -95,7 +92,8 @@ class StochasticFit:
     """Stochastic gradient descent, with ``rate`` applying to each line.
 
     Weights start at zero and factors normal around ``mean``. One shard with a batch of one and
-    no shuffling is the textbook algorithm, in ``line_id`` order.
+    no shuffling is the textbook algorithm, in ``line_id`` order. ``clip`` bounds every gradient
+    of a line, so that one wild value cannot ruin the model; it is off unless set.
     """
 
     factor_count: int = 0
@@ -106,14 +104,17 @@ class StochasticFit:
     mean: float = 0.0
     deviation: float = 0.1
     batch_size: int = 16
-    shards: int | None = None
+    shards: int = DEFAULT_SHARDS
     passes_per_merge: int = 1
     shuffle: bool = True
     seed: int = 0
+    clip: float | None = None
 
     def __post_init__(self):
         if self.rate <= 0 or min(self.passes, self.batch_size, self.passes_per_merge) < 1:
             raise ValueError("the rate, passes and batch size must be positive")
+        if self.clip is not None and self.clip <= 0:
+            raise ValueError(f"the gradient clip must be positive, not {self.clip}")
         if min(self.l1, self.l2, self.factor_count) < 0:
             raise ValueError("penalties and the factor count cannot be negative")
 
@@ -124,7 +125,7 @@ class StochasticFit:
             unit=["line_id"],
             keys=F.col("feature_names"),
             row_bytes=8 * (1 + self.factor_count),
-            shards=self.shards or default_shards(samples.sparkSession, stored.rows, _LINES_PER_SHARD),
+            shards=self.shards,
             seed=self.seed,
         )
         is_bias = F.col("key") == BIAS
@@ -163,7 +164,9 @@ class StochasticFit:
                 used = features[entries]
                 gradient, batch_loss = self._gradient(parameters[used], values[entries], line, clicked[batch])
                 gradient[:, 1:] *= has_factors[used, None]
-                np.subtract.at(parameters, used, self.rate * gradient.clip(-_GRADIENT_BOUND, _GRADIENT_BOUND))
+                if self.clip:
+                    gradient = gradient.clip(-self.clip, self.clip)
+                np.subtract.at(parameters, used, self.rate * gradient)
                 loss += batch_loss
 
         progress = np.minimum(np.bincount(features, minlength=len(start)) * len(passes) / _SATURATION, 1.0)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from nextshelf.functions import arrow
 
@@ -43,11 +44,16 @@ def perceptron(
     return _affine(activations[-1], layers[-1])[:, 0], backward
 
 
-def log_softmax(scores: np.ndarray, owner: np.ndarray, groups: int) -> np.ndarray:
-    peaks = np.full(groups, -np.inf)
+def log_softmax(scores: np.ndarray, owner: np.ndarray, groups: int, outside: ArrayLike = -np.inf) -> np.ndarray:
+    """``outside`` is, per group, the log-sum-exp of scores that belong to it but are not given."""
+    peaks = np.full(groups, outside, np.float64)
     np.maximum.at(peaks, owner, scores)
     shifted = scores - peaks[owner]
-    return shifted - np.log(np.bincount(owner, np.exp(shifted), groups)[owner])
+    return shifted - np.log((np.bincount(owner, np.exp(shifted), groups) + _exp_gap(outside, peaks))[owner])
+
+
+def _exp_gap(low: ArrayLike, high: np.ndarray) -> np.ndarray:
+    return np.exp(low - np.where(np.isfinite(high), high, 0.0))
 
 
 def attend(
@@ -84,7 +90,19 @@ def pointwise_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.nd
     return losses.mean(), (0.5 + 0.5 * np.tanh(logits / 2) - clicked) / len(logits)
 
 
-def listwise_loss(logits: np.ndarray, labels: np.ndarray, owner: np.ndarray, lists: int) -> tuple[float, np.ndarray]:
-    """The mean cross-entropy between each list's softmax of labels and of logits (Cao et al. 2007)."""
-    targets, predicted = np.exp(log_softmax(labels, owner, lists)), log_softmax(logits, owner, lists)
+def listwise_loss(
+    logits: np.ndarray,
+    labels: np.ndarray,
+    owner: np.ndarray,
+    lists: int,
+    other_logits: ArrayLike = -np.inf,
+    other_labels: ArrayLike = -np.inf,
+) -> tuple[float, np.ndarray]:
+    """The mean cross-entropy between each list's softmax of labels and of logits (Cao et al. 2007).
+
+    For a part of a list, give the log-sum-exp of the other parts' logits and labels. The losses
+    and gradients of the parts then add up to those of the whole list.
+    """
+    targets = np.exp(log_softmax(labels, owner, lists, other_labels))
+    predicted = log_softmax(logits, owner, lists, other_logits)
     return -(targets * predicted).sum() / lists, (np.exp(predicted) - targets) / lists

@@ -3,8 +3,11 @@
 Parameters are a table of ``key`` and ``values``. Samples are dealt into shards, and a pass is
 cut into as many waves as it takes for one shard's part of a wave to fit in a task. In a wave,
 each shard is joined to the parameter rows that its samples refer to, trains on them locally
-and reports its changes. Spark merges the changes by key and checkpoints the new table, so a
-lost executor costs at most one wave.
+and reports its changes. Spark merges the changes by key and stores just those rows, each marked
+with the next wave that needs it, so a wave costs what it touches and a lost executor at most one
+wave. The whole table is rewritten only after a stretch of waves.
+
+The model depends on the numbers of shards and waves, but not on the cluster that runs them.
 """
 
 from __future__ import annotations
@@ -12,17 +15,22 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.columns import collect_sorted
 from nextshelf.functions.draws import uniform_below
 from nextshelf.operators.blocks import BLOCK, by_block
 from nextshelf.operators.samples import shard_of
-from nextshelf.runtime import TASK_BYTES, Measured, cores, measure, scratch_folder
+from nextshelf.runtime import TASK_BYTES, Measured, measure, scratch_folder
+
+# The tasks that train side by side. Raise it with the data, up to about the cluster's cores.
+DEFAULT_SHARDS = 8
+WAVES_PER_STRETCH = 16
 
 
 @dataclass(frozen=True)
@@ -61,17 +69,13 @@ class Update:
 Learner = Callable[[pa.Table, pa.Table, Turn], Update]
 
 
-def default_shards(spark: SparkSession, work: int, work_per_shard: int) -> int:
-    """One shard per core once each has enough to learn from, and never fewer than two."""
-    return max(2, min(cores(spark), work // work_per_shard))
-
-
 class ShardedSamples:
     """Samples laid out once for any number of passes.
 
     Rows that agree in ``unit`` stay in one shard. ``keys`` is the array of parameter keys that
     a sample needs, and ``row_bytes`` the most that one parameter row takes. ``implied`` is the
     array of all keys that a ``key`` stands for, and every shard gets the ``shared`` keys.
+    Unless given, ``waves`` is the least number found to keep a task within ``TASK_BYTES``.
     """
 
     def __init__(
@@ -85,19 +89,21 @@ class ShardedSamples:
         seed: int,
         shared: Sequence[str] = (),
         implied: Column | None = None,
+        waves: int | None = None,
     ):
         capacity = shards * TASK_BYTES.of(samples.frame.sparkSession)
         sharded = samples.frame.withColumn(BLOCK, shard_of(shards, seed, *unit))
-        self.shards, self.waves = shards, max(1, math.ceil(samples.bytes / capacity))
+        self.shards, self.waves = shards, waves or max(1, math.ceil(samples.bytes / capacity))
         while True:
             placed = sharded.withColumn("wave", uniform_below(self.waves, "wave", seed, *unit))
             readers = measure(_readers(placed, keys, shared, implied), fetched=F.sum(F.size("readers")))
             # Smaller waves need fewer distinct rows each, but by how much only counting can tell.
             needed = min(samples.rows, math.ceil((readers.stats["fetched"] or 0) * row_bytes / capacity))
-            if needed <= self.waves:
+            if waves or needed <= self.waves:
                 break
             self.waves = max(needed, 2 * self.waves)
-        self._samples, self._readers = self._by_wave(placed), self._by_wave(readers.frame)
+        self._samples = self._by_wave(placed)
+        self._readers = readers.frame if self.waves == 1 else self._by_wave(_with_adjacent_waves(readers.frame))
         self._join_hint = "broadcast" if readers.fits_broadcast else "merge"
 
     def _by_wave(self, df: DataFrame) -> DataFrame:
@@ -113,22 +119,61 @@ class ShardedSamples:
         keys = self._readers.select("key")
         return keys if self.waves == 1 else keys.distinct()
 
-    def train_pass(self, parameters: Measured, learner: Learner) -> tuple[Measured, float]:
-        """The parameters after every sample has had its turn, and the mean loss along the way."""
-        loss = examples = 0.0
-        for wave in range(self.waves):
-            parameters = _merge(parameters.frame, self._changes(parameters.frame, learner, wave))
-            loss += parameters.stats["loss"] or 0.0
-            examples += parameters.stats["examples"] or 0.0
-        if not math.isfinite(loss):
-            raise ArithmeticError("training diverged; lower the learning rate or scale the inputs")
+    def train_pass(
+        self,
+        parameters: Measured,
+        learner: Learner,
+        first_wave: int = 0,
+        on_pause: Callable[[Measured, int], None] | None = None,
+        beside: DataFrame | None = None,
+    ) -> tuple[Measured, float]:
+        """The parameters after every sample has had its turn, and the mean loss along the way.
+
+        Between two stretches, ``on_pause`` gets the parameters and the ``first_wave`` to go on from.
+        ``beside`` has further columns for some samples, and is joined on those that it shares with them.
+        """
+        samples, reports = self._samples, []
+        if beside is not None:
+            samples = samples.join(beside, [name for name in beside.columns if name in samples.columns], "left")
+        for start in range(first_wave, self.waves, WAVES_PER_STRETCH):
+            stretch = range(start, min(start + WAVES_PER_STRETCH, self.waves))
+            parameters, merged = self._train_stretch(parameters.frame, samples, learner, stretch)
+            reports += [wave.stats for wave in merged]
+            if not math.isfinite(sum(report["loss"] or 0.0 for report in reports)):
+                raise ArithmeticError("training diverged; lower the learning rate, or scale or clip the inputs")
+            if on_pause and stretch.stop < self.waves:
+                on_pause(parameters, stretch.stop)
+        loss, examples = (sum(report[name] or 0.0 for report in reports) for name in ("loss", "examples"))
         return parameters, loss / max(examples, 1.0)
 
-    def _changes(self, parameters: DataFrame, learner: Learner, wave: int) -> DataFrame:
+    def _train_stretch(
+        self, parameters: DataFrame, samples: DataFrame, learner: Learner, stretch: range
+    ) -> tuple[Measured, list[Measured]]:
+        """The whole table after these waves, and the rows that each of them wrote."""
+        if len(stretch) == 1:
+            whole = _merge(parameters, self._changes(parameters, samples, learner, stretch.start))
+            return whole, [whole]
+
+        wave, due = F.col("wave"), F.col("next_wave")
+        is_first_use = wave.between(stretch[0], stretch[-1]) & (F.col("previous_wave") < stretch.start)
+        needed = self._readers.where(is_first_use).select("key", wave.alias("next_wave")).hint(self._join_hint)
+        written = [measure(parameters.join(needed, "key"))]
+
+        def rows_that(condition: Column) -> DataFrame:
+            return reduce(DataFrame.unionByName, (part.frame for part in written)).where(condition).drop("next_wave")
+
+        for number in stretch:
+            rows, onward = rows_that(due == number), self._readers.where(wave == number).select("key", "next_wave")
+            routed = rows.join(onward.hint(self._join_hint), "key")
+            written.append(_merge(routed, self._changes(rows, samples, learner, number)))
+        untouched = parameters.join(needed, "key", "left_anti")
+        return measure(untouched.unionByName(rows_that(~due.between(stretch[0], stretch[-1])))), written[1:]
+
+    def _changes(self, parameters: DataFrame, samples: DataFrame, learner: Learner, wave: int) -> DataFrame:
         in_wave = F.col("wave") == wave
         wanted = parameters.join(self._readers.where(in_wave).hint(self._join_hint), "key")
         rows = by_block(wanted.select(F.explode("readers").alias(BLOCK), "key", "values"), self.shards)
-        samples = by_block(self._samples.where(in_wave), self.shards)
+        samples = by_block(samples.where(in_wave), self.shards)
         waves, types = self.waves, dict(parameters.dtypes)
         schema = f"key {types['key']}, values {types['values']}, {BLOCK} int, "
         schema += "progress double, loss double, examples double"
@@ -148,6 +193,7 @@ def _run_learner(learner: Learner, samples: pa.Table, rows: pa.Table, wave: int,
 
 def _merge(parameters: DataFrame, changes: DataFrame) -> Measured:
     """Apply the changes. A key has at most one from each shard, however many samples use it."""
+    carried = [F.max(name).alias(name) for name in parameters.columns if name not in ("key", "values")]
     gathered = (
         parameters.withColumn(BLOCK, F.lit(-1))
         .unionByName(changes, allowMissingColumns=True)
@@ -159,6 +205,7 @@ def _merge(parameters: DataFrame, changes: DataFrame) -> Measured:
             F.greatest(F.sum("progress"), F.lit(1.0)).alias("divisor"),
             F.sum("loss").alias("loss"),
             F.sum("examples").alias("examples"),
+            *carried,
         )
     )
     number = parameters.schema["values"].dataType.elementType
@@ -167,8 +214,8 @@ def _merge(parameters: DataFrame, changes: DataFrame) -> Measured:
         return F.zip_with(row, change, lambda old, step: (old + step / F.col("divisor")).cast(number))
 
     values = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], add)
-    merged = gathered.select("key", values.alias("values"), "loss", "examples")
-    return measure(merged, loss=F.sum("loss"), examples=F.sum("examples")).narrowed("key", "values")
+    merged = gathered.withColumn("values", values).drop("parts", "divisor")
+    return measure(merged, loss=F.sum("loss"), examples=F.sum("examples")).narrowed(*parameters.columns)
 
 
 def _readers(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Column | None) -> DataFrame:
@@ -179,3 +226,11 @@ def _readers(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Co
     if implied is not None:
         needs = needs.withColumn("key", F.explode(implied)).distinct()
     return needs.groupBy("wave", "key").agg(F.collect_list(BLOCK).alias("readers"))
+
+
+def _with_adjacent_waves(readers: DataFrame) -> DataFrame:
+    """Add the ``previous_wave`` and the ``next_wave`` that need the key, or -1."""
+    uses = Window.partitionBy("key").orderBy("wave")
+    return readers.withColumns(
+        {"previous_wave": F.lag("wave", 1, -1).over(uses), "next_wave": F.lead("wave", 1, -1).over(uses)}
+    )

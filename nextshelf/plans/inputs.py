@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.text import COMMA, split_items
 from nextshelf.operators.embeddings import complete_embeddings
+from nextshelf.operators.samples import click_samples
 from nextshelf.runtime import materialize, spread
 from nextshelf.sources.bags import feature_index, vectorize_bags
 from nextshelf.sources.tables import load
@@ -44,6 +45,12 @@ def impressions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return load(spark, data_dir, "impressions").select("impression_id", *columns).distinct()
 
 
+def earlier_and_later_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The click samples to learn from, and those to judge on."""
+    shown, earlier = load(spark, data_dir, "impressions"), F.col("shown_at") < HOLDOUT_FROM
+    return click_samples(shown.where(earlier)), click_samples(shown.where(~earlier))
+
+
 BASKET_ITEMS_SQL = r"""
 basket_items AS (
   SELECT DISTINCT basket_id, item

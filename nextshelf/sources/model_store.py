@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections import deque
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import types as T
 from nextshelf import files
 from nextshelf.runtime import Measured, measure_stored
 
+logger = logging.getLogger(__name__)
+
 FORMAT_VERSION = 1
 
 
@@ -62,7 +66,7 @@ class Checkpoints:
     """Numbered training checkpoints in one folder.
 
     Of the checkpoints that this object writes, the newest ``keep`` stay. Those left by an
-    earlier run can be resumed from and are never removed.
+    earlier run can be resumed from. They are never removed, but a warning names the surplus.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep: int = 5):
@@ -71,21 +75,61 @@ class Checkpoints:
         self._spark, self._folder, self._keep = spark, folder, keep
         self._written: deque[files.OwnFolder] = deque()
 
-    def write(self, number: int, kind: str, parameters: DataFrame, details: dict[str, Any]) -> str:
-        target = files.OwnFolder(self._spark, f"{self._folder}/checkpoint-{number:08d}-{uuid.uuid4().hex[:8]}")
+    def write(self, number: int, kind: str, parameters: DataFrame, details: dict[str, Any], step: int = 0) -> str:
+        """``step`` orders the checkpoints that are written on the way from one number to the next."""
+        name = f"checkpoint-{number:08d}-{step:08d}_{uuid.uuid4().hex[:8]}"
+        target = files.OwnFolder(self._spark, f"{self._folder}/{name}")
         save_model(target.path, kind, parameters, details)
         self._written.append(target)
         while len(self._written) > self._keep:
             self._written.popleft().remove()
+        if surplus := self.complete()[: -self._keep]:
+            logger.warning("%d checkpoints of earlier runs, up to %s, are no longer needed", len(surplus), surplus[-1])
         return target.path
 
+    def complete(self) -> list[str]:
+        """The checkpoints that were written to the end, oldest first."""
+        names = _complete_models(self._spark, self._folder, r"checkpoint-[0-9]{8}-\w+")
+        return [f"{self._folder}/{name}" for name in names]
+
     def latest(self) -> str | None:
-        """The highest-numbered checkpoint that was written to the end."""
-        for name in reversed(files.subfolders(self._spark, self._folder)):
-            if re.fullmatch(r"checkpoint-[0-9]{8}-\w+", name):
-                try:
-                    read_metadata(self._spark, f"{self._folder}/{name}")
-                except InvalidModel:
-                    continue
-                return f"{self._folder}/{name}"
-        return None
+        return max(self.complete(), default=None)
+
+
+class Exports:
+    """Numbered versions of a served model in one folder. A version appears whole, by a rename, and never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def versions(self) -> list[int]:
+        return sorted(map(int, _complete_models(self._spark, self._folder, r"[1-9][0-9]*")))
+
+    def path(self, version: int | None = None) -> str:
+        """The folder of a version, by default the newest."""
+        versions = self.versions()
+        if not versions or version not in (None, *versions):
+            raise InvalidModel(f"{self._folder} holds no complete model" + f" of version {version}" * bool(versions))
+        return f"{self._folder}/{version or versions[-1]}"
+
+    def add(self, write: Callable[[str], None]) -> int:
+        """Have ``write`` fill a new folder, publish it as the next version, and return that version's number."""
+        pending = files.OwnFolder(self._spark, f"{self._folder}/_pending-{uuid.uuid4().hex}")
+        try:
+            write(f"{pending.path}/model")
+            taken = (int(name) for name in files.subfolders(self._spark, self._folder) if name.isdecimal())
+            version = 1 + max(taken, default=0)
+            pending.publish("model", f"{self._folder}/{version}")
+            return version
+        finally:
+            pending.remove()
+
+
+def _complete_models(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    def is_complete(name: str) -> bool:
+        try:
+            return bool(read_metadata(spark, f"{folder}/{name}"))
+        except InvalidModel:
+            return False
+
+    return [name for name in files.subfolders(spark, folder) if re.fullmatch(pattern, name) and is_complete(name)]
