@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
 }
 
 

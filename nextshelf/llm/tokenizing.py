@@ -88,6 +88,8 @@ class WordCache:
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, self._encode_each(words.take(new).to_pylist())])
         found = self._ids.take(rows)
+        # Arrow's allocator would hold on to the cache's earlier copies.
+        pa.default_memory_pool().release_unused()
         # Frequent words turn up early, so the later half is the one to forget.
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._capacity:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
