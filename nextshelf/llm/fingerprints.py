@@ -169,7 +169,8 @@ def _peeled(difference: Column) -> Column:
     def outcome(state: Column) -> Column:
         cells = state["cells"]
         complete = F.forall(cells, lambda cell: (cell["count"] == 0) & (cell["digests"] == 0))
-        return F.struct(*named(removed=state["removed"], added=state["added"], n_cells=F.size(cells), complete=complete))
+        found = named(removed=state["removed"], added=state["added"], n_cells=F.size(cells), complete=complete)
+        return F.struct(*found)
 
     start = F.struct(difference, F.array(), F.array(), F.lit(False)).cast(_PEELED)
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_PEELS)), start, step, outcome)

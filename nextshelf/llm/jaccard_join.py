@@ -112,8 +112,8 @@ def _candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity, scra
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     shared = members.join(scratch.store(buckets.where("members > 1").drop("members")), "bucket")
     homes = shared.groupBy("node").agg(F.min("leader").alias("home"), F.collect_list("bucket").alias("buckets"))
-    wanted = homes.join(nodes.drop("bands"), "node")
-    found = texts.withColumnRenamed("doc_id", "node").join(wanted, ["node", "digest"]).dropDuplicates(["node", "digest"])
+    wanted, key = homes.join(nodes.drop("bands"), "node"), ["node", "digest"]
+    found = texts.withColumnRenamed("doc_id", "node").join(wanted, key).dropDuplicates(key)
     return found.select("node", "home", "copies", "buckets", ngram_set("text", similarity.n).alias("ngrams"))
 
 

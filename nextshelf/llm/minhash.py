@@ -28,7 +28,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int = 128) -> Banding:
-        """The longest bands, which admit the fewest false candidates, that find ``recall`` of pairs at the threshold."""
+        """The longest bands, with the fewest false candidates, that find ``recall`` of pairs at the threshold."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):

@@ -71,7 +71,8 @@ windows AS (
     SELECT doc_id, place, n,
            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS words
     FROM placed),
-twins AS (SELECT doc_id, place FROM windows WHERE place + 5 <= n QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1),
+twins AS (
+    SELECT doc_id, place FROM windows WHERE place + 5 <= n QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1),
 repeats AS (SELECT doc_id, count(DISTINCT place + step) AS covered FROM twins, range(5) AS steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -144,7 +145,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     prediction = LanguageIdentifier.fit(docs.where(~held_out)).predict("text")
-    return docs.select("doc_id", held_out.alias("held_out"), prediction.alias("of")).select("doc_id", "held_out", "of.*")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), prediction.alias("of"))
+    return predicted.select("doc_id", "held_out", "of.*")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

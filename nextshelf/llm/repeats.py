@@ -92,8 +92,11 @@ def bytes_outside(data: Column, runs: Column) -> Column:
 
 def _whole_characters(data: Column, runs: Column) -> Column:
     def snapped(place: Column, step: int) -> Column:
-        inside = lambda at: F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(3)), place, lambda at, _: F.when(inside(at), at + step).otherwise(at))
+        def moved(at: Column, _: Column) -> Column:
+            is_continuation = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+            return F.when(is_continuation, at + step).otherwise(at)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(3)), place, moved)
 
     return F.transform(
         runs, lambda run: F.struct(snapped(run["start"], 1).alias("start"), snapped(run["stop"], -1).alias("stop"))

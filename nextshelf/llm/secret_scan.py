@@ -212,7 +212,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, lengths = _unmatched_tokens(data, edges, matches, MIN_LENGTH // 4)
         firsts = np.searchsorted(starts, edges)
         middles = ((firsts[:-1] + firsts[1:]) // 2)[np.diff(firsts) > 0]
-        found |= {(_ORDINARY, raw[starts[at] : starts[at] + lengths[at]]) for at in middles if lengths[at] <= MAX_LENGTH}
+        middles = middles[lengths[middles] <= MAX_LENGTH]
+        found |= {(_ORDINARY, raw[starts[at] : starts[at] + lengths[at]]) for at in middles}
         if found:
             yield pa.record_batch([pa.array(column) for column in zip(*found)], ["kind", "value"])
 

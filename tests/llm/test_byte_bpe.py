@@ -21,7 +21,8 @@ def read(name):
 
 
 def plain_encoder(vocabulary, pattern):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -42,7 +43,9 @@ def test_every_prefix_is_encoded_as_by_tiktoken(coders, text):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20), st.text("ab", min_size=1, max_size=30))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20), st.text("ab", min_size=1, max_size=30)
+)
 def test_ranks_in_any_order_and_unreachable_tokens_are_exact(tokens, text):
     entries = [*(token.encode() for token in tokens), *(bytes([byte]) for byte in range(256))]
     vocabulary = Vocabulary({token: rank for rank, token in enumerate(entries)})

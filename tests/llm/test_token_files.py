@@ -80,8 +80,8 @@ def test_any_range_of_a_file_can_be_read(tmp_path):
 
 
 def test_the_sample_comes_back_in_id_order(spark, sample_dir):
-    plain, rows = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), by_id(token_file_round_trip(spark, sample_dir))
-    start = 0
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    rows, start = by_id(token_file_round_trip(spark, sample_dir)), 0
     for doc_id, text in sample_texts(sample_dir).items():
         ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
         assert rows[doc_id][1:] == (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
