@@ -36,7 +36,8 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def signature(spark: SparkSession, *patterns: str) -> str:
     """A digest of the names, sizes and times of these files, folders or patterns, which any rewrite changes."""
     listing = spark.read.format("binaryFile").load(list(patterns))
-    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    of_file = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(of_file))).first()
     return f"{count} files, {digest}"
 
 

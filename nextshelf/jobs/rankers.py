@@ -101,9 +101,14 @@ def latest_ranker(spark: SparkSession, checkpoint_path: str) -> Ranker:
     return TrainingState.load(spark, latest).ranker()
 
 
-def run_ranker_export(spark: SparkSession, checkpoint_path: str, export_path: str) -> RankerRun:
-    """Export the latest complete checkpoint as a new version beside the earlier ones, without training."""
-    return export_run(latest_ranker(spark, checkpoint_path), {}, export_path)
+def run_ranker_export(
+    spark: SparkSession, checkpoint_path: str, export_path: str, metrics: Metrics | None = None
+) -> RankerRun:
+    """Export the latest complete checkpoint as a new version beside the earlier ones, without training.
+
+    ``metrics`` of an earlier evaluation are stored with the version.
+    """
+    return export_run(latest_ranker(spark, checkpoint_path), metrics or {}, export_path)
 
 
 def run_pointwise_ranker(
@@ -151,7 +156,9 @@ def run_listwise_ranker(
 ) -> RankerRun:
     """Record files of page-view lists to an evaluated and exported list ranker. Batches count lists."""
     decay = ExponentialDecay(decay_rate, decay_steps)
-    training = Training(passes, batch_size, rate, decay, listwise=True, shards=shards, passes_per_merge=passes_per_merge)
+    training = Training(
+        passes, batch_size, rate, decay, listwise=True, shards=shards, passes_per_merge=passes_per_merge
+    )
     train, held_out = (read_list_entries(spark, pattern) for pattern in (train_pattern, eval_pattern))
     checkpoints, data = Checkpoints(spark, checkpoint_path, keep_checkpoints), files.signature(spark, train_pattern)
     ranker = RankerTrainer(train, "record", CLICK_RANKER, training, checkpoints, data_name=data, list_id="pv_id").fit()

@@ -15,8 +15,8 @@ def plan_of(df):
 def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, tight_limits):
     facts = spark.range(4000, numPartitions=20).selectExpr("least(id, 0) as item")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
-        joined = lookup_join(facts, spark.range(3).toDF("item"), ["item"])
-        sizes = [count for _, count in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        tasks = lookup_join(facts, spark.range(3).toDF("item"), ["item"]).select(F.spark_partition_id().alias("task"))
+        sizes = [count for _, count in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 1200
 
 
@@ -25,5 +25,5 @@ def test_candidate_rows_never_gather_a_page_view(spark, rough_dir):
 
 
 def test_denoising_a_hot_group_does_not_multiply_its_scans(spark, tight_limits):
-    counts = spark.range(500).selectExpr("id div 400 as user", "id as item", "id % 7 + 1 as seen", "id % 5 + 1 as noise")
-    assert plan_of(denoise_counts(counts, "user", "item", "seen", "noise", 0.9)).count("Scan") <= 2
+    counts = spark.range(500).selectExpr("id div 400 as user", "id as item", "id % 7 + 1 as n", "id % 5 + 1 as noise")
+    assert plan_of(denoise_counts(counts, "user", "item", "n", "noise", 0.9)).count("Scan") <= 2

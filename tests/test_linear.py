@@ -91,7 +91,8 @@ def test_only_factors_can_learn_an_interaction(spark):
 
 def test_with_a_clip_one_wild_value_does_not_ruin_the_model(spark):
     samples = as_samples(spark, [*TOY_LINES * 200, "0 item_id1:1e30 user_id1:-1e20"])
-    scored = tuples_of(StochasticFit(2, rate=0.05, passes=2, clip=10).fit(samples).predict(as_samples(spark, TOY_LINES)))
+    model = StochasticFit(2, rate=0.05, passes=2, clip=10).fit(samples)
+    scored = tuples_of(model.predict(as_samples(spark, TOY_LINES)))
     assert [row[2] > 0.5 for row in scored] == [line.startswith("1") for line in TOY_LINES]
 
 

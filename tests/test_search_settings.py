@@ -26,7 +26,7 @@ def test_a_bucket_limit_reports_what_it_drops(spark, caplog):
 
 
 def test_few_sources_still_fill_every_file_with_required_fields(spark, tmp_path):
-    neighbours = spark.range(400).selectExpr("nullif(id % 3, 9) as member_id", "id as candidate_id", "id / 7 as distance")
+    neighbours = spark.range(400).selectExpr("nullif(id % 3, 9) as id", "id as candidate_id", "id / 7 as distance")
     bags.write_neighbours(neighbours, str(tmp_path / "out"))
     written = list((tmp_path / "out").glob("*.avro"))
     assert len(written) == 50 and b'"null"' not in written[0].read_bytes()

@@ -40,7 +40,8 @@ def values_of(ranker):
 
 
 def lines(spark, *rows):
-    return spark.createDataFrame(rows, "line_id long, label double, feature_names array<string>, feature_values array<double>")
+    schema = "line_id long, label double, feature_names array<string>, feature_values array<double>"
+    return spark.createDataFrame(rows, schema)
 
 
 def test_a_long_list_has_the_same_loss_and_gradient_in_parts_as_whole(spark):
