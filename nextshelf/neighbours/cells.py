@@ -3,6 +3,9 @@
 Spark decides what meets what by giving rows a ``cell``: a tile of the grid for exact search, a
 hash bucket for approximate search. A task multiplies the vectors of its cells and emits one
 short list per source and cell, so no pair is shuffled unless it could be among the nearest.
+
+Both sides travel as one table of *members*, flagged ``is_source`` and ``in_pool``, so a vector
+that plays both roles in a cell is shuffled once.
 """
 
 from __future__ import annotations
@@ -71,32 +74,42 @@ def tile_rows(vectors: Measured, extra_bytes: int = 0) -> int:
     return max(1, min(GROUP_ROWS.of(spark), int(TASK_BYTES.of(spark) / 2 / max(vectors.row_bytes + extra_bytes, 1))))
 
 
-def in_tiles(sources: DataFrame, pool: DataFrame, source_parts: Column, pool_parts: Column) -> list[DataFrame]:
-    """Add a ``tile`` number to both sides, such that each source meets each pool item in one tile."""
+def in_roles(vectors: DataFrame, is_source: bool, in_pool: bool) -> DataFrame:
+    return vectors.withColumns({"is_source": F.lit(is_source), "in_pool": F.lit(in_pool)})
+
 
-    def own(parts: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), parts)
+def two_sided(sources: DataFrame, pool: DataFrame) -> DataFrame:
+    """Members that each play one role."""
+    asking, offered = in_roles(sources, is_source=True, in_pool=False), in_roles(pool, is_source=False, in_pool=True)
+    return asking.unionByName(offered, allowMissingColumns=True)
 
-    def each(parts: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), parts - 1))
 
-    return [
-        sources.withColumn("tile", each(pool_parts)).withColumn("tile", own(source_parts) * pool_parts + F.col("tile")),
-        pool.withColumn("tile", each(source_parts)).withColumn("tile", F.col("tile") * pool_parts + own(pool_parts)),
-    ]
+def in_tiles(members: DataFrame, source_parts: Column, pool_parts: Column) -> DataFrame:
+    """Copy members to numbered ``tile``s, such that each source meets each pool item in exactly one.
+
+    The tiles form a grid, in which a source takes one row and a pool item one column.
+    """
+    row, column = (F.pmod(F.xxhash64("id"), parts) for parts in (source_parts, pool_parts))
+    first, last, tile = row * pool_parts, (row + 1) * pool_parts - 1, F.col("tile")
+    across = F.when(F.col("is_source"), F.sequence(first, last)).otherwise(F.array())
+    down = F.when(F.col("in_pool"), F.sequence(column, source_parts * pool_parts - 1, pool_parts)).otherwise(F.array())
+    roles = {
+        "is_source": F.col("is_source") & tile.between(first, last),
+        "in_pool": F.col("in_pool") & (tile % pool_parts == column),
+    }
+    return members.withColumn("tile", F.explode(F.array_union(across, down))).withColumns(roles)
 
 
-def search_cells(sources: DataFrame, pool: DataFrame, blocks: int, k: int, metric: Metric) -> DataFrame:
-    """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other items of its cell.
+def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric) -> DataFrame:
+    """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other pool items of its cell.
 
     Where sources have a ``reach``, candidates beyond it are left out.
     """
-    columns = (BLOCK, "cell", "id", "vector", "reach")
-    left, right = (by_block(side.select(*filter(side.columns.count, columns)), blocks) for side in (sources, pool))
-    source_id, pool_id = (side.schema["id"].dataType.simpleString() for side in (sources, pool))
-    return left.cogroup(right).applyInArrow(
-        lambda own_sources, own_pool: _search_block(own_sources, own_pool, k, metric),
-        f"id {source_id}, candidates array<{pool_id}>, distances array<double>",
+    columns = (BLOCK, "cell", "id", "vector", "reach", "is_source", "in_pool")
+    id_type = members.schema["id"].dataType.simpleString()
+    return by_block(members.select(*filter(members.columns.count, columns)), blocks).applyInArrow(
+        lambda block: _search_block(block.filter(block["is_source"]), block.filter(block["in_pool"]), k, metric),
+        f"id {id_type}, candidates array<{id_type}>, distances array<double>",
     )
 
 

@@ -51,10 +51,9 @@ def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | M
     done, stop = 0, min(_FIRST_PARTS, pool_parts)
     while True:
         searched = pool.frame.where(part.between(done, stop - 1))
-        tiled = cells.in_tiles(asking, searched, F.lit(source_parts), F.lit(stop - done))
-        placed = {"cell": F.col("tile").cast("long"), BLOCK: F.col("tile").cast("int")}
-        sides = [side.withColumns(placed) for side in tiled]
-        lists = cells.search_cells(*sides, source_parts * (stop - done), k, metric)
+        tiled = cells.in_tiles(cells.two_sided(asking, searched), F.lit(source_parts), F.lit(stop - done))
+        placed = tiled.withColumns({"cell": F.col("tile"), BLOCK: F.col("tile").cast("int")})
+        lists = cells.search_cells(placed, source_parts * (stop - done), k, metric)
         if pool_parts == 1:
             return cells.as_pairs(lists)
         if best is not None:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextshelf.jobs.lookalikes import hash_family, run_neighbour_search
+from nextshelf.neighbours import cells
 from nextshelf.neighbours.approximate import lsh_knn_join, lsh_knn_query
 from nextshelf.neighbours.exact import knn_join, knn_query, pair_distances
 from nextshelf.neighbours.families import MinHash, ScalarProjection, SignProjection
@@ -76,6 +77,26 @@ def test_hashed_search_is_exact_among_the_items_that_share_a_bucket(spark, matri
     assert_nearest(found, matrix, family.metric, 5, lambda a, b: (bands[a] == bands[b]).all(axis=1).any())
 
 
+def test_a_self_join_ships_each_vector_once_per_band(spark, matrix, monkeypatch):
+    table, family, shipped, search = as_table(spark, matrix), SignProjection(12, 4), [], cells.search_cells
+
+    def counted(members, *settings):
+        shipped.append(members.count())
+        return search(members, *settings)
+
+    monkeypatch.setattr(cells, "search_cells", counted)
+    assert tuples_of(lsh_knn_join(table, None, 5, family)) == tuples_of(lsh_knn_join(table, table, 5, family))
+    assert family.bands * matrix.any(axis=1).sum() == shipped[0] < shipped[1]
+
+
+def test_each_source_meets_each_pool_item_in_exactly_one_tile(spark):
+    members = spark.range(30).selectExpr("id", "id < 20 as is_source", "id >= 10 as in_pool")
+    seats = cells.in_tiles(members, F.lit(3), F.lit(4)).collect()
+    met = [(a.id, b.id) for a in seats for b in seats if a.tile == b.tile and a.is_source and b.in_pool]
+    assert sorted(met) == [(a, b) for a in range(20) for b in range(10, 30)]
+    assert len(seats) == 10 * 4 + 10 * (4 + 3 - 1) + 10 * 3
+
+
 def test_a_bucket_limit_narrows_the_pool_but_answers_every_source(spark):
     table = as_table(spark, np.outer(np.arange(1.0, 41), [1, 2]))
     found = tuples_of(lsh_knn_join(table, None, 100, SignProjection(4, 4), bucket_limit=3))
