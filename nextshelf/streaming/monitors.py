@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,7 @@ from nextshelf.functions.days import SECONDS_PER_DAY, epoch_day
 from nextshelf.metrics.binary import row_weight, threshold_histogram, trapezoid_auc
 from nextshelf.metrics.next_item import with_recommendations
 from nextshelf.operators.behaviour import TIME_ORDER, next_item_steps, placeable_events
+from nextshelf.operators.blocks import block_of
 from nextshelf.operators.edges import neighbour_lists
 from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import Measured, materialize, measure
@@ -19,8 +23,10 @@ from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_ba
 
 _AUC_SCHEMA = "row_count long, positive_weight double, negative_weight double, auc double"
 _EVENT_SCHEMA = "event_id long, user_id string, item_id string, ts long"
-_DAY_END_SCHEMA = f"{_EVENT_SCHEMA}, epoch_day long"
+_EVENT_COLUMNS = ("event_id", "user_id", "item_id", "ts")
+_ARCHIVE_SCHEMA = f"{_EVENT_SCHEMA}, bucket int, next_ts long"
 _DAY_SCHEMA = "epoch_day long, cases long, hits long, first_batch long"
+_USER_BUCKETS = 64
 
 
 class AucMonitor:
@@ -56,14 +62,18 @@ class NextItemMonitor:
     A late event splits a step that was already counted, so counts must be able to fall. For the
     users in a batch, the steps are tallied without and with the new events, and the difference
     is added to the days concerned. That needs a user's events only from their earliest new one
-    on, plus the one just before. So only the batches that reach into the affected days are read
-    again, and a table of each user's last event per day stands in for everything older.
+    on, plus the one just before.
+
+    For a user whose events come in order, one row with their latest event is enough. An event
+    moves on to an archive once it has a successor, whose time is stored with it. The archive is
+    clustered by a hash of the user and by that time, and is read only in the buckets of users
+    with late events, each from its own earliest such event on.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._events = AppendTable(spark, f"{path}/events", _EVENT_SCHEMA)
-        self._day_ends = KeyedTable(spark, f"{path}/day_ends", _DAY_END_SCHEMA, ["user_id", "epoch_day"])
+        self._latest = KeyedTable(spark, f"{path}/latest", _EVENT_SCHEMA, ["user_id"])
+        self._archive = AppendTable(spark, f"{path}/archive", _ARCHIVE_SCHEMA)
         self._days = KeyedTable(spark, f"{path}/days", _DAY_SCHEMA, ["epoch_day"])
 
     def start(self, log: DataFrame, edges: DataFrame, schedule: Schedule, k: int = 8) -> StreamingQuery:
@@ -80,51 +90,73 @@ class NextItemMonitor:
 
     def _apply(self, arrived: DataFrame, batch: int, lists: Measured) -> None:
         # Only earlier batches are read, so repeating this after a failure gives the same result.
-        new = measure(arrived, first_day=F.min(epoch_day("ts")))
+        new = measure(arrived)
         if new.rows == 0:
             return
-        timelines = new.frame.withColumn("sign", F.lit(1))
+        timelines = _events(new.frame, archived=False).withColumn("sign", F.lit(1))
         if batch > 0:
-            known = self._known_around(new, batch).withColumn("sign", F.explode(F.lit([-1, 1])))
+            known = self._known_around(new.frame, batch).withColumn("sign", F.explode(F.lit([-1, 1])))
             timelines = materialize(timelines.unionByName(known))
 
-        steps = with_recommendations(next_item_steps(timelines, ("user_id", "sign")), lists)
-        self._days.upsert(self._changed_days(steps, new.frame, batch), batch)
-        self._events.append(new.frame.sortWithinPartitions("ts"), batch)
-        self._day_ends.upsert(_last_events(timelines.where("sign = 1"), epoch_day("ts").alias("epoch_day")), batch)
+        steps = materialize(next_item_steps(timelines, ("user_id", "sign")))
+        self._days.upsert(self._changed_days(with_recommendations(steps, lists), batch), batch)
+        succeeded = steps.where("sign = 1 and not archived").select(*_EVENT_COLUMNS, _user_bucket(), "next_ts")
+        self._archive.append(succeeded.hint("rebalance", "bucket").sortWithinPartitions("bucket", "next_ts"), batch)
+        self._latest.upsert(_last_events(timelines.where("sign = 1")), batch)
 
-    def _known_around(self, new: Measured, batch: int) -> DataFrame:
+    def _known_around(self, new: DataFrame, batch: int) -> DataFrame:
         """For each user in the batch, the stored events from their earliest new one on, and the one before."""
-        first_day, columns = new.stats["first_day"], new.frame.columns
-        affected_days = self._days.versions(before=batch).where(F.col("epoch_day") >= first_day)
-        first_batch = affected_days.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
-        recent = self._events.read(self._events.numbers(after=first_batch - 1, before=batch))
-        recent = recent.where(F.col("ts") >= first_day * SECONDS_PER_DAY).select(columns)
-        older = self._day_ends.versions(before=batch).where(F.col("epoch_day") < first_day).select(columns)
-
-        users = new.frame.groupBy("user_id").agg(F.min("ts").alias("since"))
-        stored, affected = lookup_join(recent.union(older), users, ["user_id"]), F.col("ts") >= F.col("since")
-        return stored.where(affected).select(columns).unionByName(_last_events(stored.where(~affected)))
-
-    def _changed_days(self, steps: DataFrame, new: DataFrame, batch: int) -> DataFrame:
-        sign, is_changed = F.col("sign"), F.lit(True)
+        users = new.groupBy("user_id").agg(F.min("ts").alias("since"))
+        versions = lookup_join(self._latest.versions(before=batch), users, ["user_id"], row_key=["event_id"])
+        latest, affected = materialize(_last_events(versions, "since")), F.col("ts") >= F.col("since")
+        late_users = latest.where(affected).select("user_id", "since")
+        horizons = dict(late_users.groupBy(_user_bucket()).agg(F.min("since")).take(_USER_BUCKETS))
+        if not horizons:
+            return _events(latest, archived=False)
+
+        stored = lookup_join(self._archived_since(horizons, batch), late_users, ["user_id"], row_key=["event_id"])
+        earlier = stored.where(affected).select(*_EVENT_COLUMNS).unionByName(_last_events(stored.where(~affected)))
+        return _events(latest, archived=False).union(_events(earlier, archived=True))
+
+    def _archived_since(self, horizons: dict[int, int], batch: int) -> DataFrame:
+        """The events of these buckets whose successor came at or after the bucket's horizon.
+
+        A late event can only bring a successor nearer, so an outdated ``next_ts`` hides nothing.
+        """
+        days = self._days.versions(before=batch).where(F.col("epoch_day") >= min(horizons.values()) // SECONDS_PER_DAY)
+        first_batch = days.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
+        wanted = ((F.col("bucket") == bucket) & (F.col("next_ts") >= since) for bucket, since in horizons.items())
+        return self._archive.read(self._archive.numbers(after=first_batch - 1, before=batch)).where(reduce(or_, wanted))
+
+    def _changed_days(self, steps: DataFrame, batch: int) -> DataFrame:
+        sign = F.col("sign")
         tallies = named(
-            epoch_day=epoch_day("next_ts"), cases=sign, hits=sign * F.col("hit").cast("int"), changed=is_changed
+            epoch_day=epoch_day("next_ts"),
+            cases=sign,
+            hits=sign * F.col("hit").cast("int"),
+            first_batch=F.lit(batch),
+            changed=F.lit(True),
         )
-        arrivals = named(epoch_day=epoch_day("ts"), first_batch=F.lit(batch), changed=is_changed)
         totals = named(
             cases=F.sum("cases"), hits=F.sum("hits"), first_batch=F.min("first_batch"), changed=F.max("changed")
         )
         return (
             self._days.read(before=batch)
             .unionByName(steps.select(*tallies), allowMissingColumns=True)
-            .unionByName(new.select(*arrivals), allowMissingColumns=True)
             .groupBy("epoch_day")
             .agg(*totals)
             .where("changed")
         )
 
 
-def _last_events(events: DataFrame, *within: Column) -> DataFrame:
+def _user_bucket() -> Column:
+    return block_of(_USER_BUCKETS, "user_id").alias("bucket")
+
+
+def _events(rows: DataFrame, archived: bool) -> DataFrame:
+    return rows.select(*_EVENT_COLUMNS, F.lit(archived).alias("archived"))
+
+
+def _last_events(events: DataFrame, *within: str) -> DataFrame:
     last = F.max(F.struct(*TIME_ORDER, "item_id")).alias("last")
     return events.groupBy("user_id", *within).agg(last).select("*", "last.*").drop("last")
