@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: clean, deduplicate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, of which only ``text`` and ``n_chars``
+change. Texts of any length are processed whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -18,27 +19,39 @@ from nextshelf.llm.secret_scan import SecretScanner
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove navigation, boilerplate and badly punctuated lines, and the documents that the rules reject."""
+    """Remove navigation, boilerplate and badly punctuated lines, and the documents that the rules reject.
+
+    Null, empty and blank texts are rejected. Each row is judged alone, so repeated rows all stay or all go.
+    """
     return _recounted(clean_documents(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Null, empty and blank texts form one group. Of rows that share an id one stays; rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents left blank."""
+    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents left blank.
+
+    Null, empty and shorter texts stay as they are. A repeated row repeats all of its text.
+    """
     return _recounted(remove_repeats(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of every credential. All documents stay."""
+    """Put a placeholder in place of every credential. All rows stay, repeated ones too, and a null text stays null."""
     return _recounted(docs.withColumn("text", SecretScanner.fit(docs).redacted("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence of 2,048 tokens."""
+    """Tokenise the documents and give each piece its place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end token alone. Every row is packed, whatever its id.
+    """
     return packed_layout(docs)
 
 
