@@ -40,6 +40,16 @@ CLICK_RANKER = RankerDesign(
         )
     )
 )
+# Attention covers the newest clicks; the whole history and the last week's activity describe the user.
+MULTI_SEQUENCE_RANKER = RankerDesign(
+    FeatureSpec(
+        (
+            *CLICK_RANKER.features.overridden({"history": {"length": 10}}).slots,
+            Slot("taste", column="click_history", sequence=True, buckets=1000, dimension=4),
+            Slot("recent_clicks", "int64", "identity", buckets=8, default=7, sequence=True, length=7, fixed=True),
+        )
+    )
+)
 
 # Fine enough for the AUC to resolve the smallest gain that counts as progress.
 _PLATEAU_THRESHOLDS = 10_000

@@ -83,6 +83,12 @@ def attend(
     return arrow.sum_rows(owner, weights[:, None] * history, len(candidates)), backward
 
 
+def average(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The mean of each run of vectors; zeros for an empty run."""
+    owner, divisors = arrow.owners(lengths), np.maximum(lengths, 1)[:, None]
+    return arrow.sum_rows(owner, vectors, len(lengths)) / divisors, lambda gradient: (gradient / divisors)[owner]
+
+
 def pointwise_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean sigmoid cross-entropy and its gradient."""
     clicked = labels > 0

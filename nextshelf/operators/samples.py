@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.functions.days import epoch_day
 from nextshelf.functions.draws import shuffle_key, uniform, uniform_below
-from nextshelf.operators.skew import Groups, gather
+from nextshelf.operators.skew import Groups, gather, lookup_join
 from nextshelf.runtime import materialize
 
 VIEWER_COLUMNS = ("user_id", "age", "gender", "device")
@@ -32,6 +33,22 @@ def click_samples(impressions: DataFrame, *extra: Column | str) -> DataFrame:
     return labelled(impressions).select(*SAMPLE_COLUMNS, *extra).distinct()
 
 
+def with_recent_clicks(samples: DataFrame, days: int = 7) -> DataFrame:
+    """Add ``recent_clicks``: the user's clicks on each of the ``days`` UTC days before ``shown_at``, newest first.
+
+    The sample's own day is left out, so no label leaks into it. An unknown user has zeros.
+    """
+    if days < 1:
+        raise ValueError(f"the number of days must be at least 1, not {days}")
+    dated, ago = samples.withColumn("_day", epoch_day(F.unix_seconds("shown_at"))), F.col("ago")
+    daily = dated.where("label > 0 and user_id is not null").groupBy("user_id", "_day").count()
+    seen_later = daily.withColumn("ago", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    counts = F.array(*(F.sum(F.when(ago == n, F.col("count")).otherwise(0)) for n in range(1, days + 1)))
+    recent = seen_later.groupBy("user_id", (F.col("_day") + ago).alias("_day")).agg(counts.alias("_counts"))
+    joined = lookup_join(dated, recent, ["user_id", "_day"], "left", row_key=["impression_id"])
+    return joined.select(*samples.columns, F.coalesce("_counts", F.lit([0] * days)).alias("recent_clicks"))
+
+
 def page_view_rows(impressions: DataFrame) -> DataFrame:
     """Labelled rows that belong to a page view, repeats still included."""
     return labelled(impressions).where(F.col("pv_id").isNotNull())
