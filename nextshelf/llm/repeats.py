@@ -149,7 +149,9 @@ def _distinct_fragments(uses: DataFrame, texts: DataFrame, length: int) -> DataF
         return F.struct(use["anchor"], use["fragment"], piece, use["weight"])
 
     pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda use: cut(data, use)))
-    return texts.join(wanted, "id").select(F.inline(pieces)).toDF("anchor", "id", "data", "weight")
+    # The copies of a repeated row share its id, and the weights already count them.
+    once = texts.join(wanted, "id").select("id", pieces.alias("pieces")).dropDuplicates(["id"])
+    return once.select(F.inline("pieces")).toDF("anchor", "id", "data", "weight")
 
 
 def _sorted_blocks(fragments: DataFrame, length: int) -> DataFrame:
