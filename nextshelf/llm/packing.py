@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.functions.arrow import nest, numbers, owners, ranges
-from nextshelf.functions.columns import collect_sorted
+from nextshelf.functions.columns import collect_sorted, named
 from nextshelf.llm.scratch import keep
 from nextshelf.llm.tokenizing import DocumentEncoder, checksums
-from nextshelf.operators.blocks import BLOCK, block_of, by_block
+from nextshelf.operators.blocks import BLOCK, by_block
+from nextshelf.operators.skew import lookup_join
+from nextshelf.runtime import measure
 
 SEQUENCE_TOKENS = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 _PIECE_KEY = ("doc_id", "piece", "ids_crc32")
+# The share of a pool that the copies of one piece may take before they are dealt over all pools.
+_FLOOD_SHARE = 1 / 16
 
 
 def document_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -59,11 +63,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
 
     Pieces are dealt by hash into pools of about ``pool_pieces`` that are packed in parallel, which
     costs about half a sequence per pool. Ties go by ``doc_id``, so the result does not depend on
-    the partitioning. Drop ``ids`` first if only the layout is wanted.
+    the partitioning, unless a row is repeated so often that its copies must be dealt out by their
+    position. Drop ``ids`` first if only the layout is wanted.
     """
     stored = keep(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, math.ceil(stored.count() / pool_pieces))
-    rows = stored.select(block_of(pools, *_PIECE_KEY).alias(BLOCK), F.struct("*").alias("row"))
+    rows = _in_pools(stored, pools, max_copies=math.ceil(pool_pieces * _FLOOD_SHARE))
     schema = T.StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -76,6 +81,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     return by_block(rows, pools).applyInArrow(pack, schema)
 
 
+def _in_pools(stored: DataFrame, pools: int, max_copies: int) -> DataFrame:
+    """Each piece as a ``row`` with its pool. A retried task finds the rows of a stored table in the same places."""
+    key = F.xxhash64(*_PIECE_KEY)
+    rows = stored.select(*named(key=key, place=F.monotonically_increasing_id(), row=F.struct("*")))
+    floods = stored.groupBy(key.alias("key")).count().where(F.col("count") > max_copies)
+    if pools > 1 and (floods := measure(floods)).rows:
+        rows = lookup_join(rows, floods, ["key"], "left", row_key=["place"])
+        rows = rows.withColumn("key", F.nvl2("count", F.xxhash64("place"), "key"))
+    return rows.select(F.pmod("key", F.lit(pools)).cast("int").alias(BLOCK), "row")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     pieces = packed.groupBy("sequence_id").agg(collect_sorted("offset", "doc_id", "ids").alias("pieces"))
