@@ -36,8 +36,10 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, path: str, file
     one are all written, ordered by a hash of their text. An empty table gives an empty index.
     """
     folder = absolute(docs.sparkSession, OwnFolder(docs.sparkSession, path).path)
+    # Copies of one row are parted by their input partition, which a retried task gets again.
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     written = ordered.mapInArrow(partial(_write_files, encoder, folder, file_ids), _WRITTEN)
     so_far = F.sum("n_tokens").over(Window.orderBy("task", "part"))
     written.withColumn("start", so_far - F.col("n_tokens")).drop("task", "part").write.parquet(f"{folder}/index")
