@@ -12,6 +12,7 @@ import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -96,11 +97,12 @@ class WordCache:
         return found
 
 
-def cached_tokenizer(definition: str) -> WordCache:
+def cached_tokenizer(definition: str, specials_as_text: bool = False) -> WordCache:
     """A cache in front of the ``tokenizers`` library. No special tokens are added and no text is cut or padded."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = specials_as_text
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     spellings = {} if any(content.isalpha() for content in added) else _letter_spellings(tokenizer)
     letters = "".join(map(chr, spellings)).strip()
@@ -137,13 +139,17 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 class DocumentEncoder:
-    """A ``tokenizers`` file and the id that ends each document. Only the submitting machine needs the file."""
+    """A ``tokenizers`` file and the id that ends each document. Only the submitting machine needs the file.
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    As in the library, a text that spells out a special token gets that token's id. Set
+    ``specials_as_text`` for untrusted texts, so that none can forge the end of a document that way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, end_id: int, specials_as_text: bool = False):
         definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._cache = PerWorker(spark, cached_tokenizer, definition)
+        self._cache = PerWorker(spark, partial(cached_tokenizer, specials_as_text=specials_as_text), definition)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For a few documents at a time: their ``doc_id``, their numbers of ids, and all their ids end to end."""
