@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.days import epoch_day
 from nextshelf.functions.draws import shuffle_key, uniform, uniform_below
-from nextshelf.operators.skew import Groups, gather, lookup_join
+from nextshelf.operators.skew import Groups, lookup_join
 from nextshelf.runtime import materialize
 
 VIEWER_COLUMNS = ("user_id", "age", "gender", "device")
@@ -59,14 +59,12 @@ def _page_order() -> list[Column | str]:
 
 
 def gather_lists(rows: DataFrame, key: Sequence[str], shared: Sequence[str], aligned: Mapping[str, str]) -> DataFrame:
-    """Group distinct impressions into one row per ``key``. Also accepts a stream.
+    """Group distinct impressions into one row per ``key``.
 
     Rows are ordered by ``pos``, nulls last, and then ``impression_id``. ``shared`` columns come
     from the first row, and ``aligned`` maps each array to the column that it gathers.
     """
     order, arrays = _page_order(), {name: F.col(source) for name, source in aligned.items()}
-    if rows.isStreaming:
-        return gather(rows, key, order, arrays, shared)
     return Groups(rows, key, ["impression_id"]).gathered(rows, order, arrays, shared)
 
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nextshelf.functions.days import utc_day
 from nextshelf.operators import samples
+from nextshelf.runtime import materialize
 from nextshelf.sources.dated import DAY
 from nextshelf.sources.state_table import KeyedTable
 from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_batch
 
-_LIST_SCHEMA = "pv_id string, user_id string, item_ids array<string>, relevances array<long>"
+_ENTRY_COLUMNS = ("impression_id", "pos", "user_id", "item_id", "relevance")
+_PART_SCHEMA = (
+    "pv_id string, part long, "
+    "entries array<struct<impression_id: long, pos: int, user_id: string, item_id: string, relevance: long>>"
+)
 
 
 def start_dated_samples(impressions: DataFrame, root: str, schedule: Schedule) -> StreamingQuery:
@@ -21,14 +27,36 @@ def start_dated_samples(impressions: DataFrame, root: str, schedule: Schedule) -
     return schedule.start(impressions.sparkSession, writer)
 
 
-def list_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _LIST_SCHEMA, ["pv_id"])
+class ListTable:
+    """The current list of every page view, stored in parts of bounded size.
 
+    A part holds a page view's impressions from one run of ``part_ids`` consecutive ids. Ids are
+    given on receipt, so an ordinary page view is one part or two. One that never ends, as when a
+    client reuses its id, is spread over all tasks, and a batch rewrites only the parts that it adds
+    to. ``part_ids`` must stay the same for the life of a table.
+    """
 
-def start_page_view_lists(impressions: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Upsert a page view's whole list into a ``list_table`` whenever it gains a row and has a click."""
-    columns = ("impression_id", "pv_id", "pos", "user_id", "item_id", "relevance")
-    rows = samples.page_view_rows(impressions).select(*columns)
-    lists = samples.build_lists(first_deliveries(rows, "impression_id"), ["user_id"])
-    writer = lists.writeStream.outputMode("update").foreachBatch(once_per_batch(table.has, table.upsert))
+    def __init__(self, spark: SparkSession, path: str, part_ids: int = 2**14):
+        self.parts = KeyedTable(spark, path, _PART_SCHEMA, ["pv_id", "part"])
+        self._part_ids = part_ids
+
+    def in_parts(self, rows: DataFrame) -> DataFrame:
+        """Distinct impressions as rows of ``parts``. Also accepts a stream."""
+        part = F.expr(f"impression_id div {self._part_ids}").alias("part")
+        return rows.groupBy("pv_id", part).agg(F.collect_list(F.struct(*_ENTRY_COLUMNS)).alias("entries"))
+
+    def entries(self) -> DataFrame:
+        """One row per impression, for readers that need no page view in one row."""
+        return self.parts.read().select("pv_id", F.inline("entries"))
+
+    def read(self) -> DataFrame:
+        """``pv_id``, ``user_id``, ``item_ids`` and ``relevances`` of each page view that has a click."""
+        return samples.build_lists(materialize(self.entries()), ["user_id"])
+
+
+def start_page_view_lists(impressions: DataFrame, table: ListTable, schedule: Schedule) -> StreamingQuery:
+    """Upsert what has changed of each page view's list. Lists without a click are kept too, as it may come last."""
+    rows = samples.page_view_rows(impressions).select("pv_id", *_ENTRY_COLUMNS)
+    changed = table.in_parts(first_deliveries(rows, "impression_id")).writeStream.outputMode("update")
+    writer = changed.foreachBatch(once_per_batch(table.parts.has, table.parts.upsert))
     return schedule.start(impressions.sparkSession, writer)

@@ -21,7 +21,7 @@ from nextshelf.sources.tables import load
 from nextshelf.streaming.arrivals import Schedule, read_arrivals
 from nextshelf.streaming.monitors import AucMonitor, NextItemMonitor
 from nextshelf.streaming.rewards import start_arm_stats
-from nextshelf.streaming.samples import list_table, start_dated_samples, start_page_view_lists
+from nextshelf.streaming.samples import ListTable, start_dated_samples, start_page_view_lists
 from tests.compare import assert_same_table, tuples_of
 
 
@@ -80,12 +80,31 @@ def test_dated_samples(spark, replay, tmp_path):
     )
 
 
-def test_page_view_lists(spark, replay, tmp_path):
-    table = list_table(spark, str(tmp_path / "lists"))
+@pytest.mark.parametrize("part_ids", [2**14, 4])
+def test_page_view_lists(spark, replay, tmp_path, part_ids):
+    table = ListTable(spark, str(tmp_path / "lists"), part_ids)
     impressions = replay("impressions", lambda rows, schedule: start_page_view_lists(rows, table, schedule))
     assert_same_table(table.read().toArrow(), page_view_lists(impressions).select(*table.read().columns).toArrow())
 
 
+def test_a_batch_rewrites_only_the_parts_of_a_page_view_that_it_adds_to(spark, tmp_path):
+    table, inbox = ListTable(spark, str(tmp_path / "lists"), part_ids=100), str(tmp_path / "inbox")
+    schedule = Schedule(str(tmp_path / "checkpoint"), state_partitions=2)
+    columns = ("id as impression_id", "'reused' as pv_id", "int(-id) as pos", "string(id) as user_id")
+
+    def arrive(start, stop):
+        rows = spark.range(start, stop).selectExpr(*columns, "string(id) as item_id", "bigint(id = 1059) as relevance")
+        rows.write.mode("append").parquet(inbox)
+        start_page_view_lists(read_arrivals(spark, inbox, rows.schema), table, schedule).awaitTermination()
+        return table.read().collect()
+
+    assert table.read().collect() == arrive(0, 1050) == []
+    (row,) = arrive(1040, 1060)
+    assert tuple(row) == ("reused", "1059", [str(n) for n in reversed(range(1060))], [1] + [0] * 1059)
+    written = tuples_of(table.parts.versions().select("increment", F.size("entries")))
+    assert written == [(0, 50), *[(0, 100)] * 10, (1, 60)]
+
+
 def test_daily_hit_rates(spark, replay, rough_dir, tmp_path, either_limits):
     monitor, edges = NextItemMonitor(spark, str(tmp_path / "monitor")), clean_edges(load(spark, rough_dir, "i2i_edges"))
     log = replay("behaviour_log", lambda log, schedule: monitor.start(log, edges, schedule), "ts")
