@@ -1,4 +1,4 @@
-"""Ready-made reports on the ``documents`` of a data folder.
+"""Ready-made reports on the ``documents`` and ``embeddings`` of a data folder.
 
 Each applies one operator to the whole table and condenses its output to counts and digests, so
 that two runs, or two implementations, can be compared row by row.
@@ -24,11 +24,15 @@ from nextshelf.llm.fingerprints import compare_versions, fingerprint
 from nextshelf.llm.jaccard_join import similarity_classes
 from nextshelf.llm.language import LanguageIdentifier
 from nextshelf.llm.packing import document_pieces, pack_pieces
-from nextshelf.llm.quality import assess_quality
+from nextshelf.llm.periodic_runs import find_runs
+from nextshelf.llm.quality import WORD, assess_quality
 from nextshelf.llm.repeats import bytes_outside, find_repeats
 from nextshelf.llm.secret_scan import RULE_KINDS, SecretScanner
+from nextshelf.llm.sliced_search import SlicedIndex
 from nextshelf.llm.token_files import read_token_files, write_token_files
 from nextshelf.llm.tokenizing import DocumentEncoder, tokenizer_file
+from nextshelf.llm.vector_codes import ProductQuantiser
+from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import cores, scratch_folder
 from nextshelf.sources.tables import load, table_path
 
@@ -197,3 +201,54 @@ def chat_round_trip(turns: DataFrame, part_turns: int = chat.PART_TURNS) -> Data
 
     long = parts.where(~stands_alone).select("conv_id", "part", "lines", "loss", "chars")
     return short.union(long.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repeated one, and digests of all and of the kept words."""
+
+    def steeper(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    found = find_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    kept_words = F.regexp_extract_all(or_empty("collapsed_text"), F.lit(WORD), 0)
+    return with_fields(found, F.aggregate("runs", F.get("runs", 0), steeper)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "start",
+        "length",
+        "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(kept_words, " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the highest quantised inner product."""
+    vectors = load(spark, data_dir, "embeddings")
+    return SlicedIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH quantised AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+    FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a 16-byte code, with its error, that of its label, and a digest of the codebooks."""
+    codebooks, coded = ProductQuantiser().fit(load(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    # Inside a struct, the null label joins like any other.
+    coded = coded.withColumn("label", F.struct("label"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(coded, by_label, ["label"], row_key=["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -40,6 +40,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/nextshelf-{label}-{uuid.uuid4().hex}")
         self._numbers = itertools.count()
+        self._steps: list[tuple[DataFrame, OwnFolder]] = []
 
     def __enter__(self) -> Scratch:
         return self
@@ -48,4 +49,13 @@ class Scratch:
         self._folder.remove()
 
     def store(self, df: DataFrame) -> DataFrame:
-        return _write(df, f"{self._folder.path}/{next(self._numbers)}")
+        folder = OwnFolder(df.sparkSession, f"{self._folder.path}/{next(self._numbers)}")
+        stored = _write(df, f"{folder.path}/table")
+        self._steps.append((stored, folder))
+        return stored
+
+    def discard(self, df: DataFrame) -> None:
+        """Free the space of a table that ``store`` returned. Any other table is left alone."""
+        for stored, folder in self._steps:
+            if stored is df:
+                folder.remove()
