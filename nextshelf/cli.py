@@ -20,6 +20,7 @@ JOBS: dict[str, Callable] = {
     "item-cf": candidates.run_item_cf,
     "basket-rules": candidates.run_basket_rules,
     "item2vec-neighbours": candidates.run_item2vec_neighbours,
+    "item2vec": candidates.run_item2vec_training,
     "i2i-evaluation": candidates.run_i2i_evaluation,
     "neighbour-search": lookalikes.run_neighbour_search,
     "sample-export": sample_files.run_sample_export,

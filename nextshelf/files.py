@@ -6,7 +6,6 @@ from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,14 +32,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
-def signature(spark: SparkSession, *patterns: str) -> str:
-    """A digest of the names, sizes and times of these files, folders or patterns, which any rewrite changes."""
-    listing = spark.read.format("binaryFile").load(list(patterns))
-    of_file = F.xxhash64("path", "length", "modificationTime")
-    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(of_file))).first()
-    return f"{count} files, {digest}"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +41,23 @@ def uniform_vector(size: int, bound: float, source: str) -> Column:
     # Spelled out in SQL: one call builds it, and unlike a lambda it is compiled.
     draws = (f"xxhash64(`{source}`, {position}) * {bound / 2**63:.17e}" for position in range(size))
     return F.expr(f"array({', '.join(draws)})")
+
+
+def mixed(words: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser (Steele, Lea and Flood 2014)."""
+    words = (words ^ (words >> 30)) * 0xBF58476D1CE4E5B9
+    words = (words ^ (words >> 27)) * 0x94D049BB133111EB
+    return words ^ (words >> 31)
+
+
+class RowDraws:
+    """Uniform draws inside a task that follow from each row's ``shuffle_key``, whichever rows it is batched with."""
+
+    def __init__(self, keys: np.ndarray, stream: int):
+        self._keys, self._drawn = keys.view(np.uint64)[:, None], stream << 32
+
+    def random(self, shape: tuple[int, int]) -> np.ndarray:
+        """The next ``shape[1]`` draws of every row."""
+        counters = np.arange(self._drawn, self._drawn + shape[1], dtype=np.uint64)
+        self._drawn += shape[1]
+        return (mixed(self._keys + counters * 0x9E3779B97F4A7C15) >> 11) / 2**53

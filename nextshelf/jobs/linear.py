@@ -51,9 +51,10 @@ def run_logistic_regression(
     passes: int = 1,
     shards: int = DEFAULT_SHARDS,
     clip: float | None = None,
+    steps_per_merge: int = StochasticFit.steps_per_merge,
 ) -> DataFrame:
     """Regularised logistic regression from sample lines to click probabilities."""
-    fit = StochasticFit(rate=rate, l1=l1, l2=l2, passes=passes, shards=shards, clip=clip)
+    fit = StochasticFit(0, rate, l1, l2, passes, shards=shards, steps_per_merge=steps_per_merge, clip=clip)
     return train_and_predict(spark.table(source_table), fit, model_path)
 
 
@@ -66,9 +67,10 @@ def run_factorization_machine(
     passes: int = 1,
     shards: int = DEFAULT_SHARDS,
     clip: float | None = None,
+    steps_per_merge: int = StochasticFit.steps_per_merge,
 ) -> DataFrame:
     """A factorization machine from sample lines to click probabilities."""
     if factor_count is None or factor_count < 1:
         raise ValueError("a factorization machine needs a factor count of at least 1")
-    fit = StochasticFit(factor_count=factor_count, rate=rate, passes=passes, shards=shards, clip=clip)
+    fit = StochasticFit(factor_count, rate, passes=passes, shards=shards, steps_per_merge=steps_per_merge, clip=clip)
     return train_and_predict(spark.table(source_table), fit, model_path)

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf import files
 from nextshelf.jobs.sample_files import LIST_PART_SCHEMA, POINTWISE_SCHEMA
 from nextshelf.metrics import binary, ranking
 from nextshelf.models.ranker import Ranker
@@ -72,18 +71,18 @@ def pointwise_metrics(ranker: Ranker, samples: DataFrame, thresholds: int = 1000
 
 
 def read_list_entries(spark: SparkSession, pattern: str) -> DataFrame:
-    """List records as one row per entry, without padding. ``record`` and ``place`` identify an entry."""
-    lists = read_examples(spark, pattern, LIST_PART_SCHEMA)
-    entries = expand_lists(lists.withColumn("record", F.concat_ws("/", F.zeroifnull("part"), "pv_id")))
+    """List records as one row per entry, without padding. ``pv_id`` and ``place`` identify an entry."""
+    entries = expand_lists(read_examples(spark, pattern, LIST_PART_SCHEMA))
+    entries = entries.withColumn("place", F.zeroifnull("first_place") + F.col("place")).drop("first_place")
     return entries.withColumnRenamed("relevance", "label").where(binary.has_label())
 
 
 def listwise_metrics(ranker: Ranker, entries: DataFrame) -> Metrics:
     """The mean listwise ``loss``, the ``grouped_auc`` and ``ndcg@k`` over whole page views."""
     scored = materialize(
-        ranker.logits(entries, "pv_id", "part", "place", "label").select(
+        ranker.logits(entries, "pv_id", "place", "label").select(
             F.col("pv_id").alias("list_id"),
-            (F.zeroifnull("part") * 2**32 + F.col("place")).alias("row_id"),
+            F.col("place").alias("row_id"),
             F.col("logit").alias("score"),
             F.col("label").cast("double"),
             F.lit(1.0).alias("weight"),
@@ -132,20 +131,22 @@ def run_pointwise_ranker(
     decay_rate: float = 0.9,
     decay_steps: int = 10_000,
     passes: int = 12,
-    shards: int = 4,
+    shards: int = DEFAULT_SHARDS,
     keep_checkpoints: int = 5,
-    passes_per_merge: int = 4,
+    passes_per_merge: int = 3,
+    steps_per_merge: int = Training.steps_per_merge,
 ) -> RankerRun:
     """Record files of click samples to an evaluated and exported click ranker.
 
-    A rerun on unchanged files only finishes what is missing. If they have changed, the ranker in
+    A rerun on unchanged samples only finishes what is missing. If they have changed, the ranker in
     ``checkpoint_path`` trains on with them.
     """
     decay = ExponentialDecay(decay_rate, decay_steps)
-    training = Training(passes, batch_size, rate, decay, shards=shards, passes_per_merge=passes_per_merge)
+    merges = {"shards": shards, "passes_per_merge": passes_per_merge, "steps_per_merge": steps_per_merge}
+    training = Training(passes, batch_size, rate, decay, **merges)
     train, held_out = (read_examples(spark, pattern, POINTWISE_SCHEMA) for pattern in (train_pattern, eval_pattern))
-    checkpoints, data = Checkpoints(spark, checkpoint_path, keep_checkpoints), files.signature(spark, train_pattern)
-    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints, data_name=data).fit()
+    checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
+    ranker = RankerTrainer(train, "impression_id", CLICK_RANKER, training, checkpoints).fit()
     return export_run(ranker, pointwise_metrics(ranker, held_out), export_path)
 
 
@@ -163,15 +164,15 @@ def run_listwise_ranker(
     shards: int = DEFAULT_SHARDS,
     keep_checkpoints: int = 5,
     passes_per_merge: int = 2,
+    steps_per_merge: int = Training.steps_per_merge,
 ) -> RankerRun:
     """Record files of page-view lists to an evaluated and exported list ranker. Batches count lists."""
     decay = ExponentialDecay(decay_rate, decay_steps)
-    training = Training(
-        passes, batch_size, rate, decay, listwise=True, shards=shards, passes_per_merge=passes_per_merge
-    )
+    merges = {"shards": shards, "passes_per_merge": passes_per_merge, "steps_per_merge": steps_per_merge}
+    training = Training(passes, batch_size, rate, decay, listwise=True, **merges)
     train, held_out = (read_list_entries(spark, pattern) for pattern in (train_pattern, eval_pattern))
-    checkpoints, data = Checkpoints(spark, checkpoint_path, keep_checkpoints), files.signature(spark, train_pattern)
-    ranker = RankerTrainer(train, "record", CLICK_RANKER, training, checkpoints, data_name=data, list_id="pv_id").fit()
+    checkpoints = Checkpoints(spark, checkpoint_path, keep_checkpoints)
+    ranker = RankerTrainer(train, "pv_id", CLICK_RANKER, training, checkpoints).fit()
     return export_run(ranker, listwise_metrics(ranker, held_out), export_path)
 
 
@@ -211,7 +212,7 @@ def run_request_scoring(
 def train_to_checkpoint(
     samples: DataFrame, checkpoint_path: str, training: Training, design: RankerDesign = CLICK_RANKER
 ) -> Ranker:
-    """Bring a checkpoint folder up to ``training.passes``, and return the ranker read from it."""
+    """Bring a checkpoint folder up to ``training.passes`` on these samples, and return the ranker read from it."""
     checkpoints = Checkpoints(samples.sparkSession, checkpoint_path)
     RankerTrainer(samples, "impression_id", design, training, checkpoints).fit()
     return latest_ranker(samples.sparkSession, checkpoint_path)

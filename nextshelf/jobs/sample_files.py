@@ -21,8 +21,8 @@ POINTWISE_SCHEMA = _schema(impression_id=_LONG, label=_LONG, **_VIEWER, item_id=
 LISTWISE_SCHEMA = _schema(
     pv_id=_TEXT, **_VIEWER, click_history=T.ArrayType(_TEXT), item_ids=T.ArrayType(_TEXT), relevances=T.ArrayType(_LONG)
 )
-# Training also reads a ``part`` number, which only the records of a divided page view need to have.
-LIST_PART_SCHEMA = T.StructType([*LISTWISE_SCHEMA, T.StructField("part", _LONG)])
+# Training also reads a ``first_place``, which only the records of a divided page view need to have.
+LIST_PART_SCHEMA = T.StructType([*LISTWISE_SCHEMA, T.StructField("first_place", _LONG)])
 
 
 def page_view_lists(impressions: DataFrame) -> DataFrame:
@@ -40,9 +40,9 @@ def export_listwise(lists: DataFrame, path: str) -> None:
     write_examples(_storable(lists).to(LISTWISE_SCHEMA), path, mode="overwrite")
 
 
-def export_list_parts(page_view_rows: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with one record per part of the ``clicked_page_views``."""
-    parts = samples.gather_lists(page_view_rows, ["pv_id", "part"], samples.LIST_CONTEXT, samples.LIST_ARRAYS)
+def export_list_parts(page_view_rows: DataFrame, path: str, longest_part: int = 2000) -> None:
+    """Replace the folder ``path`` with one record for each of the ``list_parts`` of these distinct rows."""
+    parts = samples.list_parts(page_view_rows, longest_part)
     write_examples(_storable(parts).to(LIST_PART_SCHEMA), path, mode="overwrite")
 
 

@@ -21,7 +21,8 @@ from nextshelf.functions.numeric import LOGIT_BOUND, sigmoid
 from nextshelf.functions.text import code_point_sum
 from nextshelf.metrics.binary import logit_loss
 from nextshelf.models.linear import BIAS, LinearModel, feature_entries, line_terms, logit_of_sums, with_bias
-from nextshelf.models.sharded import DEFAULT_SHARDS, ShardedSamples, Turn, Update
+from nextshelf.models.merging import DEFAULT_MOMENTUM, OuterOptimiser
+from nextshelf.models.sharded import DEFAULT_SHARDS, ShardedSamples, Turn, Update, wave_count
 from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import measure, task_count
 
@@ -31,8 +32,8 @@ logger = logging.getLogger(__name__)
 SIGN_TOLERANCE = 1e-6
 
 _SAMPLE_COLUMNS = ("line_id", "label", "feature_names", "feature_values")
-# After about this many lines with a feature, a shard has moved its weight as far as it wants to.
-_SATURATION = 64
+# The logistic loss bends by at most this much per unit of the logit.
+_MAX_CURVATURE = 0.25
 
 
 def cosine_factors(count: int, scale: float) -> list[Column]:
@@ -94,6 +95,8 @@ class StochasticFit:
     Weights start at zero and factors normal around ``mean``. One shard with a batch of one and
     no shuffling is the textbook algorithm, in ``line_id`` order. ``clip`` bounds every gradient
     of a line, so that one wild value cannot ruin the model; it is off unless set.
+
+    Shards merge their work after at most about ``steps_per_merge`` batches, with outer ``momentum``.
     """
 
     factor_count: int = 0
@@ -106,13 +109,17 @@ class StochasticFit:
     batch_size: int = 16
     shards: int = DEFAULT_SHARDS
     passes_per_merge: int = 1
+    steps_per_merge: int = 4096
+    momentum: float = DEFAULT_MOMENTUM
     shuffle: bool = True
     seed: int = 0
     clip: float | None = None
 
     def __post_init__(self):
-        if self.rate <= 0 or min(self.passes, self.batch_size, self.passes_per_merge) < 1:
-            raise ValueError("the rate, passes and batch size must be positive")
+        if self.rate <= 0 or min(self.passes, self.batch_size, self.passes_per_merge, self.steps_per_merge) < 1:
+            raise ValueError("the rate, passes, steps and batch size must be positive")
+        if self.shards < 1:
+            raise ValueError(f"the shard count must be at least 1, not {self.shards}")
         if self.clip is not None and self.clip <= 0:
             raise ValueError(f"the gradient clip must be positive, not {self.clip}")
         if min(self.l1, self.l2, self.factor_count) < 0:
@@ -120,13 +127,15 @@ class StochasticFit:
 
     def fit(self, samples: DataFrame) -> LinearModel:
         stored = measure(with_bias(samples).select(*_SAMPLE_COLUMNS))
+        steps = stored.rows * self.passes_per_merge / (self.shards * self.batch_size)
         lines = ShardedSamples(
-            stored,
+            stored.frame,
             unit=["line_id"],
             keys=F.col("feature_names"),
-            row_bytes=8 * (1 + self.factor_count),
             shards=self.shards,
+            waves=wave_count(steps, self.steps_per_merge, self.shards),
             seed=self.seed,
+            optimiser=OuterOptimiser(self.momentum),
         )
         is_bias = F.col("key") == BIAS
         draws = [self.mean + self.deviation * normal(f"factor {n}", self.seed, "key") for n in range(self.factor_count)]
@@ -169,7 +178,10 @@ class StochasticFit:
                 np.subtract.at(parameters, used, self.rate * gradient)
                 loss += batch_loss
 
-        progress = np.minimum(np.bincount(features, minlength=len(start)) * len(passes) / _SATURATION, 1.0)
+        # All features of a line mend the same error, so a weight gets there sooner the more company it has.
+        sizes = np.maximum(np.abs(values), SIGN_TOLERANCE)
+        curvatures = _MAX_CURVATURE * sizes * np.repeat(np.add.reduceat(sizes, firsts[:-1]), lengths) + self.l2
+        progress = np.minimum(np.bincount(features, curvatures, len(start)) * self.rate * len(passes), 1.0)
         return Update(arrow.from_matrix(parameters - start), progress, loss, lines.num_rows * len(passes))
 
     def _gradient(

@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from numpy.typing import ArrayLike
 
 from nextshelf.functions import arrow
+from nextshelf.functions.draws import RowDraws
+
+Draws = RowDraws | np.random.Generator
 
 # How many vectors each kind of attention shows its network: h, h - c, c, h * c and, if raw, h + c.
 ATTENTION_INPUTS = {"raw": 5, "softmax": 4}
@@ -24,7 +26,7 @@ def _affine(inputs: np.ndarray, layer: np.ndarray) -> np.ndarray:
 
 
 def perceptron(
-    layers: Sequence[np.ndarray], inputs: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
+    layers: Sequence[np.ndarray], inputs: np.ndarray, dropout: float = 0.0, random: Draws | None = None
 ) -> tuple[np.ndarray, Callable]:
     """One number per row, with ReLU and dropout after every layer but the last."""
     activations, gates = [inputs], []
@@ -44,16 +46,11 @@ def perceptron(
     return _affine(activations[-1], layers[-1])[:, 0], backward
 
 
-def log_softmax(scores: np.ndarray, owner: np.ndarray, groups: int, outside: ArrayLike = -np.inf) -> np.ndarray:
-    """``outside`` is, per group, the log-sum-exp of scores that belong to it but are not given."""
-    peaks = np.full(groups, outside, np.float64)
+def log_softmax(scores: np.ndarray, owner: np.ndarray, groups: int) -> np.ndarray:
+    peaks = np.full(groups, -np.inf)
     np.maximum.at(peaks, owner, scores)
     shifted = scores - peaks[owner]
-    return shifted - np.log((np.bincount(owner, np.exp(shifted), groups) + _exp_gap(outside, peaks))[owner])
-
-
-def _exp_gap(low: ArrayLike, high: np.ndarray) -> np.ndarray:
-    return np.exp(low - np.where(np.isfinite(high), high, 0.0))
+    return shifted - np.log(np.bincount(owner, np.exp(shifted), groups)[owner])
 
 
 def attend(
@@ -96,19 +93,13 @@ def pointwise_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.nd
     return losses.mean(), (0.5 + 0.5 * np.tanh(logits / 2) - clicked) / len(logits)
 
 
-def listwise_loss(
-    logits: np.ndarray,
-    labels: np.ndarray,
-    owner: np.ndarray,
-    lists: int,
-    other_logits: ArrayLike = -np.inf,
-    other_labels: ArrayLike = -np.inf,
-) -> tuple[float, np.ndarray]:
-    """The mean cross-entropy between each list's softmax of labels and of logits (Cao et al. 2007).
+def listwise_loss(logits: np.ndarray, labels: np.ndarray, owner: np.ndarray, lists: int) -> tuple[float, np.ndarray]:
+    """The mean cross-entropy between each list's softmax of labels and of logits (Cao et al. 2007)."""
+    loss, gradient = cross_entropy(log_softmax(logits, owner, lists), log_softmax(labels, owner, lists))
+    return loss / lists, gradient / lists
 
-    For a part of a list, give the log-sum-exp of the other parts' logits and labels. The losses
-    and gradients of the parts then add up to those of the whole list.
-    """
-    targets = np.exp(log_softmax(labels, owner, lists, other_labels))
-    predicted = log_softmax(logits, owner, lists, other_logits)
-    return -(targets * predicted).sum() / lists, (np.exp(predicted) - targets) / lists
+
+def cross_entropy(log_predicted: np.ndarray, log_targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """What these entries add to their lists' losses, and the gradient of those whole losses at their logits."""
+    targets = np.exp(log_targets)
+    return -(targets * log_predicted).sum(), np.exp(log_predicted) - targets

@@ -1,17 +1,18 @@
 """Data-parallel stochastic training in which neither the samples nor the model sit in one place.
 
-Parameters are a table of ``key`` and ``values``. Samples are dealt into shards, and a pass is
-cut into as many waves as it takes for one shard's part of a wave to fit in a task. In a wave,
-each shard is joined to the parameter rows that its samples refer to, trains on them locally
-and reports its changes. Spark merges the changes by key and stores just those rows, each marked
-with the next wave that needs it, so a wave costs what it touches and a lost executor at most one
-wave. The whole table is rewritten only after a stretch of waves.
-
-The model depends on the numbers of shards and waves, but not on the cluster that runs them.
+Parameters are a table of ``key`` and ``values``. Samples are dealt into shards, and a pass is cut
+into waves of a stated number of optimiser steps per shard. In a wave, each shard is joined to the
+parameter rows that its samples refer to, trains on them locally and reports its changes. The outer
+optimiser merges the changes by key. Where a wave touches a small part of the model, just those rows
+are stored, each marked with the next wave that needs it, and the whole table is rewritten only
+after a stretch of waves. A lost executor costs at most one wave.
+
+The model follows from the samples and the settings. Cores and memory limits only shape the plan.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,16 +22,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from nextshelf.functions.columns import collect_sorted
 from nextshelf.functions.draws import uniform_below
+from nextshelf.models.merging import OuterOptimiser
 from nextshelf.operators.blocks import BLOCK, by_block
 from nextshelf.operators.samples import shard_of
-from nextshelf.runtime import TASK_BYTES, Measured, measure, scratch_folder
+from nextshelf.runtime import Measured, measure, scratch_folder, task_count, task_slots
 
-# The tasks that train side by side. Raise it with the data, up to about the cluster's cores.
+# The shards that train side by side. Raise it with the data, up to about the cluster's cores.
 DEFAULT_SHARDS = 8
 WAVES_PER_STRETCH = 16
+# Up to this many waves, each picks its rows out of a whole table instead of reading a folder of its own.
+_FEW_WAVES = 4
+
+
+def wave_count(steps: float, steps_per_merge: int, shards: int) -> int:
+    """Into how many waves a shard's ``steps`` are cut.
+
+    The more shards, the fewer steps each has, and the more of the learning falls to the outer
+    optimiser. It therefore gets at least two merges above 16 shards, and four from about 150.
+    """
+    return max(math.ceil(steps / steps_per_merge), math.ceil(math.sqrt(shards) / 4))
 
 
 @dataclass(frozen=True)
@@ -51,63 +65,98 @@ class Turn:
 
 @dataclass(frozen=True)
 class Update:
-    """What a shard learned: for each row it was given, the ``change`` and its ``progress``.
-
-    Progress runs from 0, untouched, to 1, moved all the way to where this shard wants it. The
-    changes of a row are added up and divided by their total progress, if that exceeds 1. Rows
-    that every shard trained thoroughly are thus averaged, while the few small steps of a rare
-    row add up as they would on one machine. Plain averaging would slow those rows down by the
-    number of shards.
-    """
+    """What a shard learned: for each row it was given, the ``change``, its ``progress`` and any count to ``tally``."""
 
     change: pa.ListArray
     progress: np.ndarray
     loss: float
     examples: float
+    tally: np.ndarray | int = 0
+
+    def changed_rows(self, rows: pa.Table) -> pa.Table:
+        """The rows that made progress. The first row always stays, and also carries the loss."""
+        is_first = np.arange(rows.num_rows) == 0
+        changes = {"key": rows["key"], "values": self.change, BLOCK: rows[BLOCK], "progress": self.progress}
+        report = {"loss": is_first * float(self.loss), "examples": is_first * float(self.examples)}
+        tally = np.zeros(rows.num_rows, np.int64) + self.tally
+        return pa.table(changes | report | {"tally": tally}).filter(is_first | (self.progress > 0) | (tally > 0))
 
 
 Learner = Callable[[pa.Table, pa.Table, Turn], Update]
 
 
+@dataclass(frozen=True)
+class Wave:
+    """The ``samples`` of one wave and a copy of the ``rows`` for every shard that needs them, both by shard."""
+
+    number: int
+    waves: int
+    tasks: int
+    samples: DataFrame
+    rows: DataFrame
+
+    def apply(self, function: Callable[[pa.Table, pa.Table, Turn], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` once for every shard that has samples. A task takes its shards one after another."""
+        number, waves, nothing = self.number, self.waves, to_arrow_schema(T.StructType.fromDDL(schema)).empty_table()
+
+        def call(samples: pa.Table, rows: pa.Table) -> pa.Table:
+            return function(samples, rows, Turn(samples[BLOCK][0].as_py(), number, waves)) if len(samples) else nothing
+
+        return by_block(self.samples, self.tasks).cogroup(by_block(self.rows, self.tasks)).applyInArrow(call, schema)
+
+    @property
+    def change_schema(self) -> str:
+        types = dict(self.rows.dtypes)
+        report = "progress double, loss double, examples double, tally long"
+        return f"key {types['key']}, values {types['values']}, {BLOCK} int, {report}"
+
+    def changes(self, learner: Learner) -> DataFrame:
+        return self.apply(lambda samples, rows, turn: learner(samples, rows, turn).changed_rows(rows), self.change_schema)
+
+
 class ShardedSamples:
     """Samples laid out once for any number of passes.
 
-    Rows that agree in ``unit`` stay in one shard. ``keys`` is the array of parameter keys that
-    a sample needs, and ``row_bytes`` the most that one parameter row takes. ``implied`` is the
-    array of all keys that a ``key`` stands for, and every shard gets the ``shared`` keys.
-    Unless given, ``waves`` is the least number found to keep a task within ``TASK_BYTES``.
+    Rows that agree in ``unit`` stay in one shard and wave. ``keys`` is the array of parameter keys
+    that a sample needs. ``implied`` is the array of all keys that a ``key`` stands for, and every
+    shard gets the ``shared`` keys.
     """
 
     def __init__(
         self,
-        samples: Measured,
+        samples: DataFrame,
         *,
         unit: Sequence[str],
         keys: Column,
-        row_bytes: int,
         shards: int,
+        waves: int,
         seed: int,
+        optimiser: OuterOptimiser = OuterOptimiser(),
         shared: Sequence[str] = (),
         implied: Column | None = None,
-        waves: int | None = None,
     ):
-        capacity = shards * TASK_BYTES.of(samples.frame.sparkSession)
-        sharded = samples.frame.withColumn(BLOCK, shard_of(shards, seed, *unit))
-        self.shards, self.waves = shards, waves or max(1, math.ceil(samples.bytes / capacity))
-        while True:
-            placed = sharded.withColumn("wave", uniform_below(self.waves, "wave", seed, *unit))
-            readers = measure(_readers(placed, keys, shared, implied), fetched=F.sum(F.size("readers")))
-            # Smaller waves need fewer distinct rows each, but by how much only counting can tell.
-            needed = min(samples.rows, math.ceil((readers.stats["fetched"] or 0) * row_bytes / capacity))
-            if waves or needed <= self.waves:
-                break
-            self.waves = max(needed, 2 * self.waves)
-        self._samples = self._by_wave(placed)
+        self.shards, self.waves, self._optimiser = shards, waves, optimiser
+        seats = {BLOCK: shard_of(shards, seed, *unit), "wave": uniform_below(waves, "wave", seed, *unit)}
+        self._samples = self._by_wave(samples.withColumns(seats))
+        self._route(_needs(self._samples, keys, shared, implied))
+
+    def also_needing(self, needs: DataFrame) -> ShardedSamples:
+        """The same layout, in which each ``wave`` and shard of ``needs`` is also sent the row of that ``key``."""
+        wider = copy.copy(self)
+        wider._route(self._readers.select("wave", F.explode("readers").alias(BLOCK), "key").unionByName(needs))
+        return wider
+
+    def _route(self, needs: DataFrame) -> None:
+        """Note, for each wave and key, the shards that read the row."""
+        readers = needs.groupBy("wave", "key").agg(F.collect_set(BLOCK).alias("readers"))
+        readers = measure(readers, fetched=F.sum(F.size("readers")))
         self._readers = readers.frame if self.waves == 1 else self._by_wave(_with_adjacent_waves(readers.frame))
         self._join_hint = "broadcast" if readers.fits_broadcast else "merge"
+        self._rows_per_wave = readers.rows / self.waves
+        self._copies_per_wave = (readers.stats["fetched"] or 0) / self.waves
 
     def _by_wave(self, df: DataFrame) -> DataFrame:
-        if self.waves == 1:
+        if self.waves <= _FEW_WAVES:
             return df
         path = f"{scratch_folder(df.sparkSession, 'waves')}/table"
         df.hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
@@ -125,35 +174,39 @@ class ShardedSamples:
         learner: Learner,
         first_wave: int = 0,
         on_pause: Callable[[Measured, int], None] | None = None,
-        beside: DataFrame | None = None,
+        run: Callable[[Wave, Learner], DataFrame] = Wave.changes,
     ) -> tuple[Measured, float]:
         """The parameters after every sample has had its turn, and the mean loss along the way.
 
         Between two stretches, ``on_pause`` gets the parameters and the ``first_wave`` to go on from.
-        ``beside`` has further columns for some samples, and is joined on those that it shares with them.
+        ``run`` gives the changes of a wave, for learners that need more than one task per shard.
         """
-        samples, reports = self._samples, []
-        if beside is not None:
-            samples = samples.join(beside, [name for name in beside.columns if name in samples.columns], "left")
+        spark, row_bytes, reports = parameters.frame.sparkSession, parameters.row_bytes, []
+
+        def train_wave(rows: DataFrame, row_count: float, number: int) -> Measured:
+            blocks = task_count(spark, (row_count + self._copies_per_wave) * row_bytes, worthwhile_bytes=2**22)
+            merged = self._optimiser.merge(rows, run(self._wave(rows, number), learner), blocks)
+            if not math.isfinite(merged.stats["loss"] or 0.0):
+                raise ArithmeticError("training diverged; lower the learning rate, or scale or clip the inputs")
+            reports.append(merged.stats)
+            return merged
+
         for start in range(first_wave, self.waves, WAVES_PER_STRETCH):
             stretch = range(start, min(start + WAVES_PER_STRETCH, self.waves))
-            parameters, merged = self._train_stretch(parameters.frame, samples, learner, stretch)
-            reports += [wave.stats for wave in merged]
-            if not math.isfinite(sum(report["loss"] or 0.0 for report in reports)):
-                raise ArithmeticError("training diverged; lower the learning rate, or scale or clip the inputs")
+            if len(stretch) > 1 and 2 * self._rows_per_wave < parameters.rows:
+                parameters = self._train_routed(self._optimiser.prepared(parameters.frame), stretch, train_wave)
+            else:
+                for number in stretch:
+                    parameters = train_wave(self._optimiser.prepared(parameters.frame), parameters.rows, number)
             if on_pause and stretch.stop < self.waves:
                 on_pause(parameters, stretch.stop)
         loss, examples = (sum(report[name] or 0.0 for report in reports) for name in ("loss", "examples"))
         return parameters, loss / max(examples, 1.0)
 
-    def _train_stretch(
-        self, parameters: DataFrame, samples: DataFrame, learner: Learner, stretch: range
-    ) -> tuple[Measured, list[Measured]]:
-        """The whole table after these waves, and the rows that each of them wrote."""
-        if len(stretch) == 1:
-            whole = _merge(parameters, self._changes(parameters, samples, learner, stretch.start))
-            return whole, [whole]
-
+    def _train_routed(
+        self, parameters: DataFrame, stretch: range, train_wave: Callable[[DataFrame, float, int], Measured]
+    ) -> Measured:
+        """The whole table after these waves, each of which reads and writes only its own rows."""
         wave, due = F.col("wave"), F.col("next_wave")
         is_first_use = wave.between(stretch[0], stretch[-1]) & (F.col("previous_wave") < stretch.start)
         needed = self._readers.where(is_first_use).select("key", wave.alias("next_wave")).hint(self._join_hint)
@@ -163,69 +216,25 @@ class ShardedSamples:
             return reduce(DataFrame.unionByName, (part.frame for part in written)).where(condition).drop("next_wave")
 
         for number in stretch:
-            rows, onward = rows_that(due == number), self._readers.where(wave == number).select("key", "next_wave")
-            routed = rows.join(onward.hint(self._join_hint), "key")
-            written.append(_merge(routed, self._changes(rows, samples, learner, number)))
+            onward = self._readers.where(wave == number).select("key", "next_wave").hint(self._join_hint)
+            written.append(train_wave(rows_that(due == number).join(onward, "key"), self._rows_per_wave, number))
         untouched = parameters.join(needed, "key", "left_anti")
-        return measure(untouched.unionByName(rows_that(~due.between(stretch[0], stretch[-1])))), written[1:]
-
-    def _changes(self, parameters: DataFrame, samples: DataFrame, learner: Learner, wave: int) -> DataFrame:
-        in_wave = F.col("wave") == wave
-        wanted = parameters.join(self._readers.where(in_wave).hint(self._join_hint), "key")
-        rows = by_block(wanted.select(F.explode("readers").alias(BLOCK), "key", "values"), self.shards)
-        samples = by_block(samples.where(in_wave), self.shards)
-        waves, types = self.waves, dict(parameters.dtypes)
-        schema = f"key {types['key']}, values {types['values']}, {BLOCK} int, "
-        schema += "progress double, loss double, examples double"
-        return samples.cogroup(rows).applyInArrow(
-            lambda own_samples, own_rows: _run_learner(learner, own_samples, own_rows, wave, waves), schema
-        )
-
-
-def _run_learner(learner: Learner, samples: pa.Table, rows: pa.Table, wave: int, waves: int) -> pa.Table:
-    """A shard's changed rows. The first row also carries the shard's loss."""
-    update = learner(samples, rows, Turn(samples[BLOCK][0].as_py(), wave, waves))
-    is_first = np.arange(rows.num_rows) == 0
-    changes = {"key": rows["key"], "values": update.change, BLOCK: rows[BLOCK], "progress": update.progress}
-    report = {"loss": is_first * float(update.loss), "examples": is_first * float(update.examples)}
-    return pa.table(changes | report).filter(is_first | (update.progress > 0))
-
-
-def _merge(parameters: DataFrame, changes: DataFrame) -> Measured:
-    """Apply the changes. A key has at most one from each shard, however many samples use it."""
-    carried = [F.max(name).alias(name) for name in parameters.columns if name not in ("key", "values")]
-    gathered = (
-        parameters.withColumn(BLOCK, F.lit(-1))
-        .unionByName(changes, allowMissingColumns=True)
-        .repartition("key")
-        .groupBy("key")
-        .agg(
-            # Sorted by shard, after the old row, so that the sum does not depend on arrival order.
-            collect_sorted(BLOCK, "values")["values"].alias("parts"),
-            F.greatest(F.sum("progress"), F.lit(1.0)).alias("divisor"),
-            F.sum("loss").alias("loss"),
-            F.sum("examples").alias("examples"),
-            *carried,
-        )
-    )
-    number = parameters.schema["values"].dataType.elementType
-
-    def add(row: Column, change: Column) -> Column:
-        return F.zip_with(row, change, lambda old, step: (old + step / F.col("divisor")).cast(number))
+        return measure(untouched.unionByName(rows_that(~due.between(stretch[0], stretch[-1]))))
 
-    values = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], add)
-    merged = gathered.withColumn("values", values).drop("parts", "divisor")
-    return measure(merged, loss=F.sum("loss"), examples=F.sum("examples")).narrowed(*parameters.columns)
+    def _wave(self, parameters: DataFrame, number: int) -> Wave:
+        in_wave = F.col("wave") == number
+        readers = self._readers.where(in_wave).select("key", "readers").hint(self._join_hint)
+        rows = parameters.join(readers, "key").select(F.explode("readers").alias(BLOCK), "key", "values")
+        tasks = min(self.shards, task_slots(parameters.sparkSession))
+        return Wave(number, self.waves, tasks, self._samples.where(in_wave), rows)
 
 
-def _readers(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Column | None) -> DataFrame:
-    """For each ``wave`` and ``key``, the shards that need the row."""
+def _needs(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Column | None) -> DataFrame:
+    """Every ``wave``, shard and ``key`` that some sample calls for."""
     wanted = F.concat(keys, F.lit(list(shared))) if shared else keys
     needs = placed.select("wave", BLOCK, F.explode(wanted).alias("key"))
     needs = needs.where(F.col("key").isNotNull()).distinct()
-    if implied is not None:
-        needs = needs.withColumn("key", F.explode(implied)).distinct()
-    return needs.groupBy("wave", "key").agg(F.collect_list(BLOCK).alias("readers"))
+    return needs if implied is None else needs.withColumn("key", F.explode(implied)).distinct()
 
 
 def _with_adjacent_waves(readers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.days import epoch_day
 from nextshelf.functions.draws import shuffle_key, uniform, uniform_below
-from nextshelf.operators.skew import Groups, lookup_join
+from nextshelf.operators.skew import Groups, gather, lookup_join
 from nextshelf.runtime import materialize
 
 VIEWER_COLUMNS = ("user_id", "age", "gender", "device")
@@ -73,19 +73,13 @@ def build_lists(rows: DataFrame, shared: Sequence[str] = LIST_CONTEXT) -> DataFr
     return gather_lists(rows, ["pv_id"], shared, LIST_ARRAYS).where(F.array_max("relevances") > 0)
 
 
-def clicked_page_views(impressions: DataFrame, longest_part: int = 2000) -> DataFrame:
-    """The distinct rows of page views with a click, with ``first_shown`` and the row's ``part``.
-
-    The part is 0 unless the page view is far longer than any real page, as when a client reuses
-    one id. Its rows are then dealt into parts of about ``longest_part``, so that they can all be
-    trained on without one record, and one task, having to hold them. The loss still spans them all.
-    """
+def clicked_page_views(impressions: DataFrame) -> DataFrame:
+    """The distinct rows of page views with a click, with the time at which each was ``first_shown``."""
     rows = page_view_rows(impressions).distinct()
     summed = Groups(rows, ["pv_id"], ["impression_id"]).totals(
-        rows, first_shown=F.min("shown_at"), _best=F.max("relevance"), _length=F.count("*")
+        rows, first_shown=F.min("shown_at"), _best=F.max("relevance")
     )
-    part = F.pmod(F.xxhash64("impression_id"), F.ceil(F.col("_length") / longest_part))
-    return summed.where(F.col("_best") > 0).withColumn("part", part).drop("_best", "_length")
+    return summed.where(F.col("_best") > 0).drop("_best")
 
 
 def expand_lists(lists: DataFrame, aligned: Mapping[str, str] = LIST_ARRAYS) -> DataFrame:
@@ -107,6 +101,17 @@ def list_entries(rows: DataFrame) -> DataFrame:
     return summed.where("_best > 0").select("pv_id", "_first.*", F.col("place").cast("int"), *LIST_ARRAYS.values())
 
 
+def list_parts(rows: DataFrame, longest_part: int = 2000) -> DataFrame:
+    """The lists of ``build_lists``, cut into consecutive parts that each name their ``first_place``.
+
+    A client that reuses one id makes a page view far longer than a record should be. Its parts
+    expand to the same entries as the whole list, so where it is cut does not matter to training.
+    """
+    entries = list_entries(rows).withColumn("first_place", F.col("place") - F.col("place") % longest_part)
+    arrays = {name: F.col(source) for name, source in LIST_ARRAYS.items()}
+    return gather(entries, ["pv_id", "first_place"], ["place"], arrays, LIST_CONTEXT)
+
+
 def split_last_day(
     samples: DataFrame, day: str, key: str, train_share: float = 0.7, seed: int = 0, last_day: str | None = None
 ) -> DataFrame:

@@ -140,6 +140,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_slots(spark: SparkSession) -> int:
+    """The tasks that are worth running side by side, also on a cluster that is still growing."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, total_bytes: float, worthwhile_bytes: int = 2**18) -> int:
     """Enough tasks to keep each within ``TASK_BYTES``, and to use every core that has work."""
     busy = min(cores(spark), math.ceil(total_bytes / worthwhile_bytes))

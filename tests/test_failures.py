@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from nextshelf import runtime
 from nextshelf.functions import arrow
 from nextshelf.models.sharded import ShardedSamples, Update
-from nextshelf.session import session_settings
 from nextshelf.sources.examples import read_examples, write_examples
 from tests.compare import tuples_of
 
@@ -45,11 +44,10 @@ def test_a_retried_shard_changes_the_parameters_once(spark):
             arrow.from_matrix(uses.astype(float)), uses[:, 0] / 1000, loss=len(samples), examples=len(samples)
         )
 
-    samples = runtime.measure(spark.range(900).withColumn("item", F.col("id") % 3))
-    with session_settings(spark, {runtime.TASK_BYTES.key: "2000"}):
-        sharded = ShardedSamples(samples, unit=["id"], keys=F.array("item"), row_bytes=8, shards=4, seed=0)
+    samples = spark.range(900).withColumn("item", F.col("id") % 3)
+    sharded = ShardedSamples(samples, unit=["id"], keys=F.array("item"), shards=4, waves=2, seed=0)
     parameters, loss = sharded.train_pass(runtime.measure(sharded.keys.withColumn("values", F.lit([0.0]))), count_uses)
-    assert sharded.waves == 2 and loss == 1
+    assert loss == 1
     assert tuples_of(parameters.frame) == [(0, [300]), (1, [300]), (2, [300])]
 
 

@@ -8,8 +8,6 @@ from nextshelf.jobs.linear import run_factorization_machine
 from nextshelf.models.linear import BIAS, LinearModel
 from nextshelf.models.linear_training import StochasticFit
 from nextshelf.plans import linear
-from nextshelf.runtime import TASK_BYTES
-from nextshelf.session import session_settings
 from nextshelf.sources.sparse_lines import read_lines, usable_samples
 from tests.brute_force import keyed
 from tests.compare import auc, rows_of, run_sql, tuples_of
@@ -82,8 +80,7 @@ def test_only_factors_can_learn_an_interaction(spark):
     clicked = [(u + i) % 2 for u, i in pairs]
 
     def quality(factor_count):
-        with session_settings(spark, {TASK_BYTES.key: "40000"}):
-            model = StochasticFit(factor_count, rate=0.1, passes=2, shards=3).fit(samples)
+        model = StochasticFit(factor_count, rate=0.1, passes=2, shards=3, steps_per_merge=21).fit(samples)
         return auc([row[2] for row in tuples_of(model.predict(samples))], clicked)
 
     assert quality(0) < 0.65 and quality(4) > 0.99

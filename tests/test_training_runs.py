@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from nextshelf import runtime
 from nextshelf.functions import arrow
 from nextshelf.jobs import rankers, sample_files
-from nextshelf.models import network, sharded
+from nextshelf.models import sharded
 from nextshelf.models.linear_training import StochasticFit, fit_full_batch
+from nextshelf.models.long_lists import LIST_ROWS
+from nextshelf.models.merging import OuterOptimiser
 from nextshelf.models.ranker import Ranker
-from nextshelf.models.ranker_training import RankerTrainer, Training, other_parts
+from nextshelf.models.ranker_training import RankerTrainer, Training
 from nextshelf.session import session_settings
 from nextshelf.sources.model_store import Checkpoints, Exports, InvalidModel
 from tests.compare import tuples_of
+from tests.conftest import TIGHT_LIMITS
 
 DESIGN = rankers.CLICK_RANKER
 ONE_PASS = Training(passes=1, shards=2)
@@ -44,17 +48,87 @@ def lines(spark, *rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_a_long_list_has_the_same_loss_and_gradient_in_parts_as_whole(spark):
-    entries = clicks(spark, 6000, every=6000).selectExpr(
-        "*", "'page' as list_id", "impression_id div 2000 as unit", "impression_id % 2000 as place"
+def assert_same_model(one, other):
+    assert [key for key, _ in values_of(one)] == [key for key, _ in values_of(other)]
+    np.testing.assert_allclose(*(np.concatenate([row for _, row in values_of(side)]) for side in (one, other)), atol=1e-5)
+
+
+@pytest.mark.parametrize(
+    "list_of_row, training",
+    [
+        ("0", Training(passes=2, listwise=True)),
+        (
+            "if(impression_id < 4500, impression_id % 3, impression_id div 10)",
+            Training(passes=2, batch_size=40, listwise=True, shards=2, passes_per_merge=2),
+        ),
+    ],
+    ids=["alone", "among short lists"],
+)
+def test_long_lists_train_to_the_same_model_whole_or_split(spark, list_of_row, training):
+    entries = clicks(spark, 6000, every=7).withColumn("page", F.expr(list_of_row))
+    entries = entries.withColumns(
+        {
+            "place": F.expr("row_number() over (partition by page order by impression_id) - 1"),
+            "user_id": F.expr("string(page * 50 + impression_id % 50)"),
+        }
+    ).checkpoint()
+
+    def trained(list_rows):
+        with session_settings(spark, {LIST_ROWS.key: str(list_rows)}):
+            return RankerTrainer(entries, "page", DESIGN, training).fit()
+
+    assert_same_model(trained(6000), trained(500))
+
+
+def test_the_records_of_a_page_view_read_the_same_however_it_is_cut(spark, tmp_path):
+    shown = {"pv_id": F.lit("page"), "pos": F.expr("int(impression_id % 7)"), "relevance": F.col("label")}
+    entries = []
+    for longest_part in (1000, 64):
+        sample_files.export_list_parts(clicks(spark, 300).withColumns(shown), f"{tmp_path}/{longest_part}", longest_part)
+        entries.append(tuples_of(rankers.read_list_entries(spark, f"{tmp_path}/{longest_part}")))
+    assert len(entries[0]) == 300 and entries[0] == entries[1]
+
+
+def test_memory_limits_change_no_model(spark):
+    samples, training = clicks(spark, 900), replace(ONE_PASS, steps_per_merge=3)
+    sparse = samples.selectExpr(
+        "impression_id line_id", "double(label) label", "array(user_id) feature_names", "array(1d) feature_values"
     )
-    ranker = RankerTrainer(entries, "unit", DESIGN, replace(ONE_PASS, listwise=True), list_id="list_id").fit()
-    _, units, labels, logits = np.array(tuples_of(ranker.logits(entries, "impression_id", "unit", "label"))).T
-    _, *others = np.array(tuples_of(other_parts(ranker, entries.select("*", *DESIGN.inputs())))).T
-    whole_loss, whole_gradient = network.listwise_loss(logits, labels, np.zeros(6000, int), 1)
-    loss, gradient = network.listwise_loss(logits, labels, units.astype(int), 3, *others)
-    assert 3 * loss == pytest.approx(whole_loss)
-    np.testing.assert_allclose(3 * gradient, whole_gradient, atol=1e-12)
+
+    def models():
+        machine = StochasticFit(2, shards=2, steps_per_merge=10).fit(sparse)
+        return values_of(RankerTrainer(samples, "impression_id", DESIGN, training).fit()), tuples_of(machine.table.frame)
+
+    with session_settings(spark, TIGHT_LIMITS | {runtime.TASK_BYTES.key: "5000"}):
+        cramped = models()
+    assert cramped == models()
+
+
+def test_momentum_gives_back_what_averaging_drops_until_a_change_turns(spark):
+    def learner(*change):
+        def learn(samples, rows, turn):
+            progress = np.where(arrow.numbers(rows["key"]) == 0, 1.0, 0.1)
+            return sharded.Update(arrow.from_matrix(np.tile(change, (len(rows), 1))), progress, 0.0, len(samples))
+
+        return learn
+
+    keys, optimiser = F.lit([0, 1]), OuterOptimiser(0.8)
+    layout = sharded.ShardedSamples(spark.range(99), unit=["id"], keys=keys, shards=4, waves=1, seed=0, optimiser=optimiser)
+    model = runtime.measure(layout.keys.withColumn("values", F.lit([0.0, 0.0])))
+    for change in ((1.0, 1.0), (1.0, -1.0)):
+        model, _ = layout.train_pass(model, learner(*change))
+    (_, common, velocity), (_, rare, no_velocity) = tuples_of(model.frame)
+    assert common == pytest.approx([2.6, 0]) and velocity == pytest.approx([1.6, -1])
+    assert (rare, no_velocity) == ([8, 0], [])
+
+
+def test_changed_samples_are_trained_on_although_their_checkpoint_is_complete(spark, tmp_path):
+    samples = clicks(spark, 200)
+    first, again, flipped = (
+        values_of(rankers.train_to_checkpoint(given, str(tmp_path), ONE_PASS))
+        for given in (samples, samples.repartition(3), samples.withColumn("label", 1 - F.col("label")))
+    )
+    assert first == again != flipped
 
 
 def test_a_wave_writes_only_the_rows_that_it_touches(spark, monkeypatch):
@@ -66,8 +140,13 @@ def test_a_wave_writes_only_the_rows_that_it_touches(spark, monkeypatch):
         written.append((stored := runtime.measure(df, **aggregates)).rows)
         return stored
 
-    samples, written = runtime.measure(spark.range(60).withColumn("item", F.col("id") % 20)), []
-    waves = sharded.ShardedSamples(samples, unit=["id"], keys=F.array("item"), row_bytes=8, shards=2, seed=0, waves=4)
+    def merge(*arguments):
+        written.append((merged := OuterOptimiser().merge(*arguments)).rows)
+        return merged
+
+    samples, written = spark.range(60).withColumn("item", F.col("id") % 20), []
+    layout = {"shards": 2, "waves": 4, "seed": 0, "optimiser": SimpleNamespace(prepared=lambda rows: rows, merge=merge)}
+    waves = sharded.ShardedSamples(samples, unit=["id"], keys=F.array("item"), **layout)
     monkeypatch.setattr(sharded, "measure", measure)
     model = runtime.measure(spark.range(5000).select(F.col("id").alias("key"), F.lit([0.0]).alias("values")))
     trained, _ = waves.train_pass(model, count_uses)
@@ -83,10 +162,10 @@ def test_a_run_stopped_within_a_pass_resumes_in_its_own_layout(spark, tmp_path,
 
     samples = clicks(spark, 600)
     monkeypatch.setattr(sharded, "WAVES_PER_STRETCH", 2)
-    with session_settings(spark, {runtime.TASK_BYTES.key: "20000"}):
-        unbroken = RankerTrainer(samples, "impression_id", DESIGN, ONE_PASS).fit()
-        with pytest.raises(KeyboardInterrupt):
-            RankerTrainer(samples, "impression_id", DESIGN, ONE_PASS, Interrupted(spark, str(tmp_path))).fit()
+    in_waves = replace(ONE_PASS, steps_per_merge=1)
+    unbroken = RankerTrainer(samples, "impression_id", DESIGN, in_waves).fit()
+    with pytest.raises(KeyboardInterrupt):
+        RankerTrainer(samples, "impression_id", DESIGN, in_waves, Interrupted(spark, str(tmp_path))).fit()
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     checkpoints = Checkpoints(spark, str(tmp_path))
     resumed = RankerTrainer(samples.repartition(5), "impression_id", DESIGN, replace(ONE_PASS, shards=5), checkpoints)
