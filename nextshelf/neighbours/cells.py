@@ -1,8 +1,8 @@
 """The common core of exact and hashed search: compare sources and pool items that share a cell.
 
-Spark decides what meets what by giving rows a ``cell``: a tile of the grid for exact search, a
-hash bucket for approximate search. A task multiplies the vectors of its cells and emits one
-short list per source and cell, so no pair is shuffled unless it could be among the nearest.
+Spark decides what meets what by giving rows a ``cell``: a tile of the grid or a tier of a posting
+list for exact search, a hash bucket for approximate search. A task multiplies the vectors of its cells
+and emits one short list per source and cell, so no pair is shuffled unless it could be among the nearest.
 
 Both sides travel as one table of *members*, flagged ``is_source`` and ``in_pool``, so a vector
 that plays both roles in a cell is shuffled once.
@@ -11,6 +11,7 @@ that plays both roles in a cell is shuffled once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.functions import arrow
+from nextshelf.functions.draws import mixed
 from nextshelf.functions.vectors import is_nonzero
 from nextshelf.neighbours.distances import Metric
 from nextshelf.neighbours.matrices import as_matrix
 from nextshelf.operators.blocks import BLOCK, block_of, by_block
+from nextshelf.operators.skew import lookup_join
 from nextshelf.operators.top import first_n
-from nextshelf.runtime import GROUP_ROWS, TASK_BYTES, Measured, task_count
+from nextshelf.runtime import GROUP_ROWS, TASK_BYTES, Measured, measure, task_count
 
 # What one candidate takes in a task while lists are built or merged.
 CANDIDATE_BYTES = 32
@@ -100,19 +103,53 @@ def in_tiles(members: DataFrame, source_parts: Column, pool_parts: Column) -> Da
     return members.withColumn("tile", F.explode(F.array_union(across, down))).withColumns(roles)
 
 
+def split_large_cells(members: DataFrame, source_rows: int, pool_rows: int) -> DataFrame:
+    """Cut each cell with more than these rows on either side into tiles that are cells of their own."""
+    parts = members.groupBy("cell").agg(
+        F.ceil(F.count_if("is_source") / source_rows).alias("source_parts"),
+        F.ceil(F.count_if("in_pool") / pool_rows).alias("pool_parts"),
+    )
+    large = measure(parts.where("source_parts > 1 or pool_parts > 1"))
+    if large.rows == 0:
+        return members
+    sized = lookup_join(members, large, ["cell"], "left", row_key=["id"])
+    tiled = in_tiles(sized, F.greatest("source_parts", F.lit(1)), F.greatest("pool_parts", F.lit(1)))
+    return tiled.withColumn("cell", F.xxhash64("cell", "tile"))
+
+
+def cell_rows(vectors: Measured, extra_bytes: int = 0) -> int:
+    """``tile_rows`` where several cells share a task, so that each must stay well below its capacity."""
+    return max(1, tile_rows(vectors, extra_bytes) // 4)
+
+
+def search_in_blocks(members: Measured, k: int, metric: Metric) -> DataFrame:
+    """``search_cells`` for cells of any size, dealt out by their hash."""
+    list_bytes = k * CANDIDATE_BYTES
+    rows, sizes = members.frame, (cell_rows(members, list_bytes), cell_rows(members))
+    if members.rows > min(sizes):
+        rows = split_large_cells(rows, *sizes)
+    blocks = task_count(rows.sparkSession, members.bytes + members.rows * list_bytes)
+    return search_cells(rows.withColumn(BLOCK, block_of(blocks, "cell")), blocks, k, metric)
+
+
 def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric) -> DataFrame:
     """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other pool items of its cell.
 
-    Where sources have a ``reach``, candidates beyond it are left out.
+    Where sources have a ``reach``, candidates beyond it are left out. Where members have an array of
+    ``group_keys``, only those that agree in two of them are compared.
     """
-    columns = (BLOCK, "cell", "id", "vector", "reach", "is_source", "in_pool")
+    columns = (BLOCK, "cell", "id", "vector", "reach", "group_keys", "is_source", "in_pool")
     id_type = members.schema["id"].dataType.simpleString()
+    search = _probe_block if "group_keys" in members.columns else _search_block
     return by_block(members.select(*filter(members.columns.count, columns)), blocks).applyInArrow(
-        lambda block: _search_block(block.filter(block["is_source"]), block.filter(block["in_pool"]), k, metric),
-        f"id {id_type}, candidates array<{id_type}>, distances array<double>",
+        lambda block: search(block, k, metric), f"id {id_type}, candidates array<{id_type}>, distances array<double>"
     )
 
 
+def as_lists(pairs: DataFrame) -> DataFrame:
+    return pairs.select("id", F.array("candidate_id"), F.array("distance"))
+
+
 def as_pairs(lists: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(F.col("candidates").alias("candidate_id"), F.col("distances").alias("distance"))
     return lists.select("id", F.inline(pairs))
@@ -125,8 +162,30 @@ def merge_lists(lists: DataFrame, k: int, most_candidates: int) -> DataFrame:
     return by_source.applyInArrow(lambda block: _merge_block(block, k), as_pairs(lists).schema)
 
 
-def _search_block(sources: pa.Table, pool: pa.Table, k: int, metric: Metric) -> pa.Table:
-    sources, pool = _with_company(sources, pool)
+def _probe_block(members: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Search once for every two groups, and send on only one list per source."""
+    cell = arrow.numbers(members["cell"]).view(np.uint64)
+    keys = arrow.numbers(arrow.unnest(members["group_keys"])[1]).view(np.uint64).reshape(len(cell), -1)
+    lists = []
+    for one, other in combinations(keys.T, 2):
+        _, probe, sizes = np.unique(mixed(mixed(cell + one) + other), return_inverse=True, return_counts=True)
+        probed = members.drop_columns(["cell", "group_keys"]).append_column("cell", pa.array(probe))
+        lists.append(_search_block(probed.filter(sizes[probe] > 1), k, metric))
+        if sum(found.nbytes for found in lists) > len(cell) * k * CANDIDATE_BYTES:
+            lists = [_merged_lists(lists, k)]
+    return _merged_lists(lists, k)
+
+
+def _merged_lists(lists: list[pa.Table], k: int) -> pa.Table:
+    pairs = _merge_block(pa.concat_tables(lists), k)
+    runs = pc.run_end_encode(arrow.whole(pairs["id"]))
+    lengths = np.diff(arrow.numbers(runs.run_ends), prepend=0)
+    candidates, distances = (arrow.nest(lengths, arrow.whole(pairs[name])) for name in ("candidate_id", "distance"))
+    return pa.table({"id": runs.values, "candidates": candidates, "distances": distances})
+
+
+def _search_block(members: pa.Table, k: int, metric: Metric) -> pa.Table:
+    sources, pool = _with_company(members.filter(members["is_source"]), members.filter(members["in_pool"]))
     source_cells, pool_cells = arrow.numbers(sources["cell"]), arrow.numbers(pool["cell"])
     source_ids, pool_ids = (arrow.positions(side["id"], pool["id"]) for side in (sources, pool))
     left, right = (metric.prepare(as_matrix(side["vector"])) for side in (sources, pool))

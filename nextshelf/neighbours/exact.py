@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from nextshelf.functions.columns import array_literal
 from nextshelf.functions.numeric import rounded
 from nextshelf.functions.vectors import DISTANCES, Distance, align, sparse_vector
-from nextshelf.neighbours import cells
+from nextshelf.neighbours import cells, inverted
 from nextshelf.neighbours.distances import Metric, metric_named
 from nextshelf.operators.blocks import BLOCK
 from nextshelf.operators.skew import lookup_join
 from nextshelf.operators.top import leaderboard
-from nextshelf.runtime import materialize, measure, task_count
+from nextshelf.runtime import Measured, materialize, measure, task_count
 
 # The pool parts that are searched first, and the factor by which each further sweep widens the search.
 _FIRST_PARTS = 4
@@ -29,18 +29,25 @@ Query = Sequence[float] | Mapping[int, float]
 def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | Metric = "cosine") -> DataFrame:
     """``id``, ``candidate_id`` and ``distance`` of each source's ``k`` nearest other pool items.
 
-    Without a pool, the sources are searched among themselves. Both sides are cut into parts of
-    bounded size and every pair of parts is one task's matrix product, so nothing is broadcast
-    and memory stays flat. A large pool is searched in widening sweeps that emit only candidates
-    within a source's ``k``-th distance so far, so their number grows with the pool's logarithm.
-    The arithmetic is still sources times pool: where that is too much, use ``lsh_knn_join``.
+    Without a pool, the sources are searched among themselves. Sparse vectors go through an
+    ``inverted`` index. For dense ones the arithmetic is sources times pool: where that is too much,
+    use ``lsh_knn_join``.
     """
     require_neighbours(k)
     metric = metric_named(metric)
     sources = measure(cells.searchable(sources, metric))
     candidates = sources.frame if pool is None else cells.searchable(pool, metric)
     pool = measure(cells.without_spare_copies(candidates, k, metric))
+    search = inverted.indexed_knn_join if inverted.can_index(pool.frame, metric) else _tiled_knn_join
+    return search(sources, pool, k, metric)
 
+
+def _tiled_knn_join(sources: Measured, pool: Measured, k: int, metric: Metric) -> DataFrame:
+    """Cut both sides into parts of bounded size, and make every pair of parts one task's matrix product.
+
+    A large pool is searched in widening sweeps that emit only candidates within a source's ``k``-th
+    distance so far, so their number grows with the pool's logarithm.
+    """
     list_bytes = k * cells.CANDIDATE_BYTES
     pool_parts = max(1, math.ceil(pool.rows / cells.tile_rows(pool)))
     source_parts = max(
@@ -57,7 +64,7 @@ def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | M
         if pool_parts == 1:
             return cells.as_pairs(lists)
         if best is not None:
-            lists = lists.union(best.select("id", F.array("candidate_id"), F.array("distance")))
+            lists = lists.union(cells.as_lists(best))
         best = cells.merge_lists(lists, k, sources.rows * min(stop, _GROWTH) * k)
         if stop == pool_parts:
             return best

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.jobs.lookalikes import hash_family
-from nextshelf.neighbours.approximate import lsh_knn_query, search_cost
+from nextshelf.neighbours.approximate import search_cost
+from nextshelf.neighbours.bucket_index import BucketIndex
 from nextshelf.neighbours.exact import Query, knn_join, knn_query
 from nextshelf.neighbours.families import MinHash, band_signatures
 from nextshelf.plans import inputs
+from nextshelf.runtime import scratch_folder
 
 
 def _with_features(members: DataFrame) -> DataFrame:
@@ -59,9 +61,11 @@ def nearest_members_approximate(spark: SparkSession, data_dir: str) -> DataFrame
     """Up to 100 members near the first member under each distance, among those sharing a bucket with it."""
     members = inputs.member_vectors(spark, data_dir)
     size = members.count()
-    return _nearest_to_first(
-        members, lambda query, metric: lsh_knn_query(members, query, 100, hash_family(metric, size))
-    )
+
+    def search(query: Query, metric: str) -> DataFrame:
+        return BucketIndex.build(members, hash_family(metric, size), scratch_folder(spark, "index")).nearest(query, 100)
+
+    return _nearest_to_first(members, search)
 
 
 def target_search_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:

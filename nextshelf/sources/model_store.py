@@ -7,7 +7,7 @@ import logging
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,13 +27,19 @@ class InvalidModel(ValueError):
 
 
 def save_model(
-    path: str, kind: str, parameters: DataFrame, details: dict[str, Any], mode: str = "errorifexists"
+    path: str,
+    kind: str,
+    parameters: DataFrame,
+    details: dict[str, Any],
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
 ) -> None:
     """The metadata is written last, and blanked first in an overwrite, so a folder that has it is complete."""
     spark, written = parameters.sparkSession, Observation()
     if mode == "overwrite" and files.exists(spark, f"{path}/metadata.json"):
         files.write_text(spark, f"{path}/metadata.json", "")
-    parameters.observe(written, F.count("*").alias("rows")).write.mode(mode).parquet(f"{path}/parameters")
+    counted = parameters.observe(written, F.count("*").alias("rows"))
+    counted.write.parquet(f"{path}/parameters", mode, list(partition_by) or None)
     header = {"kind": kind, "format_version": FORMAT_VERSION, "rows": written.get["rows"]}
     metadata = header | {"schema": parameters.schema.jsonValue()} | details
     files.write_text(spark, f"{path}/metadata.json", json.dumps(metadata) + "\n")
@@ -48,14 +54,19 @@ def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
         raise InvalidModel(f"the metadata in {path} is incomplete") from error
 
 
-def load_model(spark: SparkSession, path: str, kind: str, **checks: Column) -> tuple[Measured, dict[str, Any]]:
-    """The parameters, measured with the caller's ``checks``, and the metadata."""
+def open_model(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, dict[str, Any]]:
+    """The parameters, of which nothing is read yet, and the metadata."""
     metadata = read_metadata(spark, path)
     if metadata.get("kind") != kind:
         raise InvalidModel(f"{path} holds a model of kind {metadata.get('kind')!r}, not {kind!r}")
     if metadata.get("format_version") != FORMAT_VERSION:
         raise InvalidModel(f"{path} has format version {metadata.get('format_version')}, not {FORMAT_VERSION}")
-    table = spark.read.schema(T.StructType.fromJson(metadata["schema"])).parquet(f"{path}/parameters")
+    return spark.read.schema(T.StructType.fromJson(metadata["schema"])).parquet(f"{path}/parameters"), metadata
+
+
+def load_model(spark: SparkSession, path: str, kind: str, **checks: Column) -> tuple[Measured, dict[str, Any]]:
+    """The parameters, measured with the caller's ``checks``, and the metadata."""
+    table, metadata = open_model(spark, path, kind)
     parameters = measure_stored(table, **checks)
     if parameters.rows != metadata["rows"]:
         raise InvalidModel(f"{path} holds {parameters.rows} rows, but its metadata says {metadata['rows']}")

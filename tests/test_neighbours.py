@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextshelf.jobs.lookalikes import hash_family, run_neighbour_search
+from nextshelf.jobs.lookalikes import hash_family, probed_family, run_neighbour_search
 from nextshelf.neighbours import cells
 from nextshelf.neighbours.approximate import lsh_knn_join, lsh_knn_query
+from nextshelf.neighbours.bucket_index import BucketIndex
 from nextshelf.neighbours.exact import knn_join, knn_query, pair_distances
 from nextshelf.neighbours.families import MinHash, ScalarProjection, SignProjection
 from nextshelf.neighbours.matrices import Dense
+from nextshelf.neighbours.probing import Probing
 from nextshelf.operators.embeddings import similar_to_item
 from nextshelf.sources.bags import AVRO, read_feature_list
 from tests import brute_force
@@ -54,10 +56,76 @@ def assert_nearest(found, vectors, metric, k, allowed=lambda a, b: True):
 
 @pytest.mark.parametrize("metric", DISTANCES)
 @pytest.mark.parametrize("sparse", [False, True])
-def test_tiled_search_equals_brute_force(spark, matrix, tight_limits, metric, sparse):
+def test_exact_search_equals_brute_force(spark, matrix, tight_limits, metric, sparse):
     assert_nearest(knn_join(as_table(spark, matrix, sparse), None, 5, metric), matrix, metric, 5)
 
 
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """The pairs that meet in each call of the search kernel, by cell."""
+    counts, search = [], cells.search_cells
+
+    def counted(members, *settings):
+        sizes = members.groupBy("cell").agg(F.count_if("is_source") * F.count_if("in_pool"))
+        counts.extend(pairs for _, pairs in tuples_of(sizes))
+        return search(members, *settings)
+
+    monkeypatch.setattr(cells, "search_cells", counted)
+    return counts
+
+
+@pytest.mark.parametrize("metric", ["cosine", "jaccard", "l2"])
+def test_the_inverted_index_scores_few_pairs_although_all_share_a_feature(spark, scored_pairs, metric):
+    count, random = 1200, np.random.default_rng(2)
+    vectors = np.zeros((count, 1 + count // 2))
+    vectors[:, 0] = random.uniform(0.1, 0.3, count)
+    vectors[np.arange(count)[:, None], 1 + np.arange(count)[:, None] // 8 * 4 + np.arange(4)] = random.uniform(1, 2, (count, 4))
+    assert_nearest(knn_join(as_table(spark, vectors, sparse=True), None, 5, metric), vectors, metric, 5)
+    assert sum(scored_pairs) < 50 * count
+
+
+@pytest.mark.parametrize("metric", DISTANCES)
+def test_strangers_fill_a_list_by_their_ids_and_opposites_come_last(spark, metric):
+    vectors = np.vstack([np.eye(40), -np.eye(40)[:20], np.eye(40)[::2] + np.eye(40)[1::2], -np.ones((1, 40))])[::-1]
+    assert_nearest(knn_join(as_table(spark, vectors, sparse=True), None, 4, metric), vectors, metric, 4)
+
+
+@pytest.mark.parametrize("family", [SignProjection(3, 1), MinHash(2, 1), ScalarProjection(2, 1, width=3.0)], ids=repr)
+def test_probes_find_exactly_the_items_that_agree_in_two_groups(spark, matrix, either_limits, family):
+    probing = Probing(group_length=2, groups=4)
+    buckets = family.hash_values(Dense(matrix))
+    groups = probing.group_family(family).hash_values(Dense(matrix)).reshape(len(matrix), family.bands, 4, 2)
+
+    def is_probed(a, b):
+        return ((buckets[a] == buckets[b]) & ((groups[a] == groups[b]).all(axis=2).sum(axis=1) >= 2)).any()
+
+    found = lsh_knn_join(as_table(spark, matrix, sparse=True), None, 5, family, probing=probing)
+    assert_nearest(found, matrix, family.metric, 5, is_probed)
+
+
+@pytest.mark.parametrize("metric, near", [("cosine", 0.1), ("jaccard", 0.25), ("l2", 0.5)])
+@pytest.mark.parametrize("pool_size", [5000, 10**6, 10**9])
+def test_probes_keep_the_recall_with_at_most_half_the_bands(metric, near, pool_size):
+    family, probing = probed_family(metric, pool_size)
+    assert probing.recall(family, near) >= 0.97 and 2 * family.bands <= hash_family(metric, pool_size).bands
+
+
+@pytest.mark.parametrize("family, sparse", [(SignProjection(24, 6), False), (MinHash(8, 2), True)], ids=repr)
+def test_a_stored_index_answers_from_one_folder_per_band_without_hashing_the_pool(spark, matrix, tmp_path, family, sparse):
+    table = as_table(spark, matrix, sparse)
+    query = {int(place): matrix[5, place] for place in np.flatnonzero(matrix[5])} if sparse else matrix[5].tolist()
+    BucketIndex.build(table, family, str(tmp_path), shelves=8)
+    wanted = {f"band={band}/shelf={key % 8}" for band, key in enumerate(family.keys_of(query))}
+    for path in tmp_path.glob("parameters/*/*/*.parquet"):
+        if "/".join(path.parts[-3:-1]) not in wanted:
+            path.write_text("made-up damage, which a query that opened this file would notice")
+
+    found = BucketIndex.open(spark, str(tmp_path)).nearest(query, 10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(" in plan and "Python" not in plan
+    assert tuples_of(found) == tuples_of(lsh_knn_query(table, query, 10, family)) != []
+
+
 def test_a_long_pool_is_shortlisted_without_loss(spark):
     vectors = np.random.default_rng(1).normal(size=(400, 6)).round(0)
     assert_nearest(knn_join(as_table(spark, vectors), None, 3, "l2"), vectors, "l2", 3)
