@@ -201,9 +201,24 @@ def reward_log(dice):
     )
 
 
+def ranking_requests(dice):
+    def some(values, most):
+        return dice.mostly([dice.choice([*values, None]) for _ in range(dice.randint(0, most))], [None, []], 0.1)
+
+    def row(number):
+        viewer = dice.choice(["guest", "Guest", "", "ü", None]), dice.choice([None, -1, 30]), dice.choice(["f", None])
+        arrays = some(ITEMS, 6), some([-1, 0, 25], 3), some([math.nan, -1.0, 0.1, 7.0], 9), some(ITEMS, 9)
+        return number, *viewer, dice.choice(["phone", " tv "]), *arrays
+
+    return list(map(row, range(60))), dict(
+        request_id=LONG, user_id=TEXT, age=LONG, gender=TEXT, device=TEXT, click_history=pa.list_(TEXT),
+        click_places=pa.list_(LONG), daily_visits=pa.list_(DOUBLE), candidates=pa.list_(TEXT),
+    )
+
+
 BUILDERS = (
     behaviour_log, ratings, baskets, item_sequences, i2i_edges, item_vectors,
-    member_bags, feature_list, sparse_lines, impressions, scored_lists, reward_log,
+    member_bags, feature_list, sparse_lines, impressions, scored_lists, reward_log, ranking_requests,
 )
 
 
