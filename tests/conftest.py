@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,10 @@ from nextshelf.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_BYTES
 from nextshelf.session import build_session, session_settings
 from tests import rough_tables
 
+# A first call may import modules, or share the machine with Spark, so examples are not timed.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 # Limits so low that a few hundred rows take the paths meant for terabytes: no broadcasts,
 # split and salted keys, several tiles and blocks. The time zone must not matter either.
 TIGHT_LIMITS = {
