@@ -40,10 +40,10 @@ def identity_bucket(value: ColumnOrName, buckets: int, default: int = 0) -> Colu
 
 
 def bucketize(value: ColumnOrName, boundaries: Sequence[float]) -> Column:
-    """The number of boundaries that are at most the value. A null counts as 0."""
+    """The number of boundaries that are at most the value. Null and NaN count as 0."""
     if not boundaries or any(low >= high for low, high in pairwise(boundaries)):
         raise ValueError(f"boundaries must be given and must increase: {list(boundaries)}")
-    value = F.coalesce(value, F.lit(0))
+    value = or_zero(as_column(value))
     bucket = F.when(value < boundaries[0], 0)
     for number, boundary in enumerate(boundaries[1:], start=1):
         bucket = bucket.when(value < boundary, number)
@@ -59,7 +59,12 @@ def real_entries(sequence: ColumnOrName, length: int | None = None) -> Column:
 def fixed_length(numbers: Column, length: int) -> Column:
     """The first ``length`` numbers in their places, with 0 for one that is missing, null or NaN."""
     placed = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda place: F.get(numbers, place))
-    return F.transform(placed, lambda number: F.when(number.isNull() | F.isnan(number), 0).otherwise(number))
+    return F.transform(placed, or_zero)
+
+
+def or_zero(number: Column) -> Column:
+    """The number, or 0 for null and NaN."""
+    return F.when(number.isNull() | F.isnan(number), 0).otherwise(number)
 
 
 def pad_sequence(entries: Column, length: int | Column, filler: Column) -> Column:

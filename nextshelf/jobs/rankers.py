@@ -181,7 +181,7 @@ def score_listed_requests(
 ) -> DataFrame:
     """Score requests that each carry an array of candidates: one row per ``place``, with the entry as given."""
     ranker = Ranker.load(requests.sparkSession, model_path)
-    item = ranker.design.features[ranker.design.item].source
+    item = ranker.design.item_column
     listed = requests.withColumn(item, F.col(candidates)).drop(*{candidates} - {item})
     return ranker.click_probabilities(listed, id_column, "place", item).drop("logit")
 
@@ -200,8 +200,9 @@ def run_request_scoring(
     With ``list_column``, probabilities sum to 1 within each list instead of standing alone.
     """
     ranker = Ranker.load(spark, model_path)
-    requests = ranker.one_row_per_candidate(spark.table(source_table))
-    row_key = [name for name in (id_column, "place") if name in requests.columns and name != list_column]
+    requests = spark.table(source_table)
+    columns = [*requests.columns, *["place"] * ranker.is_listed(requests)]
+    row_key = [name for name in (id_column, "place") if name in columns and name != list_column]
     if list_column is None:
         scored = ranker.click_probabilities(requests, *row_key)
     else:

@@ -20,9 +20,13 @@ Draws = RowDraws | np.random.Generator
 ATTENTION_INPUTS = {"raw": 5, "softmax": 4}
 
 
-def _affine(inputs: np.ndarray, layer: np.ndarray) -> np.ndarray:
+def _linear(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     # Row by row: a matrix product sums its last rows in another order, and equal inputs must tie.
-    return np.vecdot(inputs[:, None, :], np.ascontiguousarray(layer[:-1].T)) + layer[-1]
+    return np.vecdot(inputs[:, None, :], np.ascontiguousarray(weights.T))
+
+
+def _affine(inputs: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    return _linear(inputs, layer[:-1]) + layer[-1]
 
 
 def perceptron(
@@ -80,6 +84,25 @@ def attend(
     return arrow.sum_rows(owner, weights[:, None] * history, len(candidates)), backward
 
 
+def attention_over(layers: Sequence[np.ndarray], kind: str, history: np.ndarray) -> Callable:
+    """``attend`` without gradients, for history vectors that many candidates attend to.
+
+    The first layer is linear in the history, the candidate and their product, so the history's part is
+    computed here, once. The function takes the ``entries`` of ``history`` that each ``owner`` attends to.
+    """
+    plain, difference, itself, product, *added = np.vsplit(layers[0][:-1], ATTENTION_INPUTS[kind])
+    of_history = _linear(history, plain + difference + sum(added)) + layers[0][-1]
+
+    def pool(entries: np.ndarray, owner: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        attended, of_candidates = history[entries], _linear(candidates, itself - difference + sum(added))
+        sums = of_history[entries] + of_candidates[owner] + _linear(attended * candidates[owner], product)
+        scores = perceptron(layers[1:], np.maximum(sums, 0))[0] if len(layers) > 1 else sums[:, 0]
+        weights = scores if kind == "raw" else np.exp(log_softmax(scores, owner, len(candidates)))
+        return arrow.sum_rows(owner, weights[:, None] * attended, len(candidates))
+
+    return pool
+
+
 def average(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Callable]:
     """The mean of each run of vectors; zeros for an empty run."""
     owner, divisors = arrow.owners(lengths), np.maximum(lengths, 1)[:, None]

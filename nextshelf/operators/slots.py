@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -32,6 +32,8 @@ ENCODERS = ("hash", "identity", "bucketize", "vocabulary", "numeric")
 # Embeddings start small, so that an id seen only a few times adds little noise.
 START_BOUND = 0.05
 
+ColumnReader = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Slot:
@@ -97,8 +99,8 @@ class Slot:
     def bucket_count(self) -> int:
         return len(self.boundaries) + 1 if self.encoder == "bucketize" else self.buckets
 
-    def typed(self) -> Column:
-        value = F.col(self.source).cast(self.data_type)
+    def typed(self, column: ColumnReader = F.col) -> Column:
+        value = column(self.source).cast(self.data_type)
         if self.fixed:
             return encoders.fixed_length(value, self.length)
         return encoders.real_entries(value, self.length) if self.sequence else value
@@ -110,9 +112,9 @@ class Slot:
         values = F.coalesce(F.col(self.source).cast(self.data_type), F.array())
         return F.slice(values, 1, self.length) if self.length else values
 
-    def raw(self) -> Column:
+    def raw(self, column: ColumnReader = F.col) -> Column:
         """The value that enters a cross. A missing number counts as 0 there, as it does in its bucket."""
-        return F.zeroifnull(self.typed()) if self.encoder == "bucketize" else self.typed()
+        return encoders.or_zero(self.typed(column)) if self.encoder == "bucketize" else self.typed(column)
 
     def number(self) -> Column:
         """The input value of a numeric slot; 0 where it is missing."""
@@ -201,13 +203,17 @@ class FeatureSpec:
     def width_of(self, part: Slot | Cross) -> int:
         return part.width if isinstance(part, Cross) else self.table_of(part).width
 
-    def key_of(self, part: Slot | Cross) -> Column:
-        """The embedding row that a slot or cross selects; an array of rows for a sequence."""
+    def key_of(self, part: Slot | Cross, column: ColumnReader = F.col) -> Column:
+        """The embedding row that a slot or cross selects; an array of rows for a sequence.
+
+        ``column`` gives single values by their column's name, for those that stand elsewhere, as in an array.
+        """
         if isinstance(part, Cross):
-            return row_key(part.name, encoders.cross_bucket([self[name].raw() for name in part.members], part.buckets))
+            members = [self[name].raw(column) for name in part.members]
+            return row_key(part.name, encoders.cross_bucket(members, part.buckets))
         table = self.table_of(part)
         if not part.sequence:
-            return table.key(part.typed())
+            return table.key(part.typed(column))
         if part.fixed:
             return F.transform(self.buckets_of(part), lambda one, at: row_key(part.name, at * part.bucket_count + one))
         return F.transform(part.entries(), lambda entry: table.key(entry))
