@@ -33,6 +33,7 @@ JOBS: dict[str, Callable] = {
     "export-ranker": rankers.run_ranker_export,
     "score-requests": rankers.run_request_scoring,
     "arm-merge": arms.run_arm_merge,
+    "policy-replay": arms.run_policy_replay,
 }
 
 

@@ -1,11 +1,13 @@
-"""Keep the pull counts and rewards of every arm in a state table."""
+"""Keep the pull counts and rewards of every arm in a state table, and judge a policy on logged pulls."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.operators import bandits
+from nextshelf.operators.replay import replay_epsilon_greedy
 from nextshelf.sources.state_table import KeyedTable
+from nextshelf.sources.tables import write_table
 
 _STATE_SCHEMA = "experiment_id long, arm int, pulls long, reward_sum double"
 
@@ -35,3 +37,15 @@ def run_arm_merge(
 
 def arm_means(table: KeyedTable) -> DataFrame:
     return table.read().select(*bandits.ARM_KEY, "pulls", bandits.mean_reward().alias("mean_reward"))
+
+
+def run_policy_replay(
+    spark: SparkSession,
+    source_table: str,
+    result_table: str,
+    epsilon: float = 0.1,
+    arms: int = bandits.ARMS,
+    seed: int = 0,
+) -> DataFrame:
+    """Replay the epsilon-greedy policy on a reward log's random traffic, replacing the result table."""
+    return write_table(replay_epsilon_greedy(spark.table(source_table), epsilon, arms, seed), result_table)

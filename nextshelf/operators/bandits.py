@@ -62,12 +62,18 @@ def with_best_arm(requests: DataFrame, state: DataFrame) -> DataFrame:
     return lookup_join(requests, best, ["experiment_id"], "left").fillna(0, ["best_arm"])
 
 
-def epsilon_greedy_arm(request_id: str, epsilon: float, arms: int = ARMS, seed: int = 0) -> Column:
-    """``best_arm``, or with chance ``epsilon`` any arm at all. An epsilon of 1 is the random policy."""
+def exploration(request_id: str, epsilon: float, arms: int = ARMS, seed: int = 0) -> tuple[Column, Column]:
+    """Whether a request explores, which it does with chance ``epsilon``, and the arm that it then gets."""
     if not 0 <= epsilon <= 1:
         raise ValueError(f"epsilon must lie between 0 and 1, not {epsilon}")
-    any_arm = uniform_below(arms, "arm", seed, request_id).cast("int")
-    return F.when(uniform("explore", seed, request_id) < epsilon, any_arm).otherwise(F.col("best_arm"))
+    if arms < 1:
+        raise ValueError(f"there must be at least one arm, not {arms}")
+    return uniform("explore", seed, request_id) < epsilon, uniform_below(arms, "arm", seed, request_id).cast("int")
+
+
+def epsilon_greedy_arm(request_id: str, epsilon: float, arms: int = ARMS, seed: int = 0) -> Column:
+    """``best_arm``, or with chance ``epsilon`` any arm at all. An epsilon of 1 is the random policy."""
+    return F.when(*exploration(request_id, epsilon, arms, seed)).otherwise(F.col("best_arm"))
 
 
 def running_reward(log: DataFrame, arms: int = ARMS) -> DataFrame:

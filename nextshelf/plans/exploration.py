@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.jobs.arms import arm_means, arm_table, merge_pulls
+from nextshelf.jobs.arms import arm_means, arm_table, merge_pulls, run_policy_replay
 from nextshelf.operators import bandits
 from nextshelf.plans import inputs
 from nextshelf.runtime import scratch_folder
-from nextshelf.sources.tables import load
+from nextshelf.sources.tables import ScratchDatabase, load
 
 
 def arm_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,12 @@ def epsilon_greedy_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def epsilon_greedy_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epsilon-greedy policy choosing and learning on logged random pulls, with its mean reward beside theirs."""
+    database = ScratchDatabase(spark, data_dir)
+    return run_policy_replay(spark, database.attach("reward_log"), database.table("replayed_pulls"))
+
+
 def running_policy_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's cumulative mean reward, pull by pull."""
     return bandits.running_reward(load(spark, data_dir, "reward_log"))

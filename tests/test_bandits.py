@@ -1,4 +1,6 @@
+import logging
 import math
+import re
 from collections import Counter
 from statistics import fmean
 
@@ -6,7 +8,10 @@ import pytest
 
 from nextshelf.jobs.arms import run_arm_merge
 from nextshelf.operators import bandits
+from nextshelf.operators.replay import replay_epsilon_greedy
 from nextshelf.plans import exploration
+from nextshelf.runtime import GROUP_ROWS
+from nextshelf.session import session_settings
 from tests.brute_force import finite, grouped, keyed
 from tests.compare import rows_of, table_rows, tuples_of
 from tests.results import result_of
@@ -50,3 +55,50 @@ def test_an_unseen_experiment_starts_with_the_lowest_arm(spark):
     assert tuples_of(requests.select("id", bandits.epsilon_greedy_arm("id", epsilon=0))) == [(7, 3), (8, 0)]
     with pytest.raises(ValueError, match="epsilon"):
         bandits.epsilon_greedy_arm("id", epsilon=1.5)
+
+
+def assert_replayed_pull_by_pull(rows, log):
+    """Check everything but the draws, which are taken from the rows."""
+    pulls = {row["pull_id"]: row for row in log if row["policy_name"] == "random"}.values()
+    pulls = [pull for pull in pulls if finite(pull["reward"]) and pull["arm"] in range(5)]
+    assert set(rows) == {pull["pull_id"] for pull in pulls}
+    for experiment in grouped(pulls, "experiment_id").values():
+        counts, sums, total = [0] * 5, [0.0] * 5, 0.0
+        for number, pull in enumerate(sorted(experiment, key=lambda pull: (pull["pulled_at"], pull["pull_id"])), 1):
+            row, means = rows[pull["pull_id"]], [round(gain / max(count, 1), 9) for gain, count in zip(sums, counts)]
+            assert row["best_arm"] == means.index(max(means)) and (row["explored"] or row["chosen_arm"] == row["best_arm"])
+            assert row["matched"] == (row["chosen_arm"] == pull["arm"])
+            counts[pull["arm"]] += row["matched"]
+            sums[pull["arm"]] += row["matched"] * pull["reward"]
+            total += pull["reward"]
+            expected = total / number, sum(sums) / sum(counts) if sum(counts) else None
+            assert (row["random_reward"], row["policy_reward"]) == pytest.approx(expected)
+
+
+def test_the_replay_learns_pull_by_pull_and_explores_evenly(spark, data_dir):
+    rows = keyed(rows_of(result_of(exploration.epsilon_greedy_replay_job, spark, data_dir)), "pull_id")
+    assert_replayed_pull_by_pull(rows, table_rows(data_dir, "reward_log"))
+    explored = [row for row in rows.values() if row["explored"]]
+    assert abs(len(explored) - len(rows) / 10) <= 2 * math.sqrt(len(rows)) + 1
+    counts = [sum(row["matched"] for row in explored), *Counter(row["chosen_arm"] for row in explored).values()]
+    assert all(abs(count - len(explored) / 5) <= 2.5 * math.sqrt(len(explored)) + 1 for count in counts)
+
+
+def test_a_long_experiment_settles_in_far_fewer_iterations_than_it_has_stretches(spark, caplog):
+    log = spark.range(30_000).selectExpr(
+        "id as pull_id",
+        "1L as experiment_id",
+        "'random' as policy_name",
+        "int(pmod(xxhash64(id), 5)) as arm",
+        "double(pmod(xxhash64(id, 1), 10) < 2 * arm) as reward",
+        "timestamp_seconds(id div 7) as pulled_at",
+    )
+    with session_settings(spark, {GROUP_ROWS.key: "1000"}), caplog.at_level(logging.INFO, "nextshelf"):
+        rows = keyed(rows_of(replay_epsilon_greedy(log)), "pull_id")
+    assert_replayed_pull_by_pull(rows, rows_of(log))
+    assert rows[29_999]["policy_reward"] > 0.7 > 0.45 > rows[29_999]["random_reward"]
+    assert int(re.search(r"settled after (\d+)", caplog.text)[1]) <= 5
+
+
+def test_an_empty_log_replays_to_nothing(spark, empty_dir):
+    assert result_of(exploration.epsilon_greedy_replay_job, spark, empty_dir).count() == 0
