@@ -20,6 +20,7 @@ from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import Measured, materialize, measure
 from nextshelf.sources.state_table import AppendTable, KeyedTable
 from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_batch
+from nextshelf.streaming.recent_events import known_before
 
 _AUC_SCHEMA = "row_count long, positive_weight double, negative_weight double, auc double"
 _EVENT_SCHEMA = "event_id long, user_id string, item_id string, ts long"
@@ -64,23 +65,24 @@ class NextItemMonitor:
     is added to the days concerned. That needs a user's events only from their earliest new one
     on, plus the one just before.
 
-    For a user whose events come in order, one row with their latest event is enough. An event
-    moves on to an archive once it has a successor, whose time is stored with it. The archive is
-    clustered by a hash of the user and by that time, and is read only in the buckets of users
-    with late events, each from its own earliest such event on.
+    Spark's keyed state holds each user's last ``recent`` events, which settle all that come in order
+    or a little late. Events also go to an archive once they have a successor, whose time is stored
+    with them. The archive is clustered by a hash of the user and by that time. It is read only for
+    events that are later than the state reaches, in those users' buckets and from those times on.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._latest = KeyedTable(spark, f"{path}/latest", _EVENT_SCHEMA, ["user_id"])
+    def __init__(self, spark: SparkSession, path: str, recent: int = 32):
+        if recent < 1:
+            raise ValueError(f"the state must hold at least one event per user, not {recent}")
+        self._spark, self._recent = spark, recent
         self._archive = AppendTable(spark, f"{path}/archive", _ARCHIVE_SCHEMA)
         self._days = KeyedTable(spark, f"{path}/days", _DAY_SCHEMA, ["epoch_day"])
 
     def start(self, log: DataFrame, edges: DataFrame, schedule: Schedule, k: int = 8) -> StreamingQuery:
-        """``edges`` has one row per pair and must be the same table at every restart."""
-        lists = measure(neighbour_lists(edges, k))
-        events = first_deliveries(placeable_events(log), "event_id")
-        writer = events.writeStream.foreachBatch(lambda arrived, batch: self._apply(arrived, batch, lists))
+        """``edges`` has one row per pair. It and ``recent`` must be the same at every restart."""
+        lists, events = measure(neighbour_lists(edges, k)), placeable_events(log)
+        both = first_deliveries(events, "event_id").unionByName(known_before(events, self._recent), True)
+        writer = both.writeStream.foreachBatch(lambda rows, batch: self._apply(rows, batch, lists))
         return schedule.start(self._spark, writer)
 
     def daily_recall(self) -> DataFrame:
@@ -88,35 +90,35 @@ class NextItemMonitor:
         days = self._days.read().where(F.col("cases") > 0)
         return days.select("epoch_day", "cases", "hits", (F.col("hits") / F.col("cases")).alias("recall"))
 
-    def _apply(self, arrived: DataFrame, batch: int, lists: Measured) -> None:
+    def _apply(self, rows: DataFrame, batch: int, lists: Measured) -> None:
         # Only earlier batches are read, so repeating this after a failure gives the same result.
-        new = measure(arrived)
-        if new.rows == 0:
+        is_new = F.col("is_latest").isNull()
+        rows = measure(rows, new=F.count_if(is_new), cut=F.count_if("is_cut"))
+        if not rows.stats["new"]:
             return
-        timelines = _events(new.frame, archived=False).withColumn("sign", F.lit(1))
-        if batch > 0:
-            known = self._known_around(new.frame, batch).withColumn("sign", F.explode(F.lit([-1, 1])))
-            timelines = materialize(timelines.unionByName(known))
+        new, recent = rows.frame.where(is_new), rows.frame.where(~is_new)
+        known = _events(recent, archived=~F.col("is_latest"))
+        if rows.stats["cut"]:
+            known = known.union(_events(self._before_state(recent.where("is_cut"), new, batch), archived=F.lit(True)))
+        added = _events(new, archived=F.lit(False)).withColumn("sign", F.lit(1))
+        timelines = materialize(added.union(known.withColumn("sign", F.explode(F.lit([-1, 1])))))
 
         steps = materialize(next_item_steps(timelines, ("user_id", "sign")))
         self._days.upsert(self._changed_days(with_recommendations(steps, lists), batch), batch)
         succeeded = steps.where("sign = 1 and not archived").select(*_EVENT_COLUMNS, _user_bucket(), "next_ts")
         self._archive.append(succeeded.hint("rebalance", "bucket").sortWithinPartitions("bucket", "next_ts"), batch)
-        self._latest.upsert(_last_events(timelines.where("sign = 1")), batch)
-
-    def _known_around(self, new: DataFrame, batch: int) -> DataFrame:
-        """For each user in the batch, the stored events from their earliest new one on, and the one before."""
-        users = new.groupBy("user_id").agg(F.min("ts").alias("since"))
-        versions = lookup_join(self._latest.versions(before=batch), users, ["user_id"], row_key=["event_id"])
-        latest, affected = materialize(_last_events(versions, "since")), F.col("ts") >= F.col("since")
-        late_users = latest.where(affected).select("user_id", "since")
-        horizons = dict(late_users.groupBy(_user_bucket()).agg(F.min("since")).take(_USER_BUCKETS))
-        if not horizons:
-            return _events(latest, archived=False)
 
+    def _before_state(self, oldest: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        """Each user's events before the ``oldest`` in the state, from their earliest new one on, and one more."""
+        users = oldest.join(new.groupBy("user_id").agg(F.min("ts").alias("since")), "user_id")
+        affected = F.col("ts") >= F.col("since")
+        late_users = measure(users.where(affected).select("user_id", "since", F.struct(*TIME_ORDER).alias("until")))
+        if not late_users.rows:
+            return new.limit(0)
+        horizons = dict(late_users.frame.groupBy(_user_bucket()).agg(F.min("since")).take(_USER_BUCKETS))
         stored = lookup_join(self._archived_since(horizons, batch), late_users, ["user_id"], row_key=["event_id"])
-        earlier = stored.where(affected).select(*_EVENT_COLUMNS).unionByName(_last_events(stored.where(~affected)))
-        return _events(latest, archived=False).union(_events(earlier, archived=True))
+        stored = stored.where(F.struct(*TIME_ORDER) < F.col("until"))
+        return stored.where(affected).select(*_EVENT_COLUMNS).unionByName(_last_events(stored.where(~affected)))
 
     def _archived_since(self, horizons: dict[int, int], batch: int) -> DataFrame:
         """The events of these buckets whose successor came at or after the bucket's horizon.
@@ -153,10 +155,10 @@ def _user_bucket() -> Column:
     return block_of(_USER_BUCKETS, "user_id").alias("bucket")
 
 
-def _events(rows: DataFrame, archived: bool) -> DataFrame:
-    return rows.select(*_EVENT_COLUMNS, F.lit(archived).alias("archived"))
+def _events(rows: DataFrame, archived: Column) -> DataFrame:
+    return rows.select(*_EVENT_COLUMNS, archived.alias("archived"))
 
 
-def _last_events(events: DataFrame, *within: str) -> DataFrame:
+def _last_events(events: DataFrame) -> DataFrame:
     last = F.max(F.struct(*TIME_ORDER, "item_id")).alias("last")
-    return events.groupBy("user_id", *within).agg(last).select("*", "last.*").drop("last")
+    return events.groupBy("user_id").agg(last).select("user_id", "last.*")

@@ -20,6 +20,7 @@ from nextshelf.sources.dated import read_days
 from nextshelf.sources.tables import load
 from nextshelf.streaming.arrivals import Schedule, read_arrivals
 from nextshelf.streaming.monitors import AucMonitor, NextItemMonitor
+from nextshelf.streaming.recent_events import known_before
 from nextshelf.streaming.rewards import start_arm_stats
 from nextshelf.streaming.samples import ListTable, start_dated_samples, start_page_view_lists
 from tests.compare import assert_same_table, tuples_of
@@ -105,8 +106,12 @@ def test_a_batch_rewrites_only_the_parts_of_a_page_view_that_it_adds_to(spark, t
     assert written == [(0, 50), *[(0, 100)] * 10, (1, 60)]
 
 
-def test_daily_hit_rates(spark, replay, rough_dir, tmp_path, either_limits):
-    monitor, edges = NextItemMonitor(spark, str(tmp_path / "monitor")), clean_edges(load(spark, rough_dir, "i2i_edges"))
+@pytest.mark.parametrize(
+    "either_limits, recent", [("default limits", 32), ("tight limits", 3)], indirect=["either_limits"]
+)
+def test_daily_hit_rates(spark, replay, rough_dir, tmp_path, either_limits, recent):
+    monitor = NextItemMonitor(spark, str(tmp_path / "monitor"), recent)
+    edges = clean_edges(load(spark, rough_dir, "i2i_edges"))
     log = replay("behaviour_log", lambda log, schedule: monitor.start(log, edges, schedule), "ts")
     cases = with_recommendations(next_item_steps(distinct_events(log)), neighbour_lists(edges, 8))
     by_day = cases.groupBy(F.floor(F.col("next_ts") / 86_400))
@@ -134,7 +139,7 @@ def test_a_late_event_corrects_an_earlier_day_across_a_gap(spark, tmp_path):
 def test_the_archive_is_read_only_for_late_users_and_from_their_late_event_on(spark, tmp_path, monkeypatch):
     schema, inbox = "event_id long, user_id string, item_id string, ts long", str(tmp_path / "inbox")
     edges = spark.createDataFrame([("a", "b", 1.0)], "item1 string, item2 string, score double")
-    monitor, schedule = NextItemMonitor(spark, str(tmp_path / "monitor")), Schedule(str(tmp_path / "checkpoint"))
+    monitor, schedule = NextItemMonitor(spark, f"{tmp_path}/monitor", recent=1), Schedule(str(tmp_path / "checkpoint"))
     reread, read = [], monitor._archived_since
 
     def watched(*arguments):
@@ -152,3 +157,20 @@ def test_the_archive_is_read_only_for_late_users_and_from_their_late_event_on(sp
     assert arrive((22, "u", "b", 750), (23, "v", "a", 1100)) == [(0, 22, 3)] and sorted(reread) == [7, 8, 9]
     # Event 7 is still archived with its former successor, and event -1 ties with the latest one.
     assert arrive((24, "u", "b", 770), (-1, "v", "b", 1100)) == [(0, 24, 3)]
+
+
+def test_a_batch_takes_from_the_state_only_what_it_affects_of_its_own_users(spark, tmp_path):
+    schema, inbox = "event_id long, user_id string, item_id string, ts long", str(tmp_path / "inbox")
+
+    def arrive(*events):
+        spark.createDataFrame(events, schema).coalesce(1).write.mode("append").parquet(inbox)
+        known, found = known_before(read_arrivals(spark, inbox, schema), depth=3), []
+        flags = known.select("event_id", "is_latest", "is_cut")
+        writer = flags.writeStream.foreachBatch(lambda rows, _: found.extend(tuples_of(rows)))
+        (query := Schedule(str(tmp_path / "checkpoint"), state_partitions=2).start(spark, writer)).awaitTermination()
+        return found, query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert arrive(*((n, f"u{n // 10}", "a", n % 10 * 100) for n in range(500))) == ([], 50)
+    assert arrive((500, "u0", "b", 1000), (501, "new", "b", 5)) == ([(9, True, False)], 2)
+    assert arrive((502, "u1", "b", 850)) == ([(18, False, False), (19, True, False)], 1)
+    assert arrive((503, "u2", "b", 5)) == ([(27, False, True), (28, False, False), (29, True, False)], 1)
