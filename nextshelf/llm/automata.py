@@ -16,10 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from nextshelf.functions.arrow import owners, ranges
+
 # Tokens are ASCII without the zero byte, which stands for their end.
 END = 0
 SYMBOLS = 128
 
+_SEGMENT = 128
 _KIND_OF = bytes.maketrans(
     (string.digits + string.ascii_lowercase + string.ascii_uppercase).encode(), b"0" * 10 + b"a" * 26 + b"A" * 26
 )
@@ -75,14 +78,31 @@ class Automaton:
         return len(self.bits) - 1
 
     def surprisal(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Minus the binary log-likelihood of each token in ``data``. All tokens advance together."""
-        states, bits = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+        """Minus the binary log-likelihood of each non-empty token in ``data``.
+
+        Tokens are cut into segments that all advance together. Where a long token's segment ends is
+        first worked out from every state, so that its segments can be chained without reading them.
+        """
+        counts = -(-lengths // _SEGMENT)
+        token, skipped = owners(counts), ranges(np.zeros_like(counts), counts) * _SEGMENT
+        firsts, left, entries = starts[token] + skipped, lengths[token] - skipped, np.zeros(len(token), np.int64)
+        inner, states = np.flatnonzero(left > _SEGMENT), np.arange(len(self.bits))
+        trials = np.repeat(firsts[inner], len(states))
+        exits, _ = self._walk(data, trials, np.full(len(trials), _SEGMENT), np.tile(states, len(inner)))
+        for segment, exit_by_entry in zip(inner, exits.reshape(-1, len(states))):
+            entries[segment + 1] = exit_by_entry[entries[segment]]
+        exits, bits = self._walk(data, firsts, np.minimum(left, _SEGMENT), entries)
+        return np.bincount(token, bits, len(starts)) + self.bits[exits[left <= _SEGMENT], END]
+
+    def _walk(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> tuple:
+        """The state in which each stretch ends, and its bits."""
+        states, bits, active = states.copy(), np.zeros(len(starts)), np.arange(len(starts))
         for step in range(lengths.max(initial=0)):
-            active = np.flatnonzero(lengths > step)
+            active = active[lengths[active] > step]
             moves = states[active], data[starts[active] + step]
             bits[active] += self.bits[moves]
             states[active] = self.successors[moves]
-        return bits + self.bits[states, END]
+        return states, bits
 
 
 def _prefix_tree(examples: Sequence[bytes]) -> _State:

@@ -1,8 +1,10 @@
 """Finds credentials in texts: by fixed rules, and by formats that are inferred from labelled examples.
 
-Every long run of token characters is a *candidate*. It is a secret if the automaton of some format
-explains it much better than the automaton of the corpus's ordinary words does. Examples come from
-the rule matches in the corpus, from specimens of common issuers, and from the caller.
+Every long run of token characters is a *candidate*, and so is each part of it between slashes.
+Every candidate is scored under every format, whatever its length. It is a secret if some format's
+automaton explains it much better than any automaton of harmless tokens does. Examples of secrets come
+from the rule matches in the corpus, from specimens of common issuers, and from the caller. Harmless
+ones are the corpus's ordinary words, paths and names made of those, and numbers.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrow import nest, numbers
@@ -35,8 +37,8 @@ RULES = (
 )
 RULE_KINDS = tuple(kind for kind, _, _ in RULES)
 
-# The bounds on the length of a candidate and of an example.
-MIN_LENGTH, MAX_LENGTH = 16, 256
+# A shorter run of token characters is a word, not a candidate.
+MIN_LENGTH = 16
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 # Published shapes of access tokens: a name, the prefix, the characters of the random part, and its lengths.
@@ -52,6 +54,7 @@ _ISSUED_SHAPES = (
 )
 _TOKEN_CHARACTERS = (_ALPHANUMERIC + "+/_-").encode()
 _IN_TOKEN = np.isin(np.arange(256), list(_TOKEN_CHARACTERS))
+_IN_PART = _IN_TOKEN & (np.arange(256) != ord("/"))
 _ORDINARY = ""
 _SLICE_BYTES = 2**21
 _SPANS = "array<struct<kind: string, start: bigint, stop: bigint>>"
@@ -68,57 +71,79 @@ def specimen_credentials(count: int = 200) -> dict[str, list[str]]:
     }
 
 
+def _harmless_tokens(words: Sequence[bytes], count: int = 300) -> Iterator[list[bytes]]:
+    """Examples of each kind of token that is no secret: words, numbers, and paths and names that join those."""
+    draws = random.Random(0)
+    numerals = [str(draws.randrange(10 ** draws.randint(1, 24))).encode() for _ in range(count)]
+    yield from (list(words), numerals)
+    # Any letters at all stand in for the words of languages that the corpus lacks.
+    strangers = [bytes(draws.choices(string.ascii_lowercase.encode(), k=draws.randint(2, 9))) for _ in range(count)]
+    parts = [*strangers, *(word for word in words[:: 1 + len(words) // count] if len(word) < MIN_LENGTH)]
+    parts += [numeral[:4] for numeral in numerals[: count // 4]]
+    styles = {bytes.lower: (b"/", b"_", b"-"), bytes.upper: (b"_", b"-"), bytes.title: (b"", b"", b"/", b"_")}
+    for case, joints in styles.items():
+        compounds = (draws.choices(parts, k=draws.randint(3, 8)) for _ in range(count))
+        yield [b"".join(case(part) + draws.choice(joints) for part in some).rstrip(b"/_-") for some in compounds]
+
+
 @dataclass(frozen=True)
 class Format:
-    """An inferred format, with the range of its examples' lengths and the most bits per character among them."""
+    """An inferred format, with the ascending lengths of its examples and the most bits per character among them."""
 
     automaton: Automaton
-    shortest: int
-    longest: int
+    lengths: np.ndarray
     worst_bits: float
+    has_slashes: bool
 
     @classmethod
     def infer(cls, examples: Sequence[bytes]) -> Format:
         automaton, (data, edges) = Automaton.infer(examples), utf8(pa.array(examples))
         lengths = np.diff(edges)
         bits = automaton.surprisal(data, edges[:-1], lengths)
-        return cls(automaton, lengths.min(), lengths.max(), (bits / lengths).max())
+        return cls(automaton, np.unique(lengths), (bits / lengths).max(), ord("/") in data)
 
     def surprisal(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The bits of each token, or infinity if it has another length or fits a bit per character worse than any."""
-        bits = np.full(len(starts), np.inf)
-        fitting = (lengths >= self.shortest) & (lengths <= self.longest)
-        bits[fitting] = self.automaton.surprisal(data, starts[fitting], lengths[fitting])
-        return np.where(bits <= lengths * (self.worst_bits + 1), bits, np.inf)
+        """The bits of each token. The likelihood falls with the square of its distance from a known length."""
+        above = np.searchsorted(self.lengths, lengths)
+        gaps = np.abs(self.lengths.take([above - 1, above], mode="clip") - lengths).min(axis=0)
+        return self.automaton.surprisal(data, starts, lengths) + 2 * np.log2(1 + gaps)
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A null or empty text has no secrets. Whole texts are scanned, each row on its own and without a shuffle."""
+    """A null or empty text has no secrets. Whole texts are scanned, each row on its own and without a shuffle.
+
+    Results are column expressions, so they touch no other column. Fitted on an empty table, the
+    scanner knows only the rules and the labelled examples.
+    """
 
     formats: Mapping[str, Format]
-    ordinary: Automaton
-    # By how many bits a format must explain a candidate better than ordinary words do.
-    min_evidence_bits: float = 24.0
+    harmless: Sequence[Automaton]
+    # By how many bits a format must explain a candidate better than any kind of harmless token does.
+    min_evidence_bits: float = 16.0
     # A candidate with fewer distinct characters is a placeholder.
     min_distinct: int = 8
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labelled: Mapping[str, Sequence[str]] | None = None, max_examples: int = 2000
+        cls,
+        docs: DataFrame,
+        labelled: Mapping[str, Sequence[str]] | None = None,
+        max_examples: int = 2000,
+        max_sample_bytes: int = 2**18,
     ) -> SecretScanner:
         """Infer a format for each kind in ``labelled``, by default the specimens, and for each rule's matches.
 
-        From ``docs``, at most ``max_examples`` distinct matches per rule and as many ordinary words
-        are taken, by their hash. Examples that could not be candidates are left out.
+        From ``docs``, a sample of distinct matches of each rule and one of ordinary words are taken
+        by hash, each of at most ``max_examples`` and ``max_sample_bytes`` in all.
         """
         examples = defaultdict(list)
         for kind, values in (specimen_credentials() if labelled is None else labelled).items():
             examples[kind] += filter(_could_be_candidate, map(str.encode, values))
-        for kind, value in _sample_examples(docs, max_examples):
+        for kind, value in _sample_examples(docs, max_examples, max_sample_bytes):
             examples[kind].append(value)
-        ordinary = Automaton.infer(examples.pop(_ORDINARY, []))
-        return cls({f"like_{kind}": Format.infer(values) for kind, values in examples.items() if values}, ordinary)
+        harmless = list(map(Automaton.infer, _harmless_tokens(examples.pop(_ORDINARY, []))))
+        return cls({f"like_{kind}": Format.infer(values) for kind, values in examples.items() if values}, harmless)
 
     def spans(self, text: ColumnOrName) -> Column:
         """The secrets as (``kind``, ``start``, ``stop``) in code points, by start and then in the order of ``RULES``.
@@ -154,20 +179,36 @@ class SecretScanner:
         return nest(np.bincount(rows, minlength=len(texts)), entries)
 
     def _inferred_matches(self, data: np.ndarray, edges: np.ndarray, known: list[Span]) -> Iterator[Span]:
-        starts, lengths = _unmatched_tokens(data, edges, known, MIN_LENGTH)
-        kinds = list(self.formats)
-        bits = np.array([self.formats[kind].surprisal(data, starts, lengths) for kind in kinds])
-        least = bits.reshape(len(kinds), len(starts)).min(axis=0, initial=np.inf)
-        possible = np.flatnonzero(least < np.inf)
-        evidence = self.ordinary.surprisal(data, starts[possible], lengths[possible]) - least[possible]
-        for token in possible[evidence >= self.min_evidence_bits]:
-            start, stop = starts[token], starts[token] + lengths[token]
-            if len(set(data[start:stop].tobytes())) >= self.min_distinct:
-                yield start, stop, kinds[bits[:, token].argmin()]
+        """A run that is a secret stays whole, unless a part gives more evidence for a format without slashes."""
+        whole, parts = (_unmatched_tokens(data, edges, known, MIN_LENGTH, inside) for inside in (_IN_TOKEN, _IN_PART))
+        if not self.formats or not len(whole[0]):
+            return
+        run = np.searchsorted(whole[0], parts[0], "right") - 1
+        is_proper = parts[1] < whole[1][run]
+        starts, lengths = (np.append(of_whole, of_parts[is_proper]) for of_whole, of_parts in zip(whole, parts))
+        (kinds, evidence), run = self._evidence(data, starts, lengths), run[is_proper]
+        of_runs, of_parts = np.split(evidence, [len(whole[0])])
+        is_bounded = np.array([not self.formats[kind].has_slashes for kind in kinds[len(of_runs) :]], bool)
+        stays_whole = of_runs > 0
+        stays_whole[run[is_bounded & (of_parts > of_runs[run])]] = False
+        for token in np.flatnonzero((evidence > 0) & np.append(stays_whole, ~stays_whole[run])):
+            yield starts[token], starts[token] + lengths[token], kinds[token]
+
+    def _evidence(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each candidate's likeliest format, and the bits in its favour; 0 for one that is no secret."""
+        bits = np.array([known.surprisal(data, starts, lengths) for known in self.formats.values()])
+        best, least = bits.argmin(axis=0), bits.min(axis=0)
+        evidence = np.min([automaton.surprisal(data, starts, lengths) for automaton in self.harmless], axis=0) - least
+        # What fits a whole bit per character worse than any example is strange, but not of that format.
+        fits = least <= lengths * (np.array([known.worst_bits for known in self.formats.values()])[best] + 1)
+        is_secret = fits & (evidence >= self.min_evidence_bits)
+        for token in np.flatnonzero(is_secret):
+            is_secret[token] = len(np.unique(data[starts[token] : starts[token] + lengths[token]])) >= self.min_distinct
+        return np.array(list(self.formats), object)[best], evidence * is_secret
 
 
 def _could_be_candidate(value: bytes) -> bool:
-    return MIN_LENGTH <= len(value) <= MAX_LENGTH and not value.translate(None, _TOKEN_CHARACTERS)
+    return len(value) >= MIN_LENGTH and not value.translate(None, _TOKEN_CHARACTERS)
 
 
 def _covered(text: str, spans: list[dict], placeholder: str) -> str:
@@ -190,9 +231,11 @@ def _rule_matches(texts: pa.Array, data: np.ndarray, edges: np.ndarray) -> list[
     return found
 
 
-def _unmatched_tokens(data: np.ndarray, edges: np.ndarray, known: list[Span], least: int) -> tuple[np.ndarray, ...]:
+def _unmatched_tokens(
+    data: np.ndarray, edges: np.ndarray, known: list[Span], least: int, characters: np.ndarray = _IN_TOKEN
+) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of ``least`` token characters or more that lie inside no known span."""
-    inside, goes_on = _IN_TOKEN.take(data), np.zeros(len(data) + 1, bool)
+    inside, goes_on = characters.take(data), np.zeros(len(data) + 1, bool)
     goes_on[1:-1] = inside[1:] & inside[:-1]
     goes_on[edges] = False
     starts, stops = np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:]) + 1
@@ -212,15 +255,16 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, lengths = _unmatched_tokens(data, edges, matches, MIN_LENGTH // 4)
         firsts = np.searchsorted(starts, edges)
         middles = ((firsts[:-1] + firsts[1:]) // 2)[np.diff(firsts) > 0]
-        middles = middles[lengths[middles] <= MAX_LENGTH]
         found |= {(_ORDINARY, raw[starts[at] : starts[at] + lengths[at]]) for at in middles}
         if found:
             yield pa.record_batch([pa.array(column) for column in zip(*found)], ["kind", "value"])
 
 
-def _sample_examples(docs: DataFrame, limit: int) -> list[tuple[str, bytes]]:
+def _sample_examples(docs: DataFrame, max_examples: int, max_bytes: int) -> list[tuple[str, bytes]]:
     with Scratch(docs.sparkSession, "examples") as scratch:
         found = scratch.store(docs.select("text").mapInArrow(_examples, "kind string, value binary").distinct())
         by_hash = found.orderBy(F.xxhash64("value"), "value")
-        samples = (by_hash.where(F.col("kind") == kind).limit(limit) for kind in (*RULE_KINDS, _ORDINARY))
-        return sorted((kind, bytes(value)) for kind, value in reduce(DataFrame.union, samples).collect())
+        samples = (by_hash.where(F.col("kind") == kind).limit(max_examples) for kind in (*RULE_KINDS, _ORDINARY))
+        taken = F.sum(F.length("value")).over(Window.partitionBy("kind").orderBy(F.length("value"), "value"))
+        sample = reduce(DataFrame.union, samples).withColumn("taken", taken).where(F.col("taken") <= max_bytes)
+        return sorted((kind, bytes(value)) for kind, value, _ in sample.collect())

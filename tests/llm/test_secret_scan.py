@@ -5,7 +5,10 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark import errors
+from pyspark.sql import functions as F
 
 from nextshelf.llm.automata import Automaton
 from nextshelf.llm.batches import utf8
@@ -87,6 +90,48 @@ def test_unseen_credentials_of_learned_formats_are_found_and_words_are_not(spark
     assert not any(spans_of(spark, scanner, harmless))
 
 
+@pytest.mark.parametrize("characters", [string.ascii_letters + string.digits + "+/", "0123456789ABCDEF"])
+def test_keys_of_lengths_that_no_example_has_are_found(spark, scanner, characters):
+    for length in (44, 64, 128, 300, 5000):
+        found = spans_of(spark, scanner, [f"see {made_up(seed, '', length, characters)} here" for seed in range(100)])
+        assert sum([span[1:] for span in spans] == [(4, 4 + length)] for spans in found) >= 95
+
+
+def test_keys_inside_paths_are_found_and_plain_paths_and_names_are_not(spark, scanner):
+    found = spans_of(spark, scanner, [f"https://example.org/api/v2/{made_up(n, 'ghp_', 36)}/raw" for n in range(100)])
+    assert sum(spans == [("like_github", 27, 67)] for spans in found) >= 95
+
+    names = [name for module in (np, pa, pc, F, errors) for name in dir(module)]
+    paths = [f"https://example.org/docs/{2000 + n % 30}/{name}/page-{n}" for n, name in enumerate(names)]
+    assert len(names) > 1000 and sum(map(bool, spans_of(spark, scanner, names + paths))) <= len(names) / 200
+
+
+def test_all_spans_match_a_plain_walk_through_the_automata(spark, scanner):
+    def walked(automaton, token):
+        state, bits = 0, 0.0
+        for symbol in token.encode() + b"\0":
+            state, bits = automaton.successors[state, symbol], bits + automaton.bits[state, symbol]
+        return bits
+
+    def cost(known, token):
+        return walked(known.automaton, token) + 2 * np.log2(1 + min(abs(known.lengths - len(token))))
+
+    def inferred(text):
+        for match in re.finditer("[A-Za-z0-9+_-]{16,}", text):
+            token = match[0]
+            bits, kind = min((cost(known, token), kind) for kind, known in scanner.formats.items())
+            evidence = min(walked(automaton, token) for automaton in scanner.harmless) - bits
+            fits = bits <= len(token) * (scanner.formats[kind].worst_bits + 1) and len(set(token)) >= 8
+            is_known = any(start <= match.start() and match.end() <= stop for _, start, stop in rule_spans(text))
+            if fits and evidence >= scanner.min_evidence_bits and not is_known:
+                yield kind, *match.span()
+
+    keys = [made_up(n, ["", "npm_", "token=", "x-"][n % 4], 10 + n * n // 9) for n in range(60)]
+    texts = [f"{prose(n, 9)} {key} ü {house_key(n)}" for n, key in enumerate(keys)]
+    expected = [sorted([*rule_spans(text), *inferred(text)], key=lambda span: span[1]) for text in texts]
+    assert spans_of(spark, scanner, texts) == expected
+
+
 def test_redaction_covers_overlapping_spans_once(spark, scanner):
     texts = [f'é token="{"ab12" * 8}" or {house_key(5000)}.', None, "", "clean", "clean"]
     rows = by_id(documents(spark, texts).withColumn("text", scanner.redacted("text")))
