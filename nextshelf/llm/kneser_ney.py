@@ -1,57 +1,76 @@
 """Interpolated Kneser-Ney character language models (Chen and Goodman 1998), counted in Spark.
 
-A text is a stream of 15-bit symbols: its letters in lower case, with one gap for each stretch of
-anything else. An n-gram is its symbols packed into a long, the latest lowest. No symbol is zero,
-so n-grams of different orders never have the same value.
+A text is a stream of symbols: the code points of its letters in lower case, with one gap for each
+stretch of anything else. An n-gram is its last symbol and its *context*, the symbols before it packed
+into a long, the latest lowest. No symbol is zero, so contexts of different lengths never have the
+same value. A model keeps every n-gram that it was counted from.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrow import numbers, offsets, ranges
-from nextshelf.functions.columns import array_literal
 from nextshelf.llm.batches import scrambled, utf8
-from nextshelf.llm.scratch import Scratch
 
 ORDER = 4
-SYMBOL_BITS = 15
+SYMBOL_BITS = 21
 
 _GAP = 1
 _DEFAULT_DISCOUNT = 0.75
 
 
-def character_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class NGrams(NamedTuple):
+    contexts: np.ndarray
+    symbols: np.ndarray
+
+    @property
+    def keys(self) -> np.ndarray:
+        """A 64-bit hash of each n-gram."""
+        return (self.contexts.view(np.uint64) * np.uint64(0xD1B54A32D192ED03)).view(np.int64) + self.symbols
+
+    def endings(self, order: int) -> NGrams:
+        return NGrams(self.contexts & (1 << (order - 1) * SYMBOL_BITS) - 1, self.symbols)
+
+    def distinct(self) -> tuple[NGrams, np.ndarray]:
+        """The different n-grams, and which of them each one is."""
+        encoded = pa.array(self.keys).dictionary_encode()
+        which, example = numbers(encoded.indices).astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
+        example[which] = np.arange(len(which))
+        return NGrams(self.contexts[example], self.symbols[example]), which
+
+
+def character_ngrams(texts: pa.Array) -> tuple[np.ndarray, NGrams]:
     """The number of symbols of each text, 0 without a letter, and the n-gram that ends at every symbol."""
     points = np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
     table = np.bincount(points)
     present = np.flatnonzero(table)
     table[present] = [_symbol(chr(point)) for point in present]
     stops = np.cumsum(numbers(pc.utf8_length(texts).fill_null(0)))
-    symbols = np.insert(table.astype(np.uint16)[points], stops, _GAP)
+    symbols = np.insert(table.astype(np.int32)[points], stops, _GAP)
     kept = symbols != _GAP
     kept[1:] |= kept[:-1].copy()
     lengths = np.add.reduceat(kept, np.append(0, stops[:-1]) + np.arange(len(stops)), dtype=np.int64)
 
     symbols, starts = symbols[kept], offsets(lengths)[:-1]
-    grams = np.zeros(len(symbols), np.int64)
-    for back in reversed(range(ORDER)):
+    contexts = np.zeros(len(symbols), np.int64)
+    for back in reversed(range(1, ORDER)):
         earlier = np.roll(symbols, back)
         earlier[ranges(starts, np.minimum(lengths, back))] = _GAP
-        grams <<= SYMBOL_BITS
-        grams |= earlier
-    return lengths, grams
+        contexts <<= SYMBOL_BITS
+        contexts |= earlier
+    return lengths, NGrams(contexts, symbols)
 
 
 def _symbol(character: str) -> int:
-    return 2 + ord(character.lower()[0]) % (2**SYMBOL_BITS - 2) if character.isalpha() else _GAP
+    return ord(character.lower()[0]) if character.isalpha() else _GAP
 
 
 @dataclass(frozen=True)
@@ -82,72 +101,48 @@ class CharacterModel:
     backoffs: _HashTable
 
     @classmethod
-    def of(cls, grams: np.ndarray, masses: np.ndarray) -> CharacterModel:
-        contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-        return cls(_HashTable.of(grams, masses), _HashTable.of(contexts, 1 - np.bincount(context_of, masses)))
+    def of(cls, orders: np.ndarray, grams: NGrams, counts: np.ndarray) -> CharacterModel:
+        discounts = np.array([_discount(counts[orders == order]) for order in range(ORDER + 1)])[orders]
+        contexts, context_of = np.unique(grams.contexts, return_inverse=True)
+        totals = np.bincount(context_of, counts)
+        masses, backoffs = (counts - discounts) / totals[context_of], np.bincount(context_of, discounts) / totals
+        return cls(_HashTable.of(grams.keys, masses), _HashTable.of(contexts, backoffs))
 
 
-def surprisals(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
+def surprisals(models: list[CharacterModel], grams: NGrams) -> np.ndarray:
     """The bits of the last symbol of each n-gram, with one row per model."""
-    probabilities = np.full((len(models), len(grams)), 2.0**-SYMBOL_BITS)
+    probabilities = np.full((len(models), len(grams.symbols)), 2.0**-SYMBOL_BITS)
     for order in range(1, ORDER + 1):
-        endings, ending_of = np.unique(grams & (1 << order * SYMBOL_BITS) - 1, return_inverse=True)
-        hashes, contexts = scrambled(endings.view(np.uint64)), scrambled((endings >> SYMBOL_BITS).view(np.uint64))
+        endings, ending_of = grams.endings(order).distinct()
+        hashes, contexts = (scrambled(values.view(np.uint64)) for values in (endings.keys, endings.contexts))
         for model, row in zip(models, probabilities):
             row *= model.backoffs.get(contexts, 1.0)[ending_of]
             row += model.masses.get(hashes, 0.0)[ending_of]
     return -np.log2(probabilities)
 
 
-def estimate_models(counts: DataFrame, n_models: int, max_ngrams: int, scratch: Scratch) -> list[CharacterModel]:
-    """The models 0 to ``n_models - 1`` from rows of ``model``, ``gram`` and ``count`` at the highest order.
-
-    Counts, totals and discounts cover all rows. Each model and order then keeps its most frequent
-    n-grams, up to an equal share of ``max_ngrams``, and the others' mass goes to the lower orders.
-    """
-    table = scratch.store(_with_lower_orders(counts))
-    sizes = defaultdict(dict)
-    for level, magnitude, size in table.groupBy("level", "magnitude").count().collect():
-        sizes[level][magnitude] = size
-    levels = [sizes[level] for level in range(n_models * ORDER)]
-    floors = [_least_kept_magnitude(level, max_ngrams // len(levels)) for level in levels]
-    discounts = np.array([_discount(level) for level in levels])
-
-    kept = table.where(F.col("magnitude") >= array_literal(floors, "int")[F.col("level")]).toArrow()
-    level, gram, count, total = (numbers(kept[name]) for name in ("level", "gram", "count", "total"))
-    model, masses = level // ORDER, (count - discounts[level]) / total
-    return [CharacterModel.of(gram[model == number], masses[model == number]) for number in range(n_models)]
+def estimate_models(counts: DataFrame, n_models: int) -> list[CharacterModel]:
+    """The models 0 to ``n_models - 1``, from the ``count`` of each ``model``, ``context`` and ``symbol``."""
+    table = _with_lower_orders(counts).toArrow().sort_by("model")
+    model, *columns = (numbers(table[name]) for name in ("model", "order", "context", "symbol", "count"))
+    by_model = zip(*(np.split(column, np.searchsorted(model, np.arange(1, n_models))) for column in columns))
+    return [CharacterModel.of(orders, NGrams(*grams), counts) for orders, *grams, counts in by_model]
 
 
 def _with_lower_orders(counts: DataFrame) -> DataFrame:
-    """All orders with their context's ``total``. Below the highest, a count is that of distinct predecessors."""
+    """All orders. Below the highest, a count is that of distinct predecessors."""
 
-    def ending(symbols: Column) -> Column:
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), symbols * SYMBOL_BITS) - 1
-        return F.col("gram").bitwiseAND(mask).alias("gram")
+    def context(symbols: Column) -> Column:
+        mask = F.call_function("shiftright", F.lit(2**63 - 1), 63 - symbols * SYMBOL_BITS)
+        return F.col("context").bitwiseAND(mask).alias("context")
 
-    order, count = F.col("order"), F.col("count")
+    order = F.col("order")
     lower = counts.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))))
-    lower = lower.select("model", order, ending(order + 1)).distinct().groupBy("model", order, ending(order)).count()
-    orders = lower.unionByName(counts.withColumn("order", F.lit(ORDER)))
-    # A context has at most one row per symbol.
-    context = Window.partitionBy("model", F.shiftright("gram", SYMBOL_BITS))
-    return orders.select(
-        (F.col("model") * ORDER + order - 1).cast("int").alias("level"),
-        "gram",
-        count,
-        F.sum(count).over(context).alias("total"),
-        F.when(count <= 2, count).otherwise(F.ceil(2 * F.log2(count))).alias("magnitude"),
-    )
-
-
-def _discount(sizes: dict[int, int]) -> float:
-    once, twice = sizes.get(1, 0), sizes.get(2, 0)
-    return once / (once + 2 * twice) if once and twice else _DEFAULT_DISCOUNT
+    lower = lower.select("model", order, context(order), "symbol").distinct()
+    lower = lower.groupBy("model", order, context(order - 1), "symbol").count()
+    return lower.unionByName(counts.withColumn("order", F.lit(ORDER)))
 
 
-def _least_kept_magnitude(sizes: dict[int, int], room: int) -> int:
-    for magnitude in sorted(sizes, reverse=True):
-        if (room := room - sizes[magnitude]) < 0:
-            return magnitude + 1
-    return 0
+def _discount(counts: np.ndarray) -> float:
+    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    return once / (once + 2 * twice) if once and twice else _DEFAULT_DISCOUNT

@@ -13,12 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrow import from_matrix, numbers, offsets
 from nextshelf.functions.columns import ColumnOrName, array_literal
+from nextshelf.functions.draws import uniform
 from nextshelf.llm.batches import map_texts, text_slices
 from nextshelf.llm.kneser_ney import CharacterModel, character_ngrams, estimate_models, surprisals
 from nextshelf.llm.scratch import Scratch
@@ -32,6 +32,7 @@ _MIN_CALIBRATION_TEXTS = 8
 _SETTLED_SYMBOLS = 400
 _SHARPNESSES = 2.0 ** np.arange(-5, 3.1, 0.5)
 _SLICE_BYTES = 2**21
+_COUNTS = "model long, context long, symbol int, count long"
 _PREDICTION = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
 
 
@@ -46,14 +47,16 @@ class LanguageIdentifier:
     sharpness: float = 1.0
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_ngrams: int = 2**21, false_rejections: float = 0.01) -> LanguageIdentifier:
-        """Learn from all rows with a ``text`` and a non-null ``lang``; repeated rows count each time.
+    def fit(cls, labelled: DataFrame, max_texts: int = 100_000, false_rejections: float = 0.01) -> LanguageIdentifier:
+        """Learn from rows with a ``text`` and a non-null ``lang``. Other columns are ignored; repeats count each time.
 
-        The models hold at most ``max_ngrams`` n-grams together. About ``false_rejections`` of the
-        texts in a known language will be rejected, or none if too few of them are labelled to tell.
+        A language with over ``max_texts`` rows is learned from a sample of about that many, by the
+        hash of the text, which bounds the models. About ``false_rejections`` of the texts in a known
+        language will be rejected, or none if too few of them are labelled to tell.
         """
         labelled = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
-        languages = sorted(lang for (lang,) in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+        languages = list(sizes)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
         untrained = cls(languages, [], np.zeros(len(languages)), np.full(len(languages), np.inf))
@@ -62,11 +65,14 @@ class LanguageIdentifier:
 
         number = F.array_position(array_literal(languages, "string"), F.col("lang")) - 1
         calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
+        if max(sizes.values()) > max_texts:
+            shares = array_literal([max_texts / size for size in sizes.values()], "double")
+            labelled = labelled.where(uniform("language sample", 0, "text") < shares[number])
         texts = labelled.select("text", number.alias("language"), calibrates.alias("calibrates"))
         with Scratch(labelled.sparkSession, "language") as scratch:
-            counts = texts.mapInArrow(partial(_count_ngrams, len(languages)), "model long, gram long, count long")
-            counts = scratch.store(counts.groupBy("model", "gram").agg(F.sum("count").alias("count")))
-            models = estimate_models(counts, 2 * len(languages), max_ngrams, scratch)
+            counts = texts.mapInArrow(partial(_count_ngrams, len(languages)), _COUNTS)
+            counts = scratch.store(counts.groupBy("model", "context", "symbol").agg(F.sum("count").alias("count")))
+            models = estimate_models(counts, 2 * len(languages))
             blind = replace(untrained, models=models[len(languages) :])
             calibrated = blind._calibrated(texts.where("calibrates"), false_rejections, scratch)
         return replace(calibrated, models=models[: len(languages)])
@@ -101,9 +107,8 @@ class LanguageIdentifier:
     def _cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows that have a letter, their numbers of symbols, and their bits per symbol in each language."""
         lengths, grams = character_ngrams(texts)
-        rows, grams = np.flatnonzero(lengths), pa.array(grams).dictionary_encode()
-        starts, indices = offsets(lengths)[rows], numbers(grams.indices).astype(np.intp)
-        totals = [np.add.reduceat(bits[indices], starts) for bits in surprisals(self.models, numbers(grams.dictionary))]
+        rows, (distinct, which) = np.flatnonzero(lengths), grams.distinct()
+        totals = [np.add.reduceat(bits[which], offsets(lengths)[rows]) for bits in surprisals(self.models, distinct)]
         return rows, lengths[rows], np.stack(totals, axis=1) / lengths[rows, None]
 
     def _calibrated(self, texts: DataFrame, false_rejections: float, scratch: Scratch) -> LanguageIdentifier:
@@ -156,6 +161,7 @@ def _count_ngrams(n_languages: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         for group in np.unique(groups).tolist():
             language, calibrates = divmod(group, 2)
             for part in text_slices([batch.filter(groups == group)], "text", _SLICE_BYTES):
-                grams, counts = pc.value_counts(character_ngrams(part["text"])[1]).flatten()
+                grams, which = character_ngrams(part["text"])[1].distinct()
+                counted = {"context": grams.contexts, "symbol": grams.symbols, "count": np.bincount(which)}
                 for model in [language] if calibrates else [language, language + n_languages]:
-                    yield pa.record_batch({"model": np.full(len(grams), model), "gram": grams, "count": counts})
+                    yield pa.record_batch({"model": np.full(len(grams.symbols), model)} | counted)

@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -7,31 +8,40 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nextshelf.llm.kneser_ney import ORDER, SYMBOL_BITS, character_ngrams, estimate_models, surprisals
+from nextshelf.llm.kneser_ney import ORDER, SYMBOL_BITS, NGrams, character_ngrams, surprisals
 from nextshelf.llm.language import LanguageIdentifier
 from nextshelf.llm.queries import language_predictions
-from nextshelf.llm.scratch import Scratch
 from tests.llm.corpora import by_id, documents, prose, with_clashing
 
 # Made-up languages, each with syllables of its own.
 SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "sch ein ung ö ber ta", "cc": "жи ра но ску ве"}
 
 
-def symbols_of(gram):
-    return tuple(gram >> SYMBOL_BITS * back & 2**SYMBOL_BITS - 1 for back in reversed(range(ORDER)))
+def plain_ngrams(text):
+    spaced = " " * (ORDER - 1) + "".join(word + " " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [spaced[start : start + ORDER] for start in range(len(spaced) - ORDER + 1)]
 
 
-def textbook_probability(top_counts, gram):
-    levels = [top_counts]
+def textbook_model(texts):
+    """A function from an n-gram to its bits."""
+    levels = [Counter(gram for text in texts for gram in plain_ngrams(text))]
     while len(levels) < ORDER:
         levels.insert(0, Counter(longer[1:] for longer in levels[0]))
-    probability = 2.0**-SYMBOL_BITS
-    for order, counts in enumerate(levels, 1):
-        sizes, ending = Counter(counts.values()), gram[-order:]
-        discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] and sizes[2] else 0.75
-        if rivals := [count for other, count in counts.items() if other[:-1] == ending[:-1]]:
-            probability = (max(counts[ending] - discount, 0) + discount * len(rivals) * probability) / sum(rivals)
-    return probability
+
+    def bits(gram):
+        probability = 2.0**-SYMBOL_BITS
+        for order, counts in enumerate(levels, 1):
+            sizes, ending = Counter(counts.values()), gram[-order:]
+            discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] and sizes[2] else 0.75
+            if rivals := [count for other, count in counts.items() if other[:-1] == ending[:-1]]:
+                probability = (max(counts[ending] - discount, 0) + discount * len(rivals) * probability) / sum(rivals)
+        return -math.log2(probability)
+
+    return bits
+
+
+def fitted(spark, rows, **settings):
+    return LanguageIdentifier.fit(spark.createDataFrame(rows, "text string, lang string"), **settings)
 
 
 def predictions(spark, identifier, texts):
@@ -41,22 +51,37 @@ def predictions(spark, identifier, texts):
 
 def test_only_letters_and_single_gaps_become_symbols():
     lengths, grams = character_ngrams(pa.array(["  Ab, 12 c!", None, "?", "ab c"]))
-    assert lengths.tolist() == [5, 0, 0, 5] and grams[:5].tolist() == grams[5:].tolist()
-
-
-def test_the_model_is_interpolated_kneser_ney_and_sums_to_one_when_pruned(spark):
-    counts = Counter(character_ngrams(pa.array([prose(0, 300)]))[1].tolist())
-    rows = spark.createDataFrame([(0, *entry) for entry in counts.items()], "model long, gram long, count long")
-    with Scratch(spark, "test") as scratch:
-        (whole,), (pruned,) = (estimate_models(rows, 1, limit, scratch) for limit in (10**6, 200))
-    assert 0 < len(pruned.masses.hashes) <= 200
-
-    _, asked = character_ngrams(pa.array([prose(1, 10) + " unseen"]))
-    top_counts = Counter({symbols_of(gram): count for gram, count in counts.items()})
-    expected = [-math.log2(textbook_probability(top_counts, symbols_of(gram))) for gram in asked.tolist()]
-    assert surprisals([whole], asked)[0] == pytest.approx(expected, abs=1e-4)
-    continuations = (asked[6] >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(2**SYMBOL_BITS)
-    assert np.exp2(-surprisals([whole, pruned], continuations)).sum(axis=1) == pytest.approx(1, abs=1e-5)
+    assert lengths.tolist() == [5, 0, 0, 5] and grams.keys[:5].tolist() == grams.keys[5:].tolist()
+
+
+def test_all_letters_stay_distinct():
+    letters = [letter for letter in map(chr, range(0x110000)) if letter.isalpha() and letter == letter.lower()]
+    _, grams = character_ngrams(pa.array(["".join(letters)]))
+    assert all(len(grams.endings(order).distinct()[0].symbols) == len(letters) + 1 for order in range(1, ORDER + 1))
+
+
+def test_predictions_are_those_of_textbook_kneser_ney_models_that_sum_to_one(spark):
+    labelled = {lang: [prose(seed, 40, parts) for seed in range(8)] for lang, parts in SYLLABLES.items()}
+    labelled["ab"] = labelled["aa"]
+    identifier = fitted(spark, [(text, lang) for lang, texts in labelled.items() for text in texts])
+    models = {lang: textbook_model(texts) for lang, texts in labelled.items()}
+    asked = [*(prose(99, 6, parts) for parts in SYLLABLES.values()), "Unseen 漢字, ta ta!"]
+    for text, row in zip(asked, predictions(spark, identifier, asked)):
+        least, lang = min((np.mean(list(map(bits, plain_ngrams(text)))), lang) for lang, bits in models.items())
+        assert (row.lang_pred, row.cross_entropy) == (lang, pytest.approx(least, abs=1e-4)) and lang != "ab"
+
+    context = character_ngrams(pa.array(asked))[1].contexts[6]
+    continuations = NGrams(np.full(2**SYMBOL_BITS, context), np.arange(2**SYMBOL_BITS))
+    assert np.exp2(-surprisals(identifier.models[:1], continuations)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_a_hundred_languages_keep_every_ngram_of_their_bounded_samples(spark):
+    rows = [(prose(number, 400), f"l{number:03d}") for number in range(100)]
+    many = [(chr(0x4E00 + number), "many") for number in range(2000)]
+    *models, sampled = fitted(spark, rows + many, max_texts=200).models
+    for model, (text, _) in zip(models, rows, strict=True):
+        assert len(model.masses.hashes) == len({gram[cut:] for gram in plain_ngrams(text) for cut in range(ORDER)})
+    assert 150 < len(sampled.masses.hashes) / 7 < 250
 
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
