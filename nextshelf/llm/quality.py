@@ -48,8 +48,13 @@ class QualityRules:
     max_notice_chars: int = 160
     # A line fails on punctuation if it ends no sentence, or has more symbols and doubled marks than this.
     max_noise_share: float = 0.1
+    # A line of a length in this range may be wrapped, and then passes if the next lines complete its sentence.
+    wrap_chars: tuple[int, int] = (30, 132)
     # A document is rejected if the removed lines held more than this share of the text of its lines.
     max_lost_share: float = 0.3
+    # Patterns for a menu entry that fills a line and for a notice. The defaults are English.
+    menu_entry: str = _MENU_ENTRY
+    notice: str = _NOTICE
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -61,7 +66,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     too repetitive. ``n_<fault>_lines`` and ``lost_share`` tell what the line rules removed.
 
     A null text is an empty one: it has no words and is rejected. Blank lines break no rule. Rows
-    are judged one by one over their whole text, so repeated rows get equal results.
+    are judged one by one over their whole text, so repeated rows get equal results. Columns named
+    like these are replaced, and an empty table stays empty.
     """
     return with_fields(docs, _assessment(or_empty("text"), rules))
 
@@ -74,23 +80,46 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The first of ``FAULTS`` that a line has, or null."""
+    """The first of ``FAULTS`` that a line has when it stands alone, or null."""
     chars = F.length(line)
     is_menu = let(
         F.regexp_count(line, F.lit(_SEPARATOR)) + 1,
         lambda entries: (entries > 1) & (chars <= entries * rules.max_entry_chars),
     )
-    is_noisy = chars - F.length(F.regexp_replace(line, _NOISE, "")) > chars * rules.max_noise_share
     return (
         F.when(~line.rlike(WORD), None)
-        .when(is_menu | ((chars <= rules.max_entry_chars) & line.rlike(_MENU_ENTRY)), "navigation")
-        .when((chars <= rules.max_notice_chars) & line.rlike(_NOTICE), "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+        .when(is_menu | ((chars <= rules.max_entry_chars) & line.rlike(rules.menu_entry)), "navigation")
+        .when((chars <= rules.max_notice_chars) & line.rlike(rules.notice), "boilerplate")
+        .when(~line.rlike(_SENTENCE_END) | _is_noisy(line, rules), "punctuation")
     )
 
 
+def _is_noisy(line: Column, rules: QualityRules) -> Column:
+    return F.length(line) - F.length(F.regexp_replace(line, _NOISE, "")) > F.length(line) * rules.max_noise_share
+
+
+def _excusing_wraps(lines: Column, rules: QualityRules) -> Column:
+    """Clear the fault of each run of wrapped lines that leads straight on to a line that passes."""
+
+    def code(line: Column, at: Column) -> Column:
+        text, following = line["text"], F.get(lines, at + 1)["text"]
+        # The next line fits the width, and this one with the next word added would not have.
+        is_full = F.length(text) + F.length(F.substring_index(following, " ", 1)) >= F.length(following)
+        is_wrapped = (line["fault"] == "punctuation") & F.length(text).between(*rules.wrap_chars) & is_full
+        sound = F.when(text.rlike(WORD), "p").otherwise("-")
+        return F.when(line["fault"].isNull(), sound).when(is_wrapped & ~_is_noisy(text, rules), "w").otherwise("-")
+
+    def excused(line: Column, passes: Column) -> Column:
+        return F.struct(*named(text=line["text"], fault=F.when(~passes, line["fault"])))
+
+    runs = F.regexp_extract_all(F.array_join(F.transform(lines, code), ""), F.lit("w*+[p-]"), 0)
+    passing = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.endswith("p"), F.length(run))))
+    return F.when(F.array_contains(lines["fault"], "punctuation"), F.zip_with(lines, passing, excused)).otherwise(lines)
+
+
 def _assessment(text: Column, rules: QualityRules) -> Column:
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(*named(text=line, fault=line_fault(line, rules))))
+    alone = F.transform(F.split(text, "\n"), lambda line: F.struct(*named(text=line, fault=line_fault(line, rules))))
+    lines = let(alone, lambda lines: _excusing_wraps(lines, rules))
     counts = let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_counts)
 
     def verdict(lines: Column, counts: Column) -> Column:

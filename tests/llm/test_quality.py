@@ -1,10 +1,15 @@
+import re
+import textwrap
+from collections import Counter
+
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from nextshelf.llm.quality import assess_quality, clean_documents, line_fault
+from nextshelf.llm import quality
+from nextshelf.llm.quality import QualityRules, assess_quality, clean_documents, line_fault
 from nextshelf.llm.queries import WORD_STATISTICS_SQL, quality_verdicts
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashing
 
 
 def stated_statistics(table):
@@ -34,6 +39,47 @@ def test_odd_texts_match_the_sql(spark):
     assert sorted(map(tuple, assess_quality(with_clashing(docs)).select(*columns).collect())) == expected
 
 
+def plain_verdict(text, rules=QualityRules()):
+    """The faults by kind, the clean text and the verdict, line by line from the last."""
+    lines, faults, words = text.split("\n"), [], re.findall(quality.WORD, text)
+    for line, following in reversed(list(zip(lines, [*lines[1:], ""]))):
+        entries = len(re.findall(quality._SEPARATOR, line)) + 1
+        is_menu = entries > 1 or re.search(rules.menu_entry, line, re.A)
+        is_noisy = len("".join(re.findall(quality._NOISE, line))) > len(line) * rules.max_noise_share
+        is_full = 30 <= len(line) <= 132 and len(line) + len(following.split(" ")[0]) >= len(following)
+        is_completed = is_full and re.search(quality.WORD, following) and faults[0] is None
+        broken = {
+            "navigation": is_menu and len(line) <= entries * rules.max_entry_chars,
+            "boilerplate": len(line) <= rules.max_notice_chars and re.search(rules.notice, line, re.A),
+            "punctuation": is_noisy or not (re.search(quality._SENTENCE_END, line, re.A) or is_completed),
+        }
+        faults.insert(0, next((name for name in broken if broken[name] and re.search(quality.WORD, line)), None))
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    counts, sound = Counter(windows), [line for line, fault in zip(lines, faults) if not fault]
+    repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    total = len("".join(lines))
+    kept = len(words) >= max(10, 5 * len(repeated)) and (total - len("".join(sound))) / total <= rules.max_lost_share
+    return *map(faults.count, quality.FAULTS), "\n".join(sound), kept
+
+
+def test_verdicts_match_plain_python_and_wrapped_prose_is_kept_whole(spark, sample_dir):
+    sentence = prose(3, 60).replace(".", "") + "."
+    wrapped = [textwrap.fill(sentence, width) for width in (50, 72, 120)]
+    unfinished = [wrapped[1][:-1], f"{wrapped[1][:-1]}\n\n{prose(4, 9)}"]
+    texts = [*wrapped, *unfinished, *ODD_TEXTS, *sample_texts(sample_dir).values()]
+    columns = [*(f"n_{fault}_lines" for fault in quality.FAULTS), "clean_text", "kept"]
+    rows = by_id(assess_quality(documents(spark, texts)).select("doc_id", *columns))
+    assert [rows[key][1:] for key in range(len(texts))] == [plain_verdict(text or "") for text in texts]
+    assert [(rows[key].clean_text, rows[key].kept) for key in range(3)] == [(text, True) for text in wrapped]
+    assert not rows[3].kept and not rows[4].kept
+
+
+def test_the_phrases_of_another_language_can_be_set(spark):
+    rules = QualityRules(menu_entry="^Startseite$", notice="Alle Rechte vorbehalten")
+    lines = documents(spark, ["Startseite", "Alle Rechte vorbehalten."]).orderBy("doc_id")
+    assert [row[0] for row in lines.select(line_fault(F.col("text"), rules)).collect()] == ["navigation", "boilerplate"]
+
+
 def test_each_rule_names_its_lines(spark):
     faults = {
         "Home | News | Sport | Contact": "navigation",
