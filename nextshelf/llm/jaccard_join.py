@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Equal texts become one *node*. Nodes are shuffled on their band hashes, and only those that
-   share a bucket go on and get their full n-gram sets.
+   share a bucket go on and get their full n-gram sets. Pages of one template crowd into buckets
+   without being similar enough; an exact prefix filter on their rarest n-grams parts them again.
 2. A node joins the *family* of the least node in any of its buckets, so near copies mostly end up
    in one family. Large families are cut into blocks.
 3. A node is sent to the *tile* of its block and each block of the families that it shares a
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrow import numbers, offsets, owners, unnest
+from nextshelf.functions.columns import collect_sorted, named
 from nextshelf.llm.batches import run_edges, whole_groups
 from nextshelf.llm.components import component_roots
 from nextshelf.llm.expressions import let, or_empty, unused_name
@@ -61,6 +63,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     of under ``n`` words is linked only to texts of the same words; null, empty and blank texts are
     linked to each other. Rows that share a ``doc_id`` count as one document, for which the text
     with the greatest digest stands. A row with a null ``doc_id`` has a null class and no links.
+    Other columns are ignored, and an empty table gives no rows.
     """
     classes = docs.select("doc_id").join(_linked_documents(docs, similarity), "doc_id", "left")
     return classes.select(
@@ -92,7 +95,7 @@ def _linked_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = scratch.store(
             signed.groupBy("digest", "bands").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         )
-        candidates = scratch.store(_candidates(nodes, texts, similarity, scratch))
+        candidates = _candidates(nodes, texts, similarity, scratch)
         links = scratch.store(_links(candidates, similarity, scratch))
         roots = component_roots(links.select("node", "root"), scratch)
 
@@ -110,11 +113,51 @@ def _candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity, scra
     """The nodes that are not alone in all their buckets, with those ``buckets``, their ``home`` and ``ngrams``."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    shared = members.join(scratch.store(buckets.where("members > 1").drop("members")), "bucket")
-    homes = shared.groupBy("node").agg(F.min("leader").alias("home"), F.collect_list("bucket").alias("buckets"))
-    wanted, key = homes.join(nodes.drop("bands"), "node"), ["node", "digest"]
+    shared = members.join(scratch.store(buckets.where("members > 1")), "bucket")
+    wanted, key = _seats_by_node(shared).join(nodes.drop("bands"), "node"), ["node", "digest"]
     found = texts.withColumnRenamed("doc_id", "node").join(wanted, key).dropDuplicates(key)
-    return found.select("node", "home", "copies", "buckets", ngram_set("text", similarity.n).alias("ngrams"))
+    found = scratch.store(found.select("node", "copies", "seats", ngram_set("text", similarity.n).alias("ngrams")))
+    crowd = found.where(F.array_max("seats.members") > similarity.block_nodes)
+    if not crowd.isEmpty():
+        refined = found.join(scratch.store(_refined_seats(crowd, similarity, scratch)), "node", "left")
+        refined = refined.withColumn("seats", F.coalesce("refined", "seats")).drop("refined")
+        earlier, found = found, scratch.store(refined)
+        scratch.discard(earlier)
+    seated = named(home=F.array_min("seats.leader"), buckets=F.col("seats.bucket"))
+    return found.where(F.size("seats") > 0).select("node", "copies", *seated, "ngrams")
+
+
+def _seats_by_node(shared: DataFrame) -> DataFrame:
+    return shared.groupBy("node").agg(F.collect_set(F.struct("bucket", "leader", "members")).alias("seats"))
+
+
+def _refined_seats(crowd: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """For the nodes of crowded buckets, ``refined`` seats at which they still meet all the nodes they are linked to.
+
+    Two similar sets share one of their first few n-grams in any common order (Chaudhuri, Ganti and
+    Kaushik 2006). With the rarest first, the holders of each such n-gram form a bucket. A node keeps
+    its crowded buckets only if one of these is crowded too.
+    """
+    grams = crowd.select("node", F.array_size("ngrams").cast("long").alias("size"), F.explode("ngrams").alias("ngram"))
+    repeated = scratch.store(grams.groupBy("ngram").count().where("count > 1"))
+    rarest_first = collect_sorted("count", "ngram").alias("shared")
+    ordered = grams.join(repeated, "ngram").groupBy("node", "size").agg(rarest_first)
+    least, of = similarity.exact_threshold.as_integer_ratio()
+    # The n-grams that no other node has come first, and use up as much of the prefix.
+    room = F.expr(f"int(greatest(0, size(shared) + 1 - (size * {least} + {of - 1}) div {of}))")
+    prefixes = scratch.store(ordered.select("node", F.explode(F.slice("shared.ngram", 1, room)).alias("ngram")))
+
+    # N-grams with the same holders give the same bucket.
+    described = named(bucket=F.bit_xor(F.xxhash64("node")), leader=F.min("node"), members=F.count("*"))
+    holders = scratch.store(prefixes.groupBy("ngram").agg(*described).where("members > 1"))
+    by_prefix = _seats_by_node(prefixes.join(holders, "ngram")).withColumnRenamed("seats", "by_prefix")
+
+    def roomy(seats: Column) -> Column:
+        return F.filter(seats, lambda seat: seat["members"] <= similarity.block_nodes)
+
+    seats, stays = F.col("seats"), F.array_max("by_prefix.members") > similarity.block_nodes
+    refined = F.concat(F.when(stays, seats).otherwise(roomy(seats)), roomy(F.coalesce("by_prefix", F.array())))
+    return crowd.select("node", "seats").join(by_prefix, "node", "left").select("node", refined.alias("refined"))
 
 
 def _placed(candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
