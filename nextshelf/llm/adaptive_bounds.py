@@ -20,7 +20,7 @@ _SAFETY = 1e-6
 
 
 class Bounds(NamedTuple):
-    """Per point, ``b + 1`` ``entries``, the nearest first, and ``lower`` bounds for the others and then for the rest."""
+    """Per point, ``b + 1`` ``entries``, the nearest first, and ``lower`` bounds for the others and for the rest."""
 
     entries: np.ndarray
     lower: np.ndarray

@@ -177,6 +177,7 @@ class ByteBpe:
     Each match of ``pattern`` is encoded on its own, and the strings of special tokens are ordinary
     text. A null text is empty, and a null list of ids decodes to no bytes. Rows are independent
     of each other, and the time is linear in the length of a text, however long its words are.
+    No other column is touched, and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):

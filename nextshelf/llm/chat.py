@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.columns import ColumnOrName, collect_sorted, named
+from nextshelf.functions.columns import ColumnOrName, named
 from nextshelf.llm.expressions import let, or_empty, with_fields
 from nextshelf.operators.skew import Groups
 
@@ -40,12 +40,13 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``, the code points
-    (``start``, ``stop``) of the texts of ``trained_roles``. A conversation of over ``part_turns``
-    rows goes on in further parts, each a complete text, so that no task holds it whole.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``open_role``, ``formatted`` and ``loss_spans``, the
+    code points (``start``, ``stop``) of the texts of ``trained_roles``. A conversation of over
+    ``part_turns`` rows goes on in further parts, so that no task holds it whole. Their texts, end to
+    end, are the same for any ``part_turns``. A part that starts inside a message has its ``open_role``.
 
     A null role or text is empty. Rows go by ``turn``, nulls last, and ties by role and then text.
-    Repeated rows all count, and rows with a null ``conv_id`` form one conversation.
+    Repeated rows all count, rows with a null ``conv_id`` form one conversation, and no rows give none.
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     order = [F.col("turn").isNull(), "turn", "role", "text"]
@@ -55,16 +56,34 @@ def format_conversations(
         text=escape("text"),
         trained=F.col("role").isin(list(trained_roles)),
     )
-    parts = placed.groupBy("conv_id", F.expr(f"place div {part_turns}").alias("part")).agg(
-        F.count("*").alias("n_turns"), collect_sorted("place", *written).alias("turns")
+    own_part, within = F.expr(f"place div {part_turns}"), F.col("place") % part_turns
+    # A turn at the edge of its part also shows its role to the part next to it.
+    sides = F.array_compact(F.array(F.lit(0), F.when(within == 0, -1), F.when(within == part_turns - 1, 1)))
+    shown = placed.select("conv_id", "place", *written, F.explode(sides).alias("side"))
+    side = F.col("side")
+    shown = shown.withColumns({"part": own_part + side, "text": F.when(side == 0, F.col("text"))})
+    parts = shown.where("part >= 0").groupBy("conv_id", "part").agg(
+        F.count_if(side == 0).alias("n_turns"),
+        F.sort_array(F.collect_list(F.when(side == 0, F.struct("place", "role", "text", "trained")))).alias("turns"),
+        *named(before=F.max(F.when(side == 1, F.col("role"))), after=F.max(F.when(side == -1, F.col("role")))),
     )
+    starts_open, ends_open = F.expr("before <=> turns[0].role"), F.expr("after <=> element_at(turns, -1).role")
+
+    def outputs(messages: Column) -> Column:
+        header = F.length(F.col("before")) + len(START) + 1
+        text = _text(messages, starts_open, ends_open)
+        spans = _loss_spans(messages, origin=F.when(starts_open, len(SEPARATOR) - header).otherwise(0))
+        return F.struct(*named(open_role=F.when(starts_open, F.col("before")), formatted=text, loss_spans=spans))
+
     messages = F.aggregate("turns", F.array().cast(_MESSAGES), _with_turn)
-    outputs = let(messages, lambda merged: F.struct(*named(formatted=_text(merged), loss_spans=_loss_spans(merged))))
-    return with_fields(parts, outputs).drop("turns")
+    return with_fields(parts.where("n_turns > 0"), let(messages, outputs)).drop("turns", "before", "after")
 
 
-def read_turns(formatted: ColumnOrName) -> Column:
-    """The turns (``role``, ``text``) that a formatted text was made from."""
+def read_turns(formatted: ColumnOrName, open_role: ColumnOrName | None = None) -> Column:
+    """The turns (``role``, ``text``) that a formatted text, or a part of one with its ``open_role``, was made from."""
+    if open_role is not None:
+        rest = F.substr(formatted, F.lit(len(SEPARATOR) + 1))
+        formatted = F.coalesce(F.concat(F.lit(START), open_role, F.lit("\n"), rest), formatted)
 
     def turns(message: Column) -> Column:
         head = F.split(message, "\n", 2)
@@ -93,15 +112,19 @@ def _with_turn(messages: Column, turn: Column) -> Column:
     return F.when(last["role"] == turn["role"], merged).otherwise(F.concat(messages, message(text)))
 
 
-def _text(messages: Column) -> Column:
-    def written(message: Column) -> Column:
-        body = F.array_join(message["texts"], SEPARATOR)
-        return F.concat(F.lit(START), message["role"], F.lit("\n"), body, F.lit(END))
+def _text(messages: Column, starts_open: Column, ends_open: Column) -> Column:
+    def written(message: Column, number: Column) -> Column:
+        header = F.concat(F.lit(START), message["role"], F.lit("\n"))
+        return F.concat(
+            F.when(starts_open & (number == 0), SEPARATOR).otherwise(header),
+            F.array_join(message["texts"], SEPARATOR),
+            F.when(ends_open & (number == F.size(messages) - 1), "").otherwise(END),
+        )
 
     return F.array_join(F.transform(messages, written), "")
 
 
-def _loss_spans(messages: Column) -> Column:
+def _loss_spans(messages: Column, origin: Column) -> Column:
     def moved(layout: Column, distance: Column | int) -> Column:
         return F.struct(*named(place=layout["place"] + distance, spans=layout["spans"]))
 
@@ -115,4 +138,4 @@ def _loss_spans(messages: Column) -> Column:
         body = moved(layout, len(START) + F.length(message["role"]) + 1)
         return F.aggregate(message["texts"], body, after_text, lambda end: moved(end, len(END) - len(SEPARATOR)))
 
-    return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(_LAYOUT), after_message)["spans"]
+    return F.aggregate(messages, F.struct(origin, F.array()).cast(_LAYOUT), after_message)["spans"]

@@ -7,6 +7,8 @@ gives it away, and removing that digest frees other cells. If peeling gets stuck
 built again four times as large.
 
 Each row is worked out on its own, in time ``n log n`` of its paragraphs, so nothing is shuffled.
+Repeated rows get equal results. These are column expressions: they touch no other column, and add no
+row to an empty table.
 """
 
 from __future__ import annotations

@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextshelf.functions.arrow import nest, numbers, owners, ranges
+from nextshelf.functions.arrow import nest, numbers, owners, ranges, unnest, whole
 from nextshelf.functions.columns import collect_sorted, named
 from nextshelf.llm.scratch import keep
 from nextshelf.llm.tokenizing import DocumentEncoder, checksums
@@ -64,21 +64,54 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     Pieces are dealt by hash into pools of about ``pool_pieces`` that are packed in parallel, which
     costs about half a sequence per pool. Ties go by ``doc_id``, so the result does not depend on
     the partitioning, unless a row is repeated so often that its copies must be dealt out by their
-    position. Drop ``ids`` first if only the layout is wanted.
+    position. Drop ``ids`` first if only the layout is wanted. Columns that already have the two
+    names are replaced, and an empty table stays empty.
     """
+    pools, schema = _pooled(pieces, pool_pieces)
+    return pools.applyInArrow(lambda pool: _placed(pool, capacity), schema)
+
+
+def packed_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = 2**12) -> DataFrame:
+    """Pack as ``pack_pieces`` does, and return each ``sequence_id`` with its ``ids`` and its ``pieces`` in order.
+
+    The task that packs a pool also strings its ids together, so they are shuffled only once.
+    """
+
+    def assembled(pool: pa.Table) -> pa.Table:
+        placed = _placed(pool, capacity).sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        sequences, sequence, counts = np.unique(numbers(placed["sequence_id"]), return_inverse=True, return_counts=True)
+        lengths, ids = unnest(placed["ids"])
+        described = whole(placed.drop_columns(["sequence_id", "ids"]).to_struct_array())
+        ids = nest(np.bincount(sequence, lengths).astype(np.int64), ids)
+        return pa.table({"sequence_id": sequences, "ids": ids, "pieces": nest(counts, described)})
+
+    pools, schema = _pooled(pieces, pool_pieces)
+    piece = T.StructType([field for field in schema if field.name not in ("sequence_id", "ids")])
+    sequence = T.StructType([schema["sequence_id"], schema["ids"]]).add("pieces", T.ArrayType(piece))
+    return pools.applyInArrow(assembled, sequence)
+
+
+def sequence_layout(sequences: DataFrame) -> DataFrame:
+    """The rows of ``pack_pieces``, read back from ``packed_sequences``, with each piece's ``ids`` last."""
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids")
+    described = pieces.drop("offset", "ids").columns
+    return pieces.select(*described, "offset", F.slice("ids", F.col("offset") + 1, F.col("length")).alias("ids"))
+
+
+def _pooled(pieces: DataFrame, pool_pieces: int) -> tuple[GroupedData, T.StructType]:
+    """The pools, and the schema of a piece that has its place."""
     stored = keep(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, math.ceil(stored.count() / pool_pieces))
     rows = _in_pools(stored, pools, max_copies=math.ceil(pool_pieces * _FLOOD_SHARE))
-    schema = T.StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
+    return by_block(rows, pools), T.StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
 
-    def pack(pool: pa.Table) -> pa.Table:
-        order = [("length", "descending"), *((name, "ascending") for name in _PIECE_KEY)]
-        ordered = pa.Table.from_struct_array(pool["row"]).sort_by(order)
-        sequences, places = sum_of_squares(numbers(ordered["length"]), capacity)
-        sequences += pool[BLOCK][0].as_py() << 32
-        return ordered.append_column("sequence_id", [sequences]).append_column("offset", [places])
 
-    return by_block(rows, pools).applyInArrow(pack, schema)
+def _placed(pool: pa.Table, capacity: int) -> pa.Table:
+    order = [("length", "descending"), *((name, "ascending") for name in _PIECE_KEY)]
+    ordered = pa.Table.from_struct_array(pool["row"]).sort_by(order)
+    sequences, places = sum_of_squares(numbers(ordered["length"]), capacity)
+    sequences += pool[BLOCK][0].as_py() << 32
+    return ordered.append_column("sequence_id", [sequences]).append_column("offset", [places])
 
 
 def _in_pools(stored: DataFrame, pools: int, max_copies: int) -> DataFrame:

@@ -133,15 +133,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(load_documents(spark, data_dir))
 
 
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """The sequence and offset of every piece of ``docs``, for sequences of 2,048 word-level tokens."""
-    encoder = DocumentEncoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    return pack_pieces(document_pieces(docs, encoder).drop("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of up to 2,048 word-level tokens."""
+    return document_pieces(docs, DocumentEncoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=0))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few training sequences as possible."""
-    return packed_layout(load_documents(spark, data_dir))
+    """The sequence and offset of every piece, when all documents are packed into as few sequences as possible."""
+    return pack_pieces(training_pieces(load_documents(spark, data_dir)).drop("ids"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +166,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame, part_turns: int = chat.PART_TURNS) -> DataFrame:
     """Format conversations, and give digests of the turns and of the masked text as read back from the output."""
-    line_break = F.lit("\n")
-    lines = F.transform(chat.read_turns("formatted"), lambda t: F.concat(t["role"], line_break, t["text"], line_break))
+    line_break, read_back = F.lit("\n"), chat.read_turns("formatted", "open_role")
+    lines = F.transform(read_back, lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break))
     parts = chat.format_conversations(turns, part_turns=part_turns)
     read = named(lines=lines, loss=chat.masked_text("formatted", "loss_spans"), chars=F.length("formatted"))
     parts = with_fields(parts, F.struct(*read))
@@ -244,7 +243,8 @@ FROM scored QUALIFY rank <= 10
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding as a 16-byte code, with its error, that of its label, and a digest of the codebooks."""
-    codebooks, coded = ProductQuantiser().fit(load(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks, coded = ProductQuantiser().fit(vectors)
     # Inside a struct, the null label joins like any other.
     coded = coded.withColumn("label", F.struct("label"))
     by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))

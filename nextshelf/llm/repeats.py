@@ -46,7 +46,8 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, crowd: int = 1024)
     A string of ``length`` bytes is repeated if it also starts anywhere else in any text, its own
     included; every occurrence counts. Null, empty and shorter texts have no runs. Every row is a
     document whatever its ``doc_id``, so a repeated row repeats all of its text. An anchor with
-    over ``crowd`` distinct fragments is split, which changes the plan but not the result.
+    over ``crowd`` distinct fragments is split, which changes the plan but not the result. A column
+    that is already named ``repeats`` is replaced, and an empty table stays empty.
     """
     if not WORD <= length <= _CHUNK_WINDOWS:
         raise ValueError(f"length must be between {WORD} and {_CHUNK_WINDOWS} bytes")

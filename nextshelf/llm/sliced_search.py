@@ -112,8 +112,8 @@ def _segments(scale: float, segment_values: int, batches: Iterator[pa.RecordBatc
             segment = batch[rows].sort_by("vec_id")
             values = integer_matrix(segment["embedding"], scale, width)
             floors = values.min(axis=0)
-            slices = bit_slices.sliced((values - floors).T)
-            yield pa.record_batch({"ids": [numbers(segment["vec_id"])], "floors": [floors], "slices": [slices.tobytes()]})
+            slices = bit_slices.sliced((values - floors).T).tobytes()
+            yield pa.record_batch({"ids": [numbers(segment["vec_id"])], "floors": [floors], "slices": [slices]})
 
 
 def _search_part(scale: float, k: int, exclude_own_id: bool, segments: pa.Table, queries: pa.Table) -> pa.Table:

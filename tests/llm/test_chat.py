@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pyarrow.parquet as pq
 
@@ -37,6 +38,20 @@ def test_adjacent_turns_of_one_role_share_a_message(spark):
     assert [row.formatted[start:stop] for start, stop in row.loss_spans] == ["A", "B <\\|x|>"]
 
 
+def test_parts_of_any_length_join_to_the_same_text_and_spans(spark):
+    roles = ["user", *["assistant"] * 6, "tool", "user", "user", "assistant", "assistant"]
+    rows = [(1, turn, role, f"text {turn}") for turn, role in enumerate(roles)]
+    messages = ((role, [row[3] for row in run]) for role, run in groupby(rows, lambda row: row[2]))
+    expected = "".join(f"<|im_start|>{role}\n{'<|im_sep|>'.join(texts)}<|im_end|>\n" for role, texts in messages)
+    for part_turns in (1, 3, 4, 512):
+        parts = sorted(format_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=part_turns).collect())
+        assert "".join(part.formatted for part in parts) == expected
+        masked = [part.formatted[start:stop] for part in parts for start, stop in part.loss_spans]
+        assert masked == [text for *_, role, text in rows if role == "assistant"]
+        digests = chat_round_trip(spark.createDataFrame(rows, SCHEMA), part_turns).first()
+        assert digests[1:] == (*expected_digests(rows)[1], len(expected))
+
+
 def test_the_sample_is_read_back_unchanged(spark, sample_dir):
     path = f"{sample_dir}/conversations.parquet"
     rows = [tuple(row.values()) for row in pq.read_table(path).to_pylist()]

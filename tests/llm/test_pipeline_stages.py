@@ -1,10 +1,14 @@
-"""Each stage of the pipeline on its own, given odd rows, clashing columns and no rows at all."""
+"""The pipeline as a whole, and each stage on its own with odd rows, clashing columns and no rows at all."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, documents, prose, with_clashing
+from nextshelf.llm.tokenizing import tokenizer_file
+from tests.llm.corpora import CLASHING, by_id, documents, prose, with_clashing
 
 LONG, SHORT, UNNAMED = prose(1, 30_000), prose(2, 20), prose(3, 60)
 ROWS = [(1, None), (2, ""), (3, " \n"), (4, LONG), (5, SHORT), (5, SHORT), (6, SHORT), (None, UNNAMED)]
@@ -43,3 +47,39 @@ def test_packing_takes_every_odd_row(spark):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, name, stage):
     assert stage(spark, table(spark, []), "").collect() == []
+
+
+def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, monkeypatch):
+    body, passage = [prose(seed, 150) for seed in range(6)], prose(9, 55)
+    # The token is made up for the test.
+    texts = [body[0], "BUY!! NOW!! " * 40, f"Home | News\n{body[1]}", body[1], f"{body[1]} One more.", None]
+    texts += [f"{body[2]}X{passage}", f"{body[3]}Y{passage}", f"{body[4]} token = a1b2c3d4e5 {body[5]}"]
+    table = pa.table({"doc_id": range(9), "text": texts, "lang": ["en"] * 9, "source": ["s"] * 9, "n_chars": [0] * 9})
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    received = []
+
+    def watched(stage):
+        def run(spark, docs, sf_dir):
+            assert docs.columns == table.column_names
+            received.append(by_id(docs))
+            return stage(spark, docs, sf_dir)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [sorted(docs) for docs in received[1:3]] == [[0, 2, 3, 4, 6, 7, 8], [0, 2, 6, 7, 8]]
+    final = {0: body[0], 2: body[1], 6: body[2] + "X", 7: body[3] + "Y", 8: f"{body[4]} token = [SECRET] {body[5]}"}
+    assert {key: row.text for key, row in received[4].items()} == final
+    assert all(row.n_chars == len(row.text) for row in received[4].values())
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    tokens = {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for key, text in final.items()}
+    assert {row.doc_id: row.ids for row in packed} == tokens
+    corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "sequences"))
+    sequences = pq.read_table(tmp_path / "sequences").to_pylist()
+    assert 1 < len(sequences) < len(tokens)
+    for sequence in sequences:
+        assert sequence["ids"] == [token for piece in sequence["pieces"] for token in tokens.pop(piece["doc_id"])]
+    assert not tokens

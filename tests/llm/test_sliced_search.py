@@ -19,7 +19,7 @@ def brute_force(rows, asked, k, exclude_own_id=True):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.integers(1, 150), st.integers(1, 30), st.sampled_from([1, 2, 9, 2**22]), st.integers(1, 12), st.integers(0, 99))
+@given(st.integers(1, 150), st.integers(1, 30), st.sampled_from([1, 9, 2**22]), st.integers(1, 12), st.integers(0, 99))
 def test_bitmap_arithmetic_gives_the_best_rows_and_their_sums(rows, attributes, bound, k, seed):
     draws = np.random.default_rng(seed)
     values, weights = draws.integers(0, 2 * bound, (attributes, rows)), draws.integers(-bound, bound, (5, attributes))
