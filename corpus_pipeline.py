@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.llm.jaccard_join import drop_near_duplicates
+from nextshelf.llm.packing import packed_sequences, sequence_layout
 from nextshelf.llm.quality import clean_documents
-from nextshelf.llm.queries import load_documents, packed_layout
+from nextshelf.llm.queries import load_documents, training_pieces
 from nextshelf.llm.repeats import remove_repeats
 from nextshelf.llm.scratch import Scratch, keep
 from nextshelf.llm.secret_scan import SecretScanner
@@ -48,11 +49,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence of 2,048 tokens.
+    """Tokenise the documents, store them as sequences of 2,048 tokens, and read back each piece with its place and ids.
 
     A null or empty text is the end token alone. Every row is packed, whatever its id.
     """
-    return packed_layout(docs)
+    return sequence_layout(keep(packed_sequences(training_pieces(docs)), "sequences"))
 
 
 STAGES = [
@@ -65,13 +66,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
-    *filters, (last_name, last) = STAGES
-    docs = load_documents(spark, sf_dir)
+    """Apply the stages to the documents in ``sf_dir``. The result lasts as long as the Spark application."""
+    with Scratch(spark, "stages") as scratch:
+        return STAGES[-1][1](spark, _cleaned(spark, sf_dir, scratch), sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like ``run``, but deliver one row per sequence, with its ``ids`` and ``pieces``, to a new Parquet folder."""
     with Scratch(spark, "stages") as scratch:
-        for _, stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir), last_name)
+        packed_sequences(training_pieces(_cleaned(spark, sf_dir, scratch))).write.parquet(output, compression="zstd")
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, scratch: Scratch) -> DataFrame:
+    """All stages before packing. Each result is written as Parquet and read again."""
+    docs = load_documents(spark, sf_dir)
+    for _, stage in STAGES[:-1]:
+        earlier, docs = docs, scratch.store(stage(spark, docs, sf_dir))
+        scratch.discard(earlier)
+    return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
