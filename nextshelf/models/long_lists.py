@@ -132,7 +132,8 @@ def _halts(wave: Wave, learner: RankerLearner) -> DataFrame:
 
     schema = f"unit {dict(wave.samples.dtypes)['unit']}, {BLOCK} int, halt long, step long, pass_no long"
     halting = wave.samples.join(wave.samples.where("apart").select(BLOCK), BLOCK, "left_semi")
-    return replace(wave, samples=halting, rows=wave.rows.limit(0)).apply(listed, f"{schema}, rate double, weight double")
+    waiting = replace(wave, samples=halting, rows=wave.rows.limit(0))
+    return waiting.apply(listed, f"{schema}, rate double, weight double")
 
 
 def _rows_at_halt(learner: RankerLearner, halt: int, samples: pa.Table, rows: pa.Table, turn: Turn) -> pa.Table:
@@ -155,7 +156,8 @@ def _outside(rows: DataFrame, report: Callable[[Adagrad, pa.Table], pa.Table], s
 
 def _forward(design: RankerDesign, piece: pa.Table, rows: pa.Table) -> tuple[Batch, np.ndarray, Callable]:
     lengths, values = arrow.unnest(rows["values"])
-    ranker, batch = LocalRanker(design, rows["key"], lengths, arrow.numbers(values)), Batch.read(design, piece, rows["key"])
+    ranker = LocalRanker(design, rows["key"], lengths, arrow.numbers(values))
+    batch = Batch.read(design, piece, rows["key"])
     return batch, *ranker.forward(batch, RowDraws(arrow.numbers(piece["draw"]), piece["pass_no"][0].as_py()))
 
 

@@ -111,7 +111,7 @@ class Wave:
         return f"key {types['key']}, values {types['values']}, {BLOCK} int, {report}"
 
     def changes(self, learner: Learner) -> DataFrame:
-        return self.apply(lambda samples, rows, turn: learner(samples, rows, turn).changed_rows(rows), self.change_schema)
+        return self.apply(lambda own, rows, turn: learner(own, rows, turn).changed_rows(rows), self.change_schema)
 
 
 class ShardedSamples:

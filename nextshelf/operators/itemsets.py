@@ -30,10 +30,11 @@ _MINED_ENTRY_BYTES = 64
 _LEAST_GROUP_LOAD = 2**14
 # ``keys`` are the codes of a transaction's items, plus the size of the catalogue times the number of its branch.
 _TRANSACTION = "suffix array<long>, keys array<long>, weight long"
+_ITEMSET = "codes array<long>, n long"
 
 
 def mine(baskets: DataFrame, supports: DataFrame, min_count: int) -> DataFrame:
-    """Sorted ``items`` and their ``basket_count``, from weighted baskets and the ``support`` of each frequent ``item``."""
+    """Sorted ``items`` and their ``basket_count``, from weighted baskets and the frequent items' ``support``."""
     supports = measure(supports.select(F.col("item").alias("key"), "support"))
     coded = Groups(supports, [], ["key"]).numbered(supports.frame, [-F.col("support"), "key"], "code", start=0)
     codes = measure(coded.drop("support"))
@@ -45,7 +46,7 @@ def mine(baskets: DataFrame, supports: DataFrame, min_count: int) -> DataFrame:
         dealt = group_transactions(transactions.frame, placed, catalogue)
         dealt = materialize(dealt) if placed.stats["branches"] else dealt
         groups = by_block(dealt.where(F.col(BLOCK).isNotNull()), (placed.stats["last_group"] or 0) + 1)
-        found.append(groups.applyInArrow(lambda rows: _mine_group(rows, catalogue, min_count), "codes array<long>, n long"))
+        found.append(groups.applyInArrow(lambda rows: _mine_group(rows, catalogue, min_count), _ITEMSET))
         if not placed.stats["branches"]:
             break
         branches = dealt.where(F.col(BLOCK).isNull())
@@ -113,7 +114,8 @@ def _deal(catalogue: int, transactions: pa.Table, placed: pa.Table) -> pa.Table:
     starts = np.searchsorted(owner, source)
     lengths = lasts - starts + ~branches
     kept = keys[arrow.ranges(starts, lengths)]
-    kept = np.where(np.repeat(branches, lengths), np.repeat(branch[lasts], lengths) * catalogue + kept % catalogue, kept)
+    in_new_branch = np.repeat(branch[lasts], lengths) * catalogue + kept % catalogue
+    kept = np.where(np.repeat(branches, lengths), in_new_branch, kept)
     suffixes = np.column_stack([_suffixes(transactions)[source], keys[lasts] % catalogue])
     in_suffix = np.arange(suffixes.shape[1]) < suffixes.shape[1] - ~branches[:, None]
     return pa.table(

@@ -44,7 +44,8 @@ def replay_epsilon_greedy(log: DataFrame, epsilon: float = 0.1, arms: int = ARMS
     """
     explored, any_arm = exploration("pull_id", epsilon, arms, seed)
     pulls = valid_pulls(log, arms).where(F.col("policy_name") == "random")
-    pulls = measure(pulls.select("pull_id", "experiment_id", "arm", F.col("reward").cast("double"), "pulled_at").distinct())
+    pulls = pulls.select("pull_id", "experiment_id", "arm", F.col("reward").cast("double"), "pulled_at")
+    pulls = measure(pulls.distinct())
     summed = Groups(pulls, ["experiment_id"], ["pull_id"]).running(
         pulls.frame, [F.unix_micros("pulled_at"), "pull_id"], number=F.lit(1), total=F.col("reward")
     )
@@ -73,7 +74,8 @@ def _settled_starts(stretches: Measured, arms: int) -> DataFrame:
             return state
         fresh = _replayed(stretches.frame, state.where("stale")).select(*_STRETCH, "start", "gains")
         known = materialize(state.where("not stale").drop("stale").union(fresh))
-        moved = measure(known.withColumns({"start": start, "stale": start != F.col("start")}), stale=F.count_if("stale"))
+        restarted = known.withColumns({"start": start, "stale": start != F.col("start")})
+        moved = measure(restarted, stale=F.count_if("stale"))
         state, stale = moved.frame, moved.stats["stale"]
 
 

@@ -55,12 +55,13 @@ FORMAT = "tfrecord"
 # What the read option ``describe`` gives instead of records: every field with each type that it has somewhere.
 DESCRIPTION = "name string, type string"
 
-# The types that values are read back as, each with its kind of list. The first of a kind is inferred for it.
+# The types that values are read back as, each with its kind of list and the types that are stored as it.
+# The first of a kind is the one that is inferred from records.
 _ELEMENTS = {
-    "bigint": (T.LongType(), Kind.INT64),
-    "float": (T.FloatType(), Kind.FLOAT),
-    "string": (T.StringType(), Kind.BYTES),
-    "binary": (T.BinaryType(), Kind.BYTES),
+    "bigint": (T.LongType(), Kind.INT64, T.IntegralType),
+    "float": (T.FloatType(), Kind.FLOAT, (T.FloatType, T.DoubleType)),
+    "string": (T.StringType(), Kind.BYTES, T.StringType),
+    "binary": (T.BinaryType(), Kind.BYTES, T.BinaryType),
 }
 # Decoding takes about this many times the memory of the bytes that it reads.
 _DECODED_GROWTH = 32
@@ -99,8 +100,7 @@ def register(spark: SparkSession) -> None:
 def stored_type(field: T.StructField) -> str:
     """The type that a column has when it is read back."""
     element = field.dataType.elementType if isinstance(field.dataType, T.ArrayType) else field.dataType
-    kinds = {T.IntegralType: "bigint", (T.FloatType, T.DoubleType): "float", T.StringType: "string", T.BinaryType: "binary"}
-    for accepted, name in kinds.items():
+    for name, (_, _, accepted) in _ELEMENTS.items():
         if isinstance(element, accepted):
             return name if element is field.dataType else f"array<{name}>"
     raise TypeError(f"column {field.name!r} has type {field.dataType.simpleString()}, which a record cannot hold")
@@ -190,12 +190,14 @@ class _RecordWriter(DataSourceArrowWriter):
             name, records = file_name(stem, self.write_id), 0
             with RecordFolder(folder).open_file(name) as stream:
                 for _, rows in runs:
-                    lists = {field: (_list_kind(kind), _value_lists(rows[field])) for field, kind in self.fields.items()}
-                    stream.write(framing.frame(encode(lists)))
+                    stream.write(framing.frame(self._messages(rows)))
                     records += rows.num_rows
                 written.append((folder, name, records, stream.tell()))
         return _Written(written)
 
+    def _messages(self, rows: pa.RecordBatch) -> pa.Array:
+        return encode({name: (_list_kind(stored), _value_lists(rows[name])) for name, stored in self.fields.items()})
+
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
             if self.file_column is None:
@@ -230,7 +232,8 @@ class _RecordWriter(DataSourceArrowWriter):
 def _value_lists(column: pa.Array) -> pa.Array:
     lengths, values = arrow.unnest(column) if pa.types.is_list(column.type) else (np.ones(len(column), int), column)
     kept = np.bincount(arrow.owners(lengths)[arrow.numbers(values.is_valid())], minlength=len(column))
-    return pa.ListArray.from_arrays(pa.array(arrow.offsets(kept), pa.int32()), values.drop_null(), mask=column.is_null())
+    edges = pa.array(arrow.offsets(kept), pa.int32())
+    return pa.ListArray.from_arrays(edges, values.drop_null(), mask=column.is_null())
 
 
 _Range = tuple[RecordFile, int, int]
@@ -269,9 +272,12 @@ class _RecordReader(DataSourceReader):
             return
         fields = list(zip(to_arrow_schema(self.schema.toNullable()), map(stored_type, self.schema)))
         for path, messages in self._messages(partition.value, self.application.skipped):
-            paths = pa.repeat(path, messages.readable.sum())
-            columns = (paths if field.name == self.path_column else _decoded(messages, field, kind) for field, kind in fields)
-            yield pa.record_batch(list(columns), self.schema.names)
+            columns = [
+                pa.repeat(path, messages.readable.sum()) if field.name == self.path_column
+                else _decoded(messages, field, stored)
+                for field, stored in fields
+            ]
+            yield pa.record_batch(columns, self.schema.names)
 
     def types_in(self, ranges: Sequence[_Range]) -> Iterator[tuple[str, str]]:
         """Judging by the records alone, a field is a scalar as long as it holds exactly one value."""

@@ -66,7 +66,8 @@ def assert_replayed_pull_by_pull(rows, log):
         counts, sums, total = [0] * 5, [0.0] * 5, 0.0
         for number, pull in enumerate(sorted(experiment, key=lambda pull: (pull["pulled_at"], pull["pull_id"])), 1):
             row, means = rows[pull["pull_id"]], [round(gain / max(count, 1), 9) for gain, count in zip(sums, counts)]
-            assert row["best_arm"] == means.index(max(means)) and (row["explored"] or row["chosen_arm"] == row["best_arm"])
+            assert row["best_arm"] == means.index(max(means))
+            assert row["explored"] or row["chosen_arm"] == row["best_arm"]
             assert row["matched"] == (row["chosen_arm"] == pull["arm"])
             counts[pull["arm"]] += row["matched"]
             sums[pull["arm"]] += row["matched"] * pull["reward"]

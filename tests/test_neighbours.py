@@ -79,7 +79,8 @@ def test_the_inverted_index_scores_few_pairs_although_all_share_a_feature(spark,
     count, random = 1200, np.random.default_rng(2)
     vectors = np.zeros((count, 1 + count // 2))
     vectors[:, 0] = random.uniform(0.1, 0.3, count)
-    vectors[np.arange(count)[:, None], 1 + np.arange(count)[:, None] // 8 * 4 + np.arange(4)] = random.uniform(1, 2, (count, 4))
+    rows = np.arange(count)[:, None]
+    vectors[rows, 1 + rows // 8 * 4 + np.arange(4)] = random.uniform(1, 2, (count, 4))
     assert_nearest(knn_join(as_table(spark, vectors, sparse=True), None, 5, metric), vectors, metric, 5)
     assert sum(scored_pairs) < 50 * count
 
@@ -111,7 +112,7 @@ def test_probes_keep_the_recall_with_at_most_half_the_bands(metric, near, pool_s
 
 
 @pytest.mark.parametrize("family, sparse", [(SignProjection(24, 6), False), (MinHash(8, 2), True)], ids=repr)
-def test_a_stored_index_answers_from_one_folder_per_band_without_hashing_the_pool(spark, matrix, tmp_path, family, sparse):
+def test_a_stored_index_opens_one_folder_per_band_and_hashes_only_the_query(spark, matrix, tmp_path, family, sparse):
     table = as_table(spark, matrix, sparse)
     query = {int(place): matrix[5, place] for place in np.flatnonzero(matrix[5])} if sparse else matrix[5].tolist()
     BucketIndex.build(table, family, str(tmp_path), shelves=8)

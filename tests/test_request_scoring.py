@@ -52,7 +52,8 @@ def ranker_of(spark, design, rows):
 
 @pytest.mark.parametrize("kind, views", [("raw", 5), ("softmax", 4)])
 def test_listed_requests_score_as_the_plain_network_does(spark, rough_dir, tmp_path, either_limits, kind, views):
-    attention, tower, design = random_layers(3 * views, 8, 4, 1), random_layers(7, 8, 4, 1), replace(PLAIN, attention=kind)
+    attention, tower = random_layers(3 * views, 8, 4, 1), random_layers(7, 8, 4, 1)
+    design = replace(PLAIN, attention=kind)
     rows = dict(zip(design.layer_shapes, attention + tower)) | {f"item_id:{item}": row for item, row in VECTORS.items()}
     ranker_of(spark, design, rows).export(str(tmp_path))
 
@@ -63,7 +64,8 @@ def test_listed_requests_score_as_the_plain_network_does(spark, rough_dir, tmp_p
             c = VECTORS.get(item, np.zeros(3))
             logit = net(tower, [request["age"] or 0], pooled(attention, kind, history, c), c)
             expected.append((request["request_id"], place, item, pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-12)))
-    assert tuples_of(rankers.score_listed_requests(load(spark, rough_dir, "ranking_requests"), str(tmp_path))) == expected
+    requests = load(spark, rough_dir, "ranking_requests")
+    assert tuples_of(rankers.score_listed_requests(requests, str(tmp_path))) == expected
 
 
 def test_a_history_travels_once_per_chunk_and_crosses_follow_each_candidate(spark, monkeypatch):
@@ -71,7 +73,7 @@ def test_a_history_travels_once_per_chunk_and_crosses_follow_each_candidate(spar
     slots = Slot("device", buckets=5, dimension=2), Slot("item_id", buckets=5, dimension=2), HISTORY, taste
     design, random = RankerDesign(FeatureSpec(slots, (Cross(("device", "item_id"), 5, 2),))), np.random.default_rng(1)
     rows = {key: random.normal(size=(inputs + 1, units)) for key, (inputs, units) in design.layer_shapes.items()}
-    rows |= {f"{table}:{bucket}": random.normal(size=2) for table in design.features.table_widths() for bucket in range(5)}
+    rows |= {f"{table}:{row}": random.normal(size=2) for table in design.features.table_widths() for row in range(5)}
     ranker, shipped, send = ranker_of(spark, design, rows), [], scoring.map_with_rows
 
     def counted(encoded, *arguments):
@@ -95,7 +97,8 @@ def test_histories_pool_as_the_plain_network_does(spark, rough_dir):
     known = [request for request in rows_of(shown) if request["item"] in VECTORS]
     assert set(found) == {request["request_id"] for request in known}
     for request in known:
-        row, history = found[request["request_id"]], [VECTORS[h] for h in request["click_history"] or [] if h in VECTORS]
+        row = found[request["request_id"]]
+        history = [VECTORS[item] for item in request["click_history"] or [] if item in VECTORS]
         assert row["history_length"] == len(history)
         for kind, layers in networks.items():
             np.testing.assert_allclose(row[f"{kind}_pool"], pooled(layers, kind, history, VECTORS[request["item"]]))

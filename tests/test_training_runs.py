@@ -50,7 +50,8 @@ def lines(spark, *rows):
 
 def assert_same_model(one, other):
     assert [key for key, _ in values_of(one)] == [key for key, _ in values_of(other)]
-    np.testing.assert_allclose(*(np.concatenate([row for _, row in values_of(side)]) for side in (one, other)), atol=1e-5)
+    values = (np.concatenate([row for _, row in values_of(side)]) for side in (one, other))
+    np.testing.assert_allclose(*values, atol=1e-5)
 
 
 @pytest.mark.parametrize(
@@ -83,9 +84,9 @@ def test_long_lists_train_to_the_same_model_whole_or_split(spark, list_of_row, t
 def test_the_records_of_a_page_view_read_the_same_however_it_is_cut(spark, tmp_path):
     shown = {"pv_id": F.lit("page"), "pos": F.expr("int(impression_id % 7)"), "relevance": F.col("label")}
     entries = []
-    for longest_part in (1000, 64):
-        sample_files.export_list_parts(clicks(spark, 300).withColumns(shown), f"{tmp_path}/{longest_part}", longest_part)
-        entries.append(tuples_of(rankers.read_list_entries(spark, f"{tmp_path}/{longest_part}")))
+    for longest in (1000, 64):
+        sample_files.export_list_parts(clicks(spark, 300).withColumns(shown), f"{tmp_path}/{longest}", longest)
+        entries.append(tuples_of(rankers.read_list_entries(spark, f"{tmp_path}/{longest}")))
     assert len(entries[0]) == 300 and entries[0] == entries[1]
 
 
@@ -97,7 +98,8 @@ def test_memory_limits_change_no_model(spark):
 
     def models():
         machine = StochasticFit(2, shards=2, steps_per_merge=10).fit(sparse)
-        return values_of(RankerTrainer(samples, "impression_id", DESIGN, training).fit()), tuples_of(machine.table.frame)
+        ranker = RankerTrainer(samples, "impression_id", DESIGN, training).fit()
+        return values_of(ranker), tuples_of(machine.table.frame)
 
     with session_settings(spark, TIGHT_LIMITS | {runtime.TASK_BYTES.key: "5000"}):
         cramped = models()
@@ -112,8 +114,8 @@ def test_momentum_gives_back_what_averaging_drops_until_a_change_turns(spark):
 
         return learn
 
-    keys, optimiser = F.lit([0, 1]), OuterOptimiser(0.8)
-    layout = sharded.ShardedSamples(spark.range(99), unit=["id"], keys=keys, shards=4, waves=1, seed=0, optimiser=optimiser)
+    settings = {"shards": 4, "waves": 1, "seed": 0, "optimiser": OuterOptimiser(0.8)}
+    layout = sharded.ShardedSamples(spark.range(99), unit=["id"], keys=F.lit([0, 1]), **settings)
     model = runtime.measure(layout.keys.withColumn("values", F.lit([0.0, 0.0])))
     for change in ((1.0, 1.0), (1.0, -1.0)):
         model, _ = layout.train_pass(model, learner(*change))
