@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.columns import ColumnOrName, named
 from nextshelf.llm.expressions import let, or_empty, with_fields
 from nextshelf.operators.skew import Groups
+from nextshelf.runtime import measure, task_slots
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 PART_TURNS = 512
@@ -49,8 +50,7 @@ def format_conversations(
     Repeated rows all count, rows with a null ``conv_id`` form one conversation, and no rows give none.
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    order = [F.col("turn").isNull(), "turn", "role", "text"]
-    placed = Groups(rows, ["conv_id"], None).numbered(rows, order, "place", start=0)
+    placed = _with_places(rows)
     written = named(
         role=F.replace(escape("role"), F.lit("\n"), F.lit(_ROLE_BREAK)),
         text=escape("text"),
@@ -103,6 +103,18 @@ def masked_text(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     return F.array_join(F.transform(loss_spans, piece), "")
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    order, groups = [F.col("turn").isNull(), "turn", "role", "text"], Groups(rows, ["conv_id"], None)
+    if not groups.skewed:
+        return groups.numbered(rows, order, "place", start=0)
+    # No range can part the copies of one row, so they are numbered as one and dealt out afterwards.
+    counted = measure(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    summed = Groups(counted, ["conv_id"], None).running(counted.frame, order, stop=F.col("copies"))
+    dealt = summed.withColumn("first", F.explode(F.expr(f"sequence(stop - copies, stop - 1, {PART_TURNS})")))
+    places = F.explode(F.expr(f"sequence(first, least(first + {PART_TURNS}, stop) - 1)"))
+    return dealt.repartition(task_slots(rows.sparkSession), "conv_id", "first").withColumn("place", places)
+
+
 def _with_turn(messages: Column, turn: Column) -> Column:
     def message(texts: Column) -> Column:
         return F.array(F.struct(*named(role=turn["role"], texts=texts, trained=turn["trained"])))

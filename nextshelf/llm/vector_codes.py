@@ -45,6 +45,8 @@ class Codebooks:
 
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Compress further vectors, none longer than the fitted ones; the result is as in ``ProductQuantiser.fit``."""
+        if not self.entries.size:
+            raise ValueError("these codebooks were fitted on no vectors")
         return _coded(_Assignment(self, None, 0).of(_usable(vectors), _OUTPUTS))
 
     def decode(self, code: ColumnOrName) -> Column:

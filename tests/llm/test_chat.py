@@ -67,6 +67,7 @@ def test_hostile_and_odd_turns_and_a_hot_conversation_are_read_back_unchanged(sp
     roles = ["user", "assistant", "assistant", None, "a\n<|newline|>b"]
     rows = [(draws.choice([0, 0, None, n % 40]), n // 2, draws.choice(roles), text()) for n in range(400)]
     rows += [*rows[:20], (0, None, "assistant", "last"), (50, 0, "assistant", None), (51, 0, "assistant", "é" * 10**6)]
+    rows += [(53, 0, "assistant", "a flood of one row")] * 1200
     rows += [(52, turn, "user", "exactly one full part") for turn in range(7)]
     result = chat_round_trip(with_clashing(spark.createDataFrame(rows, SCHEMA)), part_turns=7).collect()
     assert len(result) == len(expected := expected_digests(rows)) and {row[0]: row[1:5] for row in result} == expected
