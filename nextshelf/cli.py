@@ -23,6 +23,8 @@ JOBS: dict[str, Callable] = {
     "item2vec": candidates.run_item2vec_training,
     "i2i-evaluation": candidates.run_i2i_evaluation,
     "neighbour-search": lookalikes.run_neighbour_search,
+    "neighbour-index": lookalikes.run_index_build,
+    "neighbour-lookup": lookalikes.run_index_lookup,
     "sample-export": sample_files.run_sample_export,
     "logistic-regression": linear.run_logistic_regression,
     "factorization-machine": linear.run_factorization_machine,

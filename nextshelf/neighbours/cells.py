@@ -10,8 +10,8 @@ that plays both roles in a cell is shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.functions import arrow
-from nextshelf.functions.draws import mixed
 from nextshelf.functions.vectors import is_nonzero
 from nextshelf.neighbours.distances import Metric
 from nextshelf.neighbours.matrices import as_matrix
@@ -35,6 +34,8 @@ CANDIDATE_BYTES = 32
 _STRIP_ROWS = 128
 _STRIP_PRODUCTS = 2**20
 
+Probes = Callable[[pa.Table], Iterator[np.ndarray]]
+
 
 def is_sparse(vectors: DataFrame) -> bool:
     return isinstance(vectors.schema["vector"].dataType, T.StructType)
@@ -132,15 +133,15 @@ def search_in_blocks(members: Measured, k: int, metric: Metric) -> DataFrame:
     return search_cells(rows.withColumn(BLOCK, block_of(blocks, "cell")), blocks, k, metric)
 
 
-def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric) -> DataFrame:
+def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric, probes: Probes | None = None) -> DataFrame:
     """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other pool items of its cell.
 
-    Where sources have a ``reach``, candidates beyond it are left out. Where members have an array of
-    ``group_keys``, only those that agree in two of them are compared.
+    Where sources have a ``reach``, candidates beyond it are left out. ``probes`` divides a task's
+    members into finer cells in several ways, and then only those that share one of them are compared.
     """
-    columns = (BLOCK, "cell", "id", "vector", "reach", "group_keys", "is_source", "in_pool")
+    columns = (BLOCK, "cell", "id", "vector", "reach", "is_source", "in_pool", *["band"] * bool(probes))
     id_type = members.schema["id"].dataType.simpleString()
-    search = _probe_block if "group_keys" in members.columns else _search_block
+    search = partial(_probe_block, probes) if probes else _search_block
     return by_block(members.select(*filter(members.columns.count, columns)), blocks).applyInArrow(
         lambda block: search(block, k, metric), f"id {id_type}, candidates array<{id_type}>, distances array<double>"
     )
@@ -162,16 +163,14 @@ def merge_lists(lists: DataFrame, k: int, most_candidates: int) -> DataFrame:
     return by_source.applyInArrow(lambda block: _merge_block(block, k), as_pairs(lists).schema)
 
 
-def _probe_block(members: pa.Table, k: int, metric: Metric) -> pa.Table:
-    """Search once for every two groups, and send on only one list per source."""
-    cell = arrow.numbers(members["cell"]).view(np.uint64)
-    keys = arrow.numbers(arrow.unnest(members["group_keys"])[1]).view(np.uint64).reshape(len(cell), -1)
+def _probe_block(probes: Probes, members: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Search once for every probe, and send on only one list per source."""
     lists = []
-    for one, other in combinations(keys.T, 2):
-        _, probe, sizes = np.unique(mixed(mixed(cell + one) + other), return_inverse=True, return_counts=True)
-        probed = members.drop_columns(["cell", "group_keys"]).append_column("cell", pa.array(probe))
-        lists.append(_search_block(probed.filter(sizes[probe] > 1), k, metric))
-        if sum(found.nbytes for found in lists) > len(cell) * k * CANDIDATE_BYTES:
+    for keys in probes(members):
+        _, cell, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        probed = members.drop_columns("cell").append_column("cell", pa.array(cell))
+        lists.append(_search_block(probed.filter(sizes[cell] > 1), k, metric))
+        if sum(found.nbytes for found in lists) > len(members) * k * CANDIDATE_BYTES:
             lists = [_merged_lists(lists, k)]
     return _merged_lists(lists, k)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nextshelf.jobs import lookalikes
 from nextshelf.jobs.lookalikes import hash_family, probed_family, run_neighbour_search
 from nextshelf.neighbours import cells
 from nextshelf.neighbours.approximate import lsh_knn_join, lsh_knn_query
@@ -95,7 +96,8 @@ def test_strangers_fill_a_list_by_their_ids_and_opposites_come_last(spark, metri
 def test_probes_find_exactly_the_items_that_agree_in_two_groups(spark, matrix, either_limits, family):
     probing = Probing(group_length=2, groups=4)
     buckets = family.hash_values(Dense(matrix))
-    groups = probing.group_family(family).hash_values(Dense(matrix)).reshape(len(matrix), family.bands, 4, 2)
+    groups = np.hstack([probing.group_family(family, band).hash_values(Dense(matrix)) for band in range(family.bands)])
+    groups = groups.reshape(len(matrix), family.bands, 4, 2)
 
     def is_probed(a, b):
         return ((buckets[a] == buckets[b]) & ((groups[a] == groups[b]).all(axis=2).sum(axis=1) >= 2)).any()
@@ -232,3 +234,14 @@ def test_search_from_avro_files_replaces_its_output(spark, tmp_path, method, met
     assert stored.dtypes == [("person", "bigint"), ("candidate_id", "bigint"), ("distance", "double")]
     assert [row[:2] for row in tuples_of(stored)] == [(n, n ^ 1) for n in range(10)]
     assert len(list((tmp_path / "out").glob("*.avro"))) == 2
+
+
+def test_an_index_built_from_bag_files_answers_a_single_bag(spark, tmp_path):
+    rows = [(n, [("f", str(n * 3 + i), 1.0 + i) for i in range(3)]) for n in range(30)]
+    schema = "member_id long, attributes array<struct<name: string, term: string, value: double>>"
+    pool, features, index = (str(tmp_path / name) for name in ("pool", "features.txt", "index"))
+    spark.createDataFrame(rows, schema).write.format(AVRO).save(pool)
+    (tmp_path / "features.txt").write_text("".join(f"f\t{n}\n" for n in range(90)))
+    lookalikes.run_index_build(spark, pool, features, index)
+    asked = [["f", "21", 2], ["f", "22", 4], ["f", "23", 6], ["unlisted", "", 9]]
+    assert tuples_of(lookalikes.run_index_lookup(spark, index, features, asked, k=1)) == [(7, 0.0, 1)]
