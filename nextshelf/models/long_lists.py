@@ -79,7 +79,7 @@ class LongLists:
             samples, waiting = (side.join(due, BLOCK, "left_semi") for side in (held, supplied))
             inside = replace(wave, samples=samples, rows=waiting.where("inside"))
             local = inside.apply(partial(_rows_at_halt, learner, halt), _LOCAL_ROWS)
-            local = materialize(local.union(_outside(waiting, _local_rows, _LOCAL_ROWS)))
+            local = measure(local.union(_outside(waiting, _local_rows, _LOCAL_ROWS)))
             listed = lookup_join(entries.frame, due.select("unit", "pass_no", "weight"), ["unit"], row_key=["place"])
             summed = self._gradients(listed, entries.rows, local, learner.design)
             gradients.append(materialize(summed.join(due.select(BLOCK, "step", "rate").distinct(), BLOCK)))
@@ -89,11 +89,11 @@ class LongLists:
         outside = _outside(supplied, lambda moved, some: moved.update().changed_rows(some), wave.change_schema)
         return replace(wave, rows=supplied.where("inside")).changes(learner).union(outside)
 
-    def _gradients(self, entries: DataFrame, most_entries: int, local: DataFrame, design: RankerDesign) -> DataFrame:
+    def _gradients(self, entries: DataFrame, most_entries: int, local: Measured, design: RankerDesign) -> DataFrame:
         """By shard and key, the ``gradient`` of these lists at the ``local`` rows, with their ``uses`` and ``loss``."""
         part = F.pmod(F.xxhash64("place"), F.ceil(F.col("size") / self.piece_rows))
         entries = entries.withColumn("piece", F.xxhash64("unit", part))
-        rows = materialize(_wanted(entries, design, BLOCK, "piece").join(local, _ROW))
+        rows = materialize(lookup_join(_wanted(entries, design, BLOCK, "piece"), local, _ROW, row_key=["piece"]))
         tasks = min(task_slots(entries.sparkSession), math.ceil(2 * most_entries / self.piece_rows))
 
         def by_piece(pieces: DataFrame, function: Callable, schema: str) -> DataFrame:

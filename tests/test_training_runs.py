@@ -199,6 +199,16 @@ def test_a_rerun_trains_only_on_changed_files_and_a_failed_export_harms_nothing(
         Ranker.load(spark, export, version=4)
 
 
+def test_each_export_version_keeps_scoring_as_its_checkpoint_did(spark, tmp_path):
+    samples, checkpoints, export, expected = clicks(spark, 200), f"{tmp_path}/checkpoints", f"{tmp_path}/export", []
+    for passes in (1, 2):
+        trained = rankers.train_to_checkpoint(samples, checkpoints, replace(ONE_PASS, passes=passes))
+        expected.append(tuples_of(trained.logits(samples, "impression_id")))
+        rankers.run_ranker_export(spark, checkpoints, export)
+    scores = [tuples_of(Ranker.load(spark, export, n).logits(samples, "impression_id")) for n in (1, 2, None)]
+    assert scores == [*expected, expected[1]] and expected[0] != expected[1]
+
+
 @pytest.mark.parametrize("clip, weight", [(None, 25), (10, 0.5)])
 def test_a_gradient_is_clipped_only_on_request(spark, clip, weight):
     model = StochasticFit(rate=0.05, clip=clip).fit(lines(spark, (1, 1.0, ["x"], [1000.0])))
