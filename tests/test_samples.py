@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 
 from nextshelf.operators.lists import rank_lists
-from nextshelf.operators.samples import build_lists, clicked_page_views, expand_lists
+from nextshelf.operators.samples import build_lists, clicked_page_views, expand_lists, list_parts
 from nextshelf.plans import evaluation, samples
 from nextshelf.sources.tables import load
 from tests import brute_force
@@ -93,9 +93,13 @@ def test_expanding_undoes_building_except_for_lists_without_a_click(spark):
 
 
 def test_only_overlong_page_views_are_divided_and_lose_no_row(spark, rough_dir, either_limits):
-    page_views = grouped(rows_of(clicked_page_views(load(spark, rough_dir, "impressions"), longest_part=30)), "pv_id")
-    expected = grouped([row for row in brute_force.samples(rough_dir).values() if row["pv_id"] is not None], "pv_id")
-    lengths = {key: len(rows) for key, rows in expected.items() if any(row["relevance"] for row in rows)}
-    assert {key: len(rows) for key, rows in page_views.items()} == lengths
-    assert max(Counter(row["part"] for row in page_views.pop("busy")).values()) < 45 < lengths["busy"]
-    assert {row["part"] for rows in page_views.values() for row in rows} == {0}
+    rows = clicked_page_views(load(spark, rough_dir, "impressions"))
+    page_views = grouped(rows_of(list_parts(rows, longest_part=30).orderBy("first_place")), "pv_id")
+    wholes = keyed(rows_of(build_lists(rows)), "pv_id")
+    shown = grouped([row for row in brute_force.samples(rough_dir).values() if row["pv_id"] is not None], "pv_id")
+    assert set(page_views) == {key for key, rows in shown.items() if any(row["relevance"] for row in rows)}
+    assert [key for key, parts in page_views.items() if len(parts) > 1] == ["busy"]
+    for pv_id, parts in page_views.items():
+        assert len(wholes[pv_id]["item_ids"]) == len(shown[pv_id]) and len(parts) == math.ceil(len(shown[pv_id]) / 30)
+        assert [item for part in parts for item in part["item_ids"]] == wholes[pv_id]["item_ids"]
+        assert {part["device"] for part in parts} == {wholes[pv_id]["device"]}
