@@ -12,6 +12,9 @@ Write option ``fileColumn``: a column that is not stored, but starts the name of
 may name a subfolder, which then has its own manifests. Each run of equal names makes one file.
 Read options: ``skipDamaged`` (true), ``pathColumn`` for a column that tells each record's file, and
 ``taskBytes``, the most that one task reads. Large files are shared among tasks.
+
+Spark starts a Python process for each step of planning and committing a named format, which costs
+seconds at its first use. ``load`` and ``save`` take those steps of the same source in the calling process.
 """
 
 from __future__ import annotations
@@ -29,8 +32,9 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Accumulator, AccumulatorParam, TaskContext
-from pyspark.sql import SparkSession
+from pyspark import Accumulator, AccumulatorParam, TaskContext, cloudpickle
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
@@ -45,6 +49,7 @@ from nextshelf import files
 from nextshelf.files import arrow_location
 from nextshelf.functions import arrow
 from nextshelf.runtime import TASK_BYTES, cores
+from nextshelf.session import session_settings
 from nextshelf.sources import framing
 from nextshelf.sources.manifests import Manifest, RecordFile, RecordFolder, file_name, matching_files, new_id
 from nextshelf.sources.messages import Kind, Messages, encode
@@ -53,7 +58,7 @@ logger = logging.getLogger(__name__)
 
 FORMAT = "tfrecord"
 # What the read option ``describe`` gives instead of records: every field with each type that it has somewhere.
-DESCRIPTION = "name string, type string"
+DESCRIPTION = T.StructType().add("name", T.StringType()).add("type", T.StringType())
 
 # The types that values are read back as, each with its kind of list and the types that are stored as it.
 # The first of a kind is the one that is inferred from records.
@@ -67,9 +72,15 @@ _ELEMENTS = {
 _DECODED_GROWTH = 32
 _WORTHWHILE_BYTES = 2**18
 _DEFAULT_TASK_BYTES = TASK_BYTES.default
+# A local table gets a partition for each row, and no size estimate by which Spark would broadcast what is read from it.
+_TASK_PER_ROW = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.execution.arrow.localRelationThreshold": "0",
+}
 
 _RUN = new_id()
 _registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
+_sources: weakref.WeakKeyDictionary[SparkSession, type[_RecordSource]] = weakref.WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -91,10 +102,56 @@ class _Application:
 def register(spark: SparkSession) -> None:
     """Make the format known to a session. Doing so again changes nothing."""
     if spark not in _registered:
+        spark.dataSource.register(_source_type(spark))
+        _registered.add(spark)
+
+
+def load(spark: SparkSession, paths: Sequence[str], schema: T.StructType, **options) -> DataFrame:
+    """The rows that ``spark.read`` gives for these paths and read options."""
+    reader = _source(spark, paths=json.dumps(list(paths)), **options).reader(schema)
+    try:
+        shares = pa.table({"share": list(map(cloudpickle.dumps, reader.partitions()))})
+    except OSError as error:
+        raise AnalysisException(str(error)) from error
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for share in batch["share"].to_pylist():
+                yield from reader.read(cloudpickle.loads(share))
+
+    with session_settings(spark, _TASK_PER_ROW):
+        tasks = spark.createDataFrame(shares)
+    return tasks.mapInArrow(read, schema)
+
+
+def save(df: DataFrame, path: str, overwrite: bool, **options) -> None:
+    """Write and commit ``df`` as ``df.write`` does with these write options."""
+    writer, names = _source(df.sparkSession, path=path, **options).writer(df.schema, overwrite), df.columns
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = writer.write(batch.rename_columns(names) for batch in batches)
+        yield pa.record_batch({"files": [json.dumps(written.files)]})
+
+    # Numbered columns, because mapInArrow takes a dot in a name for a struct's field.
+    numbered = df.toDF(*map(str, range(len(names))))
+    try:
+        reports = numbered.mapInArrow(write, "files string").collect()
+    except BaseException:
+        writer.abort([])
+        raise
+    writer.commit([_Written(json.loads(report)) for (report,) in reports])
+
+
+def _source_type(spark: SparkSession) -> type[_RecordSource]:
+    if spark not in _sources:
         folders = (files.absolute(spark, path).removesuffix("/") for path in ("/", "."))
         application = _Application(_RUN, *folders, cores(spark), spark.sparkContext.accumulator([], _SkipLog()))
-        spark.dataSource.register(type("RecordSource", (_RecordSource,), {"application": application}))
-        _registered.add(spark)
+        _sources[spark] = type("RecordSource", (_RecordSource,), {"application": application})
+    return _sources[spark]
+
+
+def _source(spark: SparkSession, **options) -> _RecordSource:
+    return _source_type(spark)({name: str(value) for name, value in options.items() if value is not None})
 
 
 def stored_type(field: T.StructField) -> str:
@@ -266,9 +323,10 @@ class _RecordReader(DataSourceReader):
             reached += file.size
         return list(map(InputPartition, shares))
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch | tuple[str, str]]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if self.schema is None:
-            yield from {*_declared_types(file for file, _, _ in partition.value), *self.types_in(partition.value)}
+            if found := {*_declared_types(file for file, _, _ in partition.value), *self.types_in(partition.value)}:
+                yield pa.record_batch(list(map(pa.array, zip(*found))), DESCRIPTION.names)
             return
         fields = list(zip(to_arrow_schema(self.schema.toNullable()), map(stored_type, self.schema)))
         for path, messages in self._messages(partition.value, self.application.skipped):
