@@ -2,7 +2,7 @@
 
 Spark decides what meets what by giving rows a ``cell``: a tile of the grid or a tier of a posting
 list for exact search, a hash bucket for approximate search. A task multiplies the vectors of its cells
-and emits one short list per source and cell, so no pair is shuffled unless it could be among the nearest.
+and emits one short list per source, so no pair is shuffled unless it could be among the nearest.
 
 Both sides travel as one table of *members*, flagged ``is_source`` and ``in_pool``, so a vector
 that plays both roles in a cell is shuffled once.
@@ -10,6 +10,7 @@ that plays both roles in a cell is shuffled once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -57,19 +58,26 @@ def searchable(vectors: DataFrame, metric: Metric) -> DataFrame:
     return vectors.where(is_searchable(vectors, metric)).select("id", "vector")
 
 
-def without_spare_copies(pool: DataFrame, k: int, metric: Metric) -> DataFrame:
+def without_spare_copies(pool: Measured, k: int, metric: Metric) -> Measured:
     """Keep the ``k + 1`` lowest ids of every set of vectors that the metric cannot tell apart.
 
     Such vectors tie, ties go to the lower id, and a source excludes only itself, so no other
     copy can be anyone's neighbour. The result of a search is the same, but a third of the pool
-    being one vector no longer makes it quadratic.
+    being one vector no longer makes it quadratic. Digests are counted first, so that only the
+    vectors with too many copies are shuffled and compared.
     """
-    content = F.col("vector")
+    rows, content = pool.frame, F.col("vector")
     if metric.ignores_values:
-        is_set = F.transform(_values_of(pool), lambda value: value != 0).alias("is_set")
-        content = F.struct("vector.indices", is_set) if is_sparse(pool) else is_set
-    hashed = pool.withColumn("_content", content).withColumn("_digest", F.xxhash64("_content"))
-    return first_n(hashed, ["_digest", "_content"], ["id"], k + 1, "_copy").select(*pool.columns)
+        is_set = F.transform(_values_of(rows), lambda value: value != 0).alias("is_set")
+        content = F.struct("vector.indices", is_set) if is_sparse(rows) else is_set
+    hashed = rows.withColumn("_digest", F.xxhash64(content))
+    crowds = measure(hashed.groupBy("_digest").agg(F.count("*").alias("_copies")).where(F.col("_copies") > k + 1))
+    if crowds.rows == 0:
+        return pool
+    marked, is_crowded = lookup_join(hashed, crowds, ["_digest"], "left", row_key=["id"]), F.col("_copies").isNotNull()
+    crowded = marked.where(is_crowded).withColumn("_content", content)
+    first = first_n(crowded, ["_digest", "_content"], ["id"], k + 1, "_copy")
+    return measure(marked.where(~is_crowded).select(*rows.columns).union(first.select(*rows.columns)))
 
 
 def tile_rows(vectors: Measured, extra_bytes: int = 0) -> int:
@@ -134,21 +142,23 @@ def search_in_blocks(members: Measured, k: int, metric: Metric) -> DataFrame:
 
 
 def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric, probes: Probes | None = None) -> DataFrame:
-    """Per source row, the ``candidates`` and ``distances`` of the ``k`` nearest other pool items of its cell.
+    """Per source and block, the ``candidates`` and ``distances`` of the ``k`` nearest other pool items of its cells.
 
     Where sources have a ``reach``, candidates beyond it are left out. ``probes`` divides a task's
     members into finer cells in several ways, and then only those that share one of them are compared.
     """
     columns = (BLOCK, "cell", "id", "vector", "reach", "is_source", "in_pool", *["band"] * bool(probes))
     id_type = members.schema["id"].dataType.simpleString()
-    search = partial(_probe_block, probes) if probes else _search_block
+    search = partial(_probe_block, probes) if probes else _search_and_merge
     return by_block(members.select(*filter(members.columns.count, columns)), blocks).applyInArrow(
         lambda block: search(block, k, metric), f"id {id_type}, candidates array<{id_type}>, distances array<double>"
     )
 
 
-def as_lists(pairs: DataFrame) -> DataFrame:
-    return pairs.select("id", F.array("candidate_id"), F.array("distance"))
+def last_neighbours(lists: DataFrame, k: int) -> DataFrame:
+    """For the sources whose list is full, the distance (``reach``) and ``last_id`` that a candidate must beat."""
+    last = F.array_max(F.arrays_zip(F.col("distances").alias("reach"), F.col("candidates").alias("last_id")))
+    return lists.where(F.size("candidates") == k).select("id", last.alias("last")).select("id", "last.*")
 
 
 def as_pairs(lists: DataFrame) -> DataFrame:
@@ -156,11 +166,20 @@ def as_pairs(lists: DataFrame) -> DataFrame:
     return lists.select("id", F.inline(pairs))
 
 
-def merge_lists(lists: DataFrame, k: int, most_candidates: int) -> DataFrame:
-    """Reduce several lists per source to its ``k`` nearest distinct candidates, one per row."""
+def merge_lists(lists: DataFrame, k: int, most_candidates: int, partitions: int | None = None) -> DataFrame:
+    """Reduce several lists per source to a single one, of its ``k`` nearest distinct candidates.
+
+    However few ``partitions`` are asked for, each is merged in blocks of bounded size.
+    """
     blocks = task_count(lists.sparkSession, most_candidates * CANDIDATE_BYTES)
-    by_source = by_block(lists.withColumn(BLOCK, block_of(blocks, "id")), blocks)
-    return by_source.applyInArrow(lambda block: _merge_block(block, k), as_pairs(lists).schema)
+    tasks = partitions or blocks
+    by_source = by_block(lists.withColumn(BLOCK, block_of(math.ceil(blocks / tasks) * tasks, "id")), tasks)
+    return by_source.applyInArrow(lambda block: _merged_lists([block], k), lists.schema)
+
+
+def _search_and_merge(members: pa.Table, k: int, metric: Metric) -> pa.Table:
+    lists = _search_block(members, k, metric)
+    return lists if pc.count_distinct(lists["id"]).as_py() == len(lists) else _merged_lists([lists], k)
 
 
 def _probe_block(probes: Probes, members: pa.Table, k: int, metric: Metric) -> pa.Table:

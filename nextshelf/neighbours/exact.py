@@ -36,8 +36,8 @@ def knn_join(sources: DataFrame, pool: DataFrame | None, k: int, metric: str | M
     require_neighbours(k)
     metric = metric_named(metric)
     sources = measure(cells.searchable(sources, metric))
-    candidates = sources.frame if pool is None else cells.searchable(pool, metric)
-    pool = measure(cells.without_spare_copies(candidates, k, metric))
+    candidates = sources if pool is None else measure(cells.searchable(pool, metric))
+    pool = cells.without_spare_copies(candidates, k, metric)
     search = inverted.indexed_knn_join if inverted.can_index(pool.frame, metric) else _tiled_knn_join
     return search(sources, pool, k, metric)
 
@@ -64,12 +64,12 @@ def _tiled_knn_join(sources: Measured, pool: Measured, k: int, metric: Metric) -
         if pool_parts == 1:
             return cells.as_pairs(lists)
         if best is not None:
-            lists = lists.union(cells.as_lists(best))
+            lists = lists.union(best)
         best = cells.merge_lists(lists, k, sources.rows * min(stop, _GROWTH) * k)
         if stop == pool_parts:
-            return best
+            return cells.as_pairs(best)
         best = materialize(best)
-        reach = best.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
+        reach = cells.last_neighbours(best, k).select("id", "reach")
         asking, done, stop = sources.frame.join(reach, "id", "left"), stop, min(stop * _GROWTH, pool_parts)
 
 

@@ -9,11 +9,13 @@ from nextshelf.jobs.lookalikes import hash_family, probed_family, run_neighbour_
 from nextshelf.neighbours import cells
 from nextshelf.neighbours.approximate import lsh_knn_join, lsh_knn_query
 from nextshelf.neighbours.bucket_index import BucketIndex
+from nextshelf.neighbours.distances import metric_named
 from nextshelf.neighbours.exact import knn_join, knn_query, pair_distances
 from nextshelf.neighbours.families import MinHash, ScalarProjection, SignProjection
 from nextshelf.neighbours.matrices import Dense
 from nextshelf.neighbours.probing import Probing
 from nextshelf.operators.embeddings import similar_to_item
+from nextshelf.runtime import measure
 from nextshelf.sources.bags import AVRO, read_feature_list
 from tests import brute_force
 from tests.compare import tuples_of
@@ -236,6 +238,32 @@ def test_search_from_avro_files_replaces_its_output(spark, tmp_path, method, met
     assert len(list((tmp_path / "out").glob("*.avro"))) == 2
 
 
+def test_many_sources_are_merged_straight_into_their_files(spark, tmp_path):
+    twins = [(n, [("f", str(n // 2 * 5 + i), 1.0) for i in range(5)]) for n in range(120)]
+    schema = "member_id long, attributes array<struct<name: string, term: string, value: double>>"
+    paths = [str(tmp_path / name) for name in ("sources", "features.txt", "out")]
+    spark.createDataFrame(twins, schema).write.format(AVRO).save(paths[0])
+    (tmp_path / "features.txt").write_text("".join(f"f\t{n}\n" for n in range(300)))
+    found = run_neighbour_search(spark, *paths, method="hashed", metric="jaccard", k=1, output_files=3)
+    assert tuples_of(found) == [(n, n ^ 1, 0.0) for n in range(120)]
+    assert len(list((tmp_path / "out").glob("*.avro"))) == 3
+
+
+def test_few_partitions_hold_whole_lists_and_change_none(spark, matrix, tight_limits):
+    table, family = as_table(spark, matrix), SignProjection(64, 1)
+    found = lsh_knn_join(table, None, 5, family, partitions=2).withColumn("partition", F.spark_partition_id())
+    rows = tuples_of(found)
+    assert [row[:3] for row in rows] == tuples_of(lsh_knn_join(table, None, 5, family))
+    assert {row[3] for row in rows} == {0, 1} and len({row[::3] for row in rows}) == len({row[0] for row in rows})
+
+
+def test_only_vectors_with_too_many_copies_are_thinned(spark, matrix, either_limits):
+    pool, metric = measure(as_table(spark, matrix)), metric_named("l2")
+    assert cells.without_spare_copies(pool, 29, metric) is pool
+    kept = tuples_of(cells.without_spare_copies(pool, 5, metric).frame.select("id"))
+    assert kept == [(n,) for n in range(90) if n % 3 or n < 18]
+
+
 def test_an_index_built_from_bag_files_answers_a_single_bag(spark, tmp_path):
     rows = [(n, [("f", str(n * 3 + i), 1.0 + i) for i in range(3)]) for n in range(30)]
     schema = "member_id long, attributes array<struct<name: string, term: string, value: double>>"
