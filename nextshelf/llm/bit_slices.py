@@ -27,10 +27,10 @@ def sliced(columns: np.ndarray) -> np.ndarray:
     return np.stack([bitmaps(columns >> digit & 1) for digit in range(digits)])
 
 
-def values_at(slices: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Read single numbers back, modulo 2^64."""
+def values_at(slices: np.ndarray, columns: np.ndarray, rows: np.ndarray, kind: type = np.int64) -> np.ndarray:
+    """Read single numbers back. Those of more than 63 slices need the ``kind`` object, for Python's integers."""
     digits = slices[:, columns, rows // WORD_BITS] >> (rows % WORD_BITS).astype(np.uint64) & 1
-    return (digits << np.arange(len(slices), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+    return (digits.astype(kind) << np.arange(len(slices)).astype(kind)[:, None]).sum(axis=0)
 
 
 def add(left: np.ndarray, right: np.ndarray) -> np.ndarray:

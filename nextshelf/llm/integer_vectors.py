@@ -10,8 +10,8 @@ from nextshelf.functions.arrow import ArrowColumn, numbers, unnest
 from nextshelf.functions.columns import ColumnOrName
 from nextshelf.functions.numeric import all_finite
 
-# Below this, the product or squared distance of two vectors of up to 2^16 components fits in a long.
-MAX_MAGNITUDE = 2**22
+# Below this, the difference of two components fits in a long.
+MAX_MAGNITUDE = 2**62
 
 
 def is_usable(vector: ColumnOrName) -> Column:
@@ -19,12 +19,17 @@ def is_usable(vector: ColumnOrName) -> Column:
     return F.coalesce(all_finite(vector), F.lit(False))
 
 
-def integer_matrix(vectors: ArrowColumn, scale: float, width: int | None = None) -> np.ndarray:
-    """``floor(scale * x)`` of usable vectors, padded with zeros to ``width`` or else to the longest of them."""
+def integer_matrix(
+    vectors: ArrowColumn, scale: float, width: int | None = None, limit: int = MAX_MAGNITUDE
+) -> np.ndarray:
+    """``floor(scale * x)`` of usable vectors, padded with zeros to ``width`` or else to the longest of them.
+
+    It is an error if one of these numbers reaches ``limit`` in magnitude.
+    """
     lengths, components = unnest(vectors)
     scaled = np.floor(numbers(components).astype(np.float64) * scale)
-    if np.abs(scaled).max(initial=0) >= MAX_MAGNITUDE:
-        raise OverflowError(f"a component times {scale} reaches {MAX_MAGNITUDE}; choose a smaller scale")
+    if np.abs(scaled).max(initial=0) >= limit:
+        raise OverflowError(f"a component times {scale} reaches {limit}; choose a smaller scale")
     longest = int(lengths.max(initial=0))
     if width is not None and longest > width:
         raise ValueError(f"a vector has {longest} components, but only {width} are expected")

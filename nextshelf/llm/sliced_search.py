@@ -35,6 +35,8 @@ _SEGMENT = "ids array<bigint>, floors array<bigint>, slices binary"
 _MATCH = "query_id long, vec_id long, score long"
 _MATCH_BYTES = 24
 _QUERIES_AT_ONCE = 16
+# The three terms of a score can be added as longs if none has more bits than this.
+_TERM_BITS = 61
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,8 @@ class SlicedIndex:
         Queries are read, quantised and left out as in ``build``; of those that share an id, the
         greatest vector stands. Ties go to the smaller ``vec_id``. With fewer than ``k`` candidates
         all are returned. ``exclude_own_id`` keeps a query from finding the rows of its own id.
+        Sums take as many slices as they need, so large components are exact too. Only a score that
+        is among a segment's best and does not fit in a long is an error.
         """
         if k < 1:
             raise ValueError(f"the number of matches must be at least 1, not {k}")
@@ -137,8 +141,13 @@ def _search_segment(
         totals, surplus = sums.of(weights[some])
         eligible = np.ones((totals.shape[1], len(ids)), bool) if barred is None else barred[some, None] != ids
         query, row = bit_slices.top_rows(totals, bit_slices.bitmaps(eligible), k)
-        scores = bit_slices.values_at(totals, query, row) - surplus + (weights[some] @ floors)[query]
-        yield np.stack([first + query, ids[row], scores])
+        floor_bound = (np.abs(weights[some]) * np.abs(floors).astype(np.float64)).sum(axis=1).max()
+        kind = np.int64 if max(2 ** len(totals), floor_bound) <= 2**_TERM_BITS else object
+        at_floors = weights[some].astype(kind) @ floors.astype(kind)
+        scores = bit_slices.values_at(totals, query, row, kind) - surplus + at_floors[query]
+        if np.abs(scores).max(initial=0) > np.iinfo(np.int64).max:
+            raise OverflowError("a score does not fit in a long; choose a smaller scale")
+        yield np.stack([first + query, ids[row], scores.astype(np.int64)])
 
 
 def _leading(matches: np.ndarray, k: int) -> np.ndarray:

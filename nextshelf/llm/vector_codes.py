@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +28,11 @@ from nextshelf.llm.adaptive_bounds import BOUND_TYPE, Bounds
 from nextshelf.llm.batches import utf8
 from nextshelf.llm.integer_vectors import integer_matrix, is_usable
 from nextshelf.llm.scratch import Scratch, keep
+from nextshelf.sources.model_store import load_model, save_model
 
 logger = logging.getLogger(__name__)
 
+_KIND = "product_codebooks"
 _OUTPUTS = "code binary, error long"
 _STATE = "entries binary, lower binary, failed binary"
 _VECTORS_AT_ONCE = 2048
@@ -43,6 +45,16 @@ class Codebooks:
     entries: np.ndarray
     scale: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks, without which no code can be decoded."""
+        table = spark.createDataFrame(pa.table({"components": [self.entries.ravel()]}))
+        save_model(path, _KIND, table, {"shape": self.entries.shape, "scale": self.scale})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        table, metadata = load_model(spark, path, _KIND)
+        return cls(np.array(table.frame.first()[0], np.int64).reshape(metadata["shape"]), metadata["scale"])
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Compress further vectors, none longer than the fitted ones; the result is as in ``ProductQuantiser.fit``."""
         if not self.entries.size:
@@ -65,7 +77,9 @@ class Codebooks:
     def pieces(self, vectors: pa.Array) -> np.ndarray:
         """The integer components of vectors, by part and vector."""
         parts, _, width = self.entries.shape
-        return integer_matrix(vectors, self.scale, parts * width).reshape(-1, parts, width).swapaxes(0, 1)
+        # Up to here, the squared distance of any two vectors fits in a long.
+        limit = math.isqrt(np.iinfo(np.int64).max // (parts * width)) // 2
+        return integer_matrix(vectors, self.scale, parts * width, limit).reshape(-1, parts, width).swapaxes(0, 1)
 
 
 @dataclass(frozen=True)
@@ -95,7 +109,8 @@ class ProductQuantiser:
         Rows with a null vector, or a null or non-finite component, are dropped. Shorter and empty
         vectors are padded with zeros to the longest, and all to a multiple of ``parts``. Repeated
         rows count each time. Other columns stay, unless they are named like the two new ones. An
-        empty table gives empty codebooks and no rows.
+        empty table gives empty codebooks and no rows. A component so large that an ``error`` could
+        overflow a long is refused: about 740,000 for 64 components at the default scale.
         """
         rows = _usable(vectors)
         codebooks = self._starting_codebooks(rows)

@@ -69,3 +69,17 @@ def test_a_saved_index_finds_the_same(spark, tmp_path):
 def test_components_that_could_overflow_a_score_are_refused(spark):
     with pytest.raises(Exception, match="smaller scale"):
         SlicedIndex.build(embeddings(spark, [(0, [1e30])]))
+
+
+@pytest.mark.parametrize("large", [5000.0, -3e7, 2.0**42])
+def test_large_components_are_exact_while_the_scores_fit(spark, large):
+    rows = list(enumerate(random_vectors(2, 60, 8)))
+    rows[0][1][3], rows[7][1][5] = large, -large
+    table = embeddings(spark, rows)
+    assert tuples_of(SlicedIndex.build(table).search(table, 4)) == brute_force(rows, rows, 4)
+
+
+def test_a_score_beyond_a_long_is_an_error_and_never_wraps_round(spark):
+    table = embeddings(spark, [(0, [1e7]), (1, [2e7])])
+    with pytest.raises(Exception, match="does not fit in a long"):
+        SlicedIndex.build(table).search(table).collect()

@@ -5,12 +5,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nextshelf.llm import adaptive_bounds, queries
-from nextshelf.llm.vector_codes import ProductQuantiser
+from nextshelf.llm.vector_codes import Codebooks, ProductQuantiser
 from nextshelf.sources.tables import load
 from tests.compare import table_rows, tuples_of
 from tests.llm.corpora import CLASHING, with_clashing
@@ -107,3 +108,20 @@ def test_codes_decode_to_nearby_vectors_and_encode_the_same_again(spark):
     decoded = dict(tuples_of(coded.select("vec_id", codebooks.decode(F.when(F.col("vec_id") > 0, F.col("code"))))))
     assert decoded.pop(0) is None
     assert np.mean((np.array(list(decoded.values())) - vectors[1:]) ** 2) < 0.1 * np.var(vectors)
+
+
+def test_large_components_are_exact_while_the_errors_fit(spark):
+    rows, quantiser = list(enumerate(random_vectors(3, 200, 4))), ProductQuantiser(parts=2, entries=16)
+    rows[0][1][0], rows[1][1][3], rows[150][1][0], rows[151][1][2] = 2e6, 2e4, -2e6, 3e5
+    codebooks, coded = quantiser.fit(embeddings(spark, rows))
+    expected_codebooks, expected = brute_force(rows, quantiser, 4)
+    assert tuples_of(coded) == expected and codebooks.entries.tolist() == expected_codebooks.tolist()
+    with pytest.raises(OverflowError, match="smaller scale"):
+        quantiser.fit(embeddings(spark, [(0, [4e6] * 4)]))
+
+
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path):
+    table = embeddings(spark, list(enumerate(random_vectors(2, 100, 6))))
+    codebooks, coded = ProductQuantiser(parts=3, entries=8, rounds=1, scale=64).fit(table)
+    codebooks.save(spark, str(tmp_path))
+    assert tuples_of(Codebooks.load(spark, str(tmp_path)).encode(table)) == tuples_of(coded)
