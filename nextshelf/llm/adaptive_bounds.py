@@ -17,6 +17,7 @@ import numpy as np
 BOUND_TYPE = np.dtype("<f2")
 # Covers the rounding of square roots and differences in double precision.
 _SAFETY = 1e-6
+_INDEX_BITS = 8
 
 
 class Bounds(NamedTuple):
@@ -38,14 +39,26 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def measure_all(points: np.ndarray, codebook: np.ndarray, tracked: int) -> Bounds:
     """Bounds that are the true distances, for ``tracked`` entries beside the nearest."""
-    # Whole numbers of this size, and their sums, are exact in a long.
-    squares = (points**2).sum(axis=1)[:, None] - 2 * points @ codebook.T + (codebook**2).sum(axis=1)
-    order = np.argsort(squares, axis=1, kind="stable")[:, : tracked + 2]
+    squares = (-2 * points) @ codebook.T
+    squares += (points**2).sum(axis=1)[:, None]
+    squares += (codebook**2).sum(axis=1)
+    order = _nearest_first(squares, tracked + 2)
     distances = np.full((len(points), tracked + 2), np.inf)
     distances[:, : order.shape[1]] = np.sqrt(np.take_along_axis(squares, order, axis=1))
     return Bounds(order[:, : tracked + 1].astype(np.uint8), _rounded_down(distances[:, 1:]))
 
 
+def _nearest_first(squares: np.ndarray, count: int) -> np.ndarray:
+    """Each point's ``count`` nearest entries in order, the lower index first in a tie."""
+    if squares.max(initial=0) >= 2 ** (31 - _INDEX_BITS):
+        return np.argsort(squares, axis=1, kind="stable")[:, :count]
+    # 32-bit numbers that carry the index in their lowest bits sort in the same order, and many times faster.
+    keys = squares.astype(np.int32) << _INDEX_BITS
+    keys |= np.arange(squares.shape[1], dtype=np.int32)
+    keys.sort(axis=1)
+    return keys[:, :count] % 2**_INDEX_BITS
+
+
 def reassign(points: np.ndarray, bounds: Bounds, before: np.ndarray, after: np.ndarray) -> tuple[Bounds, np.ndarray]:
     """The bounds once the codebook has moved, and for each point how many of its bounds failed.
 
