@@ -276,8 +276,13 @@ class _RecordWriter(DataSourceArrowWriter):
             folder.remove_unlisted({self.write_id, *own})
 
     def abort(self, messages: Sequence[_Written | None]) -> None:
-        for path in self._by_folder(messages):
-            RecordFolder(path).remove_unlisted({self.write_id})
+        """Remove this write's files. Failed tasks report none, so they are found by the id in their names."""
+        waiting = [RecordFolder(self.path)]
+        while waiting:
+            folder = waiting.pop()
+            folder.remove_unlisted({self.write_id})
+            if self.file_column is not None:
+                waiting += [RecordFolder(f"{folder.path}/{name}") for name in folder.subfolders()]
 
     def _by_folder(self, messages: Sequence[_Written | None]) -> dict[str, dict[str, list[int]]]:
         folders = defaultdict(dict, {self.path: {}})
