@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,24 @@ from nextshelf.neighbours.distances import metric_named
 from nextshelf.neighbours.exact import Query, knn_query
 from nextshelf.neighbours.families import HashFamily, MinHash, ScalarProjection, SignProjection
 from nextshelf.runtime import TASK_BYTES, measure
-from nextshelf.sources.model_store import open_model, save_model
+from nextshelf.sources.model_store import checked_metadata, open_parameters, save_model
 
 _KIND = "bucket_index"
 _FAMILIES = {family.metric: family for family in (SignProjection, MinHash, ScalarProjection)}
 _FOLDER = ("band", "shelf")
 
 
-@dataclass(frozen=True)
 class BucketIndex:
     """Every vector once per band. Each band's buckets are dealt onto ``shelves`` folders, and sorted within them.
 
-    A query opens one folder per band, and there only the row groups that can hold its bucket.
+    A query lists one folder per band, and reads there only the row groups that can hold its bucket.
+    Its cost therefore does not grow with the number of folders.
     """
 
-    entries: DataFrame
-    family: HashFamily
-    shelves: int
+    def __init__(self, spark: SparkSession, path: str, metadata: dict[str, Any]):
+        self._spark, self._path, self._metadata = spark, path, metadata
+        self.family: HashFamily = _FAMILIES[metadata["metric"]](**metadata["family"])
+        self.shelves: int = metadata["shelves"]
 
     @classmethod
     def build(
@@ -47,13 +49,14 @@ class BucketIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BucketIndex:
-        entries, metadata = open_model(spark, path, _KIND)
-        return cls(entries, _FAMILIES[metadata["metric"]](**metadata["family"]), metadata["shelves"])
+        return cls(spark, path, checked_metadata(spark, path, _KIND))
 
     def nearest(self, query: Query, k: int) -> DataFrame:
         """Like ``knn_query``, among the items that share a bucket with the query."""
         buckets = self.family.keys_of(query)
         folders = [band * self.shelves + bucket % self.shelves for band, bucket in enumerate(buckets)]
         in_folder = (F.col("band") * self.shelves + F.col("shelf")).isin(folders)
-        found = self.entries.where(in_folder & F.col("bucket").isin(buckets))
+        names = ["band={}/shelf={}".format(*divmod(folder, self.shelves)) for folder in folders]
+        entries = open_parameters(self._spark, self._path, self._metadata, names)
+        found = entries.where(in_folder & F.col("bucket").isin(buckets))
         return knn_query(found.select("id", "vector").distinct(), query, k, self.family.metric)

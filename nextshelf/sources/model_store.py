@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from nextshelf import files
 from nextshelf.runtime import Measured, measure_stored
+from nextshelf.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -54,20 +55,31 @@ def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
         raise InvalidModel(f"the metadata in {path} is incomplete") from error
 
 
-def open_model(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, dict[str, Any]]:
-    """The parameters, of which nothing is read yet, and the metadata."""
+def checked_metadata(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
+    """The metadata of a model that is of this kind and in the present format."""
     metadata = read_metadata(spark, path)
     if metadata.get("kind") != kind:
         raise InvalidModel(f"{path} holds a model of kind {metadata.get('kind')!r}, not {kind!r}")
     if metadata.get("format_version") != FORMAT_VERSION:
         raise InvalidModel(f"{path} has format version {metadata.get('format_version')}, not {FORMAT_VERSION}")
-    return spark.read.schema(T.StructType.fromJson(metadata["schema"])).parquet(f"{path}/parameters"), metadata
+    return metadata
+
+
+def open_parameters(
+    spark: SparkSession, path: str, metadata: dict[str, Any], partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """The parameters, of which nothing is read yet. Given the folders of some ``partitions``, no others are listed."""
+    root, schema = f"{path}/parameters", T.StructType.fromJson(metadata["schema"])
+    if partitions is None:
+        return spark.read.schema(schema).parquet(root)
+    folders = [f"{root}/{name}" for name in partitions if files.exists(spark, f"{root}/{name}")]
+    return spark.read.load(folders, "parquet", schema, basePath=root) if folders else empty_table(spark, schema)
 
 
 def load_model(spark: SparkSession, path: str, kind: str, **checks: Column) -> tuple[Measured, dict[str, Any]]:
     """The parameters, measured with the caller's ``checks``, and the metadata."""
-    table, metadata = open_model(spark, path, kind)
-    parameters = measure_stored(table, **checks)
+    metadata = checked_metadata(spark, path, kind)
+    parameters = measure_stored(open_parameters(spark, path, metadata), **checks)
     if parameters.rows != metadata["rows"]:
         raise InvalidModel(f"{path} holds {parameters.rows} rows, but its metadata says {metadata['rows']}")
     return parameters, metadata
