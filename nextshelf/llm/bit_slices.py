@@ -7,6 +7,8 @@ one machine operation works on 64 rows. Axes in between hold further columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WORD_BITS = 64
@@ -45,6 +47,20 @@ def add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
+def _absorb(total: np.ndarray, term: Iterable[np.ndarray]) -> None:
+    """Add the slices of ``term``, which are used up, to a ``total`` that is wide enough for the sum, in place."""
+    digits, carry, either = iter(total), np.zeros_like(total[0]), np.empty_like(total[0])
+    for other, digit in zip(term, digits):
+        np.bitwise_xor(digit, other, out=either)
+        other &= digit
+        np.bitwise_xor(either, carry, out=digit)
+        carry &= either
+        carry |= other
+    for digit in digits:
+        digit ^= carry
+        carry &= ~digit
+
+
 class WeightedSums:
     """Sums of sliced attributes under many sets of integer weights.
 
@@ -54,7 +70,7 @@ class WeightedSums:
 
     def __init__(self, attributes: np.ndarray):
         digits, count, words = attributes.shape
-        self._groups = -(-count // _GROUP)
+        self._groups, self._words = -(-count // _GROUP), words
         padded = np.zeros((digits + (_GROUP - 1).bit_length(), self._groups * _GROUP, words), np.uint64)
         padded[:digits, :count] = attributes
         members = padded.reshape(len(padded), self._groups, _GROUP, words)
@@ -71,12 +87,12 @@ class WeightedSums:
         """
         sign = int(np.maximum(weights, ~weights).max(initial=0)).bit_length()
         chosen = np.packbits(weights.T[:, None] >> np.arange(sign + 1)[:, None] & 1, axis=0, bitorder="little")
-        terms = self._subsets[:, np.arange(self._groups)[:, None, None], chosen]
-        while terms.shape[1] > 1:
-            if terms.shape[1] % 2:
-                terms = np.concatenate([terms, np.zeros_like(terms[:, :1])], axis=1)
-            terms = add(*np.split(terms, 2, axis=1))
-        by_digit = terms[:, 0].swapaxes(0, 1)
+        digits = len(self._subsets)
+        sums = np.zeros((digits + (self._groups - 1).bit_length(), *chosen.shape[1:], self._words), np.uint64)
+        # One slice of one group is fetched at a time, so that the work stays in the processor's cache.
+        for group, subsets in enumerate(chosen):
+            _absorb(sums[: digits + group.bit_length()], (digit[subsets] for digit in self._subsets[:, group]))
+        by_digit = np.ascontiguousarray(sums.swapaxes(0, 1))
         np.invert(by_digit[sign], out=by_digit[sign])
 
         settled, running = [], np.zeros_like(by_digit[0])
@@ -84,7 +100,7 @@ class WeightedSums:
             total = add(running, term)
             settled.append(total[:1])
             running = total[1:]
-        return np.concatenate([*settled, running]), (2 ** len(terms) - 1) << sign
+        return np.concatenate([*settled, running]), (2 ** len(sums) - 1) << sign
 
 
 def top_rows(slices: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ _KIND = "bit_sliced_index"
 _SEGMENT = "ids array<bigint>, floors array<bigint>, slices binary"
 _MATCH = "query_id long, vec_id long, score long"
 _MATCH_BYTES = 24
-_QUERIES_AT_ONCE = 16
+_QUERIES_AT_ONCE = 32
 # The three terms of a score can be added as longs if none has more bits than this.
 _TERM_BITS = 61
 
