@@ -11,7 +11,8 @@ array. The save modes are ``append`` and ``overwrite``, and a write counts once
 Write option ``fileColumn``: a column that is not stored, but starts the name of each row's file. It
 may name a subfolder, which then has its own manifests. Each run of equal names makes one file.
 Read options: ``skipDamaged`` (true), ``pathColumn`` for a column that tells each record's file, and
-``taskBytes``, the most that one task reads. Large files are shared among tasks.
+``taskBytes``, the most that one task reads. Large files are shared among tasks. A file that is
+shorter than its manifest says counts as damaged, also if it ends between two records.
 
 Spark starts a Python process for each step of planning and committing a named format, which costs
 seconds at its first use. ``load`` and ``save`` take those steps of the same source in the calling process.
@@ -318,6 +319,7 @@ class _RecordReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         """The files, end to end, cut into equal shares of bytes."""
         found = self.files()
+        emptied = [(file, 0, 0) for file in found if file.lost_bytes and not file.size]
         total = sum(file.size for file in found)
         share = min(self.task_bytes, max(_WORTHWHILE_BYTES, math.ceil(total / self.application.cores)))
         shares, reached = [[] for _ in range(max(1, math.ceil(total / share)))], 0
@@ -326,7 +328,7 @@ class _RecordReader(DataSourceReader):
                 start = number * share - reached
                 shares[number].append((file, max(start, 0), min(start + share, file.size)))
             reached += file.size
-        return list(map(InputPartition, shares))
+        return list(map(InputPartition, [emptied + shares[0], *shares[1:]]))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if self.schema is None:
@@ -352,17 +354,24 @@ class _RecordReader(DataSourceReader):
 
     def _messages(self, ranges: Sequence[_Range], skipped: Accumulator | None = None) -> Iterator[tuple[str, Messages]]:
         step = max(1, self.task_bytes // _DECODED_GROWTH)
+
+        def report(path: str, damage: str, size: int) -> None:
+            if not self.skip_damaged:
+                raise framing.DamagedRecords(f"{path}: {damage}")
+            if skipped:
+                skipped.add([(path, size)])
+
         for file, first, last in ranges:
             system, path = arrow_location(file.path)
             with system.open_input_file(path) as opened:
                 for start in range(first, last, step):
                     stop = min(start + step, last)
                     messages, damage, intact_bytes = _read_range(opened, file.size, start, stop)
-                    if damage and not self.skip_damaged:
-                        raise framing.DamagedRecords(f"{file.path}: {damage}")
-                    if damage and skipped:
-                        skipped.add([(file.path, max(1, stop - start - intact_bytes))])
+                    if damage:
+                        report(file.path, damage, max(1, stop - start - intact_bytes))
                     yield file.path, messages
+            if last == file.size and file.lost_bytes:
+                report(file.path, f"its last {file.lost_bytes} bytes are missing", file.lost_bytes)
 
 
 def _declared_types(found: Iterable[RecordFile]) -> set[tuple[str, str]]:
