@@ -131,14 +131,27 @@ def cell_rows(vectors: Measured, extra_bytes: int = 0) -> int:
     return max(1, tile_rows(vectors, extra_bytes) // 4)
 
 
-def search_in_blocks(members: Measured, k: int, metric: Metric) -> DataFrame:
-    """``search_cells`` for cells of any size, dealt out by their hash."""
-    list_bytes = k * CANDIDATE_BYTES
-    rows, sizes = members.frame, (cell_rows(members, list_bytes), cell_rows(members))
-    if members.rows > min(sizes):
-        rows = split_large_cells(rows, *sizes)
-    blocks = task_count(rows.sparkSession, members.bytes + members.rows * list_bytes)
-    return search_cells(rows.withColumn(BLOCK, block_of(blocks, "cell")), blocks, k, metric)
+def search_seats(seats: Measured, sources: Measured, pool: Measured, k: int, metric: Metric) -> DataFrame:
+    """``search_cells`` for cells of any size, whose members are given as ``seats``: rows without their vectors.
+
+    The ``bytes`` of the seats must count those vectors. Only ids are dealt out by cell. The vectors
+    are broadcast if they measure small, and are otherwise sent once to each block that needs them.
+    """
+    spark, list_bytes = seats.frame.sparkSession, k * CANDIDATE_BYTES
+    rows, source_rows, pool_rows = seats.frame, cell_rows(seats, list_bytes), cell_rows(seats)
+    if sources.rows > source_rows or pool.rows > pool_rows:
+        rows = split_large_cells(rows, source_rows, pool_rows)
+    blocks, member = task_count(spark, seats.bytes + seats.rows * list_bytes), ["id", "is_source"]
+    rows = rows.select(block_of(blocks, "cell").alias(BLOCK), *member, "cell")
+    vectors = Measured(two_sided(sources.frame, pool.frame), sources.rows + pool.rows, sources.bytes + pool.bytes, {})
+    all_cells = F.collect_list("cell").alias("cell")
+    if vectors.fits_broadcast:
+        wanted = rows.repartitionById(blocks, BLOCK).groupBy(BLOCK, *member).agg(all_cells)
+        dealt = wanted.join(F.broadcast(vectors.frame), member).groupBy(BLOCK)
+    else:
+        wanted = rows.repartition(*member).groupBy(BLOCK, *member).agg(all_cells)
+        dealt = by_block(wanted.join(vectors.frame.hint("merge"), member), blocks)
+    return dealt.applyInArrow(lambda block: _search_and_merge(_row_per_cell(block), k, metric), _list_schema(rows))
 
 
 def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric, probes: Probes | None = None) -> DataFrame:
@@ -148,13 +161,17 @@ def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric, probes
     members into finer cells in several ways, and then only those that share one of them are compared.
     """
     columns = (BLOCK, "cell", "id", "vector", "reach", "is_source", "in_pool", *["band"] * bool(probes))
-    id_type = members.schema["id"].dataType.simpleString()
     search = partial(_probe_block, probes) if probes else _search_and_merge
     return by_block(members.select(*filter(members.columns.count, columns)), blocks).applyInArrow(
-        lambda block: search(block, k, metric), f"id {id_type}, candidates array<{id_type}>, distances array<double>"
+        lambda block: search(block, k, metric), _list_schema(members)
     )
 
 
+def _list_schema(members: DataFrame) -> str:
+    id_type = members.schema["id"].dataType.simpleString()
+    return f"id {id_type}, candidates array<{id_type}>, distances array<double>"
+
+
 def last_neighbours(lists: DataFrame, k: int) -> DataFrame:
     """For the sources whose list is full, the distance (``reach``) and ``last_id`` that a candidate must beat."""
     last = F.array_max(F.arrays_zip(F.col("distances").alias("reach"), F.col("candidates").alias("last_id")))
@@ -177,6 +194,11 @@ def merge_lists(lists: DataFrame, k: int, most_candidates: int, partitions: int
     return by_source.applyInArrow(lambda block: _merged_lists([block], k), lists.schema)
 
 
+def _row_per_cell(members: pa.Table) -> pa.Table:
+    lengths, cell = arrow.unnest(members["cell"])
+    return members.drop_columns("cell").take(arrow.owners(lengths)).append_column("cell", cell)
+
+
 def _search_and_merge(members: pa.Table, k: int, metric: Metric) -> pa.Table:
     lists = _search_block(members, k, metric)
     return lists if pc.count_distinct(lists["id"]).as_py() == len(lists) else _merged_lists([lists], k)

@@ -15,7 +15,8 @@ from nextshelf.neighbours.families import MinHash, ScalarProjection, SignProject
 from nextshelf.neighbours.matrices import Dense
 from nextshelf.neighbours.probing import Probing
 from nextshelf.operators.embeddings import similar_to_item
-from nextshelf.runtime import measure
+from nextshelf.runtime import BROADCAST_BYTES, measure
+from nextshelf.session import session_settings
 from nextshelf.sources.bags import AVRO, read_feature_list
 from tests import brute_force
 from tests.compare import tuples_of
@@ -66,14 +67,14 @@ def test_exact_search_equals_brute_force(spark, matrix, tight_limits, metric, sp
 @pytest.fixture
 def scored_pairs(monkeypatch):
     """The pairs that meet in each call of the search kernel, by cell."""
-    counts, search = [], cells.search_cells
+    counts, search = [], cells.search_seats
 
-    def counted(members, *settings):
-        sizes = members.groupBy("cell").agg(F.count_if("is_source") * F.count_if("in_pool"))
+    def counted(seats, *settings):
+        sizes = seats.frame.groupBy("cell").agg(F.count_if("is_source") * F.count_if("in_pool"))
         counts.extend(pairs for _, pairs in tuples_of(sizes))
-        return search(members, *settings)
+        return search(seats, *settings)
 
-    monkeypatch.setattr(cells, "search_cells", counted)
+    monkeypatch.setattr(cells, "search_seats", counted)
     return counts
 
 
@@ -85,7 +86,29 @@ def test_the_inverted_index_scores_few_pairs_although_all_share_a_feature(spark,
     rows = np.arange(count)[:, None]
     vectors[rows, 1 + rows // 8 * 4 + np.arange(4)] = random.uniform(1, 2, (count, 4))
     assert_nearest(knn_join(as_table(spark, vectors, sparse=True), None, 5, metric), vectors, metric, 5)
-    assert sum(scored_pairs) < 50 * count
+    assert 5 * count <= sum(scored_pairs) < 50 * count
+
+
+def lists_of_forty_shared_cells(spark, matrix):
+    vectors = measure(as_table(spark, matrix, sparse=True))
+    seats = vectors.frame.select("id", F.explode(F.sequence(F.lit(1), F.lit(40))).alias("cell"))
+    return cells.search_seats(measure(cells.two_sided(seats, seats)), vectors, vectors, 5, metric_named("l2"))
+
+
+def test_vectors_that_measure_small_are_not_shuffled_to_their_cells(spark, matrix):
+    lists = lists_of_forty_shared_cells(spark, matrix)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 1 and plan.index("BroadcastHashJoin") < plan.index("- Exchange ")
+    assert_nearest(cells.as_pairs(cells.merge_lists(lists, 5, 1)), matrix, "l2", 5)
+
+
+def test_other_vectors_travel_once_per_block_however_many_cells_they_have_there(spark, matrix, monkeypatch):
+    shipped, by_block = [], cells.by_block
+    with monkeypatch.context() as patch, session_settings(spark, {BROADCAST_BYTES.key: "0"}):
+        patch.setattr(cells, "by_block", lambda df, count: shipped.append(df.count() / count) or by_block(df, count))
+        lists = lists_of_forty_shared_cells(spark, matrix)
+    assert shipped == [2 * len(matrix)]
+    assert_nearest(cells.as_pairs(cells.merge_lists(lists, 5, 1)), matrix, "l2", 5)
 
 
 @pytest.mark.parametrize("metric", DISTANCES)
