@@ -3,16 +3,20 @@
 The index is a table with one row per *segment* of a few thousand vectors, built where the vectors
 lie, without a shuffle. A search deals segments and queries into parts of bounded size, and one
 task takes a part of each. It adds up the slices of a segment under each query's weights, walks
-down the slices of the sums to the best rows, and keeps ``k`` of them per query. Only those are
-shuffled. The arithmetic grows with queries times vectors, as in any exact search.
+down the slices of the sums to the best rows, and keeps ``k`` of them per query.
+
+The parts of the index are searched in widening sweeps. A query's ``k``-th match so far is its *bar*,
+and later sweeps shuffle only the rows that clear it, so their number grows with the logarithm of the
+index. The arithmetic grows with queries times vectors, as in any exact search.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,9 @@ _SEGMENT = "ids array<bigint>, floors array<bigint>, slices binary"
 _MATCH = "query_id long, vec_id long, score long"
 _MATCH_BYTES = 24
 _QUERIES_AT_ONCE = 32
+# The index parts that are searched first, and the factor by which each further sweep widens the search.
+_FIRST_PARTS = 4
+_GROWTH = 8
 # The three terms of a score can be added as longs if none has more bits than this.
 _TERM_BITS = 61
 
@@ -52,10 +59,12 @@ class SlicedIndex:
 
         Other columns are ignored. Rows with a null id, a null vector, or a null or non-finite
         component are left out. Missing components of a shorter or empty vector are zeros. Repeated
-        rows are all indexed, and an empty table gives an index in which nothing is found.
+        rows are all indexed, and an empty table gives an index in which nothing is found. Vectors
+        share a segment only with those of about their length, so a very long one widens no others.
         """
         segments = _usable(vectors).mapInArrow(partial(_segments, scale, segment_values), _SEGMENT)
-        return cls(measure_stored(keep(segments, "slices")), scale)
+        numbered = segments.withColumn("number", F.monotonically_increasing_id())
+        return cls(measure_stored(keep(numbered, "slices")), scale)
 
     def save(self, path: str) -> None:
         save_model(path, _KIND, self.segments.frame, {"scale": self.scale})
@@ -80,19 +89,18 @@ class SlicedIndex:
         asked = measure_stored(keep(distinct, "queries"))
         index_parts, query_parts = self._parts(asked, k)
 
-        # A retried task finds the rows of a stored table in the same places.
-        segments = self.segments.frame.withColumn("part", block_of(index_parts, F.monotonically_increasing_id()))
-        with_all_queries = F.sequence("part", F.lit(index_parts * query_parts - 1), F.lit(index_parts))
-        first = block_of(query_parts, "vec_id") * index_parts
-        sides = (
-            segments.withColumn(BLOCK, F.explode(with_all_queries)),
-            asked.frame.withColumn(BLOCK, F.explode(F.sequence(first, first + index_parts - 1))),
-        )
-        left, right = (by_block(side, index_parts * query_parts) for side in sides)
         search = partial(_search_part, self.scale, k, exclude_own_id)
-        matches = left.cogroup(right).applyInArrow(lambda held, asking: search(held, asking), _MATCH)
-        best = first_n(matches, ["query_id"], [-F.col("score"), "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+        segments = self.segments.frame.withColumn("part", block_of(index_parts, "number"))
+        asking, best, sweep = asked.frame, None, range(min(_FIRST_PARTS, index_parts))
+        while True:
+            matches = _matches(segments, sweep, asking, query_parts, search)
+            matches = matches if best is None else matches.unionByName(best.drop("rank"))
+            best = first_n(matches, ["query_id"], [-F.col("score"), "vec_id"], k, "rank")
+            if sweep.stop == index_parts:
+                return best.select("query_id", "rank", "vec_id", "score")
+            best, sweep = keep(best, "matches"), range(sweep.stop, min(sweep.stop * _GROWTH, index_parts))
+            bars = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", "bar", "bar_id")
+            asking = asked.frame.join(bars.hint("merge"), "vec_id", "left")
 
     def _parts(self, queries: Measured, k: int) -> tuple[int, int]:
         """Into how many parts the index and the queries are cut, for tasks of bounded size and enough of them."""
@@ -104,14 +112,25 @@ class SlicedIndex:
         return index_parts, max(1, for_memory, for_cores)
 
 
+def _matches(segments: DataFrame, sweep: range, queries: DataFrame, query_parts: int, search: Callable) -> DataFrame:
+    """What ``search`` finds when each index part of the ``sweep`` meets each part of the queries."""
+    blocks, first = len(sweep) * query_parts, block_of(query_parts, "vec_id") * len(sweep)
+    with_all_queries = F.sequence(F.col("part") - sweep.start, F.lit(blocks - 1), F.lit(len(sweep)))
+    sides = (
+        segments.where(F.col("part").between(sweep[0], sweep[-1])).withColumn(BLOCK, F.explode(with_all_queries)),
+        queries.withColumn(BLOCK, F.explode(F.sequence(first, first + len(sweep) - 1))),
+    )
+    left, right = (by_block(side, blocks) for side in sides)
+    return left.cogroup(right).applyInArrow(lambda held, asking: search(held, asking), _MATCH)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     return rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
 
 
 def _segments(scale: float, segment_values: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        width = max(1, pc.max(pc.list_value_length(batch["embedding"])).as_py() or 0)
+    for batch, width in chain.from_iterable(map(_by_length, batches)):
         for rows in spans(np.full(batch.num_rows, width), segment_values):
             segment = batch[rows].sort_by("vec_id")
             values = integer_matrix(segment["embedding"], scale, width)
@@ -120,6 +139,14 @@ def _segments(scale: float, segment_values: int, batches: Iterator[pa.RecordBatc
             yield pa.record_batch({"ids": [numbers(segment["vec_id"])], "floors": [floors], "slices": [slices]})
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows whose lengths have equally many binary digits, with the greatest of those lengths."""
+    lengths = np.maximum(numbers(pc.list_value_length(batch["embedding"])), 1)
+    digits = np.frexp(lengths)[1]
+    for count in np.unique(digits):
+        yield batch.filter(digits == count), int(lengths[digits == count].max())
+
+
 def _search_part(scale: float, k: int, exclude_own_id: bool, segments: pa.Table, queries: pa.Table) -> pa.Table:
     query_ids, weights = numbers(queries["vec_id"]), integer_matrix(queries["embedding"], scale)
     best = np.empty((3, 0), np.int64)
@@ -127,6 +154,10 @@ def _search_part(scale: float, k: int, exclude_own_id: bool, segments: pa.Table,
         segment = numbers(ids.values), numbers(floors.values), np.frombuffer(slices.as_py(), "<u8")
         found = _search_segment(*segment, weights, query_ids if exclude_own_id else None, k)
         best = _leading(np.hstack([best, *found]), k)
+    if "bar" in queries.column_names:
+        lowest = np.iinfo(np.int64).min
+        bar, bar_id = (numbers(queries[name].fill_null(lowest))[best[0]] for name in ("bar", "bar_id"))
+        best = best[:, (best[2] > bar) | ((best[2] == bar) & (best[1] < bar_id))]
     return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 

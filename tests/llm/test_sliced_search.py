@@ -2,17 +2,19 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from nextshelf.llm import bit_slices, queries
+from nextshelf.llm import bit_slices, queries, sliced_search
 from nextshelf.llm.sliced_search import SlicedIndex
+from nextshelf.runtime import materialize
 from tests.compare import assert_matches_sql, tuples_of
 from tests.llm.corpora import with_clashing
 from tests.llm.vectors import UNUSABLE, embeddings, quantised, random_vectors
 
 
-def brute_force(rows, asked, k, exclude_own_id=True):
-    pool, found = [row for row in quantised(rows, 1024, 40) if row[0] is not None], []
-    for query_id, query in quantised(asked, 1024, 40):
+def brute_force(rows, asked, k, exclude_own_id=True, width=40):
+    pool, found = [row for row in quantised(rows, 1024, width) if row[0] is not None], []
+    for query_id, query in quantised(asked, 1024, width):
         scored = sorted((-int(query @ vector), key) for key, vector in pool if key != query_id or not exclude_own_id)
         found += [(query_id, rank, key, -cost) for rank, (cost, key) in enumerate(scored[:k], 1)]
     return sorted(found)
@@ -44,6 +46,38 @@ def test_ties_and_a_flood_of_one_vector_match_brute_force(spark, either_limits):
     assert tuples_of(index.search(embeddings(spark, rows[::10]))) == brute_force(rows, rows[::10], 10)
 
 
+def test_later_sweeps_shuffle_only_the_rows_that_clear_a_bar(spark, monkeypatch):
+    vectors, counts, matches = random_vectors(3, 3000, 8), [], sliced_search._matches
+
+    def counted(*arguments):
+        found = materialize(matches(*arguments))
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(sliced_search, "_matches", counted)
+    monkeypatch.setattr(SlicedIndex, "_parts", lambda *_: (40, 1))
+    rows = [(key * 7 % 3001, vectors[key if key % 3 else 0]) for key in range(3000)]
+    asked = [*rows[::100], (-1, [0.0])]
+    index = SlicedIndex.build(embeddings(spark, rows), segment_values=8 * 15)
+    assert tuples_of(index.search(embeddings(spark, asked), 5)) == brute_force(rows, asked, 5)
+    assert len(counts) == 3 and sum(counts) < 0.4 * 40 * 5 * len(asked)
+
+
+def test_a_query_whose_list_is_not_yet_full_has_no_bar(spark, monkeypatch):
+    monkeypatch.setattr(SlicedIndex, "_parts", lambda *_: (7, 2))
+    asked = list(enumerate(random_vectors(4, 12, 4)))
+    index = SlicedIndex.build(embeddings(spark, asked * 2), segment_values=4)
+    assert tuples_of(index.search(embeddings(spark, asked), 21)) == brute_force(asked * 2, asked, 21)
+
+
+def test_one_very_long_vector_widens_no_other(spark):
+    rows = [*enumerate(random_vectors(5, 900, 8)), (900, random_vectors(6, 1, 2000)[0])]
+    index = SlicedIndex.build(embeddings(spark, rows))
+    assert tuples_of(index.segments.frame.where("size(floors) > 8").select(F.col("ids")[0])) == [(900,)]
+    assert index.segments.frame.where("size(floors) = 8").agg(F.sum(F.size("ids"))).first()[0] == 900
+    assert tuples_of(index.search(embeddings(spark, rows[::300]))) == brute_force(rows, rows[::300], 10, width=2000)
+
+
 @pytest.mark.parametrize("exclude_own_id", [True, False])
 def test_odd_rows(spark, exclude_own_id):
     asked = [*enumerate([[], [0.0], [-0.0001, 2.0], [1.0] * 40, [0.5, -3.0, 1.0], *UNUSABLE]), (2**63 - 1, [1.0])]
