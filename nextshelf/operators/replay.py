@@ -6,13 +6,15 @@ same. As the log's arms were uniform, those pulls are a fair sample of what the
 Each choice depends on all before it, yet an experiment may be too long for one task. It is therefore
 cut into *stretches* that are replayed side by side, each from the arm totals that the stretches before
 it gave last time. Those whose start has changed are replayed again until none has. Every iteration
-settles at least one more stretch, and all the rest as soon as the leading arm no longer changes.
+settles at least one more stretch, and three in a row settle all the rest once the leading arm no longer
+changes. While it does, work far ahead is wasted, so ever more iterations keep to the next few stretches.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import count
 
 import numpy as np
@@ -24,14 +26,16 @@ from nextshelf.functions import arrow
 from nextshelf.functions.columns import named
 from nextshelf.functions.numeric import DECIMALS
 from nextshelf.operators.bandits import ARMS, exploration, valid_pulls
-from nextshelf.operators.skew import Groups, gather
-from nextshelf.runtime import GROUP_ROWS, Measured, materialize, measure
+from nextshelf.operators.skew import Groups, gather, lookup_join
+from nextshelf.runtime import GROUP_ROWS, Measured, materialize, measure, task_slots
 
 logger = logging.getLogger(__name__)
 
 _STRETCH = ["experiment_id", "stretch"]
 _OUTCOME = "best_arm array<int>, policy_reward array<double>, gains array<double>"
 _LEAST_LOOKAHEAD = 32
+# One iteration each to find the leader, to play it, and to confirm the totals.
+_SETTLING_ITERATIONS = 3
 
 
 def replay_epsilon_greedy(log: DataFrame, epsilon: float = 0.1, arms: int = ARMS, seed: int = 0) -> DataFrame:
@@ -61,26 +65,34 @@ def replay_epsilon_greedy(log: DataFrame, epsilon: float = 0.1, arms: int = ARMS
     return rows.select("pull_id", "experiment_id", "best_arm", *decisions, "policy_reward", "random_reward")
 
 
-def _settled_starts(stretches: Measured, arms: int) -> DataFrame:
+def _settled_starts(stretches: Measured, arms: int) -> Measured:
     """Each stretch's ``start``: the matched pulls of every arm before it, followed by their summed rewards."""
-    nothing = F.lit([0.0] * 2 * arms)
-    state = stretches.frame.select(*_STRETCH, *named(start=nothing, gains=nothing, stale=F.lit(True)))
+    nothing, stale = F.lit([0.0] * 2 * arms), F.col("stale")
+    state = measure(stretches.frame.select(*_STRETCH, *named(start=nothing, gains=nothing, stale=F.lit(True))))
     earlier = Window.partitionBy("experiment_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     start = F.array(*(F.zeroifnull(F.sum(F.col("gains")[place]).over(earlier)) for place in range(2 * arms)))
-    stale = stretches.stats["later"]
+    is_next = F.count_if(stale).over(earlier) < task_slots(stretches.frame.sparkSession)
+    unsettled = stretches.stats["later"]
     for iteration in count():
-        if not stale:
+        if not unsettled:
             logger.info("the replay settled after %d iterations", iteration)
             return state
-        fresh = _replayed(stretches.frame, state.where("stale")).select(*_STRETCH, "start", "gains")
-        known = materialize(state.where("not stale").drop("stale").union(fresh))
-        restarted = known.withColumns({"start": start, "stale": start != F.col("start")})
-        moved = measure(restarted, stale=F.count_if("stale"))
-        state, stale = moved.frame, moved.stats["stale"]
+        is_due = stale if _looks_far_ahead(iteration) else stale & F.col("is_next")
+        fresh = _replayed(stretches.frame, replace(state, frame=state.frame.where(is_due)))
+        waiting = state.frame.where(~is_due).select(*_STRETCH, "start", "gains", stale)
+        known = materialize(waiting.union(fresh.select(*_STRETCH, "start", "gains", F.lit(False))))
+        restarted = known.withColumns({"start": start, "stale": stale | (start != F.col("start"))})
+        state = measure(restarted.withColumn("is_next", is_next), unsettled=F.count_if(stale))
+        unsettled = state.stats["unsettled"]
 
 
-def _replayed(stretches: DataFrame, starts: DataFrame) -> DataFrame:
-    started = stretches.join(starts.select(*_STRETCH, "start"), _STRETCH)
+def _looks_far_ahead(iteration: int) -> bool:
+    """Whether all stale stretches are replayed: in the first few iterations from every power of two."""
+    return iteration - 2 ** iteration.bit_length() // 2 < _SETTLING_ITERATIONS
+
+
+def _replayed(stretches: DataFrame, starts: Measured) -> DataFrame:
+    started = lookup_join(stretches, starts.narrowed(*_STRETCH, "start"), _STRETCH, row_key=_STRETCH)
     return started.mapInArrow(_replay_stretches, f"{started.schema.toNullable().toDDL()}, {_OUTCOME}")
 
 

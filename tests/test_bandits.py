@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 
 from nextshelf.jobs.arms import run_arm_merge
-from nextshelf.operators import bandits
+from nextshelf.operators import bandits, replay
 from nextshelf.operators.replay import replay_epsilon_greedy
 from nextshelf.plans import exploration
 from nextshelf.runtime import GROUP_ROWS
@@ -101,5 +101,35 @@ def test_a_long_experiment_settles_in_far_fewer_iterations_than_it_has_stretches
     assert int(re.search(r"settled after (\d+)", caplog.text)[1]) <= 5
 
 
+def test_a_lead_that_never_settles_is_replayed_a_few_stretches_at_a_time(spark, monkeypatch):
+    # Rewards keep falling, so playing an arm costs it the lead.
+    log = spark.range(700).selectExpr(
+        "id as pull_id",
+        "1L as experiment_id",
+        "'random' as policy_name",
+        "int(pmod(xxhash64(id), 5)) as arm",
+        "double(-id) as reward",
+        "timestamp_seconds(id) as pulled_at",
+    )
+    counts, replayed = [], replay._replayed
+
+    def counted(stretches, starts):
+        counts.append(starts.frame.count())
+        return replayed(stretches, starts)
+
+    monkeypatch.setattr(replay, "_replayed", counted)
+    monkeypatch.setattr(replay, "_looks_far_ahead", lambda iteration: iteration == 0)
+    monkeypatch.setattr(replay, "task_slots", lambda _: 2)
+    with session_settings(spark, {GROUP_ROWS.key: "140"}):
+        rows = keyed(rows_of(replay_epsilon_greedy(log)), "pull_id")
+    assert_replayed_pull_by_pull(rows, rows_of(log))
+    assert counts == [5, 2, 2, 2, 1, 5]
+
+
+def test_few_of_many_iterations_replay_every_stretch():
+    far = list(filter(replay._looks_far_ahead, range(1000)))
+    assert far[:10] == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10] and len(far) < 30
+
+
 def test_an_empty_log_replays_to_nothing(spark, empty_dir):
     assert result_of(exploration.epsilon_greedy_replay_job, spark, empty_dir).count() == 0
