@@ -1,7 +1,8 @@
 """Train a linear model or a factorization machine on sample lines, save it and predict every line.
 
 The source table has a unique ``line_id``, the ``line`` and its ``line_set``: 'train' lines are
-learned from, 'predict' lines have no label, and any other set is only predicted.
+learned from, 'predict' lines have no label, and any other set is only predicted. Given a
+``checkpoint_path``, a job that was stopped goes on from there when it is run again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from nextshelf.models.linear import LinearModel
 from nextshelf.models.linear_training import StochasticFit
 from nextshelf.models.sharded import DEFAULT_SHARDS
 from nextshelf.runtime import measure, spread
+from nextshelf.sources.model_store import Checkpoints
 from nextshelf.sources.sparse_lines import usable_samples
 
 
@@ -27,9 +29,12 @@ def line_samples(lines: DataFrame, line_set: str | None = None) -> DataFrame:
     return usable_samples(spread(chosen, "line_id"), has_label())
 
 
-def train_and_predict(lines: DataFrame, fit: StochasticFit, model_path: str) -> DataFrame:
+def train_and_predict(
+    lines: DataFrame, fit: StochasticFit, model_path: str, checkpoint_path: str | None = None
+) -> DataFrame:
     """``line_id``, ``line_set`` and ``probability``, predicted by the model as saved at ``model_path``."""
-    fit.fit(line_samples(lines, "train")).save(model_path, mode="overwrite")
+    checkpoints = Checkpoints(lines.sparkSession, checkpoint_path) if checkpoint_path else None
+    fit.fit(line_samples(lines, "train"), checkpoints).save(model_path, mode="overwrite")
     model = LinearModel.load(lines.sparkSession, model_path)
     return model.predict(line_samples(lines), "line_set").drop("known_count")
 
@@ -52,10 +57,11 @@ def run_logistic_regression(
     shards: int = DEFAULT_SHARDS,
     clip: float | None = None,
     steps_per_merge: int = StochasticFit.steps_per_merge,
+    checkpoint_path: str | None = None,
 ) -> DataFrame:
     """Regularised logistic regression from sample lines to click probabilities."""
     fit = StochasticFit(0, rate, l1, l2, passes, shards=shards, steps_per_merge=steps_per_merge, clip=clip)
-    return train_and_predict(spark.table(source_table), fit, model_path)
+    return train_and_predict(spark.table(source_table), fit, model_path, checkpoint_path)
 
 
 def run_factorization_machine(
@@ -68,9 +74,10 @@ def run_factorization_machine(
     shards: int = DEFAULT_SHARDS,
     clip: float | None = None,
     steps_per_merge: int = StochasticFit.steps_per_merge,
+    checkpoint_path: str | None = None,
 ) -> DataFrame:
     """A factorization machine from sample lines to click probabilities."""
     if factor_count is None or factor_count < 1:
         raise ValueError("a factorization machine needs a factor count of at least 1")
     fit = StochasticFit(factor_count, rate, passes=passes, shards=shards, steps_per_merge=steps_per_merge, clip=clip)
-    return train_and_predict(spark.table(source_table), fit, model_path)
+    return train_and_predict(spark.table(source_table), fit, model_path, checkpoint_path)

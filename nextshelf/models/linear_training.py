@@ -22,9 +22,11 @@ from nextshelf.functions.text import code_point_sum
 from nextshelf.metrics.binary import logit_loss
 from nextshelf.models.linear import BIAS, LinearModel, feature_entries, line_terms, logit_of_sums, with_bias
 from nextshelf.models.merging import DEFAULT_MOMENTUM, OuterOptimiser
+from nextshelf.models.resuming import ResumableRun
 from nextshelf.models.sharded import DEFAULT_SHARDS, ShardedSamples, Turn, Update, wave_count
 from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import measure, task_count
+from nextshelf.sources.model_store import Checkpoints
 
 logger = logging.getLogger(__name__)
 
@@ -125,7 +127,8 @@ class StochasticFit:
         if min(self.l1, self.l2, self.factor_count) < 0:
             raise ValueError("penalties and the factor count cannot be negative")
 
-    def fit(self, samples: DataFrame) -> LinearModel:
+    def fit(self, samples: DataFrame, checkpoints: Checkpoints | None = None) -> LinearModel:
+        """With ``checkpoints``, a stopped run with the same samples and settings goes on where it was."""
         stored = measure(with_bias(samples).select(*_SAMPLE_COLUMNS))
         steps = stored.rows * self.passes_per_merge / (self.shards * self.batch_size)
         lines = ShardedSamples(
@@ -141,13 +144,12 @@ class StochasticFit:
         draws = [self.mean + self.deviation * normal(f"factor {n}", self.seed, "key") for n in range(self.factor_count)]
         start = F.array(F.lit(0.0), *(F.when(is_bias, 0.0).otherwise(draw) for draw in draws))
 
-        parameters = measure(lines.keys.withColumn("values", start))
-        for first in range(0, self.passes, self.passes_per_merge):
-            passes = range(first, min(first + self.passes_per_merge, self.passes))
-            parameters, loss = lines.train_pass(parameters, partial(self._train_shard, passes))
+        run = ResumableRun(self, stored.frame, lines.keys.withColumn("values", start), checkpoints)
+        for passes in run.missing(self.passes, self.passes_per_merge):
+            loss = run.train(passes, lines, partial(self._train_shard, passes))
             logger.info("pass %d of %d: loss %.6f", passes.stop, self.passes, loss)
 
-        table = parameters.narrowed(
+        table = run.parameters.narrowed(
             F.col("key").alias("feature"),
             F.col("values")[0].alias("weight"),
             F.slice("values", 2, F.when(is_bias, 0).otherwise(self.factor_count)).alias("factors"),
