@@ -15,7 +15,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -145,12 +145,13 @@ class SecretScanner:
         harmless = list(map(Automaton.infer, _harmless_tokens(examples.pop(_ORDINARY, []))))
         return cls({f"like_{kind}": Format.infer(values) for kind, values in examples.items() if values}, harmless)
 
-    def spans(self, text: ColumnOrName) -> Column:
+    def spans(self, text: ColumnOrName, whole_matches: bool = False) -> Column:
         """The secrets as (``kind``, ``start``, ``stop``) in code points, by start and then in the order of ``RULES``.
 
         Inferred ones have the kind ``like_<label>`` and are added only where no rule covers them.
+        The span of an assignment is its value or, with ``whole_matches``, reaches back to its keyword.
         """
-        return map_texts(text, self._span_lists, _SPANS, _SLICE_BYTES)
+        return map_texts(text, partial(self._span_lists, whole_matches=whole_matches), _SPANS, _SLICE_BYTES)
 
     def redacted(self, text: ColumnOrName, placeholder: str = "[SECRET]") -> Column:
         """The text with ``placeholder`` in place of each stretch of secrets. A null stays null."""
@@ -164,9 +165,9 @@ class SecretScanner:
 
         return map_texts(text, apply, "string", _SLICE_BYTES)
 
-    def _span_lists(self, texts: pa.Array) -> pa.Array:
+    def _span_lists(self, texts: pa.Array, whole_matches: bool = False) -> pa.Array:
         data, edges = utf8(texts)
-        found = _rule_matches(texts, data, edges)
+        found = _rule_matches(texts, data, edges, whole_matches)
         found = sorted([*found, *self._inferred_matches(data, edges, found)], key=lambda span: span[0])
         starts, stops = (np.array([span[end] for span in found], np.int64) for end in (0, 1))
         rows = np.searchsorted(edges, starts, "right") - 1
@@ -220,14 +221,15 @@ def _covered(text: str, spans: list[dict], placeholder: str) -> str:
     return "".join([*pieces, text[reached:]])
 
 
-def _rule_matches(texts: pa.Array, data: np.ndarray, edges: np.ndarray) -> list[Span]:
+def _rule_matches(texts: pa.Array, data: np.ndarray, edges: np.ndarray, whole: bool = False) -> list[Span]:
     """Byte spans in ``data``, rule by rule. Arrow's much faster matcher first tells which texts have any."""
     found = []
     for kind, pattern, least in RULES:
         matches = re.compile(pattern.encode()).finditer
         for row in np.flatnonzero(numbers(pc.match_substring_regex(texts, pattern).fill_null(False))):
-            spans = (match.span(1) for match in matches(data, edges[row], edges[row + 1]))
-            found += [(start, stop, kind) for start, stop in spans if stop - start >= least]
+            for match in matches(data, edges[row], edges[row + 1]):
+                if match.end(1) - match.start(1) >= least:
+                    found.append((*match.span(0 if whole else 1), kind))
     return found
 
 

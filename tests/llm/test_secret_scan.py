@@ -26,9 +26,9 @@ def house_key(seed):
     return made_up(seed, "shop-", 4, string.digits) + made_up(seed + 1, "-", 14, string.ascii_uppercase)
 
 
-def rule_spans(text):
+def rule_spans(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span(group)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -57,13 +57,21 @@ def test_merging_keeps_the_prefix_and_folds_the_body():
 def test_the_sample_matches_the_plain_rules(spark, sample_dir):
     rows = by_id(secret_findings(spark, sample_dir))
     for doc_id, text in sample_texts(sample_dir).items():
-        spans, row = rule_spans(text), rows[doc_id]
+        spans, row = rule_spans(text, group=0), rows[doc_id]
         written = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in RULE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(row.spans.split(",")) and (spans or not row.spans)
 
 
+def test_a_reported_assignment_is_the_whole_match_and_its_value_decides(spark, tmp_path):
+    texts = [f'é Token = "{"ab12" * 6}"', "password = short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows, written = by_id(secret_findings(spark, str(tmp_path))), "assign:2:35,hex:11:35"
+    assert rows[0][1:] == (1, 0, 1, hashlib.sha256(written.encode()).hexdigest(), written)
+    assert rows[1][1:] == rows[2][1:] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_rules_match_in_code_points_on_odd_texts(spark, scanner):
     digits = made_up(0, "", 40, "0123456789abcdef")
     texts = [
