@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,12 @@ from nextshelf.runtime import Measured, measure, task_count
 
 BLOCK = "block"
 
+# A row's place has one digit for each of its lowest key hashes and one of its own. Together they fit in a double.
+_MIN_HASHES = 3
+_KEY_PLACES = 2**12
+_ROW_PLACES = 2**17
+_SAMPLES_PER_BLOCK = 64
+
 
 def block_of(blocks: int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int")
@@ -36,7 +44,8 @@ def map_with_rows(
 
     ``wanted`` is an array of values of the table's ``key`` column. A small table is broadcast
     and ``df`` is not shuffled. Otherwise each block of ``df`` is sent its own distinct rows, so
-    a key wanted by every row travels once per block, not once per row.
+    a key wanted by every row travels once per block, not once per row. Rows that want much the
+    same keys share a block, so that their copies are shared too.
     """
     spark = df.sparkSession
     table = measure(table)
@@ -50,10 +59,11 @@ def map_with_rows(
 
         return df.mapInArrow(map_batches, schema)
 
-    stored = measure(df.withColumn(BLOCK, F.monotonically_increasing_id()), wanted=F.sum(F.array_size(wanted)))
+    stored = measure(df.withColumn("_place", _place_by_keys(wanted)), wanted=F.sum(F.array_size(wanted)))
     blocks = task_count(spark, stored.bytes + (stored.stats["wanted"] or 0) * table.row_bytes)
-    placed = stored.frame.withColumn(BLOCK, block_of(blocks, BLOCK))
-    rows = placed.select(BLOCK, F.explode(wanted).alias("key")).distinct().join(table.frame.hint("merge"), "key")
+    placed = _in_even_blocks(stored, blocks)
+    needs = placed.repartitionById(blocks, BLOCK).select(BLOCK, F.explode(wanted).alias("key")).distinct()
+    rows = needs.join(table.frame.hint("merge"), "key")
     return (
         by_block(placed, blocks)
         .cogroup(by_block(rows, blocks))
@@ -61,6 +71,22 @@ def map_with_rows(
     )
 
 
+def _place_by_keys(wanted: Column) -> Column:
+    """A number that is close for rows with the same min-hashes of their keys, yet tells equal rows apart."""
+    lowest = F.slice(F.sort_array(F.array_distinct(F.transform(wanted, lambda key: F.xxhash64(key)))), 1, _MIN_HASHES)
+    by_keys = F.aggregate(lowest, F.lit(0.0), lambda place, one: place * _KEY_PLACES + F.pmod(one, _KEY_PLACES))
+    return F.zeroifnull(by_keys) * _ROW_PLACES + F.pmod(F.xxhash64(F.monotonically_increasing_id()), _ROW_PLACES)
+
+
+def _in_even_blocks(stored: Measured, blocks: int) -> DataFrame:
+    """Replace each ``_place`` by the number of its range, among ``blocks`` that hold about equally many rows."""
+    share = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(stored.rows, 1))
+    sample = sorted(place for (place,) in stored.frame.select("_place").sample(share, seed=0).collect())
+    cuts = {sample[len(sample) * number // blocks] for number in range(1, blocks) if sample}
+    ranges = Bucketizer(splits=[-math.inf, -1.0, *sorted(cuts), math.inf], inputCol="_place", outputCol="_range")
+    return ranges.transform(stored.frame).withColumn(BLOCK, F.col("_range").cast("int") - 1).drop("_place", "_range")
+
+
 def _merged(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
     pending, size = [], 0
     for batch in batches:
