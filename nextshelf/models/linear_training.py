@@ -24,8 +24,9 @@ from nextshelf.models.linear import BIAS, LinearModel, feature_entries, line_ter
 from nextshelf.models.merging import DEFAULT_MOMENTUM, OuterOptimiser
 from nextshelf.models.resuming import ResumableRun
 from nextshelf.models.sharded import DEFAULT_SHARDS, ShardedSamples, Turn, Update, wave_count
-from nextshelf.operators.skew import lookup_join
-from nextshelf.runtime import measure, task_count
+from nextshelf.operators.blocks import BLOCK, block_of
+from nextshelf.runtime import materialize, measure, task_count
+from nextshelf.session import session_settings
 from nextshelf.sources.model_store import Checkpoints
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,8 @@ SIGN_TOLERANCE = 1e-6
 _SAMPLE_COLUMNS = ("line_id", "label", "feature_names", "feature_values")
 # The logistic loss bends by at most this much per unit of the logit.
 _MAX_CURVATURE = 0.25
+# Tables that are partitioned alike by one of their join keys are then joined without another shuffle.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def cosine_factors(count: int, scale: float) -> list[Column]:
@@ -51,15 +54,21 @@ def fit_full_batch(
     The result does not depend on row order or cluster size.
     """
     samples = measure(samples.select(*_SAMPLE_COLUMNS))
-    # Cached by line, so that while the table can be broadcast a step shuffles only its gradients.
-    by_line = samples.frame.repartition(task_count(samples.frame.sparkSession, samples.bytes), "line_id")
-    entries = feature_entries(by_line, "label").sortWithinPartitions("line_id").persist()
+    spark = samples.frame.sparkSession
+    # Cached in blocks of whole lines, so that a step shuffles only one row and one gradient per block and feature.
+    blocks = task_count(spark, samples.bytes)
+    by_line = samples.frame.withColumn(BLOCK, block_of(blocks, "line_id")).repartitionById(blocks, BLOCK)
+    entries = feature_entries(by_line, "label", BLOCK).sortWithinPartitions(BLOCK, "line_id").persist()
     try:
+        needs = materialize(entries.select(BLOCK, "feature").distinct())
         start = F.when(F.col("feature") != BIAS, F.array(*factors)).otherwise(F.array()).cast("array<double>")
-        table = measure(entries.select("feature").distinct().withColumns({"weight": F.lit(0.0), "factors": start}))
+        table = measure(needs.select("feature").distinct().withColumns({"weight": F.lit(0.0), "factors": start}))
         for step in range(steps):
-            joined = lookup_join(entries, table, ["feature"])
-            stepped = measure(_descend(joined, len(factors), rate / max(samples.rows, 1), l1, l2), loss=F.max("loss"))
+            rows = needs.join(table.frame.hint("merge"), "feature").repartitionById(blocks, BLOCK)
+            joined = entries.join(rows.hint("shuffle_hash"), [BLOCK, "feature"])
+            with session_settings(spark, _JOIN_IN_PLACE):
+                descended = _descend(joined, len(factors), rate / max(samples.rows, 1), l1, l2)
+                stepped = measure(descended, loss=F.max("loss"))
             logger.info("step %d of %d: loss %s", step + 1, steps, stepped.stats["loss"])
             table = stepped.narrowed("feature", "weight", "factors")
     finally:
@@ -70,7 +79,7 @@ def fit_full_batch(
 def _descend(entries: DataFrame, factor_count: int, rate_per_line: float, l1: float, l2: float) -> DataFrame:
     """The parameters after one step. The bias row also has the mean ``loss`` before it."""
     # A window group is the features of one line, which came from one row.
-    line, terms = Window.partitionBy("line_id"), line_terms(factor_count)
+    line, terms = Window.partitionBy(BLOCK, "line_id"), line_terms(factor_count)
     sloped = (
         entries.withColumns({name: F.sum(term).over(line) for name, term in terms.items()})
         .withColumn("logit", logit_of_sums(factor_count))
