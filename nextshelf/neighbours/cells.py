@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from nextshelf.functions import arrow
 from nextshelf.functions.vectors import is_nonzero
 from nextshelf.neighbours.distances import Metric
-from nextshelf.neighbours.matrices import as_matrix
+from nextshelf.neighbours.matrices import as_matrix, widths
 from nextshelf.operators.blocks import BLOCK, block_of, by_block
 from nextshelf.operators.skew import lookup_join
 from nextshelf.operators.top import first_n
@@ -36,6 +36,8 @@ _STRIP_ROWS = 128
 _STRIP_PRODUCTS = 2**20
 # Working on a candidate takes several times its size, so a task has only about this many unpacked.
 _CANDIDATES_AT_ONCE = 2**17
+# The same for the values of vectors, unless a single cell has more.
+_VALUES_AT_ONCE = 2**17
 
 Probes = Callable[[pa.Table], Iterator[np.ndarray]]
 
@@ -153,7 +155,7 @@ def search_seats(seats: Measured, sources: Measured, pool: Measured, k: int, met
     else:
         wanted = rows.repartition(*member).groupBy(BLOCK, *member).agg(all_cells)
         dealt = by_block(wanted.join(vectors.frame.hint("merge"), member), blocks)
-    return dealt.applyInArrow(lambda block: _search_and_merge(_row_per_cell(block), k, metric), _list_schema(rows))
+    return dealt.applyInArrow(lambda block: _search_and_merge(block, k, metric), _list_schema(rows))
 
 
 def search_cells(members: DataFrame, blocks: int, k: int, metric: Metric, probes: Probes | None = None) -> DataFrame:
@@ -196,13 +198,13 @@ def merge_lists(lists: DataFrame, k: int, most_candidates: int, partitions: int
     return by_source.applyInArrow(lambda block: _merged_lists([block], k), lists.schema)
 
 
-def _row_per_cell(members: pa.Table) -> pa.Table:
-    lengths, cell = arrow.unnest(members["cell"])
-    return members.drop_columns("cell").take(arrow.owners(lengths)).append_column("cell", cell)
-
-
 def _search_and_merge(members: pa.Table, k: int, metric: Metric) -> pa.Table:
-    lists = _search_block(members, k, metric)
+    """A member has one ``cell``, or a list of them."""
+    member, cell = np.arange(len(members)), members["cell"]
+    if pa.types.is_list(cell.type):
+        lengths, cell = arrow.unnest(cell)
+        member = arrow.owners(lengths)
+    lists = _search_in_turns(members, member, arrow.numbers(cell), k, metric)
     return lists if pc.count_distinct(lists["id"]).as_py() == len(lists) else _merged_lists([lists], k)
 
 
@@ -210,14 +212,30 @@ def _probe_block(probes: Probes, members: pa.Table, k: int, metric: Metric) -> p
     """Search once for every probe, and send on only one list per source."""
     lists = []
     for keys in probes(members):
-        _, cell, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-        probed = members.drop_columns("cell").append_column("cell", pa.array(cell))
-        lists.append(_search_block(probed.filter(sizes[cell] > 1), k, metric))
+        lists.append(_search_in_turns(members, np.arange(len(members)), keys, k, metric))
         if sum(found.nbytes for found in lists) > len(members) * k * CANDIDATE_BYTES:
             lists = [_merged_lists(lists, k)]
     return _merged_lists(lists, k)
 
 
+def _search_in_turns(members: pa.Table, member: np.ndarray, cell: np.ndarray, k: int, metric: Metric) -> pa.Table:
+    """Search a few cells at a time, unpacking only their vectors. Row ``member[i]`` has a seat in ``cell[i]``."""
+    _, cell, sizes = np.unique(cell, return_inverse=True, return_counts=True)
+    sources, pool = (np.bincount(cell, arrow.numbers(members[role])[member]) for role in ("is_source", "in_pool"))
+    sizes[(sizes == 1) | (sources == 0) | (pool == 0)] = 0
+    seats, edges, lists = np.flatnonzero(sizes[cell]), arrow.offsets(sizes), []
+    seats = seats[np.argsort(cell[seats], kind="stable")]
+    loads = np.bincount(cell[seats], widths(members["vector"])[member[seats]] + 1, len(sizes)).astype(np.int64)
+    for span in arrow.spans(loads, _VALUES_AT_ONCE):
+        due, wanted = seats[edges[span.start] : edges[span.stop]], np.zeros(len(members), bool)
+        rows, row = np.unique(member[due], return_inverse=True)
+        wanted[rows] = True
+        # Taking rows straight from a table of several chunks would first copy all of it.
+        seated = members.drop_columns("cell").filter(wanted).take(row)
+        lists.append(_search_block(seated.append_column("cell", pa.array(cell[due])), k, metric))
+    return pa.concat_tables(lists)
+
+
 def _merged_lists(lists: list[pa.Table], k: int) -> pa.Table:
     """One list per source, worked out a few sources at a time."""
     rows = pa.concat_tables(lists)

@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from nextshelf.functions import arrow
 
@@ -96,6 +97,12 @@ class Sparse:
 Matrix = Dense | Sparse
 
 
+def widths(vectors: arrow.ArrowColumn) -> np.ndarray:
+    """The number of values that each vector stores."""
+    values = pc.struct_field(vectors, "values") if pa.types.is_struct(vectors.type) else vectors
+    return arrow.numbers(pc.list_value_length(values).fill_null(0))
+
+
 def as_matrix(vectors: arrow.ArrowColumn) -> Matrix:
     """Read a column of arrays, or of ``(indices, values)`` structs. Stored zeros are left out."""
     vectors = arrow.whole(vectors)

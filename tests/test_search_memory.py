@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from nextshelf.functions import arrow
 from nextshelf.neighbours import cells
+from nextshelf.neighbours.distances import Euclidean
 from tests.memory import with_peak_bytes
 
 
@@ -20,3 +21,15 @@ def test_merging_lists_needs_less_memory_than_they_take():
     nearest = np.sort(np.argsort(np.hstack(distances), kind="stable")[:, :k])
     assert (arrow.to_matrix(merged.sort_by("id")["candidates"]) == nearest).all()
     assert peak < sum(part.nbytes for part in lists)
+
+
+def test_probing_many_cells_needs_less_memory_than_their_vectors_take():
+    ids, values = np.arange(20_000), np.random.default_rng(0).normal(size=(20_000, 100))
+    indices = ids[:, None] // 10 * 100 + np.arange(100)
+    vectors = pa.StructArray.from_arrays([arrow.from_matrix(indices), arrow.from_matrix(values)], ["indices", "values"])
+    members = pa.table({"id": ids, "vector": vectors, "cell": ids * 0, "is_source": ids % 10 == 0, "in_pool": ids >= 0})
+    lists, peak = with_peak_bytes(cells._probe_block, lambda _: [ids // 10, ids // 5, ids], members, 1, Euclidean())
+    by_cell = values.reshape(-1, 10, 100)
+    nearest = ids[::10] + 1 + np.linalg.norm(by_cell[:, 1:] - by_cell[:, :1], axis=2).argmin(axis=1)
+    assert lists.sort_by("id")["candidates"].to_pylist() == nearest[:, None].tolist()
+    assert peak < members.nbytes
