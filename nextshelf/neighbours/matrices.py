@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from nextshelf.functions import arrow
 
+_MATCHES_AT_ONCE = 2**18
+
 
 class Dense:
     def __init__(self, values: np.ndarray):
@@ -78,10 +80,15 @@ class Sparse:
         indices, rows, values = other.postings
         first = np.searchsorted(indices, self.indices, "left")
         counts = np.searchsorted(indices, self.indices, "right") - first
-        matches = arrow.ranges(first, counts)
-        cells = np.repeat(self.rows * len(other), counts) + rows[matches]
-        sums = np.bincount(cells, np.repeat(self.values, counts) * values[matches], len(self) * len(other))
-        return sums.astype(np.float64, copy=False).reshape(len(self), len(other))
+        sums = np.empty((len(self), len(other)))
+        # A pair can share any number of features, so the size of the result is no bound on the matches.
+        for span in arrow.spans(np.bincount(self.rows, counts, len(self)).astype(np.int64), _MATCHES_AT_ONCE):
+            own, part = slice(self.starts[span.start], self.starts[span.stop]), sums[span]
+            matches = arrow.ranges(first[own], counts[own])
+            cells = np.repeat((self.rows[own] - span.start) * len(other), counts[own]) + rows[matches]
+            terms = np.repeat(self.values[own], counts[own]) * values[matches]
+            part[:] = np.bincount(cells, terms, part.size).reshape(part.shape)
+        return sums
 
     def minus(self, other: Sparse) -> Sparse:
         indices, columns = np.unique(np.concatenate([self.indices, other.indices]), return_inverse=True)
