@@ -13,19 +13,25 @@ from nextshelf.neighbours import cells
 from nextshelf.neighbours.distances import metric_named
 from nextshelf.neighbours.exact import Query, knn_query
 from nextshelf.neighbours.families import HashFamily, MinHash, ScalarProjection, SignProjection
+from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import TASK_BYTES, measure
 from nextshelf.sources.model_store import checked_metadata, open_parameters, save_model
 
 _KIND = "bucket_index"
 _FAMILIES = {family.metric: family for family in (SignProjection, MinHash, ScalarProjection)}
 _FOLDER = ("band", "shelf")
+# Up to this many candidates are fetched by a filter that Parquet can skip pages with, and more by a join.
+_LISTED_SLOTS = 4096
 
 
 class BucketIndex:
-    """Every vector once per band. Each band's buckets are dealt onto ``shelves`` folders, and sorted within them.
+    """Each band's buckets are dealt onto ``shelves`` folders, and sorted within them.
 
     A query lists one folder per band, and reads there only the row groups that can hold its bucket.
     Its cost therefore does not grow with the number of folders.
+
+    A small index has the vectors in the buckets. In a larger one they hold only a ``slot`` number, which
+    is the vector's own bucket in one further band. It is thus stored once, however many bands the pool needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, metadata: dict[str, Any]):
@@ -38,12 +44,19 @@ class BucketIndex:
         cls, pool: DataFrame, family: HashFamily, path: str, shelves: int | None = None, mode: str = "errorifexists"
     ) -> BucketIndex:
         """Index a table of ``id`` and ``vector``. By default, a folder holds about one task's input or less."""
-        vectors = measure(cells.searchable(pool, metric_named(family.metric)))
-        shelves = shelves or max(2, math.ceil(vectors.bytes / TASK_BYTES.of(pool.sparkSession)))
-        entries = vectors.frame.select("*", F.posexplode(family.bucket_keys("vector")).alias("band", "bucket"))
+        usable, task_bytes = cells.searchable(pool, metric_named(family.metric)), TASK_BYTES.of(pool.sparkSession)
+        # The slots are stored before they are used, so a retried task sees the same ones.
+        vectors = measure(usable.withColumn("slot", F.monotonically_increasing_id()))
+        shelves = shelves or max(2, math.ceil(vectors.bytes / task_bytes))
+        keys, by_slot = family.bucket_keys("vector"), vectors.bytes * family.bands > task_bytes
+        buckets = F.posexplode(F.array_append(keys, F.col("slot")) if by_slot else keys)
+        entries = vectors.frame.select("*", buckets.alias("band", "bucket"))
+        if by_slot:
+            is_own = F.col("band") == family.bands
+            entries = entries.withColumns({name: F.when(is_own, F.col(name)) for name in usable.columns})
         entries = entries.withColumn("shelf", F.pmod("bucket", F.lit(shelves)).cast("int"))
         ordered = entries.hint("rebalance", *_FOLDER).sortWithinPartitions(*_FOLDER, "bucket")
-        details = {"metric": family.metric, "family": asdict(family), "shelves": shelves}
+        details = {"metric": family.metric, "family": asdict(family), "shelves": shelves, "by_slot": by_slot}
         save_model(path, _KIND, ordered, details, mode, partition_by=_FOLDER)
         return cls.open(pool.sparkSession, path)
 
@@ -59,4 +72,14 @@ class BucketIndex:
         names = ["band={}/shelf={}".format(*divmod(folder, self.shelves)) for folder in folders]
         entries = open_parameters(self._spark, self._path, self._metadata, names)
         found = entries.where(in_folder & F.col("bucket").isin(buckets))
+        if self._metadata.get("by_slot"):
+            found = self._vectors_in(found.select(F.col("slot").alias("bucket")).distinct())
         return knn_query(found.select("id", "vector").distinct(), query, k, self.family.metric)
+
+    def _vectors_in(self, slots: DataFrame) -> DataFrame:
+        slots, band = measure(slots), f"band={self.family.bands}"
+        if slots.rows > _LISTED_SLOTS:
+            return lookup_join(open_parameters(self._spark, self._path, self._metadata, [band]), slots, ["bucket"])
+        listed = [slot for (slot,) in slots.frame.take(_LISTED_SLOTS)]
+        names = sorted({f"{band}/shelf={slot % self.shelves}" for slot in listed})
+        return open_parameters(self._spark, self._path, self._metadata, names).where(F.col("bucket").isin(listed))
