@@ -11,6 +11,7 @@ are mined in the same way, as a further level, with that item added to every set
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -28,6 +29,8 @@ from nextshelf.runtime import TASK_BYTES, Measured, cores, materialize, measure
 # What one entry of a transaction takes in a task while it is mined.
 _MINED_ENTRY_BYTES = 64
 _LEAST_GROUP_LOAD = 2**14
+# A task grows its trees for a few items at a time, from about this many entries.
+_ENTRIES_PER_FOREST = 2**17
 # ``keys`` are the codes of a transaction's items, plus the size of the catalogue times the number of its branch.
 _TRANSACTION = "suffix array<long>, keys array<long>, weight long"
 _ITEMSET = "codes array<long>, n long"
@@ -55,7 +58,11 @@ def mine(baskets: DataFrame, supports: DataFrame, min_count: int) -> DataFrame:
 
     names = codes.renamed({"key": "item"}).renamed({"code": "key"})
     schema = f"items {dict(baskets.dtypes)['items']}, basket_count long"
-    itemsets = map_with_rows(reduce(DataFrame.union, found), F.col("codes"), names, _decode, schema)
+    mined = reduce(DataFrame.union, found)
+    if names.fits_broadcast:
+        # Mining and decoding in one stage would take two Python workers for every task.
+        mined = materialize(mined)
+    itemsets = map_with_rows(mined, F.col("codes"), names, _decode, schema)
     return itemsets.withColumn("items", F.sort_array("items"))
 
 
@@ -137,9 +144,24 @@ def _suffixes(transactions: pa.Table) -> np.ndarray:
 
 def _mine_group(transactions: pa.Table, catalogue: int, min_count: int) -> pa.Table:
     lengths, keys = arrow.unnest(transactions["keys"])
-    branch, codes = np.divmod(arrow.numbers(keys), catalogue)
-    branches, first, trees = np.unique(branch[arrow.offsets(lengths)[:-1]], return_index=True, return_inverse=True)
-    forest = Forest.of(trees, lengths, codes, arrow.numbers(transactions["weight"]))
-    own = np.isin(branches[forest.tree] * catalogue + forest.item, arrow.numbers(arrow.unnest(transactions["own"])[1]))
-    itemsets = forest.itemsets(_suffixes(transactions)[first], np.flatnonzero(own), min_count)
-    return pa.concat_tables(pa.table({"codes": arrow.from_matrix(sets), "n": counts}) for sets, counts in itemsets)
+    owned = np.flatnonzero(arrow.positions(keys, arrow.unnest(transactions["own"])[1].unique()) >= 0)
+    keys, starts, found = arrow.numbers(keys), arrow.offsets(lengths), []
+    weights, suffixes = arrow.numbers(transactions["weight"]), _suffixes(transactions)
+    for entries in _few_items_at_once(owned, keys, starts):
+        row = np.searchsorted(starts, entries, "right") - 1
+        is_last = np.diff(row, append=-1) != 0
+        rows, cut = row[is_last], (entries - starts[row] + 1)[is_last]
+        branches, first, trees = np.unique(keys[starts[rows]] // catalogue, return_index=True, return_inverse=True)
+        forest = Forest.of(trees, cut, keys[arrow.ranges(starts[rows], cut)] % catalogue, weights[rows])
+        own = np.isin(branches[forest.tree] * catalogue + forest.item, np.unique(keys[entries]))
+        for sets, counts in forest.itemsets(suffixes[rows[first]], np.flatnonzero(own), min_count):
+            found.append(pa.table({"codes": arrow.from_matrix(sets), "n": counts}))
+    return pa.concat_tables(found)
+
+
+def _few_items_at_once(entries: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Divide these places in ``keys`` by their key into ascending parts of bounded load."""
+    entries = entries[np.argsort(keys[entries])]
+    edges = arrow.offsets(np.unique(keys[entries], return_counts=True)[1])
+    loads = np.add.reduceat(entries - starts[np.searchsorted(starts, entries, "right") - 1] + 1, edges[:-1])
+    return (np.sort(entries[edges[span.start] : edges[span.stop]]) for span in arrow.spans(loads, _ENTRIES_PER_FOREST))
