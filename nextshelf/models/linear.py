@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.columns import named
 from nextshelf.functions.numeric import clamped_sigmoid
+from nextshelf.operators.blocks import block_of
 from nextshelf.operators.skew import lookup_join
-from nextshelf.runtime import Measured
+from nextshelf.runtime import Measured, materialize, measure, task_count
+from nextshelf.session import session_settings
 from nextshelf.sources.model_store import load_model, save_model
 
 # The bias is the weight of a feature that every line has. No real name can hold a colon.
 BIAS = ":bias"
+# Tables that are partitioned alike by one of their join keys are then joined without another shuffle.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _KIND = "linear"
+_FEATURES = ("feature_names", "feature_values")
+_BLOCK = "_block"
 
 
 def with_bias(samples: DataFrame) -> DataFrame:
@@ -58,11 +64,25 @@ class LinearModel:
 
     def predict(self, samples: DataFrame, *keep: str) -> DataFrame:
         """``line_id``, the ``keep`` columns, ``known_count`` and ``probability``. Unknown features add nothing."""
+        if self.table.fits_broadcast:
+            return self._by_line(lookup_join(feature_entries(samples, *keep), self.table, ["feature"], "left"), *keep)
+        # Lines stay whole in blocks of bounded size, each of which is sent the rows of its features once.
+        spark, lines = samples.sparkSession, samples.select(*dict.fromkeys(["line_id", *keep, *_FEATURES]))
+        lines = measure(lines, entries=F.sum(F.array_size("feature_names")))
+        blocks = task_count(spark, lines.bytes + (lines.stats["entries"] or 0) * self.table.row_bytes)
+        by_line = lines.frame.withColumn(_BLOCK, block_of(blocks, "line_id")).repartitionById(blocks, _BLOCK)
+        entries = feature_entries(by_line, *keep, _BLOCK)
+        needs = materialize(entries.select(_BLOCK, "feature").distinct())
+        rows = needs.join(self.table.frame.hint("merge"), "feature").repartitionById(blocks, _BLOCK)
+        joined = entries.join(rows.hint("shuffle_hash"), [_BLOCK, "feature"], "left")
+        with session_settings(spark, JOIN_IN_PLACE):
+            return materialize(self._by_line(joined, *keep, _BLOCK).drop(_BLOCK))
+
+    def _by_line(self, entries: DataFrame, *keep: str) -> DataFrame:
         known = F.count_if(F.col("weight").isNotNull() & (F.col("feature") != BIAS)).cast("int")
         sums = {name: F.sum(term) for name, term in line_terms(self.factor_count).items()}
         return (
-            lookup_join(feature_entries(samples, *keep), self.table, ["feature"], "left")
-            .groupBy("line_id", *keep)
+            entries.groupBy("line_id", *keep)
             .agg(*named(known_count=known, **sums))
             .withColumn("probability", clamped_sigmoid(logit_of_sums(self.factor_count)))
             .drop(*sums)

@@ -20,7 +20,15 @@ from nextshelf.functions.draws import normal
 from nextshelf.functions.numeric import LOGIT_BOUND, sigmoid
 from nextshelf.functions.text import code_point_sum
 from nextshelf.metrics.binary import logit_loss
-from nextshelf.models.linear import BIAS, LinearModel, feature_entries, line_terms, logit_of_sums, with_bias
+from nextshelf.models.linear import (
+    BIAS,
+    JOIN_IN_PLACE,
+    LinearModel,
+    feature_entries,
+    line_terms,
+    logit_of_sums,
+    with_bias,
+)
 from nextshelf.models.merging import DEFAULT_MOMENTUM, OuterOptimiser
 from nextshelf.models.resuming import ResumableRun
 from nextshelf.models.sharded import DEFAULT_SHARDS, ShardedSamples, Turn, Update, wave_count
@@ -37,8 +45,6 @@ SIGN_TOLERANCE = 1e-6
 _SAMPLE_COLUMNS = ("line_id", "label", "feature_names", "feature_values")
 # The logistic loss bends by at most this much per unit of the logit.
 _MAX_CURVATURE = 0.25
-# Tables that are partitioned alike by one of their join keys are then joined without another shuffle.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def cosine_factors(count: int, scale: float) -> list[Column]:
@@ -66,7 +72,7 @@ def fit_full_batch(
         for step in range(steps):
             rows = needs.join(table.frame.hint("merge"), "feature").repartitionById(blocks, BLOCK)
             joined = entries.join(rows.hint("shuffle_hash"), [BLOCK, "feature"])
-            with session_settings(spark, _JOIN_IN_PLACE):
+            with session_settings(spark, JOIN_IN_PLACE):
                 descended = _descend(joined, len(factors), rate / max(samples.rows, 1), l1, l2)
                 stepped = measure(descended, loss=F.max("loss"))
             logger.info("step %d of %d: loss %s", step + 1, steps, stepped.stats["loss"])
