@@ -20,7 +20,7 @@ from nextshelf.operators.skew import lookup_join
 from nextshelf.runtime import Measured, materialize, measure
 from nextshelf.sources.state_table import AppendTable, KeyedTable
 from nextshelf.streaming.arrivals import Schedule, first_deliveries, once_per_batch
-from nextshelf.streaming.recent_events import known_before
+from nextshelf.streaming.recent_events import USER_GROUPS, known_before
 
 _AUC_SCHEMA = "row_count long, positive_weight double, negative_weight double, auc double"
 _EVENT_SCHEMA = "event_id long, user_id string, item_id string, ts long"
@@ -71,17 +71,20 @@ class NextItemMonitor:
     events that are later than the state reaches, in those users' buckets and from those times on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, recent: int = 32):
+    def __init__(self, spark: SparkSession, path: str, recent: int = 32, user_groups: int = USER_GROUPS):
         if recent < 1:
             raise ValueError(f"the state must hold at least one event per user, not {recent}")
-        self._spark, self._recent = spark, recent
+        if user_groups < 1:
+            raise ValueError(f"the state needs at least one group of users, not {user_groups}")
+        self._spark, self._recent, self._user_groups = spark, recent, user_groups
         self._archive = AppendTable(spark, f"{path}/archive", _ARCHIVE_SCHEMA)
         self._days = KeyedTable(spark, f"{path}/days", _DAY_SCHEMA, ["epoch_day"])
 
     def start(self, log: DataFrame, edges: DataFrame, schedule: Schedule, k: int = 8) -> StreamingQuery:
-        """``edges`` has one row per pair. It and ``recent`` must be the same at every restart."""
+        """``edges`` has one row per pair. It, ``recent`` and ``user_groups`` must be the same at every restart."""
         lists, events = measure(neighbour_lists(edges, k)), placeable_events(log)
-        both = first_deliveries(events, "event_id").unionByName(known_before(events, self._recent), True)
+        known = known_before(events, self._recent, self._user_groups)
+        both = first_deliveries(events, "event_id").unionByName(known, True)
         writer = both.writeStream.foreachBatch(lambda rows, batch: self._apply(rows, batch, lists))
         return schedule.start(self._spark, writer)
 

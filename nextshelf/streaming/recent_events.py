@@ -1,9 +1,11 @@
-"""Each user's latest events in Spark's keyed state, so that a batch looks up only its own users."""
+"""Each user's latest events in Spark's keyed state, so that a batch looks up only the groups of its own users."""
 
 from __future__ import annotations
 
+import json
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,41 +16,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nextshelf.functions import arrow
+from nextshelf.operators.blocks import block_of
+
+# A key of the state costs Spark far more than an event does. Raise this beyond some ten million users.
+USER_GROUPS = 4096
 
 _EVENT = ("ts", "event_id", "item_id")
-_STATE = "ts array<long>, event_id array<long>, item_id array<string>"
+_TAIL = "user_id string, is_cut boolean, ts array<long>, event_id array<long>, item_id array<string>"
+# Each user's events are one JSON text, which is parsed only when that user has new ones.
+_STATE = "user_id array<string>, events array<string>"
 
 
-def known_before(events: DataFrame, depth: int) -> DataFrame:
+def known_before(events: DataFrame, depth: int, groups: int = USER_GROUPS) -> DataFrame:
     """For the users of each batch, those of their last ``depth`` earlier events that the batch can affect.
 
     These are the events from the time of the user's earliest arrival on, and the one before. The
     last of them ``is_latest``. The first ``is_cut`` if the state does not reach back that far.
-    Repeated deliveries do no harm, so the stream need not be free of them.
+    Repeated deliveries do no harm, so the stream need not be free of them. Users are hashed into
+    ``groups``, each of which is one row of the state.
     """
 
-    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = list(zip(*state.get)) if state.exists else []
-        kept, since = known, math.inf
+    def update(_: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored, known, kept, since = dict(zip(*state.get)) if state.exists else {}, {}, {}, {}
         for batch in batches:
-            arrived = list(zip(*(batch[name].tolist() for name in _EVENT)))
-            kept, since = sorted({*kept, *arrived})[-depth:], min(since, min(arrived)[0])
-        state.update(tuple(map(list, zip(*kept))))
-        if known:
-            unaffected = bisect_left(known, (since,))
-            columns = map(list, zip(*known[max(unaffected - 1, 0) :]))
-            row = (*key, len(known) == depth and not unaffected, *columns)
-            yield pd.DataFrame([row], columns=["user_id", "is_cut", *_EVENT])
+            for user, arrived in _by_user(batch).items():
+                if user not in known:
+                    known[user] = kept[user] = list(map(tuple, json.loads(stored.get(user, "[]"))))
+                kept[user] = sorted({*kept[user], *arrived})[-depth:]
+                since[user] = min(since.get(user, math.inf), min(arrived)[0])
+        stored |= {user: json.dumps(latest) for user, latest in kept.items()}
+        state.update((list(stored), list(stored.values())))
+        if rows := [(user, *_tail(earlier, since[user], depth)) for user, earlier in known.items() if earlier]:
+            yield pd.DataFrame(rows, columns=["user_id", "is_cut", *_EVENT])
 
     thinned = events.mapInArrow(lambda batches: (_ends_of_each_user(batch, depth) for batch in batches), events.schema)
-    tails = thinned.groupBy("user_id").applyInPandasWithState(
-        update, f"user_id string, is_cut boolean, {_STATE}", _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    grouped = thinned.withColumn("user_group", block_of(groups, "user_id")).groupBy("user_group")
+    tails = grouped.applyInPandasWithState(update, _TAIL, _STATE, "append", GroupStateTimeout.NoTimeout)
     entries = tails.select("*", F.posexplode(F.arrays_zip(*_EVENT)).alias("place", "event"))
     flags = F.expr("place = size(ts) - 1 as is_latest"), F.expr("is_cut and place = 0 as is_cut")
     return entries.select("user_id", "event.*", *flags)
 
 
+def _by_user(batch: pd.DataFrame) -> dict[str, list[tuple]]:
+    events = defaultdict(list)
+    for user, event in zip(batch["user_id"].tolist(), zip(*(batch[name].tolist() for name in _EVENT))):
+        events[user].append(event)
+    return events
+
+
+def _tail(known: list[tuple], since: int, depth: int) -> tuple:
+    """Whether the known events are cut short of ``since``, and by column those from the last before it on."""
+    unaffected = bisect_left(known, (since,))
+    return len(known) == depth and not unaffected, *map(list, zip(*known[max(unaffected - 1, 0) :]))
+
+
 def _ends_of_each_user(batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     """Only a user's first and last ``depth`` distinct events matter, so a very busy one sends few rows on."""
     user = arrow.numbers(batch["user_id"].dictionary_encode().indices)
