@@ -1,11 +1,11 @@
 """Data-parallel stochastic training in which neither the samples nor the model sit in one place.
 
 Parameters are a table of ``key`` and ``values``. Samples are dealt into shards, and a pass is cut
-into waves of a stated number of optimiser steps per shard. In a wave, each shard is joined to the
-parameter rows that its samples refer to, trains on them locally and reports its changes. The outer
-optimiser merges the changes by key. Where a wave touches a small part of the model, just those rows
-are stored, each marked with the next wave that needs it, and the whole table is rewritten only
-after a stretch of waves. A lost executor costs at most one wave.
+into waves of a stated number of optimiser steps per shard. At the start of a stretch of waves, each
+parameter row is marked with the waves and shards whose samples refer to it. In a wave, a shard is sent
+its rows, trains on them locally and reports its changes. The outer optimiser merges the changes by key.
+Where a wave touches a small part of the model, just those rows are stored, and the whole table is
+rewritten only after the stretch. A lost executor costs at most one wave.
 
 The model follows from the samples and the settings. Cores and memory limits only shape the plan.
 """
@@ -15,22 +15,23 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nextshelf.functions import arrow
+from nextshelf.functions.columns import named
 from nextshelf.functions.draws import uniform_below
 from nextshelf.models.merging import OuterOptimiser
 from nextshelf.operators.blocks import BLOCK, by_block
 from nextshelf.operators.samples import shard_of
-from nextshelf.runtime import Backlog, Measured, measure, scratch_folder, task_count, task_slots
+from nextshelf.runtime import Backlog, Measured, materialize, measure, scratch_folder, task_count, task_slots
 
 # The shards that train side by side. Raise it with the data, up to about the cluster's cores.
 DEFAULT_SHARDS = 8
@@ -39,6 +40,7 @@ WAVES_PER_STRETCH = 16
 _FEW_WAVES = 4
 # However few its rows, a broadcast takes a whole memory page in Spark's driver, and keeps it long after its wave.
 _JOIN_HINT = "shuffle_hash"
+_MARKS = ("turns", "pending")
 
 
 def wave_count(steps: float, steps_per_merge: int, shards: int) -> int:
@@ -88,6 +90,8 @@ class Update:
 
 Learner = Callable[[pa.Table, pa.Table, Turn], Update]
 Implied = Callable[[np.ndarray], np.ndarray]
+# From the marked rows, the same rows as they are to be stored, their count and the wave's number.
+_WaveTraining = Callable[[DataFrame, DataFrame, float, int], Measured]
 
 
 @dataclass(frozen=True)
@@ -154,7 +158,7 @@ class ShardedSamples:
     def _route(self, needs: DataFrame) -> None:
         """Note further rows that the shards read. The sizes are estimates on the high side, and only shape the plan."""
         needs = measure(needs, distinct=F.approx_count_distinct(F.xxhash64("wave", "key")))
-        self._needs, self._uses = (*self._needs, self._by_wave(needs.frame)), None
+        self._needs, self._timetables = (*self._needs, self._by_wave(needs.frame)), {}
         self._rows_per_wave += needs.stats["distinct"] / self.waves
         self._copies_per_wave += needs.rows / self.waves
 
@@ -189,9 +193,9 @@ class ShardedSamples:
         """
         spark, row_bytes, reports = parameters.frame.sparkSession, parameters.row_bytes, []
 
-        def train_wave(rows: DataFrame, row_count: float, number: int) -> Measured:
+        def train_wave(marked: DataFrame, rows: DataFrame, row_count: float, number: int) -> Measured:
             blocks = task_count(spark, (row_count + self._copies_per_wave) * row_bytes, worthwhile_bytes=2**22)
-            merged = self._optimiser.merge(rows, run(self._wave(rows, number, row_bytes), learner), blocks)
+            merged = self._optimiser.merge(rows, run(self._wave(marked, number, row_bytes), learner), blocks)
             if not math.isfinite(merged.stats["loss"] or 0.0):
                 raise ArithmeticError("training diverged; lower the learning rate, or scale or clip the inputs")
             reports.append(merged.stats)
@@ -201,42 +205,52 @@ class ShardedSamples:
         for start in range(first_wave, self.waves, WAVES_PER_STRETCH):
             stretch = range(start, min(start + WAVES_PER_STRETCH, self.waves))
             # A routed wave scans all that its stretch has written, so a long stretch must touch few rows to gain.
-            if len(stretch) > 1 and max(2, len(stretch) / 4) * self._rows_per_wave < parameters.rows:
-                parameters = self._train_routed(self._optimiser.prepared(parameters.frame), stretch, train_wave)
-            else:
-                for number in stretch:
-                    parameters = train_wave(self._optimiser.prepared(parameters.frame), parameters.rows, number)
+            is_routed = len(stretch) > 1 and max(2, len(stretch) / 4) * self._rows_per_wave < parameters.rows
+            prepared = replace(parameters, frame=self._optimiser.prepared(parameters.frame))
+            parameters = (self._train_routed if is_routed else self._train_whole)(prepared, stretch, train_wave)
             if on_pause and stretch.stop < self.waves:
                 on_pause(parameters, stretch.stop)
         loss, examples = (sum(report[name] or 0.0 for report in reports) for name in ("loss", "examples"))
         return parameters, loss / max(examples, 1.0)
 
-    def _train_routed(
-        self, parameters: DataFrame, stretch: range, train_wave: Callable[[DataFrame, float, int], Measured]
-    ) -> Measured:
+    def _timetable(self, stretch: range) -> DataFrame:
+        """For each ``key`` of these waves, the numbers of the ``turns`` that need it and a bit per ``pending`` wave."""
+        if stretch not in self._timetables:
+            needs = self._all_needs.where(F.col("wave").between(stretch[0], stretch[-1]))
+            turn, bit = F.col("wave") * self.shards + F.col(BLOCK), f"shiftleft(1L, int(wave) - {stretch.start})"
+            marks = named(turns=F.collect_set(turn).cast("array<int>"), pending=F.bit_or(F.expr(bit)))
+            self._timetables[stretch] = materialize(needs.repartition("key").groupBy("key").agg(*marks))
+        return self._timetables[stretch].hint(_JOIN_HINT)
+
+    def _train_whole(self, parameters: Measured, stretch: range, train_wave: _WaveTraining) -> Measured:
+        """The table after these waves, each of which rewrites all of it."""
+        marked = parameters.frame.join(self._timetable(stretch), "key", "left")
+        for number in stretch:
+            rows = parameters.frame.drop(*_MARKS) if number == stretch[-1] else marked
+            parameters = train_wave(marked, rows, parameters.rows, number)
+            marked = parameters.frame
+        return parameters
+
+    def _train_routed(self, parameters: Measured, stretch: range, train_wave: _WaveTraining) -> Measured:
         """The whole table after these waves, each of which reads and writes only its own rows."""
-        if self._uses is None:
-            self._uses = self._by_wave(_with_adjacent_waves(self._all_needs.select("wave", "key").distinct()))
-        wave, due = F.col("wave"), F.col("next_wave")
-        is_first_use = wave.between(stretch[0], stretch[-1]) & (F.col("previous_wave") < stretch.start)
-        needed = self._uses.where(is_first_use).select("key", wave.alias("next_wave")).hint(_JOIN_HINT)
-        written = [measure(parameters.join(needed, "key"))]
+        timetable, pending = self._timetable(stretch), F.col("pending")
+        written = [measure(parameters.frame.join(timetable, "key"))]
 
         def rows_that(condition: Column) -> DataFrame:
-            return reduce(DataFrame.unionByName, (part.frame for part in written)).where(condition).drop("next_wave")
+            tasks = task_count(timetable.sparkSession, sum(part.bytes for part in written))
+            return reduce(DataFrame.unionByName, (part.frame for part in written)).where(condition).coalesce(tasks)
 
         for number in stretch:
-            onward = self._uses.where(wave == number).select("key", "next_wave").hint(_JOIN_HINT)
-            written.append(train_wave(rows_that(due == number).join(onward, "key"), self._rows_per_wave, number))
-        untouched = parameters.join(needed, "key", "left_anti")
-        return measure(untouched.unionByName(rows_that(~due.between(stretch[0], stretch[-1]))))
-
-    def _wave(self, parameters: DataFrame, number: int, row_bytes: float) -> Wave:
-        spark, in_wave = parameters.sparkSession, F.col("wave") == number
-        needs = self._all_needs.where(in_wave).select("key", BLOCK)
-        if len(self._needs) > 1:
-            needs = needs.repartition("key").distinct()
-        rows = parameters.join(needs.hint(_JOIN_HINT), "key").select(BLOCK, "key", "values")
+            bit = 1 << (number - stretch.start)
+            due = rows_that(pending % (2 * bit) == bit).withColumn("pending", pending - bit)
+            written.append(train_wave(due, due, self._rows_per_wave, number))
+        untouched = parameters.frame.join(timetable, "key", "left_anti")
+        return measure(untouched.unionByName(rows_that(pending == 0).drop(*_MARKS)))
+
+    def _wave(self, marked: DataFrame, number: int, row_bytes: float) -> Wave:
+        spark, in_wave = marked.sparkSession, F.col("wave") == number
+        copies = marked.withColumn("turn", F.explode("turns")).withColumn(BLOCK, F.col("turn") - number * self.shards)
+        rows = copies.where(F.col(BLOCK).between(0, self.shards - 1)).select(BLOCK, "key", "values")
         # A task sorts the rows of all its shards, and would spill a further copy of them if they were too many.
         tasks = min(self.shards, max(task_slots(spark), task_count(spark, self._copies_per_wave * row_bytes)))
         return Wave(number, self.waves, tasks, self._samples.where(in_wave), rows)
@@ -256,11 +270,3 @@ def _needs(placed: DataFrame, keys: Column, shared: Sequence[str], implied: Impl
 
     by_turn = wanted.repartition(task_slots(placed.sparkSession), "wave", BLOCK).groupBy("wave", BLOCK)
     return by_turn.applyInArrow(of_turn, needs.schema.toNullable())
-
-
-def _with_adjacent_waves(needs: DataFrame) -> DataFrame:
-    """Add the ``previous_wave`` and the ``next_wave`` that need the key, or -1."""
-    uses = Window.partitionBy("key").orderBy("wave")
-    return needs.withColumns(
-        {"previous_wave": F.lag("wave", 1, -1).over(uses), "next_wave": F.lead("wave", 1, -1).over(uses)}
-    )

@@ -39,3 +39,8 @@ def plan_of(df):
 @few_or_many_keys
 def test_no_wave_leaves_a_broadcast_behind(spark, keys):
     assert not any("Broadcast" in plan_of(wave.rows) for wave in waves_of_a_pass(spark, keys))
+
+
+@few_or_many_keys
+def test_later_waves_find_their_rows_without_a_join(spark, keys):
+    assert not any("Join" in plan_of(wave.rows) for wave in waves_of_a_pass(spark, keys)[1:])
