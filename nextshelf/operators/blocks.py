@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextshelf.runtime import Measured, measure, task_count
+from nextshelf.operators.bundles import WANTED, bundled, contents
+from nextshelf.runtime import Measured, materialize, measure, task_count
 
 BLOCK = "block"
 
@@ -61,13 +62,14 @@ def map_with_rows(
 
     stored = measure(df.withColumn("_place", _place_by_keys(wanted)), wanted=F.sum(F.array_size(wanted)))
     blocks = task_count(spark, stored.bytes + (stored.stats["wanted"] or 0) * table.row_bytes)
-    placed = _in_even_blocks(stored, blocks)
-    needs = placed.repartitionById(blocks, BLOCK).select(BLOCK, F.explode(wanted).alias("key")).distinct()
-    rows = needs.join(table.frame.hint("merge"), "key")
+    placed = _in_even_blocks(stored, blocks).repartitionById(blocks, BLOCK).sortWithinPartitions("_place")
+    # Like rows lie side by side, so their bundles are small, and the rows need not be shuffled a second time.
+    bundles = materialize(bundled(placed.drop("_place"), [BLOCK], wanted))
+    rows = bundles.select(BLOCK, F.explode(WANTED).alias("key")).distinct().join(table.frame.hint("merge"), "key")
     return (
-        by_block(placed, blocks)
+        by_block(bundles.drop(WANTED), blocks)
         .cogroup(by_block(rows, blocks))
-        .applyInArrow(lambda batch, found: function(batch.drop_columns(BLOCK), found), schema)
+        .applyInArrow(lambda own, found: function(contents(own).drop_columns(BLOCK), found), schema)
     )
 
 
@@ -79,12 +81,12 @@ def _place_by_keys(wanted: Column) -> Column:
 
 
 def _in_even_blocks(stored: Measured, blocks: int) -> DataFrame:
-    """Replace each ``_place`` by the number of its range, among ``blocks`` that hold about equally many rows."""
+    """Add the number of the range of each ``_place``, among ``blocks`` that hold about equally many rows."""
     share = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(stored.rows, 1))
     sample = sorted(place for (place,) in stored.frame.select("_place").sample(share, seed=0).collect())
     cuts = {sample[len(sample) * number // blocks] for number in range(1, blocks) if sample}
     ranges = Bucketizer(splits=[-math.inf, -1.0, *sorted(cuts), math.inf], inputCol="_place", outputCol="_range")
-    return ranges.transform(stored.frame).withColumn(BLOCK, F.col("_range").cast("int") - 1).drop("_place", "_range")
+    return ranges.transform(stored.frame).withColumn(BLOCK, F.col("_range").cast("int") - 1).drop("_range")
 
 
 def _merged(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
