@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextshelf.operators.bundles import WANTED, bundled, contents
-from nextshelf.runtime import Measured, materialize, measure, task_count
+from nextshelf.runtime import TASK_BYTES, Measured, materialize, measure, task_count
 
 BLOCK = "block"
 
@@ -61,7 +61,7 @@ def map_with_rows(
         return df.mapInArrow(map_batches, schema)
 
     stored = measure(df.withColumn("_place", _place_by_keys(wanted)), wanted=F.sum(F.array_size(wanted)))
-    blocks = task_count(spark, stored.bytes + (stored.stats["wanted"] or 0) * table.row_bytes)
+    blocks = _block_count(stored, wanted, table.row_bytes)
     placed = _in_even_blocks(stored, blocks).repartitionById(blocks, BLOCK).sortWithinPartitions("_place")
     # Like rows lie side by side, so their bundles are small, and the rows need not be shuffled a second time.
     bundles = materialize(bundled(placed.drop("_place"), [BLOCK], wanted))
@@ -80,6 +80,21 @@ def _place_by_keys(wanted: Column) -> Column:
     return F.zeroifnull(by_keys) * _ROW_PLACES + F.pmod(F.xxhash64(F.monotonically_increasing_id()), _ROW_PLACES)
 
 
+def _block_count(stored: Measured, wanted: Column, row_bytes: float) -> int:
+    """Few blocks, each of which still fits a task together with its distinct keys. Every further one costs copies."""
+    spark = stored.frame.sparkSession
+    blocks = task_count(spark, 2 * stored.bytes)
+    most = task_count(spark, stored.bytes + (stored.stats["wanted"] or 0) * row_bytes)
+    while blocks < most:
+        keys = _in_even_blocks(stored, blocks).select(BLOCK, F.explode(wanted).alias("key"))
+        counts = keys.groupBy(BLOCK).agg(F.approx_count_distinct("key").alias("keys"))
+        excess = (stored.bytes / blocks + counts.agg(F.max("keys")).first()[0] * row_bytes) / TASK_BYTES.of(spark)
+        if excess <= 1:
+            return blocks
+        blocks = math.ceil(blocks * max(excess, 2))
+    return most
+
+
 def _in_even_blocks(stored: Measured, blocks: int) -> DataFrame:
     """Add the number of the range of each ``_place``, among ``blocks`` that hold about equally many rows."""
     share = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(stored.rows, 1))
