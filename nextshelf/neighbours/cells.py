@@ -40,6 +40,10 @@ _CANDIDATES_AT_ONCE = 2**17
 _VALUES_AT_ONCE = 2**17
 # The values of a wide tile's pool that its sources are multiplied with at a time.
 _POOL_VALUES_AT_ONCE = 2**19
+# Up to this many members, the pairs of a probed cell are measured one by one instead of as a matrix product.
+_SMALL_CELL = 48
+# The pairs that wait for later probes to find them again, so that they are measured only once.
+_WAITING_PAIRS = 2**21
 
 Probes = Callable[[pa.Table], Iterator[np.ndarray]]
 
@@ -239,12 +243,48 @@ def _search_and_merge(members: pa.Table, k: int, metric: Metric) -> pa.Table:
 
 def _probe_block(probes: Probes, members: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Search once for every probe, and send on only one list per source."""
-    lists = []
+    lists, waiting = [], [np.empty(0, np.int64)]
     for keys in probes(members):
-        lists.append(_search_in_turns(members, np.arange(len(members)), keys, k, metric))
+        _, cell, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        is_small = sizes[cell] <= _SMALL_CELL
+        lists.append(_search_in_turns(members, np.flatnonzero(~is_small), cell[~is_small], k, metric))
+        for pairs in _pairs_in_cells(members, np.flatnonzero(is_small), cell):
+            waiting.append(pairs)
+            if sum(map(len, waiting)) >= _WAITING_PAIRS:
+                lists, waiting = [_merged_lists([*lists, *_search_pairs(members, waiting, metric)], k)], waiting[:1]
         if sum(found.nbytes for found in lists) > len(members) * k * CANDIDATE_BYTES:
             lists = [_merged_lists(lists, k)]
-    return _merged_lists(lists, k)
+    return _merged_lists([*lists, *_search_pairs(members, waiting, metric)], k)
+
+
+def _pairs_in_cells(members: pa.Table, rows: np.ndarray, cell: np.ndarray) -> Iterator[np.ndarray]:
+    """Each source among these ``rows`` with every other pool item of its ``cell``, as one number per pair."""
+    sources, pool = (rows[arrow.numbers(members[role])[rows]] for role in ("is_source", "in_pool"))
+    pool, sizes = pool[np.argsort(cell[pool])], np.bincount(cell[pool], minlength=len(members))
+    starts, counts = arrow.offsets(sizes)[cell[sources]], sizes[cell[sources]]
+    for span in arrow.spans(counts, _CANDIDATES_AT_ONCE):
+        source, candidate = np.repeat(sources[span], counts[span]), pool[arrow.ranges(starts[span], counts[span])]
+        yield (source * len(members) + candidate)[source != candidate]
+
+
+def _search_pairs(members: pa.Table, found: list[np.ndarray], metric: Metric) -> Iterator[pa.Table]:
+    """The lists that these pairs give, unpacking the vectors of only a few at a time."""
+    pairs, ids = np.sort(np.concatenate(found)), arrow.whole(members["id"])
+    sources, candidates = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(members))
+    sizes, is_first = widths(members["vector"]) + 1, np.diff(sources, prepend=-1) > 0
+    for span in arrow.spans(sizes[candidates] + is_first * sizes[sources], _VALUES_AT_ONCE):
+        (source, row), candidate = np.unique(sources[span], return_inverse=True), candidates[span]
+        left, right = (metric.prepare(as_matrix(_taken(members["vector"], side))) for side in (source, candidate))
+        distance = metric.distances(metric.pair_closeness(left, row, right), left, row, right, np.arange(len(row)))
+        scored = pa.table({"id": ids.take(sources[span]), "candidate_id": ids.take(candidate), "distance": distance})
+        yield _as_lists(scored.filter(pc.not_equal(scored["id"], scored["candidate_id"])))
+
+
+def _taken(table: pa.Table | pa.ChunkedArray, rows: np.ndarray) -> pa.Table | pa.ChunkedArray:
+    """Taking rows straight from a table of several chunks would first copy all of it."""
+    (distinct, row), wanted = np.unique(rows, return_inverse=True), np.zeros(len(table), bool)
+    wanted[distinct] = True
+    return table.filter(wanted).take(row)
 
 
 def _search_in_turns(members: pa.Table, member: np.ndarray, cell: np.ndarray, k: int, metric: Metric) -> pa.Table:
@@ -255,12 +295,9 @@ def _search_in_turns(members: pa.Table, member: np.ndarray, cell: np.ndarray, k:
     seats, edges, lists = np.flatnonzero(sizes[cell]), arrow.offsets(sizes), []
     seats = seats[np.argsort(cell[seats], kind="stable")]
     loads = np.bincount(cell[seats], widths(members["vector"])[member[seats]] + 1, len(sizes)).astype(np.int64)
-    for span in arrow.spans(loads, _VALUES_AT_ONCE):
-        due, wanted = seats[edges[span.start] : edges[span.stop]], np.zeros(len(members), bool)
-        rows, row = np.unique(member[due], return_inverse=True)
-        wanted[rows] = True
-        # Taking rows straight from a table of several chunks would first copy all of it.
-        seated = members.drop_columns("cell").filter(wanted).take(row)
+    for span in list(arrow.spans(loads, _VALUES_AT_ONCE)) or [slice(0, 0)]:
+        due = seats[edges[span.start] : edges[span.stop]]
+        seated = _taken(members.drop_columns("cell"), member[due])
         lists.append(_search_block(seated.append_column("cell", pa.array(cell[due])), k, metric))
     return pa.concat_tables(lists)
 

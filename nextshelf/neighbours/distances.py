@@ -27,6 +27,10 @@ class Metric:
     def closeness(self, sources: Matrix, pool: Matrix) -> np.ndarray:
         raise NotImplementedError
 
+    def pair_closeness(self, sources: Matrix, rows: np.ndarray, pool: Matrix) -> np.ndarray:
+        """The ``closeness`` of each pool vector to its own source in ``rows``. Only probed search needs it."""
+        raise NotImplementedError
+
     def slack(self, closeness: np.ndarray, sources: Matrix) -> np.ndarray | float:
         """How much less close than this a candidate can be and still tie with it."""
         return _ROUNDING_SLACK
@@ -45,12 +49,18 @@ class SignedCosine(Metric):
     def closeness(self, sources, pool):
         return sources.products(pool)
 
+    def pair_closeness(self, sources, rows, pool):
+        return sources.pair_products(rows, pool)
+
 
 class Cosine(SignedCosine):
     def closeness(self, sources, pool):
         cosines = sources.products(pool)
         return np.abs(cosines, out=cosines)
 
+    def pair_closeness(self, sources, rows, pool):
+        return np.abs(sources.pair_products(rows, pool))
+
 
 class Jaccard(Metric):
     ignores_values = True
@@ -64,6 +74,10 @@ class Jaccard(Metric):
         either -= shared
         return np.divide(shared, either, out=shared)
 
+    def pair_closeness(self, sources, rows, pool):
+        shared = sources.pair_products(rows, pool)
+        return shared / (sources.squares[rows] + pool.squares - shared)
+
     def distances(self, closeness, sources, rows, pool, columns):
         """Quotients of whole numbers, which tie exactly as they are."""
         return 1.0 - closeness
@@ -79,6 +93,9 @@ class Euclidean(Metric):
         closeness -= sources.squares[:, None] / 2
         return closeness
 
+    def pair_closeness(self, sources, rows, pool):
+        return sources.pair_products(rows, pool) - pool.squares / 2 - sources.squares[rows] / 2
+
     def slack(self, closeness, sources):
         cancellation = 1e-13 * (sources.squares + np.abs(closeness))
         return _ROUNDING_SLACK * (np.sqrt(2 * np.abs(closeness)) + _ROUNDING_SLACK) + cancellation

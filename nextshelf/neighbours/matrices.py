@@ -43,6 +43,10 @@ class Dense:
     def products(self, other: Dense) -> np.ndarray:
         return self.values @ other.columns
 
+    def pair_products(self, rows: np.ndarray, other: Dense) -> np.ndarray:
+        """The dot product of each of the ``other`` vectors with the one of these in ``rows``."""
+        return np.vecdot(self.values[rows], other.values)
+
     def minus(self, other: Dense) -> Dense:
         return Dense(self.values - other.values)
 
@@ -111,6 +115,15 @@ class Sparse:
             np.add.at(part.reshape(-1), cells, terms)
         return sums
 
+    def pair_products(self, rows: np.ndarray, other: Sparse) -> np.ndarray:
+        """The dot product of each of the ``other`` vectors with the one of these in ``rows``."""
+        features, column = np.unique(self.indices, return_inverse=True)
+        width, wanted = len(features) + 1, arrow.positions(pa.array(other.indices), pa.array(features), len(features))
+        match = arrow.positions(pa.array(rows[other.rows] * width + wanted), pa.array(self.rows * width + column))
+        shared = np.flatnonzero(match >= 0)
+        terms = self.values[match[shared]] * other.values[shared]
+        return np.bincount(other.rows[shared], terms, len(other)).astype(np.float64)
+
     def minus(self, other: Sparse) -> Sparse:
         indices, columns = np.unique(np.concatenate([self.indices, other.indices]), return_inverse=True)
         width = max(len(indices), 1)
